@@ -29,16 +29,13 @@ def visit_dates(dates: Column) -> Column:
 
 def daily_views(histories: DataFrame) -> DataFrame:
     """One row per user and visit day, with running views and the next, first and last day."""
-    days = F.col("days")
+    first, last = (F.try_element_at("days", F.lit(end))["value"] for end in (1, -1))
+    # Without "outer", Spark would parse the dates a second time just to test for emptiness.
+    visits = F.inline_outer("days").alias("visit_date", "day_views", "views_to_date", "next_date")
     return (
         histories.select("user_id", sorted_runs(visit_dates(F.col("dates"))).alias("days"))
-        .select(
-            "user_id",
-            F.try_element_at(days, F.lit(1))["value"].alias("first_date"),
-            F.try_element_at(days, F.lit(-1))["value"].alias("last_date"),
-            # A plain explode would make Spark parse the dates again just to test for emptiness.
-            F.inline_outer(days).alias("visit_date", "day_views", "views_to_date", "next_date"),
-        )
+        .withColumns({"first_date": first, "last_date": last})
+        .select("user_id", "first_date", "last_date", visits)
         .where(F.col("visit_date").isNotNull())
         .withColumns({name: F.col(name).cast("bigint") for name in ("day_views", "views_to_date")})
     )
