@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adweave.operators.joins import keep_latest, overlay
+from adweave.operators.joins import join_null_safe, keep_latest, overlay
+from adweave.runtime import checkpoint
 from adweave.sources import files
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
+_REMOVED = "_removed"
 
 
 class _Write(NamedTuple):
@@ -57,33 +59,50 @@ class KeyedTable:
         layers = [self._load(write.path) for write in self._layers()]
         if not layers:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        base, *changes = layers
-        if not changes:
-            return base
-        if len(changes) == 1:
-            return overlay(base, changes[0], self.keys)
-        numbered = (rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(changes))
-        newest = keep_latest(reduce(DataFrame.union, numbered), self.keys, "_layer")
-        return overlay(base, newest.drop("_layer"), self.keys)
+        return self._combine(*layers)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, _SNAPSHOT, label)
-
-    def upsert(self, rows: DataFrame, label: str = "") -> None:
-        """Replace the keys found in ``rows`` and keep all others."""
-        if len(self._layers()) < self.max_layers:
-            self._write(rows, _CHANGES, label)
+        self._write(self._typed(rows), _SNAPSHOT, label)
+
+    def upsert(self, rows: DataFrame, label: str = "", removed: DataFrame | None = None) -> None:
+        """Replace the keys found in ``rows``, take out the other keys in ``removed``, keep the rest."""
+        changes = self._typed(rows).withColumn(_REMOVED, F.lit(None).cast("boolean"))
+        if removed is not None:
+            gone = removed.select(*self.keys, F.lit(True).alias(_REMOVED))
+            changes = changes.unionByName(gone, allowMissingColumns=True)
+        layers = self._layers()
+        if len(layers) < self.max_layers:
+            self._write(changes, _CHANGES, label)
         else:
-            self.replace(overlay(self.read(), rows.select(self.schema.names), self.keys), label)
+            self.replace(self._combine(*(self._load(old.path) for old in layers), changes), label)
+
+    def upsert_changed(self, rows: DataFrame) -> None:
+        """Upsert, in a table of one row per key, only what differs; write nothing if nothing does."""
+        if self.exists():
+            rows = checkpoint(join_null_safe(rows, self.read(), self.schema.names, "left_anti"))
+            if rows.isEmpty():
+                return
+        self.upsert(rows)
+
+    def _combine(self, base: DataFrame, *changes: DataFrame) -> DataFrame:
+        if len(changes) > 1:
+            numbered = (rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(changes))
+            newest = keep_latest(reduce(DataFrame.union, numbered), self.keys, "_layer")
+            base = overlay(base, newest.drop("_layer"), self.keys)
+        elif changes:
+            base = overlay(base, changes[0], self.keys)
+        return base.where(F.col(_REMOVED).isNull()).drop(_REMOVED)
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(f.name).cast(f.dataType.simpleString()) for f in self.schema))
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         if label and self.includes(label):
             return
         number = 1 + max((write.number for write in self._writes()), default=0)
         path = f"{self.folder}/{number:010d}_{kind}_{label}"
-        typed = (F.col(field.name).cast(field.dataType.simpleString()) for field in self.schema)
-        rows.select(*typed).write.parquet(path)
+        rows.write.parquet(path)
         files.mark_done(self.spark, path)
 
     def _writes(self) -> list[_Write]:
@@ -105,4 +124,5 @@ class KeyedTable:
         return layers[::-1]
 
     def _load(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(files.literal(path))
+        stored = StructType(list(self.schema)).add(_REMOVED, "boolean")
+        return self.spark.read.schema(stored).parquet(files.literal(path))
