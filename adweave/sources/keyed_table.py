@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adweave.operators.joins import join_null_safe, keep_latest, overlay
-from adweave.runtime import checkpoint
+from adweave.runtime import checkpoint, small_frame
 from adweave.sources import files
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
@@ -58,9 +58,13 @@ class KeyedTable:
         """The current rows. Later writes do not affect a frame that was already returned."""
         layers = [self._load(write.path) for write in self._layers()]
         if not layers:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return small_frame(self.spark, [], self.schema)
         return self._combine(*layers)
 
+    def last_written(self) -> DataFrame:
+        """The rows of the newest write. They include every key that it changed."""
+        return self._combine(self._load(self._layers()[-1].path))
+
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table."""
         self._write(self._typed(rows), _SNAPSHOT, label)
