@@ -116,7 +116,7 @@ class DenseIndex:
     def __init__(self, vectors: DataFrame):
         vectors = vectors.toDF("id", "weights").withColumn("load", _load(F.size("weights")))
         chosen = vectors.orderBy(F.xxhash64("id"), "id").limit(_cell_count(vectors.count()))
-        pivots = self._pivots = np.array([row.weights for row in chosen.collect()])
+        pivots = self._pivots = np.unique([row.weights for row in chosen.collect()], axis=0)
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -23,8 +23,9 @@ from adweave.runtime import checkpoint, output_root
 from adweave.sources.sinks import dated
 from adweave.sources.tables import read_table
 
-# A trait needs this many training sessions to get a coefficient.
+# A trait needs this many training sessions to get a coefficient. One trait is in all sessions.
 MIN_TRAIT_SESSIONS = 20
+ALWAYS_PRESENT = "session"
 # The ridge penalty against the summed loss, so that its pull fades as the log grows.
 RIDGE_PENALTY = 10.0
 SMALLEST_PROBABILITY = 1e-6
@@ -48,15 +49,19 @@ def bid_time_traits() -> Column:
     }
     single = F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in known.items()))
     segments = F.transform("segment_ids", lambda value: F.concat_ws("=", F.lit("segment"), value))
-    return F.concat(single, F.coalesce(segments, F.array())).alias("traits")
+    return F.concat(F.lit([ALWAYS_PRESENT]), single, F.coalesce(segments, F.array())).alias("traits")
 
 
 def fit_propensity(examples: DataFrame) -> PipelineModel:
-    """Fit a logistic regression of ``install`` on ``traits``."""
-    examples = checkpoint(examples.select("traits", "install"))
+    """Fit a logistic regression of ``install`` on ``traits``.
+
+    One notional session of each outcome acts as a prior, so a model exists even without installs.
+    """
+    examples = examples.select("traits", "install")
+    notional = [([ALWAYS_PRESENT], outcome) for outcome in (0, 1)]
+    prior = small_frame(examples.sparkSession, notional, examples.schema).coalesce(1)
+    examples = checkpoint(examples.union(prior))
     count = examples.count()
-    if count == 0:
-        raise ValueError("There are no served sessions to learn from.")
     vectorizer = CountVectorizer(
         inputCol="traits", outputCol="features", binary=True, minDF=min(MIN_TRAIT_SESSIONS, count)
     )

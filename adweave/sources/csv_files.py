@@ -1,7 +1,8 @@
 """Vendor CSV files, each with a header of its own. No field spans lines, so files can be split.
 
 A file may also be delivered as a folder of consecutive pieces, of which only the first has the
-header. Such a folder counts once it holds a ``_SUCCESS`` marker.
+header. Such a folder counts once it holds a ``_SUCCESS`` marker. As everywhere in Hadoop paths,
+names cannot contain a colon.
 """
 
 from collections.abc import Iterable, Sequence

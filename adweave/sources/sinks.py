@@ -4,6 +4,7 @@ Each writer replaces the one folder it is given, which jobs name after their out
 A rerun therefore leaves no stale files and never touches another date.
 """
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -18,7 +19,7 @@ MAX_UPLOAD_LINES = 180_000
 _CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 # Null is written as nothing and empty text as "". Spark reads both as null, unless null is
 # given a spelling that no report contains.
-_UNUSED_NULL_SPELLING = "\uffff"
+_UNUSED_NULL_SPELLING = uuid.uuid4().hex
 
 
 def dated(folder: str, day: date, label: str = "run_date") -> str:

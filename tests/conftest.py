@@ -14,7 +14,11 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "6g")
+        .config("spark.driver.memory", "2g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xms800m -Xmn400m")
+        .config("spark.buffer.pageSize", "2m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # Clocks there jump within the sample data, which exposes any use of the session's zone.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .getOrCreate()
@@ -39,3 +43,17 @@ def tables(spark, tmp_path) -> Tables:
 @pytest.fixture
 def out(tmp_path) -> Path:
     return tmp_path / "out"
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Plan as for large data: no merging of small partitions, no broadcast by estimate."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)

@@ -5,6 +5,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -119,3 +120,18 @@ def assert_matches_sql(df: DataFrame, data_dir, sql: str) -> None:
 def lines_in(folder: Path) -> list[list[str]]:
     """The lines of each data file under a folder, by file name."""
     return [path.read_text().splitlines() for path in sorted(folder.rglob("part-*"))]
+
+
+def plan_of(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def area_under_roc(scores, labels) -> float:
+    scores, labels = np.array(scores), np.array(labels, dtype=bool)
+    others = np.sort(scores[~labels])
+    below, through = (np.searchsorted(others, scores[labels], side) for side in ("left", "right"))
+    return (below + through).mean() / 2 / len(others)
