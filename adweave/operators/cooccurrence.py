@@ -10,18 +10,26 @@ from adweave.runtime import checkpoint, task_count
 BLOCK_ITEMS = 256
 
 
-def basket_entries(df: DataFrame, basket: str, items: Column) -> DataFrame:
+def basket_entries(df: DataFrame, basket: str, items: str, count_repeats: bool = True) -> DataFrame:
     """From one row per basket to one per ``basket`` and distinct ``item``, without a shuffle.
 
-    ``copies`` counts the item in its basket, ``most_copies`` is the largest such count there, and
-    ``basket_size`` is the number of distinct items.
+    ``copies`` counts the item in its basket, or is 1 unless ``count_repeats``. ``most_copies`` is
+    the largest such count there, and ``basket_size`` is the number of distinct items.
     """
+    size = F.size("distinct")
+    once = F.array_repeat(F.lit(1), size)
+    if count_repeats:
+        # Runs come in ascending order. Most baskets have no repeats and skip counting them.
+        distinct = F.sort_array(F.array_distinct(items))
+        copies = F.when(size < F.size(items), sorted_runs(F.col(items))["copies"]).otherwise(once)
+    else:
+        distinct, copies = F.array_distinct(items), once
+    entries = F.arrays_zip(F.col("distinct").alias("item"), "copies")
     return (
-        df.select(F.col(basket).alias("basket"), sorted_runs(items).alias("runs"))
-        .withColumns({"basket_size": F.size("runs"), "most_copies": F.array_max("runs.copies")})
-        .select("basket", "basket_size", "most_copies", F.inline_outer("runs"))
-        .where(F.col("value").isNotNull())
-        .select("basket", "basket_size", "most_copies", F.col("value").alias("item"), "copies")
+        df.withColumn("distinct", distinct)
+        .select(F.col(basket).alias("basket"), "distinct", copies.alias("copies"))
+        .withColumns({"basket_size": size, "most_copies": F.array_max("copies")})
+        .select("basket", "basket_size", "most_copies", F.inline(entries))
     )
 
 
@@ -33,11 +41,6 @@ def item_support(entries: DataFrame) -> DataFrame:
     )
 
 
-def ignoring_repeats(entries: DataFrame) -> DataFrame:
-    """Entries for which a pair counts once per basket."""
-    return entries.withColumns({"copies": F.lit(1), "most_copies": F.lit(1)})
-
-
 def pair_counts(
     entries: DataFrame,
     min_count: int,

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from adweave.functions.arrays import indices
 from adweave.operators.joins import broadcast_if_small
-from adweave.operators.matrices import to_matrix
+from adweave.operators.matrices import sparse_products, to_matrix
 from adweave.operators.ranking import top_per_group
 from adweave.runtime import checkpoint, task_count
 
@@ -34,7 +34,7 @@ MAX_CELLS = 4_096
 TILE_VECTORS = 2_048
 TILE_NUMBERS = 4_000_000
 
-_FEATURES_PER_PRODUCT = 4_096
+_VISITORS_PER_PRODUCT = 512
 _BOUND_SLACK = 1e-6
 
 # Turns a tile (visitors' ids, residents' ids in ascending order, their similarities) into rows.
@@ -149,32 +149,6 @@ def _chord(cosine: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosine, 0))
 
 
-def _dot_products(left: pa.Table, right: pa.Table) -> np.ndarray:
-    """Every left vector times every right one. Sparse ones are laid out on shared features only."""
-    if "features" not in left.column_names:
-        return to_matrix(left["weights"]) @ to_matrix(right["weights"]).T
-
-    def unpack(side: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        features = pc.list_flatten(side["features"]).to_numpy()
-        rows = np.repeat(np.arange(len(side)), pc.list_value_length(side["features"]).to_numpy())
-        return rows, features, pc.list_flatten(side["weights"]).to_numpy()
-
-    def lay_out(rows: np.ndarray, features: np.ndarray, weights: np.ndarray, columns: np.ndarray):
-        position = pc.index_in(features, pa.array(columns)).fill_null(-1).to_numpy()
-        present = position >= 0
-        matrix = np.zeros((rows[-1] + 1, len(columns)))
-        matrix[rows[present], position[present]] = weights[present]
-        return matrix
-
-    ours, theirs = unpack(left), unpack(right)
-    shared = np.intersect1d(pc.unique(ours[1]), pc.unique(theirs[1]))
-    products = np.zeros((len(left), len(right)))
-    for start in range(0, len(shared), _FEATURES_PER_PRODUCT):
-        columns = shared[start : start + _FEATURES_PER_PRODUCT]
-        products += lay_out(*ours, columns) @ lay_out(*theirs, columns).T
-    return products
-
-
 def compare(routes: DataFrame, vectors: DataFrame, reduce: TileReducer, schema: str) -> DataFrame:
     """Compare each vector with those of the cells it is routed to, and reduce every tile."""
 
@@ -185,7 +159,7 @@ def compare(routes: DataFrame, vectors: DataFrame, reduce: TileReducer, schema:
     grid = parts(routes, "visitor_parts").join(parts(vectors, "resident_parts"), "cell")
     grid = F.broadcast(checkpoint(grid))
     tile = ["cell", "visitor_part", "resident_part"]
-    payload = vectors.drop("cell", "load").columns
+    payload, tasks = vectors.drop("cell", "load").columns, task_count(vectors.sparkSession)
 
     def tiled(side: DataFrame, own: str, other: str):
         return (
@@ -194,7 +168,7 @@ def compare(routes: DataFrame, vectors: DataFrame, reduce: TileReducer, schema:
             .withColumn(f"{other}_part", F.explode(indices(F.col(f"{other}_parts"))))
             # Both sides stem from one frame; fresh aliases let Spark tell their columns apart.
             .select(*(F.col(name).alias(name) for name in tile + payload))
-            .repartition(task_count(side.sparkSession), *tile)
+            .repartition(tasks, *tile)
             .groupBy(*tile)
         )
 
@@ -203,12 +177,18 @@ def compare(routes: DataFrame, vectors: DataFrame, reduce: TileReducer, schema:
     def compare_tile(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         if not len(visitors) or not len(residents):
             return nothing
-        residents = residents.sort_by("id")
-        similarities = _dot_products(visitors, residents).round(DECIMALS)
-        ids = (side["id"].combine_chunks() for side in (visitors, residents))
-        return reduce(*ids, similarities)
-
-    visitors = routes.select("id", "cell").join(vectors.drop("cell"), "id")
+        (others,) = residents.sort_by("id").combine_chunks().to_batches()
+        found = []
+        for band in visitors.combine_chunks().to_batches(_VISITORS_PER_PRODUCT):
+            if "features" in payload:
+                products = sparse_products(band, others)
+            else:
+                products = to_matrix(band["weights"]) @ to_matrix(others["weights"]).T
+            found.append(reduce(band["id"], others["id"], products.round(DECIMALS, out=products)))
+        return pa.concat_tables(found)
+
+    # Routes are narrow, but each becomes a whole vector, so they are dealt out over all tasks.
+    visitors = routes.select("id", "cell").repartition(tasks, "id").join(vectors.drop("cell"), "id")
     return (
         tiled(visitors, "visitor", "resident")
         .cogroup(tiled(vectors, "resident", "visitor"))
@@ -227,9 +207,11 @@ def nearest_neighbours(index: Index, count: int, above: float = 0.0) -> DataFram
         own = pc.index_in(ids, others).fill_null(-1).to_numpy()
         similarities[own >= 0, own[own >= 0]] = -np.inf
         last = np.partition(similarities, place := -min(count, len(others)))[:, [place]]
-        better, tied = similarities > last, similarities == last
-        tied &= tied.cumsum(axis=1) <= count - better.sum(axis=1, keepdims=True)
-        rows, columns = np.nonzero((better | tied) & (similarities > above))
+        rows, columns = np.nonzero((similarities >= last) & (similarities > above))
+        # Rows ascend and the sort is stable, so among equal similarities smaller ids stay first.
+        columns = columns[np.lexsort([-similarities[rows, columns], rows])]
+        kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < count
+        rows, columns = rows[kept], columns[kept]
         return pa.table(
             [ids.take(rows), others.take(columns), similarities[rows, columns]],
             names=["id", "neighbour", "similarity"],

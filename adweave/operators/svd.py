@@ -52,14 +52,14 @@ def _tile_product(entries: pa.Table, vectors: pa.Table, transform: np.ndarray) -
     return pa.table(
         {
             "id": targets.dictionary,
-            "source_part": pa.repeat(entries["source_part"][0], len(targets.dictionary)),
+            "task": pa.repeat(entries["task"][0], len(targets.dictionary)),
             "vector": from_matrix(np.vstack(products)),
         }
     )
 
 
 def _add_up(partial: pa.Table) -> pa.Table:
-    partial = partial.sort_by([("id", "ascending"), ("source_part", "ascending")])
+    partial = partial.sort_by([("id", "ascending"), ("tile", "ascending")])
     ids = partial["id"].combine_chunks().dictionary_encode()
     _, starts = np.unique(ids.indices.to_numpy(), return_index=True)
     sums = np.add.reduceat(to_matrix(partial["vector"]), starts)
@@ -70,29 +70,22 @@ def _multiply(
     entries: DataFrame, vectors: DataFrame, transform: np.ndarray, grid: int
 ) -> DataFrame:
     """Send ``vectors @ transform`` along the entries ``(source, target, value)`` and add up."""
-    tile, tasks = ["source_part", "target_part"], grid * grid
-    tiles = entries.toDF("source", "target", "value").withColumns(
-        {"source_part": _bucket("source", grid), "target_part": _bucket("target", grid)}
-    )
-    copies = vectors.withColumn("source_part", _bucket("id", grid)).withColumn(
-        "target_part", F.explode(indices(F.lit(grid)))
-    )
+
+    def by_task(df: DataFrame, task: Column):
+        return df.withColumn("task", task).repartitionById(grid * grid, "task").groupBy("task")
 
     def product(tile_entries: pa.Table, tile_vectors: pa.Table) -> pa.Table:
         if not len(tile_entries):
-            return tile_vectors.select(["id", "source_part", "vector"]).slice(0, 0)
+            return tile_vectors.select(["id", "task", "vector"]).slice(0, 0)
         return _tile_product(tile_entries, tile_vectors, transform)
 
-    return checkpoint(
-        tiles.repartition(tasks, *tile)
-        .groupBy(*tile)
-        .cogroup(copies.repartition(tasks, *tile).groupBy(*tile))
-        .applyInArrow(product, "id string, source_part int, vector array<double>")
-        .withColumn("part", _bucket("id", tasks))
-        .repartition(tasks, "part")
-        .groupBy("part")
-        .applyInArrow(_add_up, "id string, vector array<double>")
-    )
+    tile = _bucket("source", grid) * grid + _bucket("target", grid)
+    tiles = by_task(entries.toDF("source", "target", "value"), tile)
+    copies = vectors.withColumn("copy", F.explode(indices(F.lit(grid))))
+    partial = tiles.cogroup(by_task(copies, _bucket("id", grid) * grid + F.col("copy")))
+    partial = partial.applyInArrow(product, "id string, task int, vector array<double>")
+    sums = by_task(partial.withColumnRenamed("task", "tile"), _bucket("id", grid * grid))
+    return checkpoint(sums.applyInArrow(_add_up, "id string, vector array<double>"))
 
 
 def _spectrum(vectors: DataFrame, tasks: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +119,8 @@ def project_rows(entries: DataFrame, rank: int, seed: int = 1) -> DataFrame:
     grid = math.ceil(max(MIN_GRID, max(height, breadth) / TILE_IDS, (count / TILE_ENTRIES) ** 0.5))
 
     noise = F.transform(indices(F.lit(width)), lambda i: F.xxhash64(F.lit(seed), "id", i) / 2.0**63)
-    left = entries.select(F.col("row").alias("id")).distinct().withColumn("vector", noise)
+    ids = entries.select(F.col("row").alias("id")).distinct().repartition(grid * grid, "id")
+    left = ids.withColumn("vector", noise)
     orthonormalise = np.eye(width)
     for number in range(MAX_PASSES):
         right = _multiply(entries, left, orthonormalise, grid)

@@ -19,7 +19,7 @@ from adweave.plans.bidding.calibration import rounded_score
 from adweave.plans.bidding.features import feature_values, label
 from adweave.plans.bidding.scoring import score_with_published
 from adweave.plans.bidding.store import ModelStore
-from adweave.runtime import checkpoint, output_root
+from adweave.runtime import checkpoint, output_root, small_frame
 from adweave.sources.sinks import dated
 from adweave.sources.tables import read_table
 

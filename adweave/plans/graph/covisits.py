@@ -23,15 +23,15 @@ def read_app_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.withColumn("app_list", parse_bracket_list(F.col("apps")))
 
 
-def app_visits(histories: DataFrame) -> DataFrame:
+def app_visits(histories: DataFrame, count_repeats: bool) -> DataFrame:
     """The histories as baskets of apps."""
-    return basket_entries(histories, "user_id", F.col("app_list"))
+    return basket_entries(histories, "user_id", "app_list", count_repeats)
 
 
-def covisit_edges(histories: DataFrame, min_overlaps: int) -> DataFrame:
+def covisit_edges(histories: DataFrame, min_overlaps: int, count_repeats: bool = True) -> DataFrame:
     """``(app_a, app_b, overlap_count)`` in both directions.
 
-    Repeats in a history multiply the overlaps and can link an app with itself.
+    Counted repeats in a history multiply the overlaps and can link an app with itself.
     """
     a, b = F.col("item_a"), F.col("item_b")
 
@@ -39,7 +39,7 @@ def covisit_edges(histories: DataFrame, min_overlaps: int) -> DataFrame:
         return F.struct(source.alias("app_a"), target.alias("app_b"))
 
     directions = F.when(a == b, F.array(edge(a, b))).otherwise(F.array(edge(a, b), edge(b, a)))
-    pairs = checkpoint(pair_counts(app_visits(histories), min_overlaps))
+    pairs = checkpoint(pair_counts(app_visits(histories, count_repeats), min_overlaps))
     return pairs.select(F.inline(directions), F.col("count").alias("overlap_count"))
 
 
@@ -109,10 +109,11 @@ def app_covisit_edges(
     data_dir: str,
     out_dir: str | None = None,
     min_overlaps: int = MIN_OVERLAPS,
+    count_repeats: bool = True,
 ) -> DataFrame:
     """Count how often each two apps share a user's history, and store the weighted edges."""
-    edges = with_unit_weights(covisit_edges(read_app_histories(spark, data_dir), min_overlaps))
-    return write_table(edges, f"{output_root(spark, out_dir)}/covisit_edges")
+    edges = covisit_edges(read_app_histories(spark, data_dir), min_overlaps, count_repeats)
+    return write_table(with_unit_weights(edges), f"{output_root(spark, out_dir)}/covisit_edges")
 
 
 @job

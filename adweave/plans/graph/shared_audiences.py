@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from adweave.jobs import job
 from adweave.operators.components import connected_components
-from adweave.operators.cooccurrence import ignoring_repeats, item_support, pair_counts
+from adweave.operators.cooccurrence import item_support, pair_counts
 from adweave.operators.joins import broadcast_if_small
 from adweave.plans.graph.covisits import app_visits, read_app_histories
 from adweave.runtime import checkpoint
 
 
 def _read_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ignoring_repeats(app_visits(read_app_histories(spark, data_dir)))
+    return app_visits(read_app_histories(spark, data_dir), count_repeats=False)
 
 
 def _with_both_sides(pairs: DataFrame, apps: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def approx_frequent_app_pairs(
     """
     histories = read_app_histories(spark, data_dir)
     min_users = max(math.ceil(histories.count() * Fraction(str(min_share))), 1)
-    pairs = pair_counts(ignoring_repeats(app_visits(histories)), min_users)
+    pairs = pair_counts(app_visits(histories, count_repeats=False), min_users)
     return pairs.toDF("app_a", "app_b", "users_estimate")
 
 

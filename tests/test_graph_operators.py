@@ -73,7 +73,7 @@ def test_pair_counts_are_exact_when_baskets_are_split(spark):
     frame = small_frame(spark, enumerate(baskets), "id int, items array<string>")
     counts = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     assert_rows(
-        pair_counts(basket_entries(frame, "id", F.col("items")), 6, block_items=4),
+        pair_counts(basket_entries(frame, "id", "items"), 6, block_items=4),
         [(a, b, count) for (a, b), count in counts.items() if a <= b and count >= 6],
     )
 
