@@ -1,7 +1,6 @@
 """PageRank on a weighted, undirected graph."""
 
-from collections.abc import Iterator
-from itertools import islice
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,24 +8,16 @@ from pyspark.sql import functions as F
 from adweave.operators.joins import fits_broadcast
 from adweave.runtime import checkpoint
 
-STEPS_PER_CHECKPOINT = 8
+STEPS_PER_CHECKPOINT = 5
 MAX_STEPS = 800
 
 
-def _chebyshev_factors(damping: float) -> Iterator[float]:
-    yield 1.0
-    factor = 2.0
-    while True:
-        factor = 1 / (1 - damping**2 * factor / 4)
-        yield factor
-
-
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Each ``node``'s ``rank``, from edges ``(source, target, weight)`` given in both directions.
 
     The ranks' errors add up to at most ``tolerance``. A walk on an undirected graph has real
-    eigenvalues, which allows Chebyshev acceleration (Golub and Varga, 1961): at the usual damping
-    it needs under a third of the steps of plain iteration, each one join and one sum.
+    eigenvalues, which allows second-order Richardson iteration (Golub and Varga, 1961). At the
+    usual damping it needs a third of the steps of plain iteration, each one join and one sum.
     """
     edges = edges.toDF("node", "target", "weight")
     nodes = checkpoint(edges.groupBy("node").agg(F.sum("weight").alias("strength")))
@@ -39,25 +30,27 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
     stays = nodes.select("node", "node", F.lit(0.0), F.lit(1.0))
     moves = checkpoint(walks.union(stays).toDF("node", "target", "share", "own"))
 
-    def step(ranks: DataFrame, factor: float) -> DataFrame:
+    overshoot = 2 / (1 + math.sqrt(1 - damping**2))
+
+    def step(ranks: DataFrame) -> DataFrame:
         plain = damping * F.sum(F.col("share") * F.col("rank")) + (1 - damping) * uniform
         current, previous = (F.sum(F.col("own") * F.col(name)) for name in ("rank", "previous"))
         return (
             moves.join(ranks.hint(strategy), "node")
             .groupBy(F.col("target").alias("node"))
             .agg(
-                (previous + factor * (plain - previous)).alias("rank"),
+                (previous + overshoot * (plain - previous)).alias("rank"),
                 current.alias("previous"),
                 plain.alias("plain"),
             )
         )
 
     ranks = nodes.select("node", F.lit(uniform).alias("rank"), F.lit(uniform).alias("previous"))
-    for number, factor in enumerate(islice(_chebyshev_factors(damping), MAX_STEPS), start=1):
-        ranks = step(ranks, factor)
-        if number % STEPS_PER_CHECKPOINT == 0:
-            ranks = checkpoint(ranks)
-            moved = ranks.agg(F.sum(F.abs(F.col("plain") - F.col("previous")))).collect()[0][0]
-            if (moved or 0) * damping / (1 - damping) <= tolerance:
-                return ranks.select("node", F.col("plain").alias("rank"))
+    for _ in range(MAX_STEPS // STEPS_PER_CHECKPOINT):
+        for _ in range(STEPS_PER_CHECKPOINT):
+            ranks = step(ranks)
+        ranks = checkpoint(ranks)
+        moved = ranks.agg(F.sum(F.abs(F.col("plain") - F.col("previous")))).collect()[0][0]
+        if (moved or 0) * damping / (1 - damping) <= tolerance:
+            return ranks.select("node", F.col("plain").alias("rank"))
     raise ArithmeticError(f"PageRank has not settled in {MAX_STEPS} steps; is the graph directed?")

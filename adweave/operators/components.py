@@ -27,7 +27,7 @@ def local_roots(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
     return root
 
 
-def _contract(batches: Iterator[pa.RecordBatch], step: int, limit: int) -> Iterator[pa.RecordBatch]:
+def _merge(batches: Iterator[pa.RecordBatch], step: int, limit: int) -> Iterator[pa.RecordBatch]:
     """Merge a task's links, about ``limit`` at a time, naming each piece after one of its nodes.
 
     That node is chosen by a hash that changes with every step, so no order of ids, such as a long
@@ -69,13 +69,13 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     steps: list[DataFrame] = []
     is_last = False
     while True:
-        contract = partial(_contract, step=len(steps), limit=links_per_task)
-        pieces = checkpoint(links.mapInArrow(contract, schema))
+        merge = partial(_merge, step=len(steps), limit=links_per_task)
+        pieces = checkpoint(links.mapInArrow(merge, schema))
         if is_last:
             steps.append(pieces.select("node", F.col("root").alias("label")))
             break
-        steps.append(pieces.groupBy("node").agg(F.min_by("root", "priority").alias("label")))
-        steps[-1] = checkpoint(steps[-1])
+        label = F.min_by("root", "priority").alias("label")
+        steps.append(checkpoint(pieces.groupBy("node").agg(label)))
         bridges = pieces.join(steps[-1], "node").where(F.col("root") != F.col("label"))
         links = checkpoint(bridges.select("root", "label").distinct())
         tasks = math.ceil(links.count() / links_per_task)

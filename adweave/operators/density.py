@@ -67,11 +67,11 @@ def flat_clusters(index: Index, floor: float, min_neighbours: int, min_size: int
 def hierarchical_clusters(index: Index, min_neighbours: int, min_size: int) -> DataFrame:
     """Clusters of differing density, as ``id`` and ``cluster``, with no radius to choose.
 
-    This is HDBSCAN* with leaf selection (Campello, Moulavi and Sander, 2013) on the graph of nearest
-    neighbours, with a fixed ladder of radii in place of its spanning tree. A vector is dense at the
-    radii that hold ``min_neighbours`` vectors, itself included. At each radius, linked dense vectors
-    form groups, of which those reaching ``min_size`` count. As the radius shrinks, groups split or
-    vanish. A cluster is a group that never splits again, taken at its widest.
+    This is HDBSCAN* with leaf selection (Campello, Moulavi and Sander, 2013) on the graph of
+    nearest neighbours, with a fixed ladder of radii in place of its spanning tree. A vector is
+    dense at the radii that hold ``min_neighbours`` vectors, itself included. At each radius, linked
+    dense vectors form groups, of which those reaching ``min_size`` count. As the radius shrinks,
+    groups split or vanish. A cluster is a group that never splits again, taken at its widest.
     """
     others = max(min_neighbours - 1, 1)
     nearest = checkpoint(nearest_neighbours(index, others, above=1 - WIDEST_RADIUS**2 / 2))

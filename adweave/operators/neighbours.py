@@ -43,7 +43,7 @@ TileReducer = Callable[[pa.Array, pa.Array, np.ndarray], pa.Table]
 
 class Index(Protocol):
     vectors: DataFrame
-    """``id``, ``cell``, ``load`` (its share of a tile), ``weights`` and, if sparse, ``features``."""
+    """``id``, ``cell``, ``load`` (share of a tile), ``weights`` and, if sparse, ``features``."""
 
     def routes(self, floors: DataFrame) -> DataFrame:
         """``(id, cell, load)`` for every cell that may hold a match for an ``(id, floor)``."""
@@ -197,7 +197,7 @@ def compare(routes: DataFrame, vectors: DataFrame, reduce: TileReducer, schema:
 
 
 def nearest_neighbours(index: Index, count: int, above: float = 0.0) -> DataFrame:
-    """Each ``id``'s up to ``count`` most similar others, as ``neighbour``, ``similarity``, ``rank``.
+    """Up to ``count`` most similar others per ``id``: ``neighbour``, ``similarity``, ``rank``.
 
     Only similarities strictly ``above`` a bound count, and ties go to the smaller id. A vector's
     own cell is searched first; its last neighbour there is the floor for all other cells.

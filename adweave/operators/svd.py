@@ -110,7 +110,7 @@ def project_rows(entries: DataFrame, rank: int, seed: int = 1) -> DataFrame:
     """
     entries = entries.toDF("row", "column", "value")
     count, energy, height, breadth = entries.agg(
-        F.count("*"), F.sum(F.col("value") ** 2), F.count_distinct("row"), F.count_distinct("column")
+        F.count("*"), F.sum(F.col("value") ** 2), *map(F.count_distinct, ("row", "column"))
     ).collect()[0]
     if count == 0:
         return entries.select(F.col("row").alias("id"), F.array("value").alias("vector"))

@@ -1,6 +1,6 @@
 """The screening jobs restated in DuckDB SQL, at their default parameters."""
 
-from adweave.plans.expected_sql import SESSIONS
+from adweave.plans.expected_sql import SESSIONS, TAIL_ABOVE_Z
 
 _FLAGGED = """(regexp_matches(description, '[vV][pP][nN]|[vV][iI][rR][uU][sS]')
     AND NOT regexp_matches(description, '[zZ][oO][mM][bB][iI][eE]'))"""
@@ -30,3 +30,14 @@ SELECT operating_system, app_bundle_id, count(*) AS impressions,
     coalesce(sum(win_price_micros), 0)::bigint AS cost_micros, min(d) AS first_d, max(d) AS last_d
 FROM served ANTI JOIN app_catalog USING (operating_system, app_bundle_id)
 WHERE operating_system IN ('Android', 'iOS') AND app_bundle_id <> '' GROUP BY ALL"""
+
+UNDERPERFORMING_APPS = f"""
+WITH {SESSIONS},
+apps AS (
+    SELECT app_bundle_id, count(*) AS impressions,
+        coalesce(sum(win_price_micros), 0)::bigint AS cost_micros,
+        sum(installed)::bigint AS installs, sum(rate) AS expected_installs,
+        (sum(rate - installed) - 0.5) / nullif(sqrt(sum(rate * (1 - rate))), 0) AS z
+    FROM (SELECT *, avg(installed) OVER (PARTITION BY campaign_id) AS rate FROM served)
+    WHERE campaign_id IS NOT NULL AND app_bundle_id <> '' GROUP BY ALL)
+SELECT * EXCLUDE (z) FROM (SELECT *, {TAIL_ABOVE_Z} AS chance FROM apps) WHERE chance <= 0.05"""

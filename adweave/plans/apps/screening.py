@@ -1,4 +1,4 @@
-"""Finding the apps that ads should not run in, by their store description."""
+"""Finding the apps that ads should not run in, by their store description or their results."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adweave.functions.dates import days_before
-from adweave.functions.numbers import total
-from adweave.functions.sessions import filed_between, is_served
+from adweave.functions.numbers import normal_tail, total
+from adweave.functions.sessions import INSTALL, filed_between, has_event, is_served
 from adweave.functions.text import mentions
 from adweave.jobs import DEFAULT_RUN_DATE, job
 from adweave.plans.auction_log import once_each
@@ -52,14 +52,15 @@ def app_keyword_screen(
         .select("dst", *APP_KEY)
         .distinct()
     )
-    flagged = read_table(spark, data_dir, "app_catalog").where(is_flagged(keywords, exempting_words))
+    catalog = read_table(spark, data_dir, "app_catalog")
+    flagged = catalog.where(is_flagged(keywords, exempting_words))
     found = checkpoint(served.join(flagged, APP_KEY).select("dst", *APP_KEY, "description"))
 
     root = output_root(spark, out_dir)
     folder = dated(f"{root}/keyword_screen", days_before(run_date, 1), "last_day")
     reports = (
-        partial(write_report, found.where(F.col("operating_system") == system), f"{folder}/{system}")
-        for system in SYSTEMS
+        partial(write_report, found.where(F.col("operating_system") == name), f"{folder}/{name}")
+        for name in SYSTEMS
     )
     return reduce(DataFrame.union, run_concurrently(spark, reports))
 
@@ -115,3 +116,45 @@ def uncatalogued_apps(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .join(read_table(spark, data_dir, "app_catalog"), APP_KEY, "left_anti")
     )
+
+
+@job
+def underperforming_apps(spark: SparkSession, data_dir: str, max_chance: float = 0.05) -> DataFrame:
+    """List the apps whose installs fall clearly short of what their campaigns achieve overall.
+
+    An app is expected to match each campaign's install rate on that campaign's impressions.
+    ``chance`` is how likely so few installs would be if it did, by the normal approximation.
+    """
+    sessions = read_table(spark, data_dir, "won_sessions")
+    sessions = once_each(
+        sessions.where(is_served() & F.col("campaign_id").isNotNull()),
+        "campaign_id",
+        "app_bundle_id",
+        "win_price_micros",
+        has_event(INSTALL).alias("installed"),
+    )
+    placements = checkpoint(
+        sessions.groupBy("campaign_id", "app_bundle_id").agg(
+            F.count("*").alias("impressions"),
+            total("win_price_micros").alias("cost_micros"),
+            F.count_if("installed").alias("installs"),
+        )
+    )
+    rate = F.col("rate")
+    rates = placements.groupBy("campaign_id").agg(
+        (F.sum("installs") / F.sum("impressions")).alias("rate")
+    )
+    shortfall = F.col("expected_installs") - F.col("installs") - 0.5
+    return (
+        placements.where(F.col("app_bundle_id") != "")
+        .join(rates, "campaign_id")
+        .groupBy("app_bundle_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("impressions", "cost_micros", "installs")),
+            F.sum(F.col("impressions") * rate).alias("expected_installs"),
+            F.sqrt(F.sum(F.col("impressions") * rate * (1 - rate))).alias("deviation"),
+        )
+        .withColumn("chance", normal_tail(F.try_divide(shortfall, "deviation")))
+        .where(F.col("chance") <= max_chance)
+        .drop("deviation")
+    )

@@ -71,12 +71,17 @@ def _days_ago(run_date: date) -> Column:
     return F.datediff(F.lit(run_date), audience_day(F.col("ad_event_time")))
 
 
-def audience_members(sessions: DataFrame, rules: Sequence[Rule], run_date: date) -> DataFrame:
-    """Each tenant's ``(tag, user_id)`` memberships. Events after the run date count as well.
+def audience_members(
+    sessions: DataFrame, rules: Sequence[Rule], run_date: date, later_events: bool = True
+) -> DataFrame:
+    """Each tenant's ``(tag, user_id)`` memberships on a run date.
 
-    An old session can gain a new event, so the log cannot be pruned by its filing day.
+    Events since the start of the run date count too, unless ``later_events`` is off to replay a
+    past day. An old session can gain a new event, so the log cannot be pruned by its filing day.
     """
     qualifying = rule_events(sessions, rules).where(_days_ago(run_date) <= F.col("days"))
+    if not later_events:
+        qualifying = qualifying.where(_days_ago(run_date) > 0)
     return qualifying.select("dst", "tag", "user_id").distinct()
 
 
@@ -89,10 +94,11 @@ def audience_segment_export(
     rules: Sequence[Rule] = RULES,
     namespace: str = NAMESPACE,
     max_lines: int = MAX_UPLOAD_LINES,
+    later_events: bool = True,
 ) -> DataFrame:
     """Build each tenant's audiences from recent ad events and export them as upload files."""
     sessions = read_table(spark, data_dir, "won_sessions")
-    members = checkpoint(audience_members(sessions, rules, run_date))
+    members = checkpoint(audience_members(sessions, rules, run_date, later_events))
     folder = dated(f"{output_root(spark, out_dir)}/audiences", run_date)
     write_upload_files(members, segment_line(namespace), folder, ["dst", "tag"], max_lines)
     return members.withColumn("segment_line", segment_line(namespace))

@@ -67,3 +67,25 @@ def linear_fit(scored: DataFrame) -> DataFrame:
             F.when(lowest < highest, F.regr_intercept("install", "gamma")).alias("intercept"),
         )
     )
+
+
+def realised_by_bin(levels: DataFrame, published_bins: DataFrame) -> DataFrame:
+    """Sum the ``sessions`` and ``installs`` of each campaign's ``gamma`` into its nearest bin.
+
+    Ties go to the lower bin. Bins that lack a number are passed over.
+    """
+    point = F.struct(F.col("entry").cast("int").alias("bin_no"), "v1", "v2")
+    curves = published_bins.dropna().groupBy("campaign_id").agg(F.collect_list(point).alias("bins"))
+
+    def by_distance(candidate: Column) -> Column:
+        distance = F.round(F.abs(candidate.v1 - F.col("gamma")), SCORE_DECIMALS)
+        promised = candidate.v2.alias("promised_share")
+        return F.struct(distance, candidate.bin_no.alias("bin_no"), promised)
+
+    return (
+        levels.join(curves, "campaign_id")
+        .withColumn("nearest", F.array_min(F.transform("bins", by_distance)))
+        .groupBy("campaign_id", "nearest.bin_no", "nearest.promised_share")
+        .agg(F.sum("sessions").alias("sessions"), F.sum("installs").alias("installs"))
+        .withColumn("install_share", F.col("installs") / F.col("sessions"))
+    )

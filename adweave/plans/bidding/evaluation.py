@@ -15,10 +15,10 @@ from adweave.functions.text import canonical_number
 from adweave.jobs import DEFAULT_RUN_DATE, job
 from adweave.operators.ranking import area_under_roc
 from adweave.plans.auction_log import once_each
-from adweave.plans.bidding.calibration import rounded_score
+from adweave.plans.bidding.calibration import realised_by_bin, rounded_score
 from adweave.plans.bidding.features import feature_values, label
 from adweave.plans.bidding.scoring import score_with_published
-from adweave.plans.bidding.store import ModelStore
+from adweave.plans.bidding.store import BINS, ModelStore, with_fallback
 from adweave.runtime import checkpoint, output_root, small_frame
 from adweave.sources.sinks import dated
 from adweave.sources.tables import read_table
@@ -28,7 +28,7 @@ MIN_TRAIT_SESSIONS = 20
 ALWAYS_PRESENT = "session"
 # The ridge penalty against the summed loss, so that its pull fades as the log grows.
 RIDGE_PENALTY = 10.0
-SMALLEST_PROBABILITY = 1e-6
+LEAST_CHANCE = 1e-6
 
 
 def bid_time_traits() -> Column:
@@ -49,7 +49,7 @@ def bid_time_traits() -> Column:
     }
     single = F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in known.items()))
     segments = F.transform("segment_ids", lambda value: F.concat_ws("=", F.lit("segment"), value))
-    return F.concat(F.lit([ALWAYS_PRESENT]), single, F.coalesce(segments, F.array())).alias("traits")
+    return F.concat(F.lit([ALWAYS_PRESENT]), single, F.coalesce(segments, F.array()))
 
 
 def fit_propensity(examples: DataFrame) -> PipelineModel:
@@ -89,22 +89,18 @@ def install_propensity_model(
     served = read_table(spark, data_dir, "won_sessions").where(is_served())
 
     def examples(days: Column) -> DataFrame:
-        return once_each(served.where(days), label(), bid_time_traits())
+        return once_each(served.where(days), label(), bid_time_traits().alias("traits"))
 
     folder = dated(f"{output_root(spark, out_dir)}/propensity_model", run_date)
     fit_propensity(examples(F.col("d") < day_key(first_day))).write().overwrite().save(folder)
     predicted = PipelineModel.load(folder).transform(examples(filed_between(first_day, last_day)))
     chance = F.round(vector_to_array(F.col("probability"))[1], 8)
-    bounded = F.greatest(F.least(chance, F.lit(1 - SMALLEST_PROBABILITY)), F.lit(SMALLEST_PROBABILITY))
+    bounded = F.greatest(F.least(chance, F.lit(1 - LEAST_CHANCE)), F.lit(LEAST_CHANCE))
     return predicted.select("session_id", "install", bounded.alias("probability"))
 
 
-@job
-def published_model_backtest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Measure per campaign and week how well the published model ranks installing sessions first."""
-    sessions = read_table(spark, data_dir, "won_sessions")
+def published_outcomes(sessions: DataFrame, latest: DataFrame) -> DataFrame:
+    """Each served session that the published models can score, once, with its week and outcome."""
     features = sessions.where(is_served() & F.col("campaign_id").isNotNull()).select(
         "session_id",
         "campaign_id",
@@ -112,10 +108,36 @@ def published_model_backtest(
         has_event(INSTALL).alias("installed"),
         *feature_values(),
     )
+    scored = score_with_published(features, latest).where(F.col("gamma").isNotNull())
+    return once_each(scored, "campaign_id", "week_start", "installed", "gamma")
+
+
+@job
+def published_model_backtest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Measure per campaign and week how well the published model ranks installing sessions."""
     latest = ModelStore(spark, data_dir, output_root(spark, out_dir)).latest()
+    outcomes = published_outcomes(read_table(spark, data_dir, "won_sessions"), latest)
     keys = ["campaign_id", "week_start"]
-    scored = score_with_published(features, latest).where(F.col("gamma").isNotNull())
-    outcomes = once_each(scored, *keys, "installed", rounded_score().alias("score"))
-    return area_under_roc(outcomes, keys, "score", "installed").toDF(
-        *keys, "sessions", "installs", "auc"
+    ranked = outcomes.withColumn("score", rounded_score())
+    areas = area_under_roc(ranked, keys, "score", "installed")
+    return areas.toDF(*keys, "sessions", "installs", "auc")
+
+
+@job
+def published_model_calibration(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Compare the install share that each published bin promises with what its sessions achieved.
+
+    The bidder prices by these bins, so a model can rank well and still overbid.
+    """
+    latest = ModelStore(spark, data_dir, output_root(spark, out_dir)).latest()
+    levels = checkpoint(
+        published_outcomes(read_table(spark, data_dir, "won_sessions"), latest)
+        .groupBy("campaign_id", "gamma")
+        .agg(F.count("*").alias("sessions"), F.count_if("installed").alias("installs"))
     )
+    artifacts = with_fallback(latest, levels.select("campaign_id").distinct())
+    return realised_by_bin(levels, artifacts.where(F.col("artifact") == BINS))

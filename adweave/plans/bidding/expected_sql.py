@@ -1,6 +1,6 @@
 """The exact bidding jobs restated in DuckDB SQL, at their default parameters."""
 
-from adweave.plans.expected_sql import SESSIONS
+from adweave.plans.expected_sql import SESSIONS, TAIL_ABOVE_Z
 
 
 def _whole(column: str) -> str:
@@ -92,8 +92,8 @@ def _chosen(campaigns: str, condition: str = "true") -> str:
         SELECT campaign_id, runs.*
         FROM (SELECT DISTINCT campaign_id FROM {campaigns})
         JOIN runs ON model_id IN (campaign_id, '87') WHERE {condition}
-        QUALIFY rank() OVER (
-            PARTITION BY campaign_id, artifact ORDER BY model_id <> campaign_id, run_date DESC) = 1)"""
+        QUALIFY rank() OVER (PARTITION BY campaign_id, artifact
+            ORDER BY model_id <> campaign_id, run_date DESC) = 1)"""
 
 
 MODEL_BACKUP_WITH_FALLBACK = f"""
@@ -106,18 +106,15 @@ SELECT campaign_id, artifact, model_id AS source_model_id, run_date, count(model
     sum(v1) AS v1_total
 FROM wanted LEFT JOIN chosen USING (campaign_id, artifact) GROUP BY ALL"""
 
-# Needs rates, beliefs and chosen. The normal tail comes from its power series (Marsaglia, 2004),
-# not from the approximation that the jobs use.
-_GAMMAS = """
+# Needs rates, beliefs and chosen.
+_GAMMAS = f"""
 deviations AS (
     SELECT *, CASE WHEN spread > 0 THEN (rate - mu) / sqrt(spread) END AS z
     FROM beliefs LEFT JOIN rates USING (campaign_id)),
 tails AS (
     SELECT campaign_id, feature, feature_value, true AS known, CASE
         WHEN z > 8.292361 THEN CASE WHEN mu > 0 THEN greatest(-1, -ln(1 + rate / mu)) ELSE -1 END
-        WHEN z < -9 THEN 1
-        ELSE 0.5 - z * exp(-z * z / 2) / sqrt(2 * pi()) * list_reduce(
-            range(301, 1, -2)::double[], lambda sum, odd: 1 + sum * z * z / odd) END AS score
+        ELSE {TAIL_ABOVE_Z} END AS score
     FROM deviations),
 gammas AS (
     SELECT row_id, session_id, campaign_id, line_item_id, d, impression_time, installed, rate,
@@ -202,3 +199,15 @@ duels AS (
     WHERE a.installed = 1 AND b.installed = 0 GROUP BY ALL)
 SELECT campaign_id, week_start, count(*) AS sessions, sum(installed)::bigint AS installs, auc
 FROM weekly LEFT JOIN duels USING (campaign_id, week_start) GROUP BY ALL"""
+
+PUBLISHED_MODEL_CALIBRATION = f"""
+WITH {PUBLISHED_SCORES},
+nearest AS (
+    SELECT campaign_id, installed, entry::int AS bin_no, v2
+    FROM scored JOIN (FROM chosen WHERE artifact = 'coordinates') USING (campaign_id)
+    WHERE impression_time IS NOT NULL AND gamma + v1 + v2 IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY session_id ORDER BY round(abs(gamma - v1), 9), bin_no) = 1)
+SELECT campaign_id, bin_no, v2 AS promised_share, count(*) AS sessions,
+    sum(installed)::bigint AS installs, avg(installed) AS install_share
+FROM nearest GROUP BY ALL"""

@@ -43,7 +43,8 @@ def prior_set(priors: DataFrame, name: str, pinned: Sequence[Feature]) -> DataFr
 
 def merged_priors(priors: DataFrame, pinned: Sequence[Feature]) -> DataFrame:
     """The historical priors overlaid with the recent ones, which win even where they are null."""
-    return overlay(prior_set(priors, HISTORY, pinned), prior_set(priors, RECENT, pinned), PRIOR_KEYS)
+    history, recent = (prior_set(priors, name, pinned) for name in (HISTORY, RECENT))
+    return overlay(history, recent, PRIOR_KEYS)
 
 
 @job

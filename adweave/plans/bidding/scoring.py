@@ -63,7 +63,7 @@ def score_sessions(features: DataFrame, artifacts: DataFrame) -> DataFrame:
         value = F.when(F.col(known), F.col(own)).otherwise(NEUTRAL_SCORE)
         shares[share_column(feature)] = F.col(weight) * value
     gamma = F.when(F.col("base_rate").isNotNull(), reduce(operator.add, shares.values()))
-    return scored.withColumns({**shares, "gamma": gamma}).select(*features.columns, *shares, "gamma")
+    return scored.withColumns(shares).select(*features.columns, *shares, gamma.alias("gamma"))
 
 
 def score_with_published(features: DataFrame, latest: DataFrame) -> DataFrame:

@@ -53,13 +53,12 @@ def _fits_layout() -> Column:
 
 def artifact_rows(df: DataFrame, artifact: str, **columns: str) -> DataFrame:
     """Lay a frame per ``campaign_id`` out as an artifact, naming its feature, entry, v1 and v2."""
-    texts = (F.col(columns[name]) if name in columns else F.lit("") for name in ("feature", "entry"))
-    numbers = (F.col(columns[name]) if name in columns else F.lit(None) for name in ("v1", "v2"))
+    given = {name: F.col(source) for name, source in columns.items()}
     return df.select(
         "campaign_id",
         F.lit(artifact),
-        *(text.cast("string") for text in texts),
-        *(number.cast("double") for number in numbers),
+        *(given.get(name, F.lit("")).cast("string") for name in ("feature", "entry")),
+        *(given.get(name, F.lit(None)).cast("double") for name in ("v1", "v2")),
     ).toDF("model_id", "artifact", "feature", "entry", "v1", "v2")
 
 

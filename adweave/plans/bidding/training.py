@@ -119,7 +119,7 @@ def _refreshed(
 
 def _publish(store: ModelStore, artifacts: DataFrame, bins: DataFrame, run_date: date) -> None:
     """Back up, then publish, the campaigns that could be calibrated. Others keep their model."""
-    calibrated = bins.select("campaign_id").distinct()
+    calibrated = bins.where(F.col("mean_gamma").isNotNull()).select("campaign_id").distinct()
     store.back_up(calibrated, run_date)
     complete = artifacts.join(calibrated.toDF("model_id"), "model_id", "semi").unionByName(
         artifact_rows(bins, BINS, entry="bin_no", v1="mean_gamma", v2="install_share")

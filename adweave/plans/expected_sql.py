@@ -1,6 +1,6 @@
 """DuckDB SQL fragments that the ``expected_sql`` modules of all subjects share."""
 
-REAL_DAY = "CASE WHEN d BETWEEN 10000101 AND 99991231 THEN try_strptime(d::text, '%Y%m%d')::date END"
+REAL_DAY = "if(d BETWEEN 10000101 AND 99991231, try_strptime(d::text, '%Y%m%d')::date, NULL)"
 
 # Every row of the log with its flags (logged), and each served session once (served).
 SESSIONS = f"""
@@ -25,3 +25,9 @@ listed AS (
     FROM user_histories),
 entries AS (
     SELECT user_id, unnest(app_list) AS app, generate_subscripts(app_list, 1) AS pos FROM listed)"""
+
+# The standard normal probability above a column z, from its power series (Marsaglia, 2004) and so
+# independent of the approximation that the jobs use.
+TAIL_ABOVE_Z = """CASE WHEN abs(z) > 9 THEN (z < 0)::int
+    ELSE 0.5 - z * exp(-z * z / 2) / sqrt(2 * pi())
+        * list_reduce(range(301, 1, -2)::double[], lambda sum, odd: 1 + sum * z * z / odd) END"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from adweave.jobs import DEFAULT_RUN_DATE, job
 from adweave.operators.density import NOISE, hierarchical_clusters
+from adweave.operators.joins import broadcast_if_small
 from adweave.operators.layout import map_layout
 from adweave.operators.neighbours import DenseIndex
 from adweave.plans.graph.conversion import (
@@ -33,7 +34,13 @@ from adweave.plans.graph.covisits import (
 from adweave.plans.graph.similarity import MIN_CAPTURED, embed_apps
 from adweave.runtime import checkpoint, output_root, run_concurrently
 from adweave.sources import files
-from adweave.sources.sinks import dated, write_report, write_table
+from adweave.sources.sinks import (
+    MAX_UPLOAD_LINES,
+    dated,
+    write_report,
+    write_table,
+    write_upload_files,
+)
 
 
 @dataclass(frozen=True)
@@ -177,3 +184,38 @@ def niche_community_conversion(
     reported = signatures.where("reported").drop("reported").orderBy(F.desc("users"), "signature")
     write_report(reported, f"{folder}/report")
     return signatures
+
+
+@job
+def community_audience_export(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    settings: CommunitySettings = BROAD,
+    resume: bool = True,
+    min_lift: float = 1.1,
+    max_lines: int = MAX_UPLOAD_LINES,
+) -> DataFrame:
+    """Export, for each community that converts well, its visitors who have not installed yet.
+
+    A community's ``lift`` is its visitors' installs per impression over those of all users.
+    """
+    folder = dated(f"{output_root(spark, out_dir)}/community_audiences", run_date)
+    histories = read_app_histories(spark, data_dir)
+    communities = _learn_and_store(histories, folder, settings, resume)
+    visitors = checkpoint(visited_groups(histories, communities).fillna(0))
+    reached = with_impressions(visitors)
+    overall = reached.agg(F.sum("installs") / F.sum("impressions")).scalar()
+    chosen = checkpoint(
+        conversion_by_group(reached, "community")
+        .select("community", F.try_divide("cvr", overall).alias("lift"))
+        .where((F.col("community") >= 0) & (F.col("lift") >= min_lift))
+    )
+    prospects = (
+        visitors.where(F.col("installs") <= 0)
+        .select(F.explode("groups").alias("community"), "user_id")
+        .join(broadcast_if_small(chosen), "community")
+    )
+    write_upload_files(prospects, F.col("user_id"), f"{folder}/uploads", ["community"], max_lines)
+    return prospects

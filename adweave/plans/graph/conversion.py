@@ -23,11 +23,11 @@ def with_impressions(histories: DataFrame) -> DataFrame:
 
 
 def visited_groups(histories: DataFrame, app_groups: DataFrame) -> DataFrame:
-    """Each user's outcomes and sorted distinct ``groups``, given a stored ``(app, group)`` table."""
+    """Each user's outcomes and sorted distinct ``groups``, given stored ``(app, group)`` rows."""
     group = F.coalesce("group", F.lit(UNKNOWN))
     return (
-        histories.select("user_id", "impressions", "installs", F.explode_outer("app_list"))
-        .join(broadcast_if_small(app_groups.toDF("col", "group")), "col", "left")
+        histories.withColumn("app", F.explode_outer("app_list"))
+        .join(broadcast_if_small(app_groups.toDF("app", "group")), "app", "left")
         .groupBy("user_id", "impressions", "installs")
         .agg(F.sort_array(F.collect_set(group)).alias("groups"))
     )

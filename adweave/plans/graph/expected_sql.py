@@ -20,7 +20,8 @@ FROM edges GROUP BY app_a"""
 
 HISTORY_STOPLIST_CLEAN = f"""
 WITH {APP_ENTRIES},
-stoplist AS (SELECT app FROM entries GROUP BY app ORDER BY count(DISTINCT user_id) DESC, app LIMIT 20),
+stoplist AS (
+    SELECT app FROM entries GROUP BY app ORDER BY count(DISTINCT user_id) DESC, app LIMIT 20),
 marked AS (SELECT *, app IN (SELECT app FROM stoplist) AS stopped FROM entries)
 SELECT user_id, list(app ORDER BY pos) FILTER (NOT stopped) AS kept_apps,
     (count(*) FILTER (stopped))::int AS removed_count

@@ -8,6 +8,7 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adweave.functions.dates import parse_iso_date
 from adweave.functions.sessions import INSTALL, has_event, is_served
@@ -35,7 +36,7 @@ FILES_PER_PASS = 64
 
 # The columns that vendors have agreed to, with the parser of those that are not text.
 VENDOR_COLUMNS = {
-    "user_id": F.lower,
+    "user_id": None,
     "platform": None,
     "audience": None,
     "opens": parse_integer,
@@ -62,7 +63,8 @@ def _convert(
         for n, name in enumerate(unique_names(header))
     )
     path = f"{folder}/{file.name}.parquet"
-    stored = write_table(read_records(spark, file).select(*columns), path)
+    write_table(read_records(spark, file).select(*columns), path)
+    stored = spark.read.parquet(files.literal(path))
     by_position = stored.toDF(*(f"c{position}" for position in range(len(header))))
     records, *filled = by_position.agg(F.count("*"), *map(F.count, by_position.columns)).first()
     return (
@@ -84,12 +86,13 @@ def csv_to_parquet(spark: SparkSession, csv_dir: str, out_dir: str | None = None
     folder = f"{output_root(spark, out_dir)}/converted"
     reports = []
     for batch in batched(list_csv_files(spark, csv_dir), FILES_PER_PASS):
-        types = defaultdict(dict)
-        for column in profile_fields(read_records(spark, *batch)).collect():
+        headers, types = read_headers(spark, batch), defaultdict(dict)
+        profile = profile_fields(read_records(spark, *batch))
+        for column in profile.where(F.col("column_no") <= max(map(len, headers))).collect():
             types[column.file_name][column.column_no] = column.storage_type
         conversions = (
             partial(_convert, spark, file, header, types[file.name], folder)
-            for file, header in zip(batch, read_headers(spark, batch))
+            for file, header in zip(batch, headers)
         )
         reports += run_concurrently(spark, conversions)
     return small_frame(spark, reports, _CONVERSION_SCHEMA)
@@ -104,8 +107,8 @@ def _vendor_records(spark: SparkSession, file: CsvFile, header: list[str]) -> Da
         return (parse(text) if parse else text).alias(name)
 
     used = {header.index(name) for name in VENDOR_COLUMNS if name in header}
-    reserved = [column.split()[0] for column in _JOINED_SCHEMA.split(",")]
-    names = enumerate(unique_names(header, reserved))
+    taken = ["file_name", *VENDOR_COLUMNS, *StructType.fromDDL(SCHEMAS["user_histories"]).names]
+    names = enumerate(unique_names(header, taken))
     others = (field_at(position).alias(name) for position, name in names if position not in used)
     return read_records(spark, file).select("file_name", *map(agreed, VENDOR_COLUMNS), *others)
 
@@ -132,16 +135,21 @@ def _join_files(records: dict[str, DataFrame], users: DataFrame, folder: str) ->
 
 @job
 def incremental_user_file_join(
-    spark: SparkSession, landing_dir: str, user_table: str, out_dir: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    user_table: str,
+    out_dir: str | None = None,
+    fold_case: bool = True,
 ) -> DataFrame:
-    """Join each newly arrived CSV file to the user table, ignoring the case of ids.
+    """Join each newly arrived CSV file to the user table, by default ignoring the case of ids.
 
     Every file gets its own output, with all columns of both sides. A file is done once its output
     is marked, so a rerun skips it and a half-written one is redone. Returns all outputs so far.
     """
     folder = f"{output_root(spark, out_dir)}/joined_user_files"
     users = spark.read.schema(SCHEMAS["user_histories"]).parquet(user_table)
-    users = users.withColumn("user_id", F.lower("user_id"))
+    user_id = F.lower("user_id") if fold_case else F.col("user_id")
+    users = users.withColumn("user_id", user_id)
 
     def finished() -> dict[str, str]:
         outputs = _outputs(spark, folder).items()
@@ -152,7 +160,7 @@ def incremental_user_file_join(
     for batch in batched(pending, FILES_PER_PASS):
         layouts = defaultdict(dict)
         for file, header in zip(batch, read_headers(spark, batch)):
-            records = _vendor_records(spark, file, header)
+            records = _vendor_records(spark, file, header).withColumn("user_id", user_id)
             layouts[tuple(records.columns)][file.name] = records
         for alike in layouts.values():
             _join_files(alike, users, folder)
@@ -194,14 +202,14 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     record_counts = profile.where(F.col("column_no") == RECORD_COUNT).select(
         "file_name", F.col("filled_count").alias("records")
     )
+    missing = (F.col("records") - F.col("filled_count")).alias("null_count")
     return (
         headers.select("file_name", F.posexplode("header").alias("position", "column_name"))
         .withColumn("column_no", F.col("position") + 1)
         .join(profile, ["file_name", "column_no"], "left")
         .join(record_counts, "file_name", "left")
         .fillna({"inferred_type": "text", "filled_count": 0, "records": 0})
-        .withColumn("null_count", F.col("records") - F.col("filled_count"))
-        .select("file_name", "column_no", "column_name", "inferred_type", "filled_count", "null_count")
+        .select("file_name", "column_no", "column_name", "inferred_type", "filled_count", missing)
     )
 
 
@@ -216,7 +224,7 @@ def user_file_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("file_name", "audience", user_id)
         .distinct()
     )
-    known = read_table(spark, data_dir, "user_histories").select(user_id, F.lit(True).alias("known"))
+    known = read_table(spark, data_dir, "user_histories").select(user_id).distinct()
     reached = (
         read_table(spark, data_dir, "won_sessions")
         .where(is_served())
@@ -224,7 +232,7 @@ def user_file_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.bool_or(has_event(INSTALL)).alias("installed"))
     )
     return (
-        listed.join(known.distinct(), "user_id", "left")
+        listed.join(known.withColumn("known", F.lit(True)), "user_id", "left")
         .join(reached, "user_id", "left")
         .groupBy("file_name", "audience")
         .agg(

@@ -24,6 +24,9 @@ from adweave.sources.tables import read_table
 
 REPORT_FOLDER = "campaign_activity"
 
+# The day after the first that has an eight-digit key.
+EARLIEST_RUN_DATE = date(1000, 1, 2)
+
 
 def daily_activity(sessions: DataFrame, campaign_info: DataFrame) -> DataFrame:
     """Impressions, cost, gross and net revenue per day ``d``, advertiser and campaign.
@@ -76,7 +79,7 @@ def campaign_activity_backfill(
     data_dir: str,
     out_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
-    first_run_date: date = date.min,
+    first_run_date: date = EARLIEST_RUN_DATE,
 ) -> DataFrame:
     """Write the activity report of every run date in a range that lacks one, and return them all.
 
@@ -87,7 +90,8 @@ def campaign_activity_backfill(
     finished = [day for day in _finished_dates(spark, folder) if first_run_date <= day <= run_date]
     report_date = F.date_add(day_key_to_date(F.col("d")), 1)
     pending = read_table(spark, data_dir, "won_sessions").where(
-        report_date.between(first_run_date.isoformat(), run_date.isoformat())
+        filed_between(days_before(first_run_date, 1), days_before(run_date, 1))
+        & report_date.isNotNull()
         & ~F.col("d").isin([day_key(days_before(day, 1)) for day in finished])
     )
     reports = checkpoint(

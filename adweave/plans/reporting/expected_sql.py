@@ -190,3 +190,17 @@ SELECT campaign_id, count(*) AS installs, count(*) FILTER (wait < 0) AS negative
     (list(wait ORDER BY wait) FILTER (wait >= 0))[(9 * count(*) FILTER (wait >= 0) + 9) // 10]
         AS p90_seconds
 FROM lags GROUP BY campaign_id"""
+
+CAMPAIGN_NEW_REACH = f"""
+WITH {SESSIONS},
+seen AS (
+    SELECT campaign_id, user_id, d, min(d) OVER (PARTITION BY campaign_id, user_id) AS first_d
+    FROM served WHERE campaign_id IS NOT NULL AND user_id IS NOT NULL),
+daily AS (
+    SELECT campaign_id, d, count(DISTINCT user_id) AS users,
+        count(DISTINCT user_id) FILTER (d = first_d) AS new_users
+    FROM seen GROUP BY ALL)
+SELECT *, new_users / users AS new_share,
+    (SELECT count(DISTINCT user_id) FROM seen
+        WHERE seen.campaign_id = daily.campaign_id AND seen.d <= daily.d) AS users_to_date
+FROM daily"""

@@ -1,6 +1,6 @@
 """How installs respond to repetition and targeting, and how long they take."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adweave.functions.dates import seconds_between
@@ -15,6 +15,11 @@ from adweave.sources.tables import read_table
 TWO_DAYS_IN_SECONDS = 172_800
 
 
+def _served_to_known_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    known = F.col("campaign_id").isNotNull() & F.col("user_id").isNotNull()
+    return read_table(spark, data_dir, "won_sessions").where(is_served() & known)
+
+
 @job
 def frequency_response(spark: SparkSession, data_dir: str, last_exposure: int = 10) -> DataFrame:
     """Show how engagement and installs change with the times a user has seen a campaign.
@@ -23,9 +28,7 @@ def frequency_response(spark: SparkSession, data_dir: str, last_exposure: int =
     ranked, and it gets what they leave of the campaign's totals. A user with a huge number of
     impressions, such as the all-zero id, is thus never sorted in one place.
     """
-    sessions = read_table(spark, data_dir, "won_sessions").where(
-        is_served() & F.col("campaign_id").isNotNull() & F.col("user_id").isNotNull()
-    )
+    sessions = _served_to_known_users(spark, data_dir)
     exposures = once_each(
         sessions,
         "campaign_id",
@@ -118,3 +121,22 @@ def install_lag(spark: SparkSession, data_dir: str) -> DataFrame:
             percentile(90).alias("p90_seconds"),
         )
     )
+
+
+@job
+def campaign_new_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per campaign and day how many of the users reached had never seen it before.
+
+    A falling ``new_share`` means that a campaign is running out of people.
+    """
+    sessions = _served_to_known_users(spark, data_dir)
+    so_far = Window.partitionBy("campaign_id").orderBy("d")
+    return (
+        sessions.groupBy("campaign_id", "user_id")
+        .agg(F.sort_array(F.collect_set("d")).alias("days"))
+        .select("campaign_id", F.posexplode("days").alias("earlier_days", "d"))
+        .groupBy("campaign_id", "d")
+        .agg(F.count("*").alias("users"), F.count_if(F.col("earlier_days") == 0).alias("new_users"))
+        .withColumn("new_share", F.col("new_users") / F.col("users"))
+        .withColumn("users_to_date", F.sum("new_users").over(so_far))
+    )

@@ -63,9 +63,10 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Deal a table of few files out over all cores by a unique key, ahead of heavy parsing."""
+    """Deal a table out by a unique key ahead of heavy parsing, if its scan leaves cores idle."""
     spark = df.sparkSession
-    if len(df.inputFiles()) >= spark.sparkContext.defaultParallelism:
+    cores = spark.sparkContext.defaultParallelism
+    if len(df.inputFiles()) >= cores or df.rdd.getNumPartitions() > cores:
         return df
     return df.repartition(task_count(spark), key)
 

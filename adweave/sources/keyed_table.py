@@ -12,13 +12,14 @@ from adweave.operators.joins import join_null_safe, keep_latest, overlay
 from adweave.runtime import checkpoint, small_frame
 from adweave.sources import files
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
 _REMOVED = "_removed"
 
 
-class _Write(NamedTuple):
+class _Layer(NamedTuple):
+    """One write's folder. It stands for all writes from ``since`` to its own ``number``."""
+
     number: int
-    kind: str
+    since: int
     label: str
     path: str
 
@@ -27,9 +28,10 @@ class KeyedTable:
     """A table in which the newest rows of a key replace all its earlier ones.
 
     Every write is a new numbered folder that counts only once it is marked done, so a stop leaves
-    the old table or the new one. An upsert stores just the changed keys; after ``max_layers`` of
-    them the next one writes a full snapshot, which keeps reads cheap. A write with a ``label`` is
-    skipped if that label is already in, which makes retries safe. There is one writer at a time.
+    the old table or the new one. An upsert stores just the changed keys. At ``max_layers`` folders
+    it also takes in the recent ones, which keeps reads cheap while old rows are seldom rewritten.
+    A write with a ``label`` is skipped if that label is already in, which makes retries safe.
+    There is one writer at a time.
     """
 
     def __init__(
@@ -38,7 +40,7 @@ class KeyedTable:
         folder: str,
         schema: StructType | str,
         keys: Sequence[str],
-        max_layers: int = 32,
+        max_layers: int = 16,
     ):
         self.spark = spark
         self.folder = folder
@@ -51,82 +53,88 @@ class KeyedTable:
 
     def includes(self, label: str) -> bool:
         """Whether a write with this label has been completed."""
-        attempts = (write for write in self._writes() if write.label == label)
-        return any(files.is_done(self.spark, write.path) for write in attempts)
+        attempts = (layer for layer in self._begun() if layer.label == label)
+        return any(files.is_done(self.spark, layer.path) for layer in attempts)
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect a frame that was already returned."""
-        layers = [self._load(write.path) for write in self._layers()]
-        if not layers:
-            return small_frame(self.spark, [], self.schema)
-        return self._combine(*layers)
+        return self._present(self._layers())
 
     def last_written(self) -> DataFrame:
         """The rows of the newest write. They include every key that it changed."""
-        return self._combine(self._load(self._layers()[-1].path))
+        return self._present(self._layers()[-1:])
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table."""
-        self._write(self._typed(rows), _SNAPSHOT, label)
+        self._write(self._typed(rows), label, since=1)
 
     def upsert(self, rows: DataFrame, label: str = "", removed: DataFrame | None = None) -> None:
-        """Replace the keys found in ``rows``, take out the other keys in ``removed``, keep the rest."""
+        """Replace the keys found in ``rows``, and take out those, all others, in ``removed``."""
         changes = self._typed(rows).withColumn(_REMOVED, F.lit(None).cast("boolean"))
         if removed is not None:
             gone = removed.select(*self.keys, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        layers = self._layers()
-        if len(layers) < self.max_layers:
-            self._write(changes, _CHANGES, label)
-        else:
-            self.replace(self._combine(*(self._load(old.path) for old in layers), changes), label)
+        absorbed = self._due_for_merging()
+        merged = self._newest(*map(self._load, absorbed), changes)
+        self._write(merged, label, since=absorbed[0].since if absorbed else None)
 
     def upsert_changed(self, rows: DataFrame) -> None:
-        """Upsert, in a table of one row per key, only what differs; write nothing if nothing does."""
+        """For a table of one row per key: upsert only what differs, if anything does."""
         if self.exists():
             rows = checkpoint(join_null_safe(rows, self.read(), self.schema.names, "left_anti"))
             if rows.isEmpty():
                 return
         self.upsert(rows)
 
-    def _combine(self, base: DataFrame, *changes: DataFrame) -> DataFrame:
-        if len(changes) > 1:
-            numbered = (rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(changes))
-            newest = keep_latest(reduce(DataFrame.union, numbered), self.keys, "_layer")
-            base = overlay(base, newest.drop("_layer"), self.keys)
-        elif changes:
-            base = overlay(base, changes[0], self.keys)
-        return base.where(F.col(_REMOVED).isNull()).drop(_REMOVED)
+    def _present(self, layers: list[_Layer]) -> DataFrame:
+        if not layers:
+            return small_frame(self.spark, [], self.schema)
+        return self._newest(*map(self._load, layers)).where(F.isnull(_REMOVED)).drop(_REMOVED)
+
+    def _newest(self, oldest: DataFrame, *later: DataFrame) -> DataFrame:
+        if len(later) > 1:
+            numbered = (rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(later))
+            latest = keep_latest(reduce(DataFrame.union, numbered), self.keys, "_layer")
+            return overlay(oldest, latest.drop("_layer"), self.keys)
+        return overlay(oldest, later[0], self.keys) if later else oldest
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(f.name).cast(f.dataType.simpleString()) for f in self.schema))
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
+    def _load(self, layer: _Layer) -> DataFrame:
+        stored = StructType(list(self.schema)).add(_REMOVED, "boolean")
+        return self.spark.read.schema(stored).parquet(files.literal(layer.path))
+
+    def _write(self, rows: DataFrame, label: str, since: int | None) -> None:
         if label and self.includes(label):
             return
-        number = 1 + max((write.number for write in self._writes()), default=0)
-        path = f"{self.folder}/{number:010d}_{kind}_{label}"
+        number = 1 + max((layer.number for layer in self._begun()), default=0)
+        path = f"{self.folder}/{number:010d}_{since or number}_{label}"
         rows.write.parquet(path)
         files.mark_done(self.spark, path)
 
-    def _writes(self) -> list[_Write]:
+    def _begun(self) -> list[_Layer]:
         """Every write that was begun, oldest first."""
-        writes = []
+        begun = []
         for entry in files.list_folder(self.spark, self.folder):
-            number, kind, label = entry.name.split("_", 2)
-            writes.append(_Write(int(number), kind, label, entry.path))
-        return writes
+            number, since, label = entry.name.split("_", 2)
+            begun.append(_Layer(int(number), int(since), label, entry.path))
+        return begun
 
-    def _layers(self) -> list[_Write]:
-        """The completed writes from the last snapshot on, oldest first."""
+    def _layers(self) -> list[_Layer]:
+        """The completed writes that no later one stands for, oldest first."""
         layers = []
-        for write in reversed(self._writes()):
-            if files.is_done(self.spark, write.path):
-                layers.append(write)
-                if write.kind == _SNAPSHOT:
-                    break
-        return layers[::-1]
-
-    def _load(self, path: str) -> DataFrame:
-        stored = StructType(list(self.schema)).add(_REMOVED, "boolean")
-        return self.spark.read.schema(stored).parquet(files.literal(path))
+        for layer in reversed(self._begun()):
+            is_absorbed = layers and layer.number >= layers[0].since
+            if not is_absorbed and files.is_done(self.spark, layer.path):
+                layers.insert(0, layer)
+        return layers
+
+    def _due_for_merging(self) -> list[_Layer]:
+        """Once layers are many: from the first that spans fewer writes than all after it."""
+        layers = self._layers()
+        if len(layers) >= self.max_layers:
+            for position, layer in enumerate(layers):
+                if layer.number - layer.since <= layers[-1].number - layer.number:
+                    return layers[position:]
+        return []

@@ -15,7 +15,14 @@ from adweave.plans.bidding.store import ModelStore
 from adweave.runtime import output_root
 from adweave.sources.keyed_table import KeyedTable
 from adweave.sources.tables import read_stream
-from adweave.streaming.runner import CATCH_UP, Pacing, first_deliveries, keep_current, run_stream
+from adweave.streaming.runner import (
+    CATCH_UP,
+    Pacing,
+    append_once,
+    first_deliveries,
+    keep_current,
+    run_stream,
+)
 
 _EXPOSURE_SCHEMA = """
     campaign_id string, user_id string, impressions bigint, first_seen timestamp_ntz,
@@ -123,17 +130,16 @@ def stream_bid_scoring(
     Models are loaded for every batch, so a newly published one applies without a restart.
     """
     root = output_root(spark, out_dir)
-    store, folder = ModelStore(spark, data_dir, root), f"{root}/live_scores"
-    schema = "session_id string, campaign_id string, gamma double"
-    scores = KeyedTable(spark, f"{folder}/table", schema, ["session_id"])
+    store = ModelStore(spark, data_dir, root)
     features = (
         _sessions(spark, data_dir, pacing)
         .where(F.col("campaign_id").isNotNull())
         .select("session_id", "campaign_id", *feature_values())
     )
-
-    def score(auctions: DataFrame, _: int) -> None:
-        scores.upsert(score_with_published(auctions, store.latest()))
-
-    run_stream(first_deliveries(features, "session_id"), folder, pacing, score)
-    return scores.read()
+    return append_once(
+        first_deliveries(features, "session_id"),
+        lambda auctions: score_with_published(auctions, store.latest()),
+        "session_id string, campaign_id string, gamma double",
+        f"{root}/live_scores",
+        pacing,
+    )

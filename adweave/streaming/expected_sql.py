@@ -57,7 +57,8 @@ gaps AS (
     SELECT *, ts > lag(ts) OVER (PARTITION BY session_id ORDER BY ts) + INTERVAL 5 MINUTE AS resumed
     FROM distinct_events WHERE session_id IS NOT NULL),
 numbered AS (
-    SELECT *, count(*) FILTER (resumed) OVER (PARTITION BY session_id ORDER BY ts) AS play FROM gaps)
+    SELECT *, count(*) FILTER (resumed) OVER (PARTITION BY session_id ORDER BY ts) AS play
+    FROM gaps)
 SELECT session_id, min(ts) AS play_start, max(ts) AS play_end, count(*) AS event_count,
     count(*) FILTER (event_name = 'heartbeat') AS heartbeats,
     count(*) FILTER (event_name = 'gameOver') > 0 AS finished

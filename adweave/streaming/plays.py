@@ -149,7 +149,8 @@ def stream_impression_visibility(
     sightings = (
         _events(spark, data_dir, pacing)
         .where((F.col("event_name") == GAME_VISIBLE) & F.col("session_id").isNotNull())
-        .select("session_id", "ts", F.explode(F.array(slot("ts"), slot("ts") - limit)).alias("slot"))
+        .select("session_id", "ts")
+        .withColumn("slot", F.explode(F.array(slot("ts"), slot("ts") - limit)))
     )
     shown = F.col("impression_time")
     matching = F.filter("sightings", lambda ts: ts.between(shown, shown + limit))

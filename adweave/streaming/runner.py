@@ -1,4 +1,4 @@
-"""Running a stream into a keyed table, so that it can stop and resume at any point."""
+"""Running a stream into a table, so that it can stop and resume at any point."""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -7,8 +7,10 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from adweave.runtime import task_count
+from adweave.runtime import small_frame, task_count
+from adweave.sources import files
 from adweave.sources.keyed_table import KeyedTable
+from adweave.sources.sinks import write_table
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -91,3 +93,26 @@ def keep_current(changes: DataFrame, keys: Sequence[str], folder: str, pacing: P
     table = KeyedTable(changes.sparkSession, f"{folder}/table", changes.schema, keys)
     run_stream(changes, folder, pacing, lambda batch, _: table.upsert(batch))
     return table.read()
+
+
+def append_once(
+    stream: DataFrame,
+    transform: Callable[[DataFrame], DataFrame],
+    schema: str,
+    folder: str,
+    pacing: Pacing,
+) -> DataFrame:
+    """Append each transformed batch to the table under ``folder``, and return that table.
+
+    A batch has a partition of its own, which it replaces if it is handed over again.
+    """
+    spark, table = stream.sparkSession, f"{folder}/table"
+    nothing = small_frame(spark, [], schema)
+
+    def append(batch: DataFrame, batch_no: int) -> None:
+        write_table(transform(batch).select(nothing.columns), f"{table}/batch={batch_no}")
+
+    run_stream(stream, folder, pacing, append)
+    if not files.is_folder(spark, table):
+        return nothing
+    return spark.read.schema(schema).parquet(files.literal(table)).select(nothing.columns)

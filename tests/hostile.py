@@ -14,7 +14,7 @@ USERS = [None, "", " ", "AB", "ab", "é", "É", "0" * 8, "0" * 8, *(f"u{n}" for
 CAMPAIGNS = [None, "", "87", "c1", "c1", "c1", "c2", "C2", "c/3=%"]
 LINES = [None, "", "1", "1.0", "01", "2", "3 "]
 APPS = [None, "", " ", "a", "A", "b", "c", "7", "7.5", "007", "7\n", "9" * 30, "😀", "\uffff"]
-SEGMENTS = [None, [], [None], ["0"], ["ns-63", "ns-267"], ["ns-267", "ns-63"], ["ns-63", "", "ns-63"]]
+SEGMENTS = [None, [], [None], ["0"], ["ns-63", "ns-267"], ["ns-267", "ns-63"], ["6", "", "6"]]
 PARAMETERS = [
     None,
     "{name=purchase, value=4.99}",
@@ -104,7 +104,8 @@ def fill(tables: Tables, seed: int = 0) -> None:
 
     def product_event(number: int) -> tuple:
         played = pick(sessions[:25])
-        ts = played[15] + timedelta(seconds=pick([-1, 0, 0.0019, 60, 60.001, 360, 660.000001, 1000]))
+        delay = pick([-1, 0, 0.0019, 60, 60.001, 360, 660.000001, 1000])
+        ts = played[15] + timedelta(seconds=delay)
         values = {"line_item_id": pick(LINES), pick(["value", "reason"]): pick([None, "", "win"])}
         return (
             number,
@@ -125,7 +126,8 @@ def fill(tables: Tables, seed: int = 0) -> None:
     def user_history(user_id: str) -> tuple:
         apps = "[" + pick([", ", ","]).join(rng.choices(names, k=pick([0, 1, 2, 9, 30]))) + "]"
         dates = str(rng.choices(days, k=rng.randrange(8)))
-        broken = [None, dates[:-1], dates + " x", "[20240105.0]", '["20240105"]', "[20240105, null]"]
+        broken = [None, dates[:-1], dates + " x", "[20240105.0]", '["20240105"]']
+        broken.append("[20240105, null]")
         counts = (pick([None, 0, 1, 7]) for _ in range(2))
         return user_id, pick([None, *[apps] * 9]), pick([pick(broken), dates, dates]), *counts
 
@@ -158,10 +160,10 @@ def fill(tables: Tables, seed: int = 0) -> None:
     )
 
     def run(model: str, day: int, *lacking: str):
-        weights = [None, 0.0, 0.1, 0.25, 0.3]
+        shares = [None, 0.0, 0.1, 0.25, 0.3]
         stored = [
             ("installRate", "", "", pick([0.1, 0.2]), None),
-            *(("scalingFactors", f.published, "", pick(weights), None) for f in SCORED_FEATURES[1:]),
+            *(("scalingFactors", f.published, "", pick(shares), None) for f in SCORED_FEATURES[1:]),
             *(("coordinates", "", str(n), n / 10, pick([None, 0.5])) for n in (1, 2, 10)),
             *(("meanAndVariance", *belief) for belief in beliefs()),
         ]

@@ -4,7 +4,16 @@ from datetime import date
 from adweave.plans.audiences import lookalikes, segments
 from adweave.plans.users import exposure, histories
 from adweave.sources.keyed_table import KeyedTable
-from tests.support import area_under_roc, assert_rows, event, history, lines_in, rows, session
+from tests.support import (
+    Tables,
+    area_under_roc,
+    assert_rows,
+    event,
+    history,
+    lines_in,
+    rows,
+    session,
+)
 
 
 def test_upload_files_are_bounded_and_a_rerun_leaves_no_stale_ones(spark, tables, out):
@@ -26,7 +35,7 @@ def test_additions_and_removals_go_to_separate_files(spark, tables, out):
     clicks = {"new": "2024-03-10 09:00", "stays": "2024-03-01 09:00", "gone": "2024-02-09 09:00"}
     tables.add(
         "won_sessions",
-        [session(user, event("click_through", time), user_id=user) for user, time in clicks.items()],
+        [session(who, event("click_through", time), user_id=who) for who, time in clicks.items()],
     )
     segments.audience_daily_changes(spark, tables.dir, out)
     folder = out / "audience_changes" / "run_date=2024-03-11"
@@ -55,10 +64,11 @@ def test_a_lookalike_score_ignores_the_own_outcome_and_the_order_of_apps(spark,
     crowd = [history(n, [f"a{n % 7}", f"b{n % 5}"], installs=n % 3 // 2) for n in range(60)]
     scores = []
     for installs in (0, 1):
-        trial = type(tables)(tables.folder / str(installs))
+        trial = Tables(tables.folder / str(installs))
         twins = [history("me", ["a1", "b1"], installs=installs), history("twin", "[b1,a1, a1]")]
         trial.add("user_histories", crowd + twins + [history("none", None)])
-        scores.append(dict(rows(lookalikes.lookalike_audience(spark, trial.dir), "user_id", "score")))
+        users = lookalikes.lookalike_audience(spark, trial.dir)
+        scores.append(dict(rows(users, "user_id", "score")))
     assert scores[0]["me"] == scores[1]["me"] == scores[1]["twin"]
     assert scores[0] != scores[1] and "none" not in scores[0]
 
@@ -74,8 +84,8 @@ def test_recent_users_are_judged_by_their_last_visit_ever(spark, tables, out):
 
 def test_each_day_is_merged_into_the_user_table_once(spark, tables, out):
     tables.add("user_histories", [history("u1", ["z"], "[20240101]", None), history("idle")])
-    next_day = session(3, d=20240311, app_bundle_id="b")
-    tables.add("won_sessions", [session(1, event("app_install")), session(2, user_id="u2"), next_day])
+    tables.add("won_sessions", [session(3, d=20240311, app_bundle_id="b")])
+    tables.add("won_sessions", [session(1, event("app_install")), session(2, user_id="u2")])
     first = rows(histories.user_history_merge(spark, tables.dir, out))
     assert rows(histories.user_history_merge(spark, tables.dir, out)) == first
     histories.user_history_merge(spark, tables.dir, out, date(2024, 3, 12))

@@ -124,12 +124,13 @@ def test_a_refresh_takes_over_the_weights_of_the_last_build(spark, two_campaigns
     assert rows(backups) == [("c1", RUN_DATE, "87"), ("c1", next_day, "c1"), ("c2", next_day, "87")]
 
 
-def test_a_rerun_replaces_only_its_own_models_and_a_stop_none(spark, two_campaigns, out, monkeypatch):
+def test_a_rerun_replaces_its_own_models_and_a_stop_none(spark, two_campaigns, out, monkeypatch):
     data_dir = two_campaigns.dir
     published = store.ModelStore(spark, data_dir, str(out)).published
 
     def bins_per_model():
-        return rows(published.read().where(F.col("artifact") == store.BINS).groupBy("model_id").count())
+        bins = published.read().where(F.col("artifact") == store.BINS)
+        return rows(bins.groupBy("model_id").count())
 
     training.bid_model_refresh(spark, data_dir, out)
     two_campaigns.add("won_sessions", [outcome(99, True, line_item_id="new")])
@@ -163,7 +164,7 @@ def test_key_value_records(spark, tables, out):
     )
     for _ in range(2):
         records = rows(store.model_kv_export(spark, tables.dir, out, model_ids=["m"]))
-        assert [(key, field, json.loads(text), numbers) for key, field, text, numbers in records] == [
+        assert [(*key, json.loads(text), numbers) for *key, text, numbers in records] == [
             ("model:m:coordinates", None, [[0.3, 0.4], [0.7, None]], [0.3, 0.4, 0.7, None]),
             ("model:m:installRate", None, 1e-7, [1e-7]),
             ("model:m:meanAndVariance:segments", "", [0.1, 0.2], [0.1, 0.2]),
@@ -173,7 +174,8 @@ def test_key_value_records(spark, tables, out):
 
 
 def test_propensity_is_accurate_on_held_out_days(spark, samples):
-    _, installs, chances = zip(*rows(evaluation.install_propensity_model(spark, str(samples / "sf0.1"))))
+    predicted = evaluation.install_propensity_model(spark, str(samples / "sf0.1"))
+    _, installs, chances = zip(*rows(predicted))
     assert area_under_roc(chances, installs) > 0.65
     assert np.mean(chances) == pytest.approx(np.mean(installs), rel=0.1)
 

@@ -103,7 +103,8 @@ def test_the_written_map_determines_the_value_report(spark, data_dir, out):
     for community in {community for touched, _ in users for community in touched}:
         count, seen, installs = sum(row for touched, row in users if community in touched).tolist()
         members = sorted(app for app, own in community_of.items() if own == community)
-        expected.append((community, members, count, seen, installs, installs / count, installs / seen))
+        rates = installs / count, installs / seen
+        expected.append((community, members, count, seen, installs, *rates))
     assert_rows(report, expected)
 
 
@@ -114,21 +115,36 @@ def test_niche_signatures_follow_from_a_map_without_the_top_apps(spark, data_dir
     assert not any(app in community_of for app, _ in top)
     counts = Counter(str(touched) for touched, _ in users)
     installers = Counter(str(touched) for touched, outcomes in users if outcomes[2] > 0)
-    assert_rows(report, [(k, n, installers[k], installers[k] / n, n > 100) for k, n in counts.items()])
+    expected = [(k, n, installers[k], installers[k] / n, n > 100) for k, n in counts.items()]
+    assert_rows(report, expected)
     ((_, *reported),) = lines_in(next(out.rglob("report")))
     largest = sorted((count for count in counts.values() if count > 100), reverse=True)
     assert [int(line.split(",")[-3]) for line in reported] == largest
 
 
+def test_only_the_community_that_converts_is_exported(spark, tables, out):
+    good, poor = ([f"{kind}{number}" for number in range(45)] for kind in ("good", "poor"))
+    tables.add(
+        "user_histories",
+        [history(f"g{n}", good, installs=int(n >= 2)) for n in range(15)]
+        + [history(f"p{n}", poor, installs=None) for n in range(15)]
+        + [history("unreached", [good[0], "unknown"], impressions=None)],
+    )
+    prospects = communities.community_audience_export(spark, tables.dir, out)
+    assert_rows(prospects, [(0, user, 2.0) for user in ("g0", "g1", "unreached")])
+    assert sorted(sum(lines_in(next(out.rglob("community=0"))), [])) == ["g0", "g1", "unreached"]
+
+
 def test_small_audiences_are_compared_exactly(spark, data_dir):
-    _, pairs = run_sql(data_dir, f"FROM ({expected_sql.EXACT_AUDIENCE_SIMILARITY}) WHERE similarity >= 0.25")
+    sql = f"FROM ({expected_sql.EXACT_AUDIENCE_SIMILARITY}) WHERE similarity >= 0.25"
+    _, pairs = run_sql(data_dir, sql)
     assert_rows(shared_audiences.approx_shared_audience_apps(spark, data_dir), pairs)
 
 
 def test_sketched_audiences_stay_close_to_the_truth(spark, tables):
     rng = random.Random(0)
     spans = [(rng.randrange(10_000), rng.choice([1_000, 3_000, 9_000, 20_000])) for _ in range(14)]
-    audiences = {f"a{n:02d}": set(range(start, start + size)) for n, (start, size) in enumerate(spans)}
+    audiences = {f"a{n:02d}": set(range(low, low + size)) for n, (low, size) in enumerate(spans)}
     tables.add(
         "user_histories",
         [history(n, [app for app, fans in audiences.items() if n in fans]) for n in range(30_000)],

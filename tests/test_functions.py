@@ -62,7 +62,8 @@ def test_bracket_lists_keep_order_and_repeats(check):
 
 
 def test_json_integers_are_strict(check):
-    broken = dict.fromkeys(["[1, 2", "[1,]", "[1.0]", '["1"]', "[01]", "[null]", "[1] x", "1", None])
+    texts = ["[1, 2", "[1,]", "[1.0]", '["1"]', "[01]", "[null]", "[1] x", "1", None]
+    broken = dict.fromkeys(texts)
     check(text.parse_json_integers, broken | {" [ ] ": [], "[-1,0, 99999999999]": [-1, 0, None]})
 
 

@@ -54,7 +54,7 @@ def test_validation_separates_clean_from_quarantined_sessions(spark, tables, out
 
 def test_validation_names_every_schema_difference(spark, tables, out):
     tables.add("won_sessions", [session(1)])
-    changed = read_table(spark, tables.dir, "won_sessions").withColumn("d", F.col("d").cast("string"))
+    changed = read_table(spark, tables.dir, "won_sessions").withColumn("d", F.lit("today"))
     changed.withColumnRenamed("city", "town").write.parquet(table_path(out, "won_sessions"))
     with pytest.raises(SchemaMismatch, match="d: expected int, found string; city: .*; town: "):
         sessions.session_validation(spark, str(out))
@@ -64,7 +64,8 @@ def test_reloading_a_day_leaves_the_others_and_scans_are_pruned(spark, tables, o
     tables.add("won_sessions", [session(d, d=d) for d in (20240301, 20240302, 20240310)])
     sessions.session_partition_scan(spark, tables.dir, out)
     tables.add("won_sessions", [session(f"late{d}", d=d) for d in (20240301, 20240302)])
-    summary = sessions.session_partition_scan(spark, tables.dir, out, reload_days=[date(2024, 3, 2)])
+    second = date(2024, 3, 2)
+    summary = sessions.session_partition_scan(spark, tables.dir, out, reload_days=[second])
     assert rows(summary, "d", "sessions") == [(20240301, 1), (20240302, 2)]
     pruning = plan_of(summary).partition("PartitionFilters: ")[2].partition("PushedFilters")[0]
     assert "= T1" in pruning and ">= 20240227" in pruning

@@ -1,10 +1,13 @@
 """Store chart pages. All pages here, the broken ones included, are made up for the tests."""
 
+import re
+from html import unescape
+
 import pytest
 
 from adweave.plans.apps import listings, screening
 from adweave.sources.store_pages import parse_chart
-from tests.support import Tables, assert_rows, at, rows, session
+from tests.support import Tables, assert_rows, at, rows, run_sql, session
 
 
 def chart(*entries: str) -> str:
@@ -59,7 +62,7 @@ def test_the_order_of_merging_pages_does_not_matter(spark, tables, out):
     old = [(1, "top", at("2024-03-01"), chart(entry("/a", "Old", "Games"), entry("/b", "B")))]
     new = [
         (2, "top", at("2024-03-02"), chart(entry("", "None"), entry("/a", "Lower page"))),
-        (3, "new", at("2024-03-02"), chart("<li>", entry("/a", "New"), entry("/a", "Further down"))),
+        (3, "new", at("2024-03-02"), chart("<li>", entry("/a", "New"), entry("/a", "Lower"))),
     ]
     for number, deliveries in enumerate([[old, new], [new, old, []]]):
         arriving = Tables(tables.folder / str(number))
@@ -80,3 +83,23 @@ def test_the_keyword_screen_writes_one_report_per_system(spark, tables, out):
     assert_rows(found, [("T1", "Android", "app", description)])
     folder = out / "keyword_screen" / "last_day=2024-03-10"
     assert sorted(path.name for path in folder.iterdir()) == ["Android", "iOS"]
+
+
+def test_sample_pages_agree_with_patterns_fitted_to_their_markup(spark, samples):
+    def first(pattern: str, markup: str) -> str | None:
+        found = re.search(pattern, re.sub(" title='.*?'", "", markup), re.I)
+        return found and unescape(found["value"]).strip() or None
+
+    quoted = r"""(["'])(?P<value>.*?)\1"""
+    patterns = [
+        r"<h3[^>]*>\s*<a[^>]*>(?P<value>[^<]*)",
+        rf"<h3[^>]*>\s*<a[^>]*href={quoted}",
+        r"<h4[^>]*>\s*<a[^>]*>(?P<value>[^<]*)",
+        rf"<img[^>]*? src={quoted}",
+    ]
+    expected = []
+    for page_id, html in run_sql(samples / "sf0.1", "SELECT page_id, html FROM listing_pages")[1]:
+        content = re.sub("(?s)<!--.*?-->", "", html or "").partition("<aside>")[0]
+        for position, markup in enumerate(content.split("<li><strong>")[1:], start=1):
+            expected.append((page_id, position, *(first(pattern, markup) for pattern in patterns)))
+    assert_rows(listings.store_listing_extract(spark, str(samples / "sf0.1")), expected)

@@ -22,10 +22,10 @@ def frame(spark):
     return lambda *records: small_frame(spark, records, SCHEMA)
 
 
-def test_upserts_follow_a_dictionary_across_snapshots(table, frame):
+def test_upserts_follow_a_dictionary_across_merges(table, frame):
     expected = {}
     assert rows(table.read()) == []
-    for step in range(7):
+    for step in range(9):
         changes = {None: step, f"k{step % 4}": step}
         gone = f"k{(step + 1) % 4}"
         table.upsert(frame(*changes.items()), removed=frame((gone, None)))

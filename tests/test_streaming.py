@@ -5,9 +5,9 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from adweave.cli import all_jobs
-from adweave.sources.keyed_table import KeyedTable
 from adweave.streaming import expected_sql, plays
 from adweave.streaming.runner import Pacing
 from tests import hostile
@@ -35,14 +35,14 @@ def test_a_stop_between_writing_and_committing_is_harmless(
         for table in ("won_sessions", "product_events", "delivery_buckets"):
             tables.add(table, shuffled[table][part::3])
 
-    def write_then_stop(*args, upsert=KeyedTable.upsert, **kwargs) -> None:
-        upsert(*args, **kwargs)
+    def write_then_stop(*args, write=DataFrameWriter.parquet, **kwargs) -> None:
+        write(*args, **kwargs)
         raise InterruptedError("stopped for the test")
 
     tables.add("model_store", shuffled["model_store"])
     deliver(0)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-        patch.setattr(KeyedTable, "upsert", write_then_stop)
+        patch.setattr(DataFrameWriter, "parquet", write_then_stop)
         STREAMS[name](spark, tables.dir, out)
     deliver(1)
     deliver(2)
@@ -53,7 +53,7 @@ def test_a_stop_between_writing_and_committing_is_harmless(
 def test_a_late_event_in_an_old_file_joins_two_plays(spark, tables, out):
     def arrive(*minutes: int):
         times = {minute: at(f"2024-03-10 02:{minute:02d}") for minute in minutes}
-        tables.add("product_events", [(n, "T1", "s", ts, ts, "heartbeat") for n, ts in times.items()])
+        tables.add("product_events", [(n, "T1", "s", ts, ts) for n, ts in times.items()])
 
     def spans():
         found = rows(plays.stream_play_sessions(spark, tables.dir, out))
