@@ -55,4 +55,6 @@ def normal_tail(z: Column) -> Column:
     """The standard normal probability above ``z``."""
     x = F.least(F.abs(z), F.lit(_TAIL_UNDERFLOW))
     beyond = F.exp(-x * x / 2) * _polynomial(_TAIL_NUMERATOR, x) / _polynomial(_TAIL_DENOMINATOR, x)
-    return F.when(z >= 0, beyond).when(z < 0, 1 - beyond)
+    # Using the long expression only once keeps the generated code small enough for the JIT.
+    is_negative = (z < 0).cast("int")
+    return is_negative + (1 - 2 * is_negative) * beyond

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adweave.operators.joins import broadcast_if_small
 from adweave.runtime import checkpoint
 
 LINKS_PER_TASK = 2_000_000
@@ -90,4 +91,5 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     summary = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
+    summary = broadcast_if_small(checkpoint(summary))
     return labels.join(summary, "label").select("node", "component", "size")

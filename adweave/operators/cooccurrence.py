@@ -41,6 +41,22 @@ def item_support(entries: DataFrame) -> DataFrame:
     )
 
 
+def _tiles(entries: DataFrame, block_items: int) -> DataFrame:
+    """The ``members`` of each block, or two blocks, of a basket, and how many ``baskets`` agree."""
+    blocks = F.ceil(F.col("basket_size") / block_items).cast("int")
+    return (
+        entries.where((F.col("basket_size") > 1) | (F.col("copies") > 1))
+        .withColumn("block", F.pmod(F.hash("id"), blocks))
+        .withColumn("other", F.explode(indices(blocks)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .groupBy("basket", "low", "high")
+        .agg(F.sort_array(F.collect_list(F.struct("id", "copies", "block"))).alias("members"))
+        .groupBy("members", (F.col("low") == F.col("high")).alias("is_one_block"))
+        .agg(F.count("*").alias("baskets"))
+        .repartition(task_count(entries.sparkSession), "members")
+    )
+
+
 def pair_counts(
     entries: DataFrame,
     min_count: int,
@@ -53,10 +69,10 @@ def pair_counts(
     their copies, or ``n * (n - 1)`` for an item with itself. Pass ``support`` if it is at hand;
     items that it lacks are left out.
 
-    Three things keep the work far below pairing everything in every basket. Repeats are weights.
-    Items whose ceiling is below ``min_count``, the long tail, are removed before any pair forms.
-    And a long basket is cut into blocks whose combinations go to different tasks, so no row ever
-    expands by more than a fixed amount.
+    Three things keep the work far below pairing everything in every basket. Items whose ceiling is
+    below ``min_count``, the long tail, are removed before any pair forms. Repeated items and equal
+    baskets become weights. And a long basket is cut into blocks whose combinations go to different
+    tasks, so no row ever expands by more than a fixed amount.
     """
     support = item_support(entries) if support is None else support
     candidates = support.where(F.col("ceiling") >= min_count)
@@ -64,22 +80,10 @@ def pair_counts(
         checkpoint(candidates.select("item", F.monotonically_increasing_id().alias("id")))
     )
 
-    blocks = F.ceil(F.col("basket_size") / block_items).cast("int")
-    tile = ["basket", "low", "high"]
-    tiles = (
-        entries.where((F.col("basket_size") > 1) | (F.col("copies") > 1))
-        .join(numbered, "item")
-        .withColumn("block", F.pmod(F.hash("id"), blocks))
-        .withColumn("other", F.explode(indices(blocks)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .repartition(task_count(entries.sparkSession), *tile)
-        .groupBy(*tile)
-        .agg(F.collect_list(F.struct("id", "copies", "block")).alias("members"))
-    )
-
-    is_self = F.col("id_a") == F.col("id_b")
-    belongs_here = (F.col("low") == F.col("high")) | (F.col("block_a") != F.col("block_b"))
-    weight = F.col("copies_a").cast("bigint") * (F.col("copies_b") - is_self.cast("int"))
+    tiles = _tiles(entries.join(numbered, "item"), block_items)
+    is_self = (F.col("id_a") == F.col("id_b")).cast("int")
+    belongs_here = F.col("is_one_block") | (F.col("block_a") != F.col("block_b"))
+    weight = F.col("baskets") * F.col("copies_a") * (F.col("copies_b") - is_self)
     counts = (
         tiles.select("*", F.inline("members").alias("id_a", "copies_a", "block_a"))
         .select("*", F.inline("members").alias("id_b", "copies_b", "block_b"))

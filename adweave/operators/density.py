@@ -64,6 +64,33 @@ def flat_clusters(index: Index, floor: float, min_neighbours: int, min_size: int
     return _numbered(points, chains.where(F.col("size") >= min_size).select("node", "component"))
 
 
+def _unsplit_groups(lineages: DataFrame) -> DataFrame:
+    """The groups that never split, as ``tightest``, with the ``leaf`` that they shrink to."""
+    ancestry = lineages.select("tightest", F.explode("groups").alias("group")).distinct()
+    parents = ancestry.where(F.col("group") != F.col("tightest")).select("group").toDF("tightest")
+    return (
+        ancestry.join(parents, "tightest", "left_anti")
+        .groupBy("group")
+        .agg(F.count("*").alias("leaves"), F.min("tightest").alias("leaf"))
+        .where(F.col("leaves") == 1)
+        .select(F.col("group").alias("tightest"), "leaf")
+    )
+
+
+def _fringe(members: DataFrame, nearest: DataFrame, neighbours: int) -> DataFrame:
+    """The outsiders whose neighbours are mostly members, with the commonest leaf among those."""
+    return (
+        nearest.join(members, "id", "left_anti")
+        .join(members.toDF("neighbour", "leaf"), "neighbour")
+        .groupBy("id", "leaf")
+        .agg(F.count("*").alias("votes"), (-F.min("rank")).alias("closeness"))
+        .groupBy("id")
+        .agg(F.max_by("leaf", F.struct("votes", "closeness")), F.sum("votes").alias("votes"))
+        .where(F.col("votes") > neighbours / 2)
+        .drop("votes")
+    )
+
+
 def hierarchical_clusters(index: Index, min_neighbours: int, min_size: int) -> DataFrame:
     """Clusters of differing density, as ``id`` and ``cluster``, with no radius to choose.
 
@@ -72,6 +99,7 @@ def hierarchical_clusters(index: Index, min_neighbours: int, min_size: int) -> D
     dense at the radii that hold ``min_neighbours`` vectors, itself included. At each radius, linked
     dense vectors form groups, of which those reaching ``min_size`` count. As the radius shrinks,
     groups split or vanish. A cluster is a group that never splits again, taken at its widest.
+    A vector left outside still joins one if most of its neighbours are in clusters.
     """
     others = max(min_neighbours - 1, 1)
     nearest = checkpoint(nearest_neighbours(index, others, above=1 - WIDEST_RADIUS**2 / 2))
@@ -104,14 +132,6 @@ def hierarchical_clusters(index: Index, min_neighbours: int, min_size: int) -> D
         )
     )
 
-    ancestry = lineages.select("tightest", F.explode("groups").alias("group")).distinct()
-    parents = ancestry.where(F.col("group") != F.col("tightest")).select("group").toDF("tightest")
-    unsplit = (
-        ancestry.join(parents, "tightest", "left_anti")
-        .groupBy("group")
-        .agg(F.count("*").alias("leaves"), F.min("tightest").alias("leaf"))
-        .where(F.col("leaves") == 1)
-        .select(F.col("group").alias("tightest"), "leaf")
-    )
-    members = lineages.join(unsplit, "tightest").join(dense, "number").select("id", "leaf")
-    return _numbered(index.vectors.select("id"), members)
+    members = lineages.join(_unsplit_groups(lineages), "tightest").join(dense, "number")
+    members = checkpoint(members.select("id", "leaf"))
+    return _numbered(index.vectors.select("id"), members.union(_fringe(members, nearest, others)))

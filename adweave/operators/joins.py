@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -10,18 +10,23 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Measure whether a frame of flat columns is small enough to send to every executor.
-
-    This scans the frame, so give it a stored or checkpointed one.
-    """
+def _bytes(df: DataFrame) -> Column:
+    """An aggregate for the memory that rows of flat columns take up."""
     width = F.lit(_BYTES_PER_FIELD * len(df.columns)).cast("bigint")
     for field in df.schema:
         if not isinstance(field.dataType, AtomicType):
-            return False
+            raise TypeError(f"Cannot measure the nested column {field.name}.")
         if isinstance(field.dataType, StringType | BinaryType):
-            width += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return (df.agg(F.sum(width)).collect()[0][0] or 0) <= MAX_BROADCAST_BYTES
+            width += F.coalesce(F.octet_length(F.col(f"`{field.name}`")), F.lit(0))
+    return F.coalesce(F.sum(width), F.lit(0))
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Measure whether a frame is small enough to send to every executor.
+
+    This scans the frame, so give it a stored or checkpointed one.
+    """
+    return df.agg(_bytes(df)).collect()[0][0] <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -32,6 +37,16 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df) else df
 
 
+def split_lookups(df: DataFrame, column: str, values: Sequence[str]) -> list[DataFrame]:
+    """One lookup per value of a column, each marked for broadcast if it alone measures small."""
+    sizes = dict(df.where(F.col(column).isin(*values)).groupBy(column).agg(_bytes(df)).collect())
+    parts = {value: df.where(F.col(column) == value).drop(column) for value in values}
+    return [
+        F.broadcast(part) if sizes.get(value, 0) <= MAX_BROADCAST_BYTES else part
+        for value, part in parts.items()
+    ]
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -18,10 +18,10 @@ from adweave.functions.arrays import indices
 from adweave.operators.matrices import from_matrix, to_matrix
 from adweave.runtime import checkpoint
 
-# The matrix is cut into a square grid of tiles that stay within these sizes.
+# The matrix is cut into a square grid of tiles, one per task, that stay within these sizes.
 TILE_IDS = 16_384
 TILE_ENTRIES = 1_000_000
-MIN_GRID = 3
+IDS_PER_TASK = 1_000
 
 # Iteration stops once a multiplication raises the captured energy by less than this share.
 SETTLED_GAIN = 0.003
@@ -31,6 +31,11 @@ _NEGLIGIBLE_EIGENVALUE = 1e-13
 _ROWS_PER_PRODUCT = 128
 
 
+def _grid_size(ids: int, entries: int) -> int:
+    tasks = max(ids / IDS_PER_TASK, entries / TILE_ENTRIES, 4)
+    return math.ceil(max(math.sqrt(tasks), ids / TILE_IDS))
+
+
 def _bucket(column: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
 
@@ -116,7 +121,7 @@ def project_rows(entries: DataFrame, rank: int, seed: int = 1) -> DataFrame:
         return entries.select(F.col("row").alias("id"), F.array("value").alias("vector"))
     rank = min(rank, breadth)
     width = min(rank + min(rank // 2, 100), breadth) + 10
-    grid = math.ceil(max(MIN_GRID, max(height, breadth) / TILE_IDS, (count / TILE_ENTRIES) ** 0.5))
+    grid = _grid_size(max(height, breadth), count)
 
     noise = F.transform(indices(F.lit(width)), lambda i: F.xxhash64(F.lit(seed), "id", i) / 2.0**63)
     ids = entries.select(F.col("row").alias("id")).distinct().repartition(grid * grid, "id")

@@ -12,6 +12,7 @@ from adweave.functions.numbers import normal_tail, total
 from adweave.functions.sessions import INSTALL, filed_between, has_event, is_served
 from adweave.functions.text import mentions
 from adweave.jobs import DEFAULT_RUN_DATE, job
+from adweave.operators.joins import broadcast_if_small
 from adweave.plans.auction_log import once_each
 from adweave.runtime import checkpoint, output_root, run_concurrently
 from adweave.sources.sinks import dated, write_report
@@ -147,7 +148,7 @@ def underperforming_apps(spark: SparkSession, data_dir: str, max_chance: float =
     shortfall = F.col("expected_installs") - F.col("installs") - 0.5
     return (
         placements.where(F.col("app_bundle_id") != "")
-        .join(rates, "campaign_id")
+        .join(broadcast_if_small(checkpoint(rates)), "campaign_id")
         .groupBy("app_bundle_id")
         .agg(
             *(F.sum(name).alias(name) for name in ("impressions", "cost_micros", "installs")),

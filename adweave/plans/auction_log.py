@@ -23,13 +23,10 @@ def in_scope(df: DataFrame, **allowed: Sequence[str] | None) -> DataFrame:
     return df
 
 
-def timed_events(sessions: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row per nested event, with ``ad_event_type`` and ``ad_event_time``.
+def with_event_fields(sessions: DataFrame, *fields: str) -> DataFrame:
+    """Narrow the nested events to some fields, so that their bulky parameters are not read.
 
-    The events' parameters, the bulk of the log, are not read.
+    Spark prunes nested fields by itself only where they are used right above the scan.
     """
-    events = F.arrays_zip(
-        F.col("ad_events.ad_event_type").alias("ad_event_type"),
-        F.col("ad_events.ad_event_time").alias("ad_event_time"),
-    )
-    return sessions.select(*columns, F.inline(events))
+    kept = (F.col("ad_events")[field].alias(field) for field in fields)
+    return sessions.withColumn("ad_events", F.arrays_zip(*kept))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from adweave.functions.dates import days_before
 from adweave.functions.sessions import CLICK, ENGAGEMENT, INSTALL, has_event
 from adweave.jobs import DEFAULT_RUN_DATE, job
-from adweave.plans.auction_log import once_each, timed_events
+from adweave.plans.auction_log import once_each, with_event_fields
 from adweave.runtime import checkpoint, output_root
 from adweave.sources.sinks import MAX_UPLOAD_LINES, dated, write_upload_files
 from adweave.sources.tables import read_table
@@ -59,7 +59,9 @@ def rule_events(sessions: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         )
     )
     return (
-        timed_events(sessions.where(F.col("user_id").isNotNull()), "dst", "user_id")
+        with_event_fields(sessions, "ad_event_type", "ad_event_time")
+        .where(F.col("user_id").isNotNull())
+        .select("dst", "user_id", F.inline("ad_events"))
         .where(F.col("ad_event_time").isNotNull())
         .select("*", F.inline(table))
         .where(F.col("ad_event_type") == F.col("kind"))
@@ -205,6 +207,7 @@ def retargeting_audience(
         read_table(spark, data_dir, "won_sessions")
         .where(F.col("campaign_id").isNotNull() & F.col("user_id").isNotNull())
         .where(has_event(ENGAGEMENT) | has_event(CLICK) | has_event(INSTALL))
+        .transform(with_event_fields, "ad_event_type", "ad_event_time")
         .withColumn("touch_times", F.array_compact(times))
     )
     sessions = once_each(

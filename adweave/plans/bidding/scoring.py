@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweave.functions.numbers import normal_tail, total
-from adweave.operators.joins import broadcast_if_small
+from adweave.operators.joins import broadcast_if_small, split_lookups
 from adweave.plans.bidding.features import SCORED_FEATURES, Feature
 from adweave.plans.bidding.store import DEFAULT_MODEL, PRIORS, RATE, WEIGHTS, with_fallback
 from adweave.runtime import checkpoint
@@ -52,12 +52,11 @@ def score_sessions(features: DataFrame, artifacts: DataFrame) -> DataFrame:
     score = value_score(F.col("v1"), F.col("v2"), F.col("base_rate"))
     priors = artifacts.where(F.col("artifact") == PRIORS).join(models, "model_id")
     scores = priors.select("feature", "model_id", "entry", F.lit(True), score.alias("score"))
-    scores = broadcast_if_small(checkpoint(scores))
+    lookups = split_lookups(checkpoint(scores), "feature", [f.published for f in SCORED_FEATURES])
 
     scored, shares = features.join(models, "model_id", "left"), {}
-    for feature in SCORED_FEATURES:
+    for feature, lookup in zip(SCORED_FEATURES, lookups):
         known, own, weight = (f"{feature.column}_{part}" for part in ("known", "score", "weight"))
-        lookup = scores.where(F.col("feature") == feature.published).drop("feature")
         keys = ["model_id", feature.column]
         scored = scored.join(lookup.toDF(*keys, known, own), keys, "left")
         value = F.when(F.col(known), F.col(own)).otherwise(NEUTRAL_SCORE)

@@ -15,7 +15,7 @@ from adweave.functions.dates import days_before
 from adweave.functions.sessions import INSTALL, count_events, filed_between, is_served
 from adweave.jobs import DEFAULT_RUN_DATE, job
 from adweave.operators.joins import broadcast_if_small
-from adweave.plans.auction_log import in_scope
+from adweave.plans.auction_log import in_scope, with_event_fields
 from adweave.plans.bidding.calibration import calibration_bins, cubic_fit, linear_fit
 from adweave.plans.bidding.features import (
     FEATURES,
@@ -93,7 +93,7 @@ def _training_data(
     priors = in_scope(read_table(spark, data_dir, "model_priors"), campaign_id=scope.campaigns)
     campaigns = checkpoint(priors.select("campaign_id").distinct())
     sessions = in_scope(
-        read_table(spark, data_dir, "won_sessions"),
+        with_event_fields(read_table(spark, data_dir, "won_sessions"), "ad_event_type"),
         campaign_id=scope.campaigns,
         line_item_id=scope.line_items,
         dst=scope.tenants,

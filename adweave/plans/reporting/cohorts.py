@@ -143,12 +143,13 @@ def forecast_revenue(cohorts: DataFrame, run_date: date, prior_installs: float)
         matured = F.when(F.col("matured"), F.col(column))
         return F.sum(matured).over(Window.partitionBy("campaign_id"))
 
-    early_revenue = F.greatest("revenue3", F.lit(0.0))
-    usual = early_revenue * later_per("revenue3") + F.col("installs3") * later_per("installs3")
+    by_revenue = F.greatest("revenue3", F.lit(0.0)) * later_per("revenue3")
+    by_installs = F.col("installs3") * later_per("installs3")
+    usual = F.coalesce((by_revenue + by_installs) / 2, by_revenue, by_installs)
     trust = F.try_divide(own_matured("installs3"), own_matured("installs3") + prior_installs)
     deviation = F.try_divide(own_matured("later"), own_matured("usual")) - 1
     return (
-        cohorts.withColumn("usual", usual / 2)
+        cohorts.withColumn("usual", usual)
         .withColumn("campaign_factor", 1 + F.coalesce(trust * deviation, F.lit(0.0)))
         .where(~F.col("matured") & (F.col("cohort_date") < days_before(run_date, HORIZONS[0])))
         .select(

@@ -157,6 +157,7 @@ def play_depth_conversion(
             F.bool_or(name == GAME_OVER).alias("finished"),
         )
     )
+    # Dropping copies by the join key alone lets the join reuse that shuffle.
     sessions = (
         read_table(spark, data_dir, "won_sessions")
         .where(is_served())

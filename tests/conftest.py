@@ -19,6 +19,7 @@ def spark():
         .config("spark.buffer.pageSize", "2m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.maxMetadataStringLength", "2000")
         # Clocks there jump within the sample data, which exposes any use of the session's zone.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .getOrCreate()

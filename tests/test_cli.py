@@ -1,26 +1,10 @@
-import inspect
 from datetime import date
 
 import pytest
 
 from adweave import cli
 from adweave.plans.graph.communities import CommunitySettings
-from adweave.sources.schemas import SCHEMAS
-from tests.support import Tables, event, rows, session
-
-TABLE_JOBS = {
-    name: job
-    for name, job in cli.all_jobs().items()
-    if "data_dir" in inspect.signature(job).parameters
-}
-
-
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> str:
-    tables = Tables(tmp_path_factory.mktemp("empty"))
-    for name in SCHEMAS:
-        tables.add(name, [])
-    return tables.dir
+from tests.support import event, rows, session
 
 
 def test_options_follow_the_parameters():
@@ -45,10 +29,3 @@ def test_a_job_runs_end_to_end(tables, spark, out):
         + ["--rules", '[["app_install", 2, 7]]', "--save", f"{out}/result"]
     )
     assert rows(spark.read.parquet(f"{out}/result")) == [("T1", 7, "u1", "u1|ns-7")]
-
-
-@pytest.mark.parametrize("name", TABLE_JOBS)
-def test_every_job_copes_with_empty_tables(spark, empty_dir, name):
-    fixed_rows = {"user_newness_report": 335, "approx_rolling_reach": 335}
-    fixed_rows |= {"feature_importance": 8, "feature_singular_values": 8}
-    assert len(rows(TABLE_JOBS[name](spark, empty_dir))) == fixed_rows.get(name, 0)

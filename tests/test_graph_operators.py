@@ -69,7 +69,7 @@ def test_pair_counts_are_exact_when_baskets_are_split(spark):
     rng = random.Random(0)
     items = [name(number) for number in range(40)]
     baskets = [rng.choices(items[: rng.randrange(1, 41)], k=rng.randrange(30)) for _ in range(25)]
-    baskets.append(["rare"] + ["repeated"] * 6)
+    baskets += [["rare"] + ["repeated"] * 6] + [items[25:]] * 12
     frame = small_frame(spark, enumerate(baskets), "id int, items array<string>")
     counts = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     assert_rows(
@@ -153,6 +153,14 @@ def test_clusters_of_differing_density_are_found(spark):
     assert [cluster for _, cluster in found] == np.where(truth == 4, NOISE, truth).tolist()
 
 
+def test_the_loose_members_of_a_group_with_two_cores_are_not_noise(spark):
+    points, truth = blobs([25, 25, 1], [0.005, 0.005, 0.0])
+    points = unit_rows(points + np.eye(60)[2])
+    found = rows(hierarchical_clusters(DenseIndex(as_vectors(spark, points)), 10, 20))
+    *cores, between = (cluster for _, cluster in found)
+    assert cores == truth[:-1].tolist() and between != NOISE
+
+
 def test_layout_keeps_groups_together_beyond_its_landmarks(spark):
     points, truth = blobs([50] * 12, [0.05] * 12)
     places = np.array([place for _, *place in rows(map_layout(as_vectors(spark, points), 1, 200))])

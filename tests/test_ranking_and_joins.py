@@ -80,3 +80,11 @@ def test_only_a_lookup_that_measures_small_is_broadcast(spark, monkeypatch):
     assert "Broadcast" in plan()
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 5_000)
     assert "Broadcast" not in plan()
+
+
+def test_a_large_lookup_does_not_keep_the_small_ones_from_being_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1_000)
+    both = spark.range(100).withColumn("part", F.when(F.col("id") < 3, "few").otherwise("many"))
+    lookups = joins.split_lookups(both, "part", ["few", "many"])
+    plans = (plan_of(spark.range(100).join(lookup, "id")) for lookup in lookups)
+    assert ["Broadcast" in plan for plan in plans] == [True, False]
