@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adweave.operators.joins import broadcast_if_small
-from adweave.runtime import checkpoint
+from adweave.runtime import checkpoint, scratch_table
 
 LINKS_PER_TASK = 2_000_000
 
@@ -63,7 +63,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     A component is named after its smallest node. Each task merges the links it holds into pieces.
     A node that lies in several pieces links them, which gives a smaller graph to treat the same
-    way, until it is used up. Links are dealt out by both ends, so hubs burden no single task.
+    way, until it is used up. Its links are dealt out by the piece that they lead from, not the one
+    they lead to, so a component that attracts most of them burdens no single task.
     """
     node_type = links.dtypes[0][1]
     schema = f"node {node_type}, root {node_type}, priority bigint"
@@ -78,11 +79,11 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         label = F.min_by("root", "priority").alias("label")
         steps.append(checkpoint(pieces.groupBy("node").agg(label)))
         bridges = pieces.join(steps[-1], "node").where(F.col("root") != F.col("label"))
-        links = checkpoint(bridges.select("root", "label").distinct())
+        links = scratch_table(bridges.select("root", "label").distinct())
         tasks = math.ceil(links.count() / links_per_task)
         if tasks == 0:
             break
-        links, is_last = links.repartition(tasks, "root", "label"), tasks == 1
+        links, is_last = links.repartition(tasks, "root"), tasks == 1
 
     labels = steps.pop()
     for earlier in reversed(steps):

@@ -46,6 +46,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that its size is known and filters skip files."""
+    path = output_root(df.sparkSession, None)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
     """A few finished rows as a frame whose size the planner knows."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
