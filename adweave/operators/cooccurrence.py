@@ -1,13 +1,30 @@
-"""Exact counts of the items that share baskets."""
+"""Exact counts of the items that share baskets, without a row for every pair in every basket.
 
-from pyspark.sql import DataFrame
+Items that cannot reach the wanted count, the long tail, are removed first. Repeated items and equal
+baskets become weights. A long basket is cut into blocks whose combinations go to different tasks.
+Each task sums its pairs in NumPy and shuffles them packed into one row per item, which takes a
+fraction of the time and memory that hashing them one by one does.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adweave.functions.arrays import indices, sorted_runs
 from adweave.operators.joins import broadcast_if_small
+from adweave.operators.matrices import expand_ranges
 from adweave.runtime import checkpoint, task_count
 
 BLOCK_ITEMS = 256
+PAIRS_AT_ONCE = 1_000_000
+
+# Items are numbered in this many independent series, which keeps their ids within 32 bits.
+_ID_SERIES = 1_024
+_ID_BITS = 32
 
 
 def basket_entries(df: DataFrame, basket: str, items: str, count_repeats: bool = True) -> DataFrame:
@@ -57,6 +74,63 @@ def _tiles(entries: DataFrame, block_items: int) -> DataFrame:
     )
 
 
+def _summed(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs, each two ids packed in one integer, ascending and with their totals."""
+    order = np.argsort(pairs)
+    pairs = pairs[order]
+    starts = np.flatnonzero(np.diff(pairs, prepend=-1))
+    return pairs[starts], np.add.reduceat(counts[order], starts)
+
+
+def _count_in_tiles(tiles: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    ids, copies, blocks = (field.to_numpy() for field in tiles["members"].flatten().flatten())
+    sizes = tiles["members"].value_lengths().to_numpy()
+    tile = np.repeat(np.arange(len(tiles)), sizes)
+    a, b = expand_ranges(np.arange(len(ids)), np.cumsum(sizes)[tile])
+    counts = (tiles["baskets"].to_numpy()[tile] * copies)[a] * (copies[b] - (a == b))
+    is_one_block = tiles["is_one_block"].to_numpy(zero_copy_only=False)[tile]
+    kept = (counts > 0) & (is_one_block[a] | (blocks[a] != blocks[b]))
+    return _summed(((ids.astype(np.int64) << _ID_BITS)[a] | ids[b])[kept], counts[kept])
+
+
+def _partial_counts(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Count about ``limit`` pairs at a time, into one row per ``id`` with all its partners."""
+    for batch in batches:
+        work = np.cumsum(batch["members"].value_lengths().to_numpy() ** 2 // 2)
+        _, cuts, lengths = np.unique(work // limit, return_index=True, return_counts=True)
+        for cut, length in zip(cuts, lengths):
+            pairs, counts = _count_in_tiles(batch.slice(cut, length))
+            starts = np.flatnonzero(np.diff(pairs >> _ID_BITS, prepend=-1))
+            offsets = np.append(starts, len(pairs)).astype(np.int32)
+            yield pa.record_batch(
+                {
+                    "id": pairs[starts] >> _ID_BITS,
+                    "partners": pa.ListArray.from_arrays(offsets, pairs.astype(np.int32)),
+                    "counts": pa.ListArray.from_arrays(offsets, counts),
+                }
+            )
+
+
+def _total_counts(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
+    """Add up partial counts that arrive in order of ``id``, holding back only the unfinished id."""
+
+    def frequent(pairs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        pairs, counts = pairs[counts >= min_count], counts[counts >= min_count]
+        first, second = (pairs >> _ID_BITS).astype(np.int32), pairs.astype(np.int32)
+        return pa.record_batch({"id_a": first, "id_b": second, "count": counts})
+
+    pairs = counts = np.empty(0, np.int64)
+    for batch in batches:
+        ids = batch["id"].to_numpy() << _ID_BITS
+        partners, added = (batch[name].flatten().to_numpy() for name in ("partners", "counts"))
+        arrived = np.repeat(ids, batch["partners"].value_lengths()) | partners
+        pairs, counts = _summed(np.append(pairs, arrived), np.append(counts, added))
+        finished = np.searchsorted(pairs, ids[-1])
+        yield frequent(pairs[:finished], counts[:finished])
+        pairs, counts = pairs[finished:], counts[finished:]
+    yield frequent(pairs, counts)
+
+
 def pair_counts(
     entries: DataFrame,
     min_count: int,
@@ -68,29 +142,20 @@ def pair_counts(
     A basket adds the ordered pairs of different positions that hold the two items: the product of
     their copies, or ``n * (n - 1)`` for an item with itself. Pass ``support`` if it is at hand;
     items that it lacks are left out.
-
-    Three things keep the work far below pairing everything in every basket. Items whose ceiling is
-    below ``min_count``, the long tail, are removed before any pair forms. Repeated items and equal
-    baskets become weights. And a long basket is cut into blocks whose combinations go to different
-    tasks, so no row ever expands by more than a fixed amount.
     """
     support = item_support(entries) if support is None else support
     candidates = support.where(F.col("ceiling") >= min_count)
-    numbered = broadcast_if_small(
-        checkpoint(candidates.select("item", F.monotonically_increasing_id().alias("id")))
-    )
+    series = F.pmod(F.hash("item"), F.lit(_ID_SERIES))
+    number = F.row_number().over(Window.partitionBy(series).orderBy("item")) * _ID_SERIES + series
+    numbered = broadcast_if_small(checkpoint(candidates.select("item", number.alias("id"))))
 
-    tiles = _tiles(entries.join(numbered, "item"), block_items)
-    is_self = (F.col("id_a") == F.col("id_b")).cast("int")
-    belongs_here = F.col("is_one_block") | (F.col("block_a") != F.col("block_b"))
-    weight = F.col("baskets") * F.col("copies_a") * (F.col("copies_b") - is_self)
+    count = partial(_partial_counts, limit=PAIRS_AT_ONCE)
     counts = (
-        tiles.select("*", F.inline("members").alias("id_a", "copies_a", "block_a"))
-        .select("*", F.inline("members").alias("id_b", "copies_b", "block_b"))
-        .where((F.col("id_a") <= F.col("id_b")) & belongs_here & (weight > 0))
-        .groupBy("id_a", "id_b")
-        .agg(F.sum(weight).alias("count"))
-        .where(F.col("count") >= min_count)
+        _tiles(entries.join(numbered, "item"), block_items)
+        .mapInArrow(count, "id bigint, partners array<int>, counts array<bigint>")
+        .repartition("id")
+        .sortWithinPartitions("id")
+        .mapInArrow(partial(_total_counts, min_count=min_count), "id_a int, id_b int, count bigint")
     )
     named = counts.join(numbered.toDF("a", "id_a"), "id_a").join(numbered.toDF("b", "id_b"), "id_b")
     return named.select(

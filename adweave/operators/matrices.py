@@ -19,6 +19,12 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def expand_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every position in every range: the number of its range, and the position itself."""
+    owners = np.repeat(np.arange(len(starts)), ends - starts)
+    return owners, np.arange(len(owners)) + (ends - np.cumsum(ends - starts))[owners]
+
+
 def _entries_by_feature(vectors: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     features, weights = (vectors[name].flatten().to_numpy() for name in ("features", "weights"))
     rows = np.repeat(np.arange(len(vectors)), vectors["features"].value_lengths())
@@ -26,18 +32,16 @@ def _entries_by_feature(vectors: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray
     return features[order], rows[order], weights[order]
 
 
-def _expand(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _matches(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of a position in ``wanted`` and one in the sorted array that hold equal values."""
-    starts, ends = (np.searchsorted(ordered, wanted, side) for side in ("left", "right"))
-    owners = np.repeat(np.arange(len(wanted)), ends - starts)
-    return owners, np.arange(len(owners)) + (ends - np.cumsum(ends - starts))[owners]
+    return expand_ranges(*(np.searchsorted(ordered, wanted, side) for side in ("left", "right")))
 
 
 def sparse_products(left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
     """Every left vector times every right one, for vectors of ``features`` and ``weights``."""
     ours, theirs = _entries_by_feature(left), _entries_by_feature(right)
     features, in_left = np.unique(ours[0], return_counts=True)
-    pairs = in_left * np.bincount(_expand(theirs[0], features)[0], minlength=len(features))
+    pairs = in_left * np.bincount(_matches(theirs[0], features)[0], minlength=len(features))
     products = np.zeros((len(left), len(right)))
     is_common = pairs > products.size * _DENSE_SHARE
 
@@ -46,7 +50,7 @@ def sparse_products(left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
 
     def laid_out(entries: tuple, height: int, chunk: np.ndarray) -> np.ndarray:
         all_features, rows, weights = entries
-        columns, at = _expand(all_features, chunk)
+        columns, at = _matches(all_features, chunk)
         matrix = np.zeros((height, len(chunk)))
         matrix[rows[at], columns] = weights[at]
         return matrix
@@ -56,8 +60,8 @@ def sparse_products(left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
 
     (our_features, rows, our_weights), (their_features, columns, their_weights) = ours, theirs
     for chunk in in_chunks(features[(pairs > 0) & ~is_common]):
-        _, here = _expand(our_features, chunk)
-        owners, there = _expand(their_features, our_features[here])
+        _, here = _matches(our_features, chunk)
+        owners, there = _matches(their_features, our_features[here])
         cells = rows[here][owners] * len(right) + columns[there]
         np.add.at(products.ravel(), cells, our_weights[here][owners] * their_weights[there])
     return products

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from adweave.operators import neighbours, svd
+from adweave.operators import cooccurrence, neighbours, svd
 from adweave.operators.centrality import pagerank
 from adweave.operators.components import connected_components
 from adweave.operators.cooccurrence import basket_entries, pair_counts
@@ -60,12 +60,16 @@ def blobs(sizes, spreads, strays: int = 0) -> tuple[np.ndarray, np.ndarray]:
 
 
 @pytest.fixture
-def tiny_tiles(monkeypatch):
+def tiny_tiles(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "PAIRS_AT_ONCE", 50)
     monkeypatch.setattr(neighbours, "CELL_VECTORS", 10)
     monkeypatch.setattr(neighbours, "TILE_VECTORS", 16)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
-def test_pair_counts_are_exact_when_baskets_are_split(spark):
+def test_pair_counts_are_exact_when_baskets_and_batches_are_split(spark, tiny_tiles):
     rng = random.Random(0)
     items = [name(number) for number in range(40)]
     baskets = [rng.choices(items[: rng.randrange(1, 41)], k=rng.randrange(30)) for _ in range(25)]
