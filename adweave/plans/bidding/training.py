@@ -39,8 +39,9 @@ from adweave.plans.bidding.store import (
 )
 from adweave.runtime import checkpoint, output_root, run_concurrently
 from adweave.sources.keyed_table import KeyedTable
+from adweave.sources.schemas import SCHEMAS
 from adweave.sources.sinks import dated, in_full_files, report_writer, write_table
-from adweave.sources.tables import read_table
+from adweave.sources.tables import read_table, table_path
 
 # The first and the last training day, in days before the run date.
 BUILD_DAYS = (13, 3)
@@ -50,11 +51,15 @@ SCORE_COLUMNS = ["session_id", "campaign_id", "line_item_id", "gamma", "install"
 
 
 class Scope(NamedTuple):
-    """The campaigns, line items and tenants to learn from; ``None`` means all."""
+    """The campaigns, line items and tenants to learn from, where ``None`` means all.
+
+    ``priors_path`` names priors to use instead of ``model_priors``, such as estimated ones.
+    """
 
     campaigns: Sequence[str] | None = None
     line_items: Sequence[str] | None = None
     tenants: Sequence[str] | None = None
+    priors_path: str | None = None
 
 
 def base_rates(sessions: DataFrame, target_event: str = INSTALL) -> DataFrame:
@@ -90,7 +95,9 @@ def _training_data(
     spark: SparkSession, data_dir: str, run_date: date, days: tuple[int, int], scope: Scope
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The campaigns to model, their priors and their sessions of the training days."""
-    priors = in_scope(read_table(spark, data_dir, "model_priors"), campaign_id=scope.campaigns)
+    path = scope.priors_path or table_path(data_dir, "model_priors")
+    priors = spark.read.schema(SCHEMAS["model_priors"]).parquet(path)
+    priors = in_scope(priors, campaign_id=scope.campaigns)
     campaigns = checkpoint(priors.select("campaign_id").distinct())
     sessions = in_scope(
         with_event_fields(read_table(spark, data_dir, "won_sessions"), "ad_event_type"),
@@ -148,13 +155,14 @@ def bid_model_build(
     campaigns: Sequence[str] | None = None,
     line_items: Sequence[str] | None = None,
     tenants: Sequence[str] | None = None,
+    priors_path: str | None = None,
     min_support: int = MIN_SUPPORT,
 ) -> DataFrame:
     """Train and publish each campaign's bid model, and return its calibration bins.
 
     The feature ranking and the cubic curve through the bins are stored beside the models.
     """
-    root, scope = output_root(spark, out_dir), Scope(campaigns, line_items, tenants)
+    root, scope = output_root(spark, out_dir), Scope(campaigns, line_items, tenants, priors_path)
     _, priors, sessions = _training_data(spark, data_dir, run_date, BUILD_DAYS, scope)
     encoded = encode_rates(sessions.where(is_served()), ["campaign_id"], min_support, target_event)
     ranking = rank_features(encoded, ["campaign_id"])
@@ -189,9 +197,10 @@ def bid_model_refresh(
     campaigns: Sequence[str] | None = None,
     line_items: Sequence[str] | None = None,
     tenants: Sequence[str] | None = None,
+    priors_path: str | None = None,
 ) -> DataFrame:
     """Publish each campaign's model anew with its previous weights, and return its bins."""
-    root, scope = output_root(spark, out_dir), Scope(campaigns, line_items, tenants)
+    root, scope = output_root(spark, out_dir), Scope(campaigns, line_items, tenants, priors_path)
     artifacts, scored = _refreshed(spark, data_dir, root, run_date, scope)
     scored = checkpoint(scored.select(SCORE_COLUMNS))
     export = report_writer(in_full_files(scored, ["campaign_id"])).partitionBy("campaign_id")

@@ -39,9 +39,16 @@ def list_csv_files(spark: SparkSession, folder: str) -> list[CsvFile]:
     return found
 
 
+def _lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """Lines end at a line feed. A carriage return is dropped there and is text anywhere else."""
+    lines, line = spark.read.text(list(paths), lineSep="\n"), F.col("value")
+    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return lines.select(bare.alias("value"))
+
+
 def read_headers(spark: SparkSession, csv_files: Sequence[CsvFile]) -> list[list[str]]:
     def header(file: CsvFile) -> list[str]:
-        return spark.read.text(file.pieces[0]).select(csv_fields(F.col("value"))).first()[0]
+        return _lines(spark, file.pieces[0]).select(csv_fields(F.col("value"))).first()[0]
 
     return run_concurrently(spark, (partial(header, file) for file in csv_files))
 
@@ -52,9 +59,9 @@ def read_records(spark: SparkSession, *csv_files: CsvFile) -> DataFrame:
     def records(file: CsvFile) -> DataFrame:
         first, *rest = file.pieces
         # Row 0 of the scan is the header. A later line with the same text is a record.
-        lines = spark.read.text(first).where(F.monotonically_increasing_id() > 0)
+        lines = _lines(spark, first).where(F.monotonically_increasing_id() > 0)
         if rest:
-            lines = lines.union(spark.read.text(rest))
+            lines = lines.union(_lines(spark, *rest))
         return lines.withColumn("file_name", F.lit(file.name))
 
     lines = reduce(DataFrame.union, map(records, csv_files)).where(F.col("value") != "")

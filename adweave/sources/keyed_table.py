@@ -48,6 +48,15 @@ class KeyedTable:
         self.keys = list(keys)
         self.max_layers = max_layers
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "KeyedTable":
+        """A table that has been written before, with the columns and keys that its files record."""
+        layers = cls(spark, folder, StructType(), [])._layers()
+        if not layers:
+            raise FileNotFoundError(f"{folder} holds no completed write.")
+        schema = spark.read.parquet(files.literal(layers[-1].path)).drop(_REMOVED).schema
+        return cls(spark, folder, schema, [f.name for f in schema if f.metadata.get("is_key")])
+
     def exists(self) -> bool:
         return bool(self._layers())
 
@@ -110,7 +119,8 @@ class KeyedTable:
             return
         number = 1 + max((layer.number for layer in self._begun()), default=0)
         path = f"{self.folder}/{number:010d}_{since or number}_{label}"
-        rows.write.parquet(path)
+        described = (F.col(n).alias(n, metadata={"is_key": n in self.keys}) for n in rows.columns)
+        rows.select(*described).write.parquet(path)
         files.mark_done(self.spark, path)
 
     def _begun(self) -> list[_Layer]:

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current while files arrive.
 
 Rows may come arbitrarily late and copies arbitrarily far apart, and every row must count once.
-So these jobs set no watermark. Their state is partitioned by key and kept on disk in RocksDB.
+So no job drops rows by their event time. State is partitioned by key and kept on disk in RocksDB.
 """

@@ -47,7 +47,7 @@ def stream_campaign_activity(
         .select("session_id", *keys, "win_price_micros", "rpm_micros")
     )
     totals = (
-        first_deliveries(served, "session_id")
+        first_deliveries(served, "session_id", pacing)
         .groupBy(*keys)
         .agg(
             F.count("*").alias("impressions"),
@@ -89,7 +89,7 @@ def stream_user_exposure(
     user, day = ["campaign_id", "user_id"], ["campaign_id", "user_id", "day"]
     served = _sessions(spark, data_dir, pacing).select("session_id", *user, "impression_time")
     per_day = (
-        first_deliveries(served.dropna(), "session_id")
+        first_deliveries(served.dropna(), "session_id", pacing)
         .withColumn("day", F.to_date("impression_time"))
         .groupBy(*day)
         .agg(
@@ -137,7 +137,7 @@ def stream_bid_scoring(
         .select("session_id", "campaign_id", *feature_values())
     )
     return append_once(
-        first_deliveries(features, "session_id"),
+        first_deliveries(features, "session_id", pacing),
         lambda auctions: score_with_published(auctions, store.latest()),
         "session_id string, campaign_id string, gamma double",
         f"{root}/live_scores",

@@ -99,7 +99,7 @@ def stream_play_sessions(
 
     events = _events(spark, data_dir, pacing).where(F.col("session_id").isNotNull())
     events = events.select("event_id", "session_id", "ts", "event_name")
-    run_stream(first_deliveries(events, "event_id"), folder, pacing, merge)
+    run_stream(first_deliveries(events, "event_id", pacing), folder, pacing, merge)
     return table.read()
 
 
@@ -116,7 +116,7 @@ def stream_event_counts(
         .select("event_id", "ts", *keys, "is_late")
     )
     counts = (
-        first_deliveries(events, "event_id")
+        first_deliveries(events, "event_id", pacing)
         .groupBy(F.window("ts", "60 minutes", "30 minutes"), *keys)
         .agg(F.count("*").alias("event_count"), F.count_if("is_late").alias("late_count"))
         .select(F.col("window.start").alias("window_start"), *keys, "event_count", "late_count")

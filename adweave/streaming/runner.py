@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adweave.runtime import small_frame, task_count
 from adweave.sources import files
@@ -26,16 +27,21 @@ class Pacing:
 
     By default it handles all that have arrived and returns, which suits a scheduler. With
     ``poll_seconds`` it keeps looking for more until it is stopped.
+
+    Ids are remembered for good, unless copies are known to arrive within ``copies_within_hours``.
+    Setting that, from a stream's first run on, bounds the largest part of its state. It goes by
+    the time of arrival, so late rows still count.
     """
 
     files_per_batch: int | None = 1_000
     poll_seconds: int | None = None
+    copies_within_hours: int | None = None
 
 
 CATCH_UP = Pacing()
 
 
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+def first_deliveries(stream: DataFrame, key: str, pacing: Pacing) -> DataFrame:
     """Drop the rows, of flat columns, whose key has been seen in this or an earlier batch.
 
     Spark's streaming deduplication shuffles every copy of a key to one task. So each task first
@@ -47,7 +53,15 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
             rows = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
             yield from rows.cast(batch.schema).to_batches()
 
-    return stream.mapInArrow(distinct, stream.schema).dropDuplicates([key])
+    thinned = stream.mapInArrow(distinct, stream.schema)
+    if pacing.copies_within_hours is None:
+        return thinned.dropDuplicates([key])
+    return (
+        thinned.withColumn("_arrived", F.current_timestamp())
+        .withWatermark("_arrived", f"{pacing.copies_within_hours} hours")
+        .dropDuplicatesWithinWatermark([key])
+        .drop("_arrived")
+    )
 
 
 @contextmanager

@@ -89,7 +89,7 @@ def test_each_day_is_merged_into_the_user_table_once(spark, tables, out):
     first = rows(histories.user_history_merge(spark, tables.dir, out))
     assert rows(histories.user_history_merge(spark, tables.dir, out)) == first
     histories.user_history_merge(spark, tables.dir, out, date(2024, 3, 12))
-    stored = KeyedTable(spark, f"{out}/users", histories.USER_TABLE_SCHEMA, ["user_id"]).read()
+    stored = KeyedTable.open(spark, f"{out}/users").read()
     assert rows(stored.drop("inserted_on", "updated_on")) == [
         ("idle", [], None, 1, 0),
         ("u1", ["app", "b", "z"], [20240101, 20240310, 20240311], 2, 1),

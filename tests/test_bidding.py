@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from adweave.plans.bidding import evaluation, expected_sql, importance, store, training
 from adweave.plans.bidding.features import FEATURES
+from adweave.plans.bidding.priors import prior_estimation
 from adweave.plans.bidding.scoring import value_score
 from adweave.runtime import small_frame
+from adweave.sources.keyed_table import KeyedTable
 from tests.support import Tables, area_under_roc, assert_rows, event, rows, run_sql, session
 
 RUN_DATE = date(2024, 3, 11)
@@ -149,6 +151,18 @@ def test_a_rerun_replaces_its_own_models_and_a_stop_none(spark, two_campaigns, o
     assert bins_per_model() == [("c1", 1), ("c2", 10)]
 
 
+def test_a_model_can_be_built_from_estimated_priors(spark, two_campaigns, out):
+    prior_estimation(spark, two_campaigns.dir, out)
+    estimated = f"{out}/estimated_priors/run_date=2024-03-11"
+    training.bid_model_build(spark, two_campaigns.dir, out, priors_path=estimated, min_support=5)
+    curves = KeyedTable.open(spark, f"{out}/calibration_curves").read().where("campaign_id = 'c1'")
+    # The 40 sessions without an install fill 13 bins of three and start the next.
+    shares = [share for _, share in rows(curves, "bin_no", "install_share")]
+    assert shares == [0] * 13 + [2 / 3] + [1] * 16
+    rankings = KeyedTable.open(spark, f"{out}/feature_rankings").read()
+    assert rows(rankings.where("importance > 0.5"), "campaign_id", "feature") == [("c1", "device")]
+
+
 def test_key_value_records(spark, tables, out):
     stored = [
         (1, "installRate", "", "", 0.5, None),

@@ -77,7 +77,7 @@ def test_conversion_keeps_every_value_and_a_rerun_adds_none(spark, landing, out)
     (landing / "odd [1].csv").write_text("\n".join(lines) + "\n")
     pieces = landing / "pieces.csv"
     pieces.mkdir()
-    for name, text in {"0": "", "1": "n\n1\n", "2": "n\n \n", "_SUCCESS": ""}.items():
+    for name, text in {"0": "", "1": "n\r\n1\r2\n", "2": "n\n \n", "_SUCCESS": ""}.items():
         (pieces / name).write_text(text)
     (landing / "still arriving.csv").mkdir()
     (landing / "still arriving.csv" / "0").write_text("n\n")
@@ -86,7 +86,7 @@ def test_conversion_keeps_every_value_and_a_rerun_adds_none(spark, landing, out)
         report = vendor_files.csv_to_parquet(spark, str(landing), out)
         assert rows(report.where("parquet_bytes > 0").drop("parquet_bytes")) == [
             ("odd [1].csv", header.split(","), 2, 5, (landing / "odd [1].csv").stat().st_size),
-            ("pieces.csv", ["n"], 3, 0, 8),
+            ("pieces.csv", ["n"], 3, 0, 11),
         ]
     assert_rows(
         spark.read.parquet(f"{out}/converted/odd*.parquet"),

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from adweave.cli import all_jobs
-from adweave.streaming import expected_sql, plays
+from adweave.streaming import auctions, expected_sql, plays
 from adweave.streaming.runner import Pacing
 from tests import hostile
-from tests.support import Tables, assert_matches_sql, at, rows
+from tests.support import Tables, assert_matches_sql, at, rows, session
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 
@@ -66,6 +66,15 @@ def test_a_late_event_in_an_old_file_joins_two_plays(spark, tables, out):
     assert spans() == spans() == [(0, 10, 3), (30, 30, 1)]
 
 
+def test_a_bounded_memory_of_ids_still_counts_late_rows_once(spark, tables, out):
+    recent, late = session(1), session(2, impression_time=at("2020-01-01"))
+    tables.add("won_sessions", [recent])
+    tables.add("won_sessions", [recent, late, late])
+    pacing = Pacing(files_per_batch=1, copies_within_hours=1)
+    totals = auctions.stream_campaign_activity(spark, tables.dir, out, pacing)
+    assert rows(totals, "impressions") == [(1,), (1,)]
+
+
 def test_a_stream_leaves_the_session_settings_alone(spark, tables):
     tables.add("product_events", [])
     before = spark.conf.getAll
