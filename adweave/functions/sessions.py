@@ -1,4 +1,4 @@
-"""The vocabulary of the auction log: served sessions, their nested events and purchases."""
+"""The vocabulary of the auction log: served sessions, their events, segments and purchases."""
 
 from datetime import date
 
@@ -14,6 +14,9 @@ CLICK = "click_through"
 INSTALL = "app_install"
 POST_INSTALL = "post_install"
 
+# The prefix of this buyer's segment ids, as in "ns-63".
+NAMESPACE = "ns"
+
 # Words in an event's parameters that mark a post-install event as a purchase.
 PURCHASE_MARKERS = ("purchase", "pf7")
 
@@ -39,6 +42,12 @@ def count_events(event_type: str) -> Column:
     return F.coalesce(F.array_size(matching), F.lit(0))
 
 
+def canonical_segments(segment_ids: Column, namespace: str = NAMESPACE) -> Column:
+    """``[ns-63, ns-267]`` as ``267,63``: without the namespace, sorted as text, repeats kept."""
+    pieces = F.split(F.array_join(segment_ids, "-"), "-")
+    return F.array_join(F.sort_array(F.array_remove(F.array_remove(pieces, namespace), "")), ",")
+
+
 def is_purchase(event_type: Column, parameters: Column) -> Column:
     return (event_type == POST_INSTALL) & mentions(parameters, PURCHASE_MARKERS)
 

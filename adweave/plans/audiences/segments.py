@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adweave.functions.dates import days_before
-from adweave.functions.sessions import CLICK, ENGAGEMENT, INSTALL, has_event
+from adweave.functions.sessions import CLICK, ENGAGEMENT, INSTALL, NAMESPACE, has_event
 from adweave.jobs import DEFAULT_RUN_DATE, job
 from adweave.plans.auction_log import once_each, with_event_fields
 from adweave.runtime import checkpoint, output_root
@@ -32,7 +32,6 @@ RULES = (
     Rule(CLICK, 30, 88),
     Rule(INSTALL, 30, 89),
 )
-NAMESPACE = "ns"
 
 # An audience's day begins this long after midnight.
 DAY_START = timedelta(minutes=8)

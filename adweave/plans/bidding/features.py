@@ -5,10 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adweave.functions.sessions import INSTALL, has_event, is_served
+from adweave.functions.sessions import INSTALL, canonical_segments, has_event, is_served
 from adweave.functions.text import canonical_number
 from adweave.jobs import job
-from adweave.plans.audiences.segments import NAMESPACE
 from adweave.sources.tables import read_table
 
 MISSING = "0"
@@ -42,12 +41,6 @@ FEATURES = (
 SCORED_FEATURES = tuple(feature for feature in FEATURES if feature != LINE_ITEM)
 
 
-def canonical_segments(segment_ids: Column, namespace: str = NAMESPACE) -> Column:
-    """``[ns-63, ns-267]`` as ``267,63``: without the namespace, sorted as text, repeats kept."""
-    pieces = F.split(F.array_join(segment_ids, "-"), "-")
-    return F.array_join(F.sort_array(F.array_remove(F.array_remove(pieces, namespace), "")), ",")
-
-
 def feature_values() -> list[Column]:
     """The value columns of all features. Each depends on its own row only and is never null."""
     spelt = {

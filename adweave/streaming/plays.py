@@ -134,6 +134,7 @@ def stream_impression_visibility(
     An outer join of streams holds unmatched rows back until a watermark passes. Both streams feed
     one aggregation instead, by session and time slot. A sighting enters its own slot and the one
     before, so an impression finds all that can match it in its own, whichever side comes first.
+    A group never holds more than two slots' distinct times, however busy its session is.
     """
     limit = timedelta(minutes=VISIBLE_WITHIN_MINUTES)
 

@@ -3,8 +3,8 @@
 They keep only the tables' promises: required columns are filled, and copies are exact.
 """
 
-import random
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from random import Random
 
 from adweave.functions.dates import day_key
 from adweave.plans.bidding.features import SCORED_FEATURES
@@ -35,147 +35,132 @@ VENDOR_FILES = {
 }
 
 
-def fill(tables: Tables, seed: int = 0) -> None:
-    rng = random.Random(seed)
-    pick = rng.choice
-
-    def moment(days_back: int):
-        clock = pick(["00:07:59.999999", "00:08:00", "02:30:00", "07:00:00", "23:59:59.5"])
-        return at(f"2024-03-11 {clock}") - timedelta(days=rng.randrange(days_back))
-
-    def ad_event(requested):
-        kinds = [None, "engagement", "click_through", "app_install", "App_Install"]
-        lag = timedelta(days=pick([-1, 0, 0, 1, 2, 3, 4, 7, 8, 14, 15]), seconds=pick([0, 0, 1]))
-        time = pick([None, *[requested + lag] * 8])
-        found = (pick(kinds + ["post_install"] * 4), time, pick(PARAMETERS))
-        return pick([None, *[found] * 15])
-
-    def session(number: int) -> tuple:
-        requested = moment(pick([3, 10, 10, 35]))
-        filed = [day_key(requested)] * 20 + [day_key(requested + timedelta(days=1))]
-        return (
-            f"s{number}",
-            pick(USERS),
-            pick(["T1", "T1", "T2", "t1"]),
-            pick([*filed, 20240230, 20240300, 0, -20240310, 240310]),
-            *map(pick, (CAMPAIGNS, LINES, APPS, [None, "Phone", "Phone", "phone"])),
-            *map(pick, ([None, "Android", "iOS", "ios"], [None, "0", "1.0"], APPS, LINES)),
-            "XA",
-            0,
-            pick(SEGMENTS),
-            requested,
-            pick([None, *[requested] * 5]),
-            *(pick([None, -5, 0, 1_000, 2_000_000, 3_000_000_000]) for _ in range(2)),
-            pick([None, *[[ad_event(requested) for _ in range(rng.randrange(5))]] * 9]),
-        )
-
-    sessions = [session(number) for number in range(900)]
-    busy = next(row for row in sessions if row[4] == "c1" and row[16] and row[3] == 20240305)
-    tables.add("won_sessions", sessions + [busy] * 300)
-    tables.add("won_sessions", rng.sample(sessions, 60) + [busy] * 220)
-
+def _moment(rng: Random, days_back: int) -> datetime:
+    clock = rng.choice(["00:07:59.999999", "00:08:00", "02:30:00", "07:00:00", "23:59:59.5"])
+    return at(f"2024-03-11 {clock}") - timedelta(days=rng.randrange(days_back))
+
+
+def _mostly(rng: Random, value):
+    return value if rng.random() < 0.9 else None
+
+
+def _ad_event(rng: Random, requested: datetime) -> tuple | None:
+    kinds = ["engagement", "click_through", "app_install", "App_Install", *["post_install"] * 4]
+    lag = timedelta(rng.choice([-1, 0, 0, 1, 2, 3, 4, 7, 8, 14, 15]), rng.choice([0, 0, 1]))
+    fields = rng.choice(kinds), requested + lag, rng.choice(PARAMETERS)
+    return _mostly(rng, tuple(_mostly(rng, field) for field in fields))
+
+
+def _session(rng: Random, number: int) -> dict:
+    pick, requested = rng.choice, _moment(rng, rng.choice([3, 10, 10, 35]))
+    filed = [day_key(requested)] * 20 + [day_key(requested + timedelta(days=1))]
+    prices = [None, -5, 0, 1_000, 2_000_000, 3_000_000_000]
+    return {
+        "session_id": f"s{number}",
+        "user_id": pick(USERS),
+        "dst": pick(["T1", "T1", "T2", "t1", ""]),
+        "d": pick([*filed, 20240230, 20240300, 0, -20240310, 240310]),
+        "campaign_id": pick(CAMPAIGNS),
+        "line_item_id": pick(LINES),
+        "app_bundle_id": pick(APPS),
+        "device_type": pick([None, "Phone", "Phone", "phone"]),
+        "operating_system": pick([None, "Android", "iOS", "ios"]),
+        "device": pick([None, "0", "1.0"]),
+        "city": pick(APPS),
+        "metro": pick(LINES),
+        "segment_ids": pick(SEGMENTS),
+        "bid_request_time": requested,
+        "impression_time": _mostly(rng, requested),
+        "win_price_micros": pick(prices),
+        "rpm_micros": pick(prices),
+        "ad_events": _mostly(rng, [_ad_event(rng, requested) for _ in range(rng.randrange(5))]),
+    }
+
+
+def _line_item(rng: Random) -> tuple:
     groups = [None, "", "iOS, Tablet"]
-    tables.add(
-        "campaign_info",
-        [
-            (pick(["T1", "T2"]), *map(pick, (LINES[1:], CAMPAIGNS[1:], NAMES, NAMES, groups)))
-            for _ in range(25)
-        ]
-        * 2,
-    )
+    return tuple(map(rng.choice, (["T1", "T2"], LINES[1:], CAMPAIGNS[1:], NAMES, NAMES, groups)))
+
+
+def _store_entry(rng: Random, app: str) -> tuple:
     texts = [None, "Free VPN", 'anti"virus",\r\n ok ', "zombie virus", "ＶＰＮ", "vİrus", "a\rvpn"]
-    tables.add(
-        "app_catalog",
-        [
-            (app, pick(["Android", "iOS"]), None, pick([None, 3, 10]), texts[number % len(texts)])
-            for number, app in enumerate(APPS[1:-2])
-        ],
+    return app, *map(rng.choice, (["Android", "iOS"], NAMES, [None, 3, 10], texts))
+
+
+def _counter(rng: Random) -> tuple:
+    keys = map(rng.choice, (["T1", "T2"], LINES, APPS[:4], [1, 2, 2, 3]))
+    return _moment(rng, 4), *keys, *rng.choices([None, 0, 3, 10, 9_000, 30_000], k=3)
+
+
+def _product_event(rng: Random, number: int, played: dict) -> tuple:
+    pick, delays = rng.choice, [-1, 0, 0.0019, 60, 60.001, 360, 660.000001, 1000]
+    ts = played["bid_request_time"] + timedelta(seconds=pick(delays))
+    values = {"line_item_id": pick(LINES), pick(["value", "reason"]): pick([None, "", "win"])}
+    return (
+        number,
+        played["dst"],
+        _mostly(rng, played["session_id"]),
+        ts,
+        ts + timedelta(seconds=pick([0, 3_600, 3_601])),
+        pick([None, "game visible", "heartbeat", "heartbeat", "gameOver", "screen", "other"]),
+        pick([None, {}, *[values] * 6]),
     )
 
-    amounts = [None, 0, 3, 10, 9_000, 30_000]
-    tables.add(
-        "delivery_buckets",
-        [
-            (moment(4), pick(["T1", "T2"]), pick(LINES), pick(APPS[:4]), pick([1, 2, 2, 3]))
-            + tuple(rng.choices(amounts, k=3))
-            for _ in range(700)
-        ],
-    )
 
-    def product_event(number: int) -> tuple:
-        played = pick(sessions[:25])
-        delay = pick([-1, 0, 0.0019, 60, 60.001, 360, 660.000001, 1000])
-        ts = played[15] + timedelta(seconds=delay)
-        values = {"line_item_id": pick(LINES), pick(["value", "reason"]): pick([None, "", "win"])}
-        return (
-            number,
-            played[2],
-            pick([None, *[played[0]] * 9]),
-            ts,
-            ts + timedelta(seconds=pick([0, 3_600, 3_601])),
-            pick([None, "game visible", "heartbeat", "heartbeat", "gameOver", "screen", "other"]),
-            pick([None, {}, *[values] * 6]),
-        )
-
-    events = [product_event(number) for number in range(300)]
-    tables.add("product_events", events + events[:1] * 150)
-
-    names = [*(f"app{number}" for number in range(26)), *APPS[1:]]
+def _history(rng: Random, user_id: str) -> tuple:
+    pick, names = rng.choice, [*(f"app{number}" for number in range(26)), *APPS[1:]]
+    apps = "[" + pick([", ", ","]).join(rng.choices(names, k=pick([0, 1, 2, 9, 30]))) + "]"
     days = [20220101, 20230412, 20240105, 20240209, 20240311, 20240312, 20240230, 0, -1, 10**25]
+    dates = str(rng.choices(days, k=rng.randrange(8)))
+    broken = [None, dates[:-1], dates + " x", "[20240105.0]", '["20240105"]', "[20240105, null]"]
+    counts = rng.choices([None, 0, 1, 7], k=2)
+    return user_id, _mostly(rng, apps), pick([pick(broken), dates, dates]), *counts
+
+
+def _beliefs(rng: Random) -> list[tuple]:
+    means = [None, -0.1, 0.0, *[0.01, 0.1, 0.2, 0.3] * 8]
+    variances = [None, 0.0, *[1e-6, 0.001, 0.01] * 15]
+    return [
+        (feature.published, value, rng.choice(means), rng.choice(variances))
+        for feature in SCORED_FEATURES
+        for value in rng.sample(["", "0", "1", "2", "7", "23", "a", "267,63"], 5)
+    ]
+
+
+def _model_run(rng: Random, model: str, day: int, *lacking: str) -> list[tuple]:
+    pick, weights = rng.choice, [None, 0.0, 0.1, 0.25, 0.3]
+    stored = [
+        ("installRate", "", "", pick([0.1, 0.2]), None),
+        *(("scalingFactors", f.published, "", pick(weights), None) for f in SCORED_FEATURES[1:]),
+        *(("coordinates", "", str(n), n / 10, pick([None, 0.5])) for n in (1, 2, 10)),
+        *(("meanAndVariance", *belief) for belief in _beliefs(rng)),
+    ]
+    misfits = [("installRate", "x", "", 0.0, None), ("coordinates", "", "31", 1.0, 1.0)]
+    kept = [row for row in stored if row[0] not in lacking] + misfits
+    return [(model, date(2024, 3, day), *row) for row in kept]
 
-    def user_history(user_id: str) -> tuple:
-        apps = "[" + pick([", ", ","]).join(rng.choices(names, k=pick([0, 1, 2, 9, 30]))) + "]"
-        dates = str(rng.choices(days, k=rng.randrange(8)))
-        broken = [None, dates[:-1], dates + " x", "[20240105.0]", '["20240105"]']
-        broken.append("[20240105, null]")
-        counts = (pick([None, 0, 1, 7]) for _ in range(2))
-        return user_id, pick([None, *[apps] * 9]), pick([pick(broken), dates, dates]), *counts
-
-    known = dict.fromkeys([*USERS[1:], *(f"h{number}" for number in range(70))])
-    tables.add("user_histories", map(user_history, known))
-
-    tables.add(
-        "user_file_lines",
-        [
-            (name, number, text)
-            for name, lines in VENDOR_FILES.items()
-            for number, text in enumerate(lines, start=1)
-        ],
-    )
 
-    def beliefs():
-        for feature in SCORED_FEATURES:
-            for value in rng.sample(["", "0", "1", "2", "7", "23", "a", "267,63"], 5):
-                mean = pick([None, -0.1, 0.0, *[0.01, 0.1, 0.2, 0.3] * 8])
-                yield feature.published, value, mean, pick([None, 0.0, *[1e-6, 0.001, 0.01] * 15])
-
-    tables.add(
-        "model_priors",
-        [
-            (campaign, prior_set, *belief)
-            for campaign in ("", "c1", "c2", "idle")
-            for prior_set in ("history", "recent", "other")
-            for belief in beliefs()
-        ],
-    )
+def fill(tables: Tables, seed: int = 0) -> None:
+    """Write all tables that SQL can read. One session and one event are a third of their logs."""
+    rng = Random(seed)
+    sessions = [_session(rng, number) for number in range(900)]
+    sessions[0] |= {"campaign_id": "c1", "d": 20240305, "impression_time": at("2024-03-05")}
+    tables.add("won_sessions", sessions + sessions[:1] * 300)
+    tables.add("won_sessions", rng.sample(sessions, 60) + sessions[:1] * 220)
+    events = [_product_event(rng, number, rng.choice(sessions[:25])) for number in range(300)]
+    tables.add("product_events", events + events[:1] * 150)
 
-    def run(model: str, day: int, *lacking: str):
-        shares = [None, 0.0, 0.1, 0.25, 0.3]
-        stored = [
-            ("installRate", "", "", pick([0.1, 0.2]), None),
-            *(("scalingFactors", f.published, "", pick(shares), None) for f in SCORED_FEATURES[1:]),
-            *(("coordinates", "", str(n), n / 10, pick([None, 0.5])) for n in (1, 2, 10)),
-            *(("meanAndVariance", *belief) for belief in beliefs()),
-        ]
-        misfits = [("installRate", "x", "", 0.0, None), ("coordinates", "", "31", 1.0, 1.0)]
-        kept = [row for row in stored if row[0] not in lacking] + misfits
-        return [(model, date(2024, 3, day), *row) for row in kept]
-
-    tables.add(
-        "model_store",
-        run("87", 1)
-        + run("87", 2, "coordinates")
-        + run("c1", 3)
-        + run("c1", 11, "installRate")
-        + run("c2", 4, "scalingFactors", "coordinates"),
-    )
+    tables.add("campaign_info", [_line_item(rng) for _ in range(25)] * 2)
+    tables.add("app_catalog", [_store_entry(rng, app) for app in APPS[1:-2]])
+    tables.add("delivery_buckets", [_counter(rng) for _ in range(700)])
+    users = dict.fromkeys([*USERS[1:], *(f"h{number}" for number in range(70))])
+    tables.add("user_histories", [_history(rng, user) for user in users])
+    for name, lines in VENDOR_FILES.items():
+        tables.add("user_file_lines", [(name, *line) for line in enumerate(lines, start=1)])
+
+    for campaign in ("", "c1", "c2", "idle"):
+        sets = ("history", "recent", "other")
+        tables.add("model_priors", [(campaign, s, *row) for s in sets for row in _beliefs(rng)])
+    runs = [("87", 1), ("87", 2, "coordinates"), ("c1", 3), ("c1", 11, "installRate")]
+    for run in [*runs, ("c2", 4, "scalingFactors", "coordinates")]:
+        tables.add("model_store", _model_run(rng, *run))

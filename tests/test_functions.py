@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from adweave.functions import arrays, dates, numbers, sessions, text
-from adweave.plans.bidding.features import canonical_segments
 from adweave.runtime import small_frame
 from tests.support import at
 
@@ -102,7 +101,8 @@ def test_purchase_amounts(check):
 
 def test_segments_are_sorted_as_text(apply):
     lists = [["ns-63", "ns-267", "ns-88"], ["ns-5", None, "5--x"], [], None]
-    assert apply(canonical_segments, lists, "array<string>") == ["267,63,88", "5,5,x", "", None]
+    spelt = apply(sessions.canonical_segments, lists, "array<string>")
+    assert spelt == ["267,63,88", "5,5,x", "", None]
 
 
 def test_normal_tail_matches_the_error_function(apply):
