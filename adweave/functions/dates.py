@@ -18,8 +18,10 @@ def day_key(day: date) -> int:
 def day_key_to_date(key: Column) -> Column:
     """The date of a ``yyyyMMdd`` integer, null unless it is a real one."""
     year, month, day = (part.cast("int") for part in (key / 10_000, key / 100 % 100, key % 100))
-    midnight = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
-    return F.when(key.between(1000_01_01, 9999_12_31), midnight.cast("date"))
+    # Spark's "try" functions pay for an exception on each bad value, so bad keys roll over instead.
+    rolled = F.date_add(F.make_date(year, F.pmod(month - 1, F.lit(12)) + 1, F.lit(1)), day - 1)
+    in_range = key.between(1000_01_01, 9999_12_31) & month.between(1, 12)
+    return F.when(in_range & (F.dayofmonth(rolled) == day), rolled)
 
 
 def parse_iso_date(text: Column) -> Column:

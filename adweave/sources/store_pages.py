@@ -1,5 +1,6 @@
 """App listings from the HTML of store chart pages."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import suppress
 from html.parser import HTMLParser
@@ -31,6 +32,7 @@ class _ChartReader(HTMLParser):
         super().__init__()
         self.listings: list[dict] = []
         self._open: list[_Element] = []
+        self._depths: dict[str, list[int]] = defaultdict(lambda: [-1])
         self._reading: tuple[dict, str] | None = None
         self._hidden = False
 
@@ -47,6 +49,7 @@ class _ChartReader(HTMLParser):
         elif listing is not None:
             self._take_field(listing, parent, tag, attributes)
         if tag not in _VOID:
+            self._depths[tag].append(len(self._open))
             self._open.append(_Element(tag, attributes.get("id") == "content", listing))
 
     def handle_endtag(self, tag):
@@ -80,13 +83,13 @@ class _ChartReader(HTMLParser):
             self._close(tag, unless_inside={"ul", "ol"} if tag == "li" else _BLOCKS)
 
     def _close(self, tag: str, unless_inside=()) -> None:
-        for depth in reversed(range(len(self._open))):
-            if self._open[depth].tag == tag:
-                del self._open[depth:]
-                self._reading = None
-                return
-            if self._open[depth].tag in unless_inside:
-                return
+        """End the innermost open ``tag``, unless one of these tags is within."""
+        depth = self._depths[tag][-1]
+        if depth < 0 or any(self._depths[other][-1] > depth for other in unless_inside):
+            return
+        self._reading = None
+        while len(self._open) > depth:
+            self._depths[self._open.pop().tag].pop()
 
 
 def parse_chart(html: str | None) -> list[dict]:

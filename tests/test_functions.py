@@ -33,7 +33,8 @@ def check(apply):
 
 def test_only_real_day_keys_are_dates(check):
     cases = {20240229: date(2024, 2, 29), 20230229: None, 20180100: None, 240229: None, -1: None}
-    check(dates.day_key_to_date, cases | {2**31 - 1: None, None: None}, "int")
+    beyond = dict.fromkeys([20240001, 20241301, 20240132, 20240199, 2**31 - 1, -(2**31), None])
+    check(dates.day_key_to_date, cases | beyond | {99991231: date.max}, "int")
 
 
 def test_report_dates_come_in_two_spellings(check):

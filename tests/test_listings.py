@@ -51,6 +51,10 @@ def test_only_entries_on_the_chart_path_count(html, expected):
     assert names(html) == expected
 
 
+def test_a_page_with_very_many_unclosed_tags_is_read_to_its_end():
+    assert names(chart("<li>" + "<span></b><p>x</p>" * 20_000, entry("/b", "B"))) == [None, "B"]
+
+
 def test_pages_become_numbered_rows(spark, tables):
     pages = [chart("<li></li>", entry("/b", "B", "Games")), None, "<h1>503"]
     tables.add("listing_pages", [(n, "u", at("2024-03-01"), html) for n, html in enumerate(pages)])
