@@ -79,6 +79,20 @@ def find_communities(embeddings: DataFrame, settings: CommunitySettings) -> Data
     )
 
 
+def drawn_map(edges: DataFrame, settings: CommunitySettings) -> DataFrame:
+    """Each app of the stored edges with its ``popularity``, ``x``, ``y`` and ``community``."""
+    embeddings = checkpoint(embed_apps(edges, settings.dimensions))
+    places, communities = run_concurrently(
+        edges.sparkSession,
+        [
+            lambda: map_layout(embeddings.drop("captured")).toDF("app_bundle_id", "x", "y"),
+            lambda: find_communities(embeddings, settings),
+        ],
+    )
+    apps = popularity(edges).drop("edge_count")
+    return apps.join(places, "app_bundle_id").join(communities, "app_bundle_id")
+
+
 def _learn_and_store(
     histories: DataFrame, folder: str, settings: CommunitySettings, resume: bool
 ) -> DataFrame:
@@ -99,16 +113,7 @@ def app_community_map(
     """Find communities of apps that share users, and store a map with a place for each app."""
     folder = dated(f"{output_root(spark, out_dir)}/community_map", run_date)
     edges = stored_edges(read_app_histories(spark, data_dir), folder, settings.min_overlaps, resume)
-    embeddings = checkpoint(embed_apps(edges, settings.dimensions))
-    places, communities = run_concurrently(
-        spark,
-        [
-            lambda: map_layout(embeddings.drop("captured")).toDF("app_bundle_id", "x", "y"),
-            lambda: find_communities(embeddings, settings),
-        ],
-    )
-    apps = popularity(edges).join(places, "app_bundle_id").join(communities, "app_bundle_id")
-    return write_table(apps.drop("edge_count"), f"{folder}/map")
+    return write_table(drawn_map(edges, settings), f"{folder}/map")
 
 
 @job
@@ -170,7 +175,9 @@ def niche_community_conversion(
         without_stoplist(histories, most_popular_apps(histories, stoplist_size)),
         f"{folder}/cleaned_histories",
     )
-    communities = _learn_and_store(cleaned, folder, settings, resume=False)
+    edges = stored_edges(cleaned, folder, settings.min_overlaps, resume=False)
+    apps = write_table(drawn_map(edges, settings), f"{folder}/map")
+    communities = apps.select("app_bundle_id", "community")
     visitors = visited_groups(histories.where(F.col("apps").isNotNull()), communities)
     signatures = checkpoint(
         conversion_by_signature(visitors).select(

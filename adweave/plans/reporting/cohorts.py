@@ -171,9 +171,11 @@ def cohort_revenue_report(
     out_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
     campaigns: Sequence[str] | None = None,
+    tenants: Sequence[str] | None = None,
 ) -> DataFrame:
     """Report purchase revenue within 3, 7 and 14 days per campaign, cohort day and app."""
-    sessions = in_scope(read_table(spark, data_dir, "won_sessions"), campaign_id=campaigns)
+    log = read_table(spark, data_dir, "won_sessions")
+    sessions = in_scope(log, campaign_id=campaigns, dst=tenants)
     folder = dated(f"{output_root(spark, out_dir)}/cohort_revenue", run_date)
     return write_report(purchase_cohorts(sessions), folder)
 
@@ -187,6 +189,7 @@ def rolling_yield_report(
     first_day: date | None = None,
     last_day: date | None = None,
     campaigns: Sequence[str] | None = None,
+    tenants: Sequence[str] | None = None,
 ) -> DataFrame:
     """Report each campaign's daily day-3 and day-7 purchase yield with its rolling mean.
 
@@ -196,7 +199,8 @@ def rolling_yield_report(
         first_day or days_before(run_date, YIELD_FIRST_DAY),
         last_day or days_before(run_date, YIELD_LAST_DAY),
     )
-    sessions = in_scope(read_table(spark, data_dir, "won_sessions"), campaign_id=campaigns)
+    log = read_table(spark, data_dir, "won_sessions")
+    sessions = in_scope(log, campaign_id=campaigns, dst=tenants)
     series = rolling_yield(purchase_cohorts(sessions.where(days)))
     folder = dated(f"{output_root(spark, out_dir)}/rolling_yield", run_date)
     return write_report(series.orderBy("campaign_id", "cohort_date"), folder)

@@ -1,7 +1,8 @@
 """Tables, CSV reports and upload files.
 
 Each writer replaces the one folder it is given, which jobs name after their output and its date.
-A rerun therefore leaves no stale files and never touches another date.
+A rerun therefore leaves no stale files and never touches another date. A folder with other files
+in it is refused.
 """
 
 import uuid
@@ -32,9 +33,17 @@ def in_full_files(df: DataFrame, folders: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *folders)
 
 
+def _own(df: DataFrame, folder: str) -> str:
+    """The folder, once it is known to hold nothing but the parts of an earlier run."""
+    for entry in files.list_folder(df.sparkSession, folder):
+        if not ("=" in entry.name if entry.is_folder else entry.name.startswith("part-")):
+            raise FileExistsError(f"{entry.path} is no job's output, so {folder} is not replaced.")
+    return folder
+
+
 def write_table(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table and return it as stored, which also cuts the lineage."""
-    df.write.parquet(folder, mode="overwrite", partitionBy=list(partition_by))
+    df.write.parquet(_own(df, folder), mode="overwrite", partitionBy=list(partition_by))
     return df.sparkSession.read.schema(df.schema).parquet(files.literal(folder))
 
 
@@ -58,7 +67,7 @@ def report_reader(spark: SparkSession, schema: StructType):
 
 def write_report(df: DataFrame, folder: str) -> DataFrame:
     """Write a CSV report and return it as stored. Its parts, by name, keep the frame's order."""
-    report_writer(df).save(folder)
+    report_writer(df).save(_own(df, folder))
     return report_reader(df.sparkSession, df.schema).load(files.literal(folder))
 
 
@@ -72,4 +81,4 @@ def write_upload_files(
     """Write one line per row as headerless text files of bounded length."""
     lines = in_full_files(df.select(*partition_by, line.alias("line")), partition_by)
     writer = lines.write.mode("overwrite").option("maxRecordsPerFile", max_lines)
-    writer.partitionBy(*partition_by).text(folder)
+    writer.partitionBy(*partition_by).text(_own(df, folder))

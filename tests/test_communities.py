@@ -30,7 +30,8 @@ def overlaps(data_dir) -> np.ndarray:
 
 def visitors(spark, data_dir, out, condition):
     """Each kept user's communities and outcomes under the map that a job wrote, and that map."""
-    community_of = dict(rows(spark.read.parquet(str(next(out.rglob("map"))))))
+    written = spark.read.parquet(str(next(out.rglob("map"))))
+    community_of = dict(rows(written, "app_bundle_id", "community"))
     _, users = run_sql(
         data_dir,
         f"""WITH {APP_ENTRIES} SELECT app_list, coalesce(impressions, 0), coalesce(installs, 0)

@@ -71,6 +71,8 @@ def test_alert_limits_are_strict_and_notices_are_raised_once(spark, tables, out)
     alerting = [("floor",), ("ratio",), ("stopped",)]
     assert rows(status.where("alert"), "line_item_id") == alerting
     assert rows(spark.read.parquet(f"{out}/delivery_notices/*"), "line_item_id") == alerting
+    watched = delivery.delivery_alerts(spark, tables.dir, tenants=["T1"], line_items=["even"])
+    assert_rows(watched, [("T1", "even", 30_000, 100_000, 0.3, False)])
 
 
 def test_a_silent_day_cuts_nothing_and_alerts(spark, tables):
@@ -94,9 +96,9 @@ def test_equal_values_of_different_events_share_a_column(spark, tables, out):
 
 def test_horizons_include_their_last_day(spark, tables):
     purchases = [purchase(10 + age, 2**n) for n, age in enumerate([0, 3, 4, 14, 15])]
-    other = session(2, purchase(10, 1), campaign_id="c2")
-    tables.add("won_sessions", [session(1, *purchases, purchase(10, "n/a")), other])
-    report = cohorts.cohort_revenue_report(spark, tables.dir, campaigns=["c1"])
+    others = [session(2, purchase(10, 1), campaign_id="c2"), session(3, purchase(10, 1), dst="T2")]
+    tables.add("won_sessions", [session(1, *purchases, purchase(10, "n/a")), *others])
+    report = cohorts.cohort_revenue_report(spark, tables.dir, campaigns=["c1"], tenants=["T1"])
     assert_rows(report, [("c1", MARCH_10, "app", 3.0, 7.0, 15.0, 2.0)])
 
 

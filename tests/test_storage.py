@@ -61,6 +61,14 @@ def test_reports_read_back_unchanged(frame, out):
     assert_rows(write_report(frame(*records), str(out / "odd [name]")), records)
 
 
+def test_a_folder_with_other_files_is_not_replaced(frame, out):
+    out.mkdir()
+    (out / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_report(frame(("a", 1)), str(out))
+    assert (out / "notes.txt").read_text() == "keep"
+
+
 def test_checkpoints_go_to_the_shared_folder(spark):
     stored = runtime.checkpoint(spark.range(3).select(F.rand().alias("value")))
     assert rows(stored) == rows(stored)
