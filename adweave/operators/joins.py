@@ -11,13 +11,14 @@ _BYTES_PER_FIELD = 16
 
 
 def _bytes(df: DataFrame) -> Column:
-    """An aggregate for the memory that rows of flat columns take up."""
+    """An aggregate for the memory that rows take up, with nested values sized by their JSON."""
     width = F.lit(_BYTES_PER_FIELD * len(df.columns)).cast("bigint")
     for field in df.schema:
+        value = F.col(f"`{field.name}`")
         if not isinstance(field.dataType, AtomicType):
-            raise TypeError(f"Cannot measure the nested column {field.name}.")
-        if isinstance(field.dataType, StringType | BinaryType):
-            width += F.coalesce(F.octet_length(F.col(f"`{field.name}`")), F.lit(0))
+            width += F.coalesce(F.octet_length(F.to_json(value)), F.lit(0))
+        elif isinstance(field.dataType, StringType | BinaryType):
+            width += F.coalesce(F.octet_length(value), F.lit(0))
     return F.coalesce(F.sum(width), F.lit(0))
 
 

@@ -5,8 +5,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adweave.operators.joins import broadcast_if_small
 from adweave.operators.ranking import equal_count_bins
 from adweave.plans.bidding.store import BIN_COUNT
+from adweave.runtime import checkpoint
 
 # Scores that agree to this many decimals are the same score.
 SCORE_DECIMALS = 9
@@ -83,7 +85,7 @@ def realised_by_bin(levels: DataFrame, published_bins: DataFrame) -> DataFrame:
         return F.struct(distance, candidate.bin_no.alias("bin_no"), promised)
 
     return (
-        levels.join(curves, "campaign_id")
+        levels.join(broadcast_if_small(checkpoint(curves)), "campaign_id")
         .withColumn("nearest", F.array_min(F.transform("bins", by_distance)))
         .groupBy("campaign_id", "nearest.bin_no", "nearest.promised_share")
         .agg(F.sum("sessions").alias("sessions"), F.sum("installs").alias("installs"))

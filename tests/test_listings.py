@@ -1,9 +1,12 @@
 """Store chart pages. All pages here, the broken ones included, are made up for the tests."""
 
 import re
+import subprocess
+import sys
 from html import unescape
 
 import pytest
+from pyspark import cloudpickle
 
 from adweave.plans.apps import listings, screening
 from adweave.sources.store_pages import parse_chart
@@ -55,6 +58,12 @@ def test_a_page_with_very_many_unclosed_tags_is_read_to_its_end():
     assert names(chart("<li>" + "<span></b><p>x</p>" * 20_000, entry("/b", "B"))) == [None, "B"]
 
 
+def test_the_parser_runs_where_the_package_is_not_installed():
+    task = cloudpickle.dumps((parse_chart, chart(entry("/a", "A"))))
+    script = "import pickle, sys; parse, html = pickle.load(sys.stdin.buffer); assert parse(html)"
+    subprocess.run([sys.executable, "-I", "-c", script], input=task, check=True)
+
+
 def test_pages_become_numbered_rows(spark, tables):
     pages = [chart("<li></li>", entry("/b", "B", "Games")), None, "<h1>503"]
     tables.add("listing_pages", [(n, "u", at("2024-03-01"), html) for n, html in enumerate(pages)])
