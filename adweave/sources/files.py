@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 DONE_MARKER = "_SUCCESS"
+_HIDDEN = ("_", ".")
 
 
 class Entry(NamedTuple):
@@ -34,10 +35,21 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     return sorted(
         Entry(name, f"{folder}/{name}", status.isDirectory(), status.getLen())
         for name, status in named
-        if not name.startswith(("_", "."))
+        if not name.startswith(_HIDDEN)
     )
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Just the names of ``list_folder``, fetched from the JVM in one call, however many."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    names = (path.rpartition("/")[2] for path in listing.splitlines())
+    return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+
 def is_done(spark: SparkSession, folder: str) -> bool:
     """Whether a folder was written to the end."""
     system, marker = _locate(spark, f"{folder}/{DONE_MARKER}")

@@ -126,9 +126,9 @@ class KeyedTable:
     def _begun(self) -> list[_Layer]:
         """Every write that was begun, oldest first."""
         begun = []
-        for entry in files.list_folder(self.spark, self.folder):
-            number, since, label = entry.name.split("_", 2)
-            begun.append(_Layer(int(number), int(since), label, entry.path))
+        for name in files.list_names(self.spark, self.folder):
+            number, since, label = name.split("_", 2)
+            begun.append(_Layer(int(number), int(since), label, f"{self.folder}/{name}"))
         return begun
 
     def _layers(self) -> list[_Layer]:

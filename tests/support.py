@@ -31,7 +31,9 @@ class Tables:
         folder = self.folder / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
         path = folder / f"part-{len(list(folder.iterdir())):04d}.parquet"
-        pq.write_table(pa.Table.from_pylist(records, schema), path)
+        # The file appears whole, since a stream may be watching the folder.
+        pq.write_table(pa.Table.from_pylist(records, schema), folder / "_arriving")
+        (folder / "_arriving").rename(path)
 
 
 def session(session_id, *events, **columns) -> dict:

@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -75,6 +77,27 @@ def test_a_bounded_memory_of_ids_still_counts_late_rows_once(spark, tables, out)
     assert rows(totals, "impressions") == [(1,), (1,)]
 
 
+def test_a_polling_stream_takes_files_until_it_is_stopped(spark, tables, out):
+    def deliver_and_wait(batch_no: int) -> None:
+        tables.add("won_sessions", [session(batch_no)])
+        commit = out / "live_activity" / "progress" / "commits" / str(batch_no)
+        deadline = time.monotonic() + 120
+        while not commit.exists() and time.monotonic() < deadline:
+            time.sleep(0.2)
+
+    (tables.folder / "won_sessions.parquet").mkdir(parents=True)
+    with ThreadPoolExecutor() as pool:
+        pacing = Pacing(poll_seconds=1)
+        running = pool.submit(auctions.stream_campaign_activity, spark, tables.dir, out, pacing)
+        try:
+            deliver_and_wait(0)
+            deliver_and_wait(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows(running.result(), "impressions") == [(2,)]
+
+
 def test_a_stream_leaves_the_session_settings_alone(spark, tables):
     tables.add("product_events", [])
     before = spark.conf.getAll
