@@ -9,7 +9,7 @@ import importlib
 import inspect
 import json
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from adweave import plans, streaming
 from adweave.jobs import JOBS
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 _SCALAR_PARSERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs() -> Jobs:
     """Every job by name. Jobs register themselves when their module is imported."""
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
@@ -49,10 +51,10 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     return {"type": parse, "metavar": "JSON"}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="adweave", description="Run one advertising data job.")
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="adweave", description="Run one data job.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         description = inspect.getdoc(function)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -72,12 +74,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run the named job, then save its result or show the first rows."""
-    arguments = vars(build_parser().parse_args(argv))
+    jobs = jobs or all_jobs()
+    arguments = vars(build_parser(jobs).parse_args(argv))
     name, save = arguments.pop("job"), arguments.pop("save")
     spark = SparkSession.builder.appName(f"adweave {name}").getOrCreate()
-    result = JOBS[name](spark, **arguments)
+    result = jobs[name](spark, **arguments)
     if save:
         result.write.parquet(save)
     else:

@@ -1,9 +1,12 @@
 """What jobs need from the cluster: shared storage, reliable checkpoints and parallelism."""
 
+import itertools
+import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -12,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from adweave.sources.files import locate
+
 T = TypeVar("T")
+Store = Callable[[DataFrame], DataFrame]
 
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -25,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="adweave-")
     if context.getCheckpointDir() is None:
@@ -46,13 +52,36 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def scratch_table(df: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, so that its size is known and filters skip files."""
-    path = output_root(df.sparkSession, None)
+def _stored(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that its size is known and filters skip files."""
+    return _stored(df, output_root(df.sparkSession, None))
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a folder of a new name in the shared folder, and remove it when the block ends."""
+    folder = output_root(spark, None)
+    system, location = locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """A ``scratch_table`` for large intermediate results, which last only until the block ends."""
+    with temporary_folder(spark) as folder:
+        numbers = itertools.count()
+        yield lambda df: _stored(df, f"{folder}/{next(numbers)}")
+
+
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
     """A few finished rows as a frame whose size the planner knows."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -16,19 +16,20 @@ class Entry(NamedTuple):
     size: int
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and its object for that path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isDirectory(location)
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     """A folder's entries by name, without the hidden ones. A missing folder has none."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     named = ((status.getPath().getName(), status) for status in system.listStatus(location))
@@ -41,7 +42,7 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Just the names of ``list_folder``, fetched from the JVM in one call, however many."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
@@ -52,13 +53,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def is_done(spark: SparkSession, folder: str) -> bool:
     """Whether a folder was written to the end."""
-    system, marker = _locate(spark, f"{folder}/{DONE_MARKER}")
+    system, marker = locate(spark, f"{folder}/{DONE_MARKER}")
     return system.exists(marker)
 
 
 def mark_done(spark: SparkSession, folder: str) -> None:
     """Mark a folder as complete, unless Spark's writer already has."""
-    system, marker = _locate(spark, f"{folder}/{DONE_MARKER}")
+    system, marker = locate(spark, f"{folder}/{DONE_MARKER}")
     system.createNewFile(marker)
 
 
