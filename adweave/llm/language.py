@@ -25,6 +25,8 @@ MAX_LANGUAGES = 256
 STRETCH_BYTES = 1024
 
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "accepted": pa.bool_()})
+# What hardly shrinks is stored as it is. With this filler, a few words also show their savings.
+_FILLER = bytes(32)
 _LETTER = regex.compile(r"\p{L}")
 _LINE_BREAKS = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _NOISE = (string.digits + string.punctuation).encode()
@@ -38,7 +40,8 @@ def _wording(text: str) -> bytes:
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters(
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
-        strategy=zstandard.STRATEGY_DFAST,
+        strategy=zstandard.STRATEGY_GREEDY,
+        search_log=3,
         min_match=4,
         hash_log=16,
         chain_log=16,
@@ -83,7 +86,8 @@ class LanguageIdentifier:
         if not (languages and text and _LETTER.search(text)):
             return UNDETERMINED, 0.0, False
         data = _wording(text)
-        stretches = [data[at : at + STRETCH_BYTES] for at in range(0, len(data), STRETCH_BYTES)]
+        starts = range(0, len(data), STRETCH_BYTES)
+        stretches = [data[start : start + STRETCH_BYTES] + _FILLER for start in starts]
         sizes = [sum(map(len, map(each.compress, stretches))) for each in compressors]
         best = int(np.argmin(sizes[: len(languages)]))
         margin = max(0.0, 1 - sizes.pop(best) / min(sizes))
