@@ -104,11 +104,9 @@ def assert_rows(df: DataFrame, expected) -> None:
 def run_sql(data_dir, sql: str) -> tuple[list[str], list[tuple]]:
     """Run DuckDB over the tables of a data folder; gives the column names and the rows."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                source = path / "*.parquet" if path.is_dir() else path
-                connection.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            source = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{source}')")
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
