@@ -288,7 +288,7 @@ def _links(
         .union(followers.select(F.col("home").alias("node"), "home", "cell"))
         .distinct()
     )
-    involved = visits.union(residents.join(visits, ["home", "cell"], "semi"))
+    involved = visits.unionByName(residents.join(visits, ["home", "cell"], "semi"))
     wanted = store(nodes.select("doc_id", "fingerprint", "node").join(involved, "node", "semi"))
     sets = store(_shingle_sets(docs, wanted, similarity))
     links = store(_confirmed_links(visits, residents, sets, similarity, block_nodes, store))
