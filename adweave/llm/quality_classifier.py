@@ -70,10 +70,11 @@ LABELLERS = (
 
 
 def _seen_earlier(hashes: np.ndarray) -> np.ndarray:
-    """Which hashes, of which only the upper halves count, have occurred before."""
-    ordered = np.sort(hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64))
+    """Which hashes have occurred before. Their lowest bits make way for their positions."""
+    bits = len(hashes).bit_length()
+    ordered = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64))
     seen = np.zeros(len(hashes), bool)
-    seen[ordered[1:].astype(np.uint32)] = ordered[1:] >> 32 == ordered[:-1] >> 32
+    seen[ordered[1:] & (1 << bits) - 1] = ordered[1:] >> bits == ordered[:-1] >> bits
     return seen
 
 
