@@ -103,7 +103,7 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
 
 
 def list_values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The inverse of ``list_array`` for lists of numbers. A null list is empty, a null number -1."""
+    """The inverse of ``list_array`` for numbers. A null list is empty, a null number -1."""
     lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
     return lists.flatten().fill_null(-1).to_numpy(), offsets_of(lengths)
 

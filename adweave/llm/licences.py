@@ -10,7 +10,6 @@ import hashlib
 import re
 import string
 import unicodedata
-from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa

@@ -32,7 +32,7 @@ from adweave.llm.documents import fingerprint, whole_text
 
 JUNK, ABSTAIN, GOOD = -1, 0, 1
 FEATURE_BITS = 18
-# A text is scored as if it had this many more words that say nothing, so one odd word is no verdict.
+# A text is scored with this many more words that say nothing, so one odd word is no verdict.
 NEUTRAL_WORDS = 4
 
 _LOWER, _UPPER, _DIGIT, _PUNCTUATION, _SYMBOL, _NOT_ASCII = range(6)
