@@ -1,12 +1,14 @@
 """Listings and completion markers on whichever file system Spark is configured for."""
 
+import hashlib
 import re
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 DONE_MARKER = "_SUCCESS"
-_HIDDEN = ("_", ".")
+# Spark's readers pass over the files whose names begin like this.
+HIDDEN = ("_", ".")
 
 
 class Entry(NamedTuple):
@@ -27,8 +29,8 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
-def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
-    """A folder's entries by name, without the hidden ones. A missing folder has none."""
+def list_folder(spark: SparkSession, folder: str, hidden: bool = False) -> list[Entry]:
+    """A folder's entries by name, the ``hidden`` ones only if asked. A missing folder has none."""
     system, location = locate(spark, folder)
     if not system.exists(location):
         return []
@@ -36,7 +38,7 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     return sorted(
         Entry(name, f"{folder}/{name}", status.isDirectory(), status.getLen())
         for name, status in named
-        if not name.startswith(_HIDDEN)
+        if hidden or not name.startswith(HIDDEN)
     )
 
 
@@ -48,19 +50,39 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
     listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
     names = (path.rpartition("/")[2] for path in listing.splitlines())
-    return sorted(name for name in names if not name.startswith(_HIDDEN))
+    return sorted(name for name in names if not name.startswith(HIDDEN))
 
 
-def is_done(spark: SparkSession, folder: str) -> bool:
+def version(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of the files at or beneath a path."""
+    system, location = locate(spark, path)
+    described = []
+    if system.exists(location):
+        found = system.listFiles(location, True)
+        while found.hasNext():
+            file = found.next()
+            described.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(described)).encode()).hexdigest()[:32]
+
+
+def copy(spark: SparkSession, source: str, target: str) -> str:
+    """Copy a file to a new path, and return that."""
+    configuration = spark._jsc.hadoopConfiguration()
+    hadoop = spark._jvm.org.apache.hadoop.fs.FileUtil
+    hadoop.copy(*locate(spark, source), *locate(spark, target), False, False, configuration)
+    return target
+
+
+def is_done(spark: SparkSession, folder: str, marker: str = DONE_MARKER) -> bool:
     """Whether a folder was written to the end."""
-    system, marker = locate(spark, f"{folder}/{DONE_MARKER}")
-    return system.exists(marker)
+    system, location = locate(spark, f"{folder}/{marker}")
+    return system.exists(location)
 
 
-def mark_done(spark: SparkSession, folder: str) -> None:
+def mark_done(spark: SparkSession, folder: str, marker: str = DONE_MARKER) -> None:
     """Mark a folder as complete, unless Spark's writer already has."""
-    system, marker = locate(spark, f"{folder}/{DONE_MARKER}")
-    system.createNewFile(marker)
+    system, location = locate(spark, f"{folder}/{marker}")
+    system.createNewFile(location)
 
 
 def literal(path: str) -> str:
