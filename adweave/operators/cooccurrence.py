@@ -2,8 +2,9 @@
 
 Items that cannot reach the wanted count, the long tail, are removed first. Repeated items and equal
 baskets become weights. A long basket is cut into blocks whose combinations go to different tasks.
-Each task sums its pairs in NumPy and shuffles them packed into one row per item, which takes a
-fraction of the time and memory that hashing them one by one does.
+Each task sums its pairs in NumPy and shuffles them packed into one row per item and range of
+partners. That takes a fraction of the time and memory that hashing them one by one does, and an
+item found in every basket is still added up by many tasks.
 """
 
 from collections.abc import Iterator
@@ -21,6 +22,8 @@ from adweave.runtime import checkpoint, task_count
 
 BLOCK_ITEMS = 256
 PAIRS_AT_ONCE = 1_000_000
+# A range holds the partners whose ids differ only in this many low bits.
+RANGE_BITS = 10
 
 # Items are numbered in this many independent series, which keeps their ids within 32 bits.
 _ID_SERIES = 1_024
@@ -94,25 +97,26 @@ def _count_in_tiles(tiles: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _partial_counts(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """Count about ``limit`` pairs at a time, into one row per ``id`` with all its partners."""
+    """Count about ``limit`` pairs at a time, into one row per ``range`` of pairs."""
     for batch in batches:
         work = np.cumsum(batch["members"].value_lengths().to_numpy() ** 2 // 2)
         _, cuts, lengths = np.unique(work // limit, return_index=True, return_counts=True)
         for cut, length in zip(cuts, lengths):
             pairs, counts = _count_in_tiles(batch.slice(cut, length))
-            starts = np.flatnonzero(np.diff(pairs >> _ID_BITS, prepend=-1))
+            ranges = pairs >> RANGE_BITS << RANGE_BITS
+            starts = np.flatnonzero(np.diff(ranges, prepend=-1))
             offsets = np.append(starts, len(pairs)).astype(np.int32)
             yield pa.record_batch(
                 {
-                    "id": pairs[starts] >> _ID_BITS,
-                    "partners": pa.ListArray.from_arrays(offsets, pairs.astype(np.int32)),
+                    "range": ranges[starts],
+                    "partners": pa.ListArray.from_arrays(offsets, np.int16(pairs - ranges)),
                     "counts": pa.ListArray.from_arrays(offsets, counts),
                 }
             )
 
 
 def _total_counts(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
-    """Add up partial counts that arrive in order of ``id``, holding back only the unfinished id."""
+    """Add up partial counts that arrive in order of ``range``, holding back the unfinished one."""
 
     def frequent(pairs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         pairs, counts = pairs[counts >= min_count], counts[counts >= min_count]
@@ -121,11 +125,11 @@ def _total_counts(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator
 
     pairs = counts = np.empty(0, np.int64)
     for batch in batches:
-        ids = batch["id"].to_numpy() << _ID_BITS
+        ranges = batch["range"].to_numpy()
         partners, added = (batch[name].flatten().to_numpy() for name in ("partners", "counts"))
-        arrived = np.repeat(ids, batch["partners"].value_lengths()) | partners
+        arrived = np.repeat(ranges, batch["partners"].value_lengths()) | partners
         pairs, counts = _summed(np.append(pairs, arrived), np.append(counts, added))
-        finished = np.searchsorted(pairs, ids[-1])
+        finished = np.searchsorted(pairs, ranges[-1])
         yield frequent(pairs[:finished], counts[:finished])
         pairs, counts = pairs[finished:], counts[finished:]
     yield frequent(pairs, counts)
@@ -152,9 +156,9 @@ def pair_counts(
     count = partial(_partial_counts, limit=PAIRS_AT_ONCE)
     counts = (
         _tiles(entries.join(numbered, "item"), block_items)
-        .mapInArrow(count, "id bigint, partners array<int>, counts array<bigint>")
-        .repartition("id")
-        .sortWithinPartitions("id")
+        .mapInArrow(count, "range bigint, partners array<smallint>, counts array<bigint>")
+        .repartition("range")
+        .sortWithinPartitions("range")
         .mapInArrow(partial(_total_counts, min_count=min_count), "id_a int, id_b int, count bigint")
     )
     named = counts.join(numbered.toDF("a", "id_a"), "id_a").join(numbered.toDF("b", "id_b"), "id_b")

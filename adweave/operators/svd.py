@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweave.functions.arrays import indices
+from adweave.operators.joins import broadcast_if_small
 from adweave.operators.matrices import from_matrix, to_matrix
 from adweave.runtime import checkpoint
 
@@ -29,6 +30,7 @@ MAX_PASSES = 20
 
 _NEGLIGIBLE_EIGENVALUE = 1e-13
 _ROWS_PER_PRODUCT = 128
+_GRAMS_PER_SUM = 8
 
 
 def _grid_size(ids: int, entries: int) -> int:
@@ -40,6 +42,10 @@ def _bucket(column: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
 
 
+def _tile(grid: int) -> Column:
+    return _bucket("source", grid) * grid + _bucket("target", grid)
+
+
 def _tile_product(entries: pa.Table, vectors: pa.Table, transform: np.ndarray) -> pa.Table:
     """For each target of one tile, the weighted sum of its sources' transformed vectors."""
     entries, vectors = entries.sort_by("target"), vectors.sort_by("id")
@@ -71,8 +77,17 @@ def _add_up(partial: pa.Table) -> pa.Table:
     return pa.table({"id": ids.dictionary, "vector": from_matrix(sums)})
 
 
+def tiles_by_source(entries: DataFrame, grid: int) -> DataFrame:
+    """For each source of the entries ``(source, target, value)``: its ``id`` and ``tiles``.
+
+    A vector is sent only to those, so at most once per entry, however large the grid.
+    """
+    by_source = entries.toDF("source", "target", "value").groupBy(F.col("source").alias("id"))
+    return by_source.agg(F.collect_set(_tile(grid)).alias("tiles"))
+
+
 def _multiply(
-    entries: DataFrame, vectors: DataFrame, transform: np.ndarray, grid: int
+    entries: DataFrame, routes: DataFrame, vectors: DataFrame, transform: np.ndarray, grid: int
 ) -> DataFrame:
     """Send ``vectors @ transform`` along the entries ``(source, target, value)`` and add up."""
 
@@ -84,10 +99,9 @@ def _multiply(
             return tile_vectors.select(["id", "task", "vector"]).slice(0, 0)
         return _tile_product(tile_entries, tile_vectors, transform)
 
-    tile = _bucket("source", grid) * grid + _bucket("target", grid)
-    tiles = by_task(entries.toDF("source", "target", "value"), tile)
-    copies = vectors.withColumn("copy", F.explode(indices(F.lit(grid))))
-    partial = tiles.cogroup(by_task(copies, _bucket("id", grid) * grid + F.col("copy")))
+    tiles = by_task(entries.toDF("source", "target", "value"), _tile(grid))
+    copies = vectors.join(routes, "id").select("id", "vector", F.explode("tiles").alias("tile"))
+    partial = tiles.cogroup(by_task(copies, F.col("tile")))
     partial = partial.applyInArrow(product, "id string, task int, vector array<double>")
     sums = by_task(partial.withColumnRenamed("task", "tile"), _bucket("id", grid * grid))
     return checkpoint(sums.applyInArrow(_add_up, "id string, vector array<double>"))
@@ -100,8 +114,17 @@ def _spectrum(vectors: DataFrame, tasks: int) -> tuple[np.ndarray, np.ndarray]:
         total = sum(block.T @ block for block in (to_matrix(batch["vector"]) for batch in batches))
         yield pa.record_batch({"gram": [np.asarray(total, dtype=float).tobytes()]})
 
+    def add(parts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(part.as_buffer()) for part in parts.sort_by("part")["gram"])
+        return pa.table({"gram": [total.tobytes()], "part": parts["merged"][:1]})
+
     ordered = vectors.repartition(tasks, "id").sortWithinPartitions("id")
-    flat = sum(np.frombuffer(row.gram) for row in ordered.mapInArrow(gram, "gram binary").collect())
+    grams = ordered.mapInArrow(gram, "gram binary").withColumn("part", F.spark_partition_id())
+    while tasks > _GRAMS_PER_SUM:
+        merging = grams.withColumn("merged", F.floor(F.col("part") / _GRAMS_PER_SUM))
+        grams = merging.groupBy("merged").applyInArrow(add, "gram binary, part bigint")
+        tasks = math.ceil(tasks / _GRAMS_PER_SUM)
+    flat = sum(np.frombuffer(row.gram) for row in sorted(grams.collect(), key=lambda row: row.part))
     values, directions = np.linalg.eigh(flat.reshape(math.isqrt(len(flat)), -1))
     kept = values > values[-1] * _NEGLIGIBLE_EIGENVALUE
     return values[kept][::-1], directions[:, kept][:, ::-1]
@@ -127,17 +150,21 @@ def project_rows(entries: DataFrame, rank: int, seed: int = 1) -> DataFrame:
     ids = entries.select(F.col("row").alias("id")).distinct().repartition(grid * grid, "id")
     left = ids.withColumn("vector", noise)
     orthonormalise = np.eye(width)
+    transposed = entries.select("column", "row", "value")
+    routes = (checkpoint(tiles_by_source(side, grid)) for side in (entries, transposed))
+    forth, back = map(broadcast_if_small, routes)
     for number in range(MAX_PASSES):
-        right = _multiply(entries, left, orthonormalise, grid)
+        right = _multiply(entries, forth, left, orthonormalise, grid)
         values, directions = _spectrum(right, grid)
         captured_before = values[:rank].sum() if number else 0.0
-        transposed = entries.select("column", "row", "value")
-        left = _multiply(transposed, right, directions / np.sqrt(values), grid)
+        left = _multiply(transposed, back, right, directions / np.sqrt(values), grid)
         values, directions = _spectrum(left, grid)
         orthonormalise = directions / np.sqrt(values)
         captured = values[:rank].sum()
         if min(captured - captured_before, energy - captured) <= SETTLED_GAIN * captured:
             break
+    else:
+        raise RuntimeError(f"The decomposition did not settle in {MAX_PASSES} passes.")
 
     rotation = np.pad(directions[:, :rank], [(0, 0), (0, max(rank - len(values), 0))])
 
