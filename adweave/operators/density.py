@@ -1,7 +1,5 @@
 """Density-based clusters of unit vectors, at one level of similarity or over many."""
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,17 +8,18 @@ from pyspark.sql import functions as F
 from adweave.functions.arrays import indices
 from adweave.functions.numbers import whole_quotient
 from adweave.operators.components import connected_components, local_roots
-from adweave.operators.neighbours import Index, compare, nearest_neighbours
+from adweave.operators.neighbour_graph import DECIMALS, NeighbourGraph, compare_in_tiles
+from adweave.operators.neighbours import SparseIndex, compare
 from adweave.operators.ranking import running_total
 from adweave.runtime import checkpoint
 
 NOISE = -1
 
-# The ladder of distances between unit vectors at which density is judged. It runs from a cosine of
-# about 0.4 to one of about 0.97.
-WIDEST_RADIUS = 1.1
-RADIUS_STEP = 0.9
-LEVELS = 16
+# Density is judged at levels of similarity whose odds differ by this factor. They are as fine near
+# a cosine of 0 as near 1, and only those that occur in the data are used.
+LEVEL_RATIO = 1.3
+# A member must be at least this share as similar to its cluster as the typical member is.
+MEMBER_SHARE = 0.5
 
 
 def _numbered(points: DataFrame, members: DataFrame) -> DataFrame:
@@ -35,7 +34,9 @@ def _numbered(points: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def flat_clusters(index: Index, floor: float, min_neighbours: int, min_size: int) -> DataFrame:
+def flat_clusters(
+    index: SparseIndex, floor: float, min_neighbours: int, min_size: int
+) -> DataFrame:
     """DBSCAN* at one similarity: ``id``, ``neighbours``, ``is_core`` and ``cluster``.
 
     A core has ``min_neighbours`` vectors at or above the floor, itself included. Chains of
@@ -78,10 +79,11 @@ def _unsplit_groups(lineages: DataFrame) -> DataFrame:
 
 
 def _fringe(members: DataFrame, nearest: DataFrame, neighbours: int) -> DataFrame:
-    """The outsiders whose neighbours are mostly members, with the commonest leaf among those."""
+    """The outsiders whose neighbours are mostly close members, with the commonest leaf of those."""
     return (
         nearest.join(members, "id", "left_anti")
-        .join(members.toDF("neighbour", "leaf"), "neighbour")
+        .join(members.withColumnRenamed("id", "neighbour"), "neighbour")
+        .where(F.col("similarity") >= F.col("floor"))
         .groupBy("id", "leaf")
         .agg(F.count("*").alias("votes"), (-F.min("rank")).alias("closeness"))
         .groupBy("id")
@@ -91,47 +93,72 @@ def _fringe(members: DataFrame, nearest: DataFrame, neighbours: int) -> DataFram
     )
 
 
-def hierarchical_clusters(index: Index, min_neighbours: int, min_size: int) -> DataFrame:
-    """Clusters of differing density, as ``id`` and ``cluster``, with no radius to choose.
+def _spanning_links(tile: pa.RecordBatch, similarities: np.ndarray) -> pa.Table:
+    """Prim's tree of a tile, on similarities that are no higher than either end's ``core``.
 
-    This is HDBSCAN* with leaf selection (Campello, Moulavi and Sander, 2013) on the graph of
-    nearest neighbours, with a fixed ladder of radii in place of its spanning tree. A vector is
-    dense at the radii that hold ``min_neighbours`` vectors, itself included. At each radius, linked
-    dense vectors form groups, of which those reaching ``min_size`` count. As the radius shrinks,
-    groups split or vanish. A cluster is a group that never splits again, taken at its widest.
-    A vector left outside still joins one if most of its neighbours are in clusters.
+    At every level it connects just what all of the tile's pairs would.
     """
-    others = max(min_neighbours - 1, 1)
-    nearest = checkpoint(nearest_neighbours(index, others, above=1 - WIDEST_RADIUS**2 / 2))
-
-    radius = F.sqrt(F.greatest(2 - 2 * F.col("similarity"), F.lit(1e-12)))
-    levels = F.floor(F.log(radius / WIDEST_RADIUS) / math.log(RADIUS_STEP)) + 1
-    dense = checkpoint(
-        nearest.where(F.col("rank") == others).select(
-            "id",
-            F.monotonically_increasing_id().alias("number"),
-            F.greatest(F.least(levels, F.lit(LEVELS)), F.lit(1)).alias("levels"),
-        )
-    )
-
-    # All radii are solved as one graph, in which a node is a vector at one level.
-    links = (
-        nearest.join(dense, "id")
-        .join(dense.toDF("neighbour", "other_number", "other_levels"), "neighbour")
-        .withColumn("level", F.explode(indices(F.least("levels", "other_levels"))))
-        .select(*(F.col(end) * LEVELS + F.col("level") for end in ("number", "other_number")))
-        .toDF("node", "other_node")
-    )
-    lineages = checkpoint(
-        connected_components(links)
+    core, number = tile["core"].to_numpy(), tile["number"].to_numpy()
+    reach = np.minimum(similarities, np.minimum.outer(core, core))
+    parent, outside = np.zeros(len(core), int), np.ones(len(core), bool)
+    best, node = np.full(len(core), -np.inf), 0
+    for _ in range(len(core) - 1):
+        outside[node], best[node] = False, -np.inf
+        closer = outside & (reach[node] > best)
+        best[closer], parent[closer] = reach[node, closer], node
+        node = best.argmax()
+    ends = np.sort([number[1:], number[parent[1:]]], axis=0)
+    found = reach[np.arange(1, len(core)), parent[1:]]
+    return pa.table({"number": ends[0], "other": ends[1], "reach": found}).filter(found > 0)
+
+
+def _lineages(links: DataFrame, min_size: int) -> DataFrame:
+    """Per ``number``: its large ``groups`` at all levels, the ``tightest``, and its ``reach``."""
+    reach = F.least("reach", F.lit(1 - 10.0**-DECIMALS))
+    links = links.withColumn("level", F.floor(F.log(LEVEL_RATIO, reach / (1 - reach))))
+    # Rounding leaves about a hundred levels that can occur.
+    levels = sorted(links.agg(F.collect_set("level")).first()[0]) or [0]
+    similarities = F.lit([1 / (1 + LEVEL_RATIO**-level) for level in levels])
+
+    # All levels are solved as one graph, in which a node is a vector at one level.
+    steps = F.explode(indices(F.array_position(F.lit(levels), F.col("level").cast("int"))))
+    ends = (F.col(end) * len(levels) + F.col("step") for end in ("number", "other"))
+    return (
+        connected_components(links.withColumn("step", steps).select(*ends).toDF("node", "other"))
         .where(F.col("size") >= min_size)
-        .groupBy(whole_quotient(F.col("node"), F.lit(LEVELS)).alias("number"))
+        .groupBy(whole_quotient(F.col("node"), F.lit(len(levels))).alias("number"))
         .agg(
             F.max_by("component", "node").alias("tightest"),
             F.sort_array(F.collect_list("component")).alias("groups"),
+            F.get(similarities, (F.max("node") % len(levels)).cast("int")).alias("reach"),
         )
     )
 
-    members = lineages.join(_unsplit_groups(lineages), "tightest").join(dense, "number")
-    members = checkpoint(members.select("id", "leaf"))
-    return _numbered(index.vectors.select("id"), members.union(_fringe(members, nearest, others)))
+
+def hierarchical_clusters(graph: NeighbourGraph, min_neighbours: int, min_size: int) -> DataFrame:
+    """Clusters of differing density, as ``id`` and ``cluster``, with no radius to choose.
+
+    This is HDBSCAN* with leaf selection (Campello, Moulavi and Sander, 2013). A vector is dense up
+    to the similarity of its ``min_neighbours``-th neighbour, itself included; the graph must hold
+    that many. At each level, dense vectors that are similar enough form groups, whether or not they
+    are among each other's nearest, and the groups reaching ``min_size`` count. As the level rises,
+    groups split or vanish. A cluster is a group that never splits again, taken at its widest but
+    without its outliers. A vector left outside still joins one if most of its neighbours have.
+    """
+    others = max(min_neighbours - 1, 1)
+    nearest = graph.nearest.where(F.col("rank") <= others)
+    dense = checkpoint(
+        nearest.where(F.col("rank") == others).select(
+            "id", F.monotonically_increasing_id().alias("number"), F.col("similarity").alias("core")
+        )
+    )
+    schema = "number bigint, other bigint, reach double"
+    links = compare_in_tiles(graph.vectors.join(dense, "id"), graph.tiles, _spanning_links, schema)
+    lineages = checkpoint(_lineages(checkpoint(links.distinct()), min_size))
+
+    in_leaves = checkpoint(lineages.join(_unsplit_groups(lineages), "tightest").drop("groups"))
+    floors = in_leaves.groupBy("leaf").agg((F.median("reach") * MEMBER_SHARE).alias("floor"))
+    members = in_leaves.join(floors, "leaf").where(F.col("reach") >= F.col("floor"))
+    members = checkpoint(members.join(dense, "number").select("id", "leaf", "floor"))
+    joined = members.drop("floor").union(_fringe(members, nearest, others))
+    return _numbered(graph.vectors.select("id"), joined)

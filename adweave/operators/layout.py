@@ -1,92 +1,128 @@
-"""Two-dimensional maps on which similar unit vectors lie close together.
+"""Two-dimensional maps on which every vector is drawn to its own nearest neighbours.
 
-This is t-SNE (van der Maaten and Hinton, 2008) with landmarks. A fixed number of landmarks is laid
-out first, to set the frame of the map. Every vector is then placed against that frame by the same
-objective, independently of the others and so in parallel.
+The forces are those of t-SNE (van der Maaten and Hinton, 2008): neighbours attract, and all points
+repel with a force that fades fast. So the map can be cut into tiles of nearby points, each of which
+settles in a task of its own while the neighbours outside it hold still. The tiles are cut anew, in
+another direction, for each of a few rounds.
 """
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweave.operators.matrices import to_matrix
-
-LANDMARKS = 500
-
-# The effective number of landmarks that attract a landmark, and that attract a placed vector.
-FRAME_PERPLEXITY = 15.0
-PLACEMENT_PERPLEXITY = 5.0
-
-FRAME_STEPS = 300
-PLACEMENT_STEPS = 40
-
-
-def _affinities(cosines: np.ndarray, perplexity: float) -> np.ndarray:
-    """Each row as a distribution that favours its nearest columns, at the given perplexity."""
-    gaps = cosines.max(axis=1, keepdims=True) - cosines
-    low, high = np.full((len(gaps), 1), -4.0), np.full((len(gaps), 1), 12.0)
-    for _ in range(14):
-        middle = (low + high) / 2
-        scaled = np.minimum(np.exp(middle) * gaps, 60)
-        weights = np.exp(-scaled)
-        mass = weights.sum(axis=1, keepdims=True)
-        entropy = np.log(mass) + (weights * scaled).sum(axis=1, keepdims=True) / mass
-        too_flat = entropy > np.log(perplexity)
-        low, high = np.where(too_flat, middle, low), np.where(too_flat, high, middle)
-    return (weights / mass).astype(np.float32)
-
-
-def _gradient(
-    points: np.ndarray, anchors: np.ndarray, wanted: np.ndarray, axis: int | None
-) -> np.ndarray:
-    """The slope of the divergence between wanted affinities and those that the map shows.
-
-    Affinities sum to 1 along ``axis``. Without one they do so overall, and the points are their
-    own anchors.
-    """
-    across, down = (np.subtract.outer(points[:, side], anchors[:, side]) for side in (0, 1))
-    closeness = 1 / (1 + across * across + down * down)
-    if axis is None:
-        np.fill_diagonal(closeness, 0)
-    pull = (wanted - closeness / closeness.sum(axis=axis, keepdims=True)) * closeness
-    return np.column_stack([(pull * across).sum(axis=1), (pull * down).sum(axis=1)])
-
-
-def _frame(landmarks: np.ndarray, seed: int) -> np.ndarray:
-    count = len(landmarks)
-    points = np.random.default_rng(seed).normal(scale=1e-3, size=(count, 2)).astype(np.float32)
-    if count < 2:
-        return points
-    wanted = _affinities(landmarks @ landmarks.T - 1e6 * np.eye(count), FRAME_PERPLEXITY)
-    wanted = (wanted + wanted.T) / (2 * count)
-    velocity = np.zeros_like(points)
-    for step in range(FRAME_STEPS):
-        # Attraction is exaggerated at first, so that groups form before they spread out.
-        exaggeration = 12 if step < FRAME_STEPS // 4 else 1
-        slope = _gradient(points, points, wanted * exaggeration, axis=None)
-        velocity = 0.8 * velocity - count / exaggeration / 2 * slope
+from adweave.operators.neighbour_graph import NeighbourGraph
+from adweave.operators.ranking import even_tiles
+from adweave.runtime import checkpoint, task_count
+
+NEIGHBOURS = 15
+TILE_POINTS = 768
+ROUNDS = 3
+STEPS_PER_ROUND = 90
+
+_SMOOTHING_STEPS = 2
+_REPULSION = 0.04
+_MOMENTUM = 0.7
+# Points are ordered by their square of this side, which is numbered with _BITS bits each way.
+_SQUARE, _BITS = 1 / 16, 30
+
+
+def _pull() -> Column:
+    return (1 / (F.col("rank") + 1)).alias("pull")
+
+
+def _first_places(graph: NeighbourGraph, links: DataFrame, seed: int) -> DataFrame:
+    """A random projection with room for all points, averaged over neighbours to gather groups."""
+    spread = math.sqrt(graph.vectors.count()) / 2
+
+    @F.arrow_udf("x double, y double")
+    def projected(vectors: pa.Array) -> pa.Array:
+        matrix = to_matrix(vectors)
+        axes = np.random.default_rng(seed).normal(scale=spread, size=(2, matrix.shape[1]))
+        return pa.StructArray.from_arrays(list(axes @ matrix.T), ["x", "y"])
+
+    places = graph.vectors.select("id", projected("vector").alias("place")).select("id", "place.*")
+    places = checkpoint(places)
+    around = links.union(places.select("id", "id", F.lit(0.25)))
+    for _ in range(_SMOOTHING_STEPS):
+        # Decimals add up the same in any order, so reruns agree.
+        x, y, weight = (
+            F.sum((F.col("pull") * value).cast("decimal(24,9)")).cast("double")
+            for value in (F.col("x"), F.col("y"), 1)
+        )
+        reached = around.join(places.withColumnRenamed("id", "neighbour"), "neighbour")
+        places = reached.groupBy("id").agg((x / weight).alias("x"), (y / weight).alias("y"))
+    return places
+
+
+def _z_order(angle: float) -> Column:
+    """A point's place along a Z-shaped curve that fills the map, turned by an angle."""
+    cos, sin, x, y = math.cos(angle), math.sin(angle), F.col("x"), F.col("y")
+
+    def spaced_bits(value: Column) -> Column:
+        square = F.pmod(F.floor(value / _SQUARE) + (1 << _BITS - 1), F.lit(1 << _BITS))
+        return F.conv(F.bin(square), 4, 10).cast("bigint")
+
+    return 2 * spaced_bits(x * cos - y * sin) + spaced_bits(x * sin + y * cos)
+
+
+def _repulsion(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The force on each point, given as a complex number, from all others, and its stiffness."""
+    points = points - points.mean()
+    x, y, one, square = points.real, points.imag, np.ones(len(points)), abs(points) ** 2
+    kernel = np.c_[x, y, square + 1, one] @ np.array([-2 * x, -2 * y, one, square])
+    kernel = kernel.astype(np.float32)
+    np.reciprocal(np.square(kernel, out=kernel), out=kernel)
+    towards_x, towards_y, stiffness = (kernel @ np.c_[x, y, one].astype(np.float32)).T
+    return points * stiffness - (towards_x + 1j * towards_y), stiffness
+
+
+def _settle(tile: pa.Table) -> pa.Table:
+    (rows,) = tile.sort_by("id").combine_chunks().to_batches()
+    points = rows["x"].to_numpy() + 1j * rows["y"].to_numpy()
+    # Points in the very same place would never part.
+    points += 1e-3 * np.exp(1j * np.arange(len(points)))
+    neighbour, pull, x, y = rows["links"].flatten().flatten()
+    owner, ends = pc.list_parent_indices(rows["links"]).to_numpy(), x.to_numpy() + 1j * y.to_numpy()
+    pull = pull.to_numpy() / np.bincount(owner, pull.to_numpy())[owner]
+    other = pc.index_in(neighbour, rows["id"]).fill_null(-1).to_numpy()
+    inside = np.flatnonzero(other >= 0)
+    pulled, velocity = np.concatenate([owner, other[inside]]), 0
+
+    for step in range(STEPS_PER_ROUND):
+        ends[inside] = points[other[inside]]
+        gap = ends - points[owner]
+        # At first attraction does not fade with distance, so that stragglers find their group.
+        grip = pull / (1 + (abs(gap) / 4 if step < STEPS_PER_ROUND // 3 else abs(gap) ** 2))
+        force, stiffness = (_REPULSION * part.astype(complex) for part in _repulsion(points))
+        np.add.at(force, pulled, np.concatenate([grip * gap, -(grip * gap)[inside]]))
+        stiffness += np.bincount(pulled, np.concatenate([grip, grip[inside]]), len(points))
+        velocity = _MOMENTUM * velocity + 0.8 * force / stiffness
         points += velocity
-    return points
-
-
-def map_layout(vectors: DataFrame, seed: int = 1, landmarks: int = LANDMARKS) -> DataFrame:
-    """Coordinates ``(id, x, y)`` for stored ``(id, vector)`` rows."""
-    vectors = vectors.toDF("id", "vector")
-    chosen = vectors.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(landmarks).collect()
-    anchors = np.unique([row.vector for row in chosen], axis=0)
-    frame = _frame(anchors, seed)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cosines = to_matrix(batch["vector"]) @ anchors.T
-            wanted = _affinities(cosines, PLACEMENT_PERPLEXITY)
-            points = frame[cosines.argmax(axis=1)]
-            for _ in range(PLACEMENT_STEPS):
-                points -= _gradient(points, frame, wanted, axis=1) / 2
-            x, y = points.astype(float).T
-            yield pa.record_batch({"id": batch["id"], "x": x, "y": y})
-
-    return vectors.mapInArrow(place, "id string, x double, y double")
+    return pa.table({"id": rows["id"], "x": points.real, "y": points.imag})
+
+
+def map_layout(graph: NeighbourGraph, seed: int = 1) -> DataFrame:
+    """Coordinates ``(id, x, y)`` for all vectors of a graph."""
+    links = graph.nearest.where(F.col("rank") <= NEIGHBOURS).select("id", "neighbour", _pull())
+    places = checkpoint(_first_places(graph, links, seed))
+    for number in range(ROUNDS):
+        link = F.struct("neighbour", "pull", "x", "y")
+        anchored = (
+            links.join(places.withColumnRenamed("id", "neighbour"), "neighbour")
+            .groupBy("id")
+            .agg(F.sort_array(F.collect_list(link)).alias("links"))
+        )
+        ordered = places.withColumn("z", _z_order(angle=number))
+        places = checkpoint(
+            even_tiles(ordered, [], ["z", "id"], TILE_POINTS)
+            .join(anchored, "id", "left")
+            .repartition(task_count(places.sparkSession), "tile")
+            .groupBy("tile")
+            .applyInArrow(_settle, "id string, x double, y double")
+        )
+    return places

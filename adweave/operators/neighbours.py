@@ -1,4 +1,4 @@
-"""Exact search by cosine similarity among unit vectors, without listing all pairs.
+"""Exact search by cosine similarity among sparse unit vectors, without listing all pairs.
 
 An index puts similar vectors in the same cell, and can prove for a vector and a similarity floor
 which cells hold no match. Vectors visit only the other cells. There they are compared by matrix
@@ -7,8 +7,8 @@ reduced to what the caller needs before anything leaves its task.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from typing import Protocol
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +20,15 @@ from pyspark.sql.types import StructType
 
 from adweave.functions.arrays import indices
 from adweave.operators.joins import broadcast_if_small
-from adweave.operators.matrices import sparse_products, to_matrix
+from adweave.operators.matrices import sparse_products
 from adweave.operators.ranking import top_per_group
 from adweave.runtime import checkpoint, task_count
 
 # Similarities are rounded to this many decimals, so that equal ones tie.
 DECIMALS = 9
 
+NEIGHBOURS_SCHEMA = "id string, neighbour string, similarity double"
+
 CELL_VECTORS = 1_024
 MAX_CELLS = 4_096
 
@@ -41,14 +43,6 @@ _BOUND_SLACK = 1e-6
 TileReducer = Callable[[pa.Array, pa.Array, np.ndarray], pa.Table]
 
 
-class Index(Protocol):
-    vectors: DataFrame
-    """``id``, ``cell``, ``load`` (share of a tile), ``weights`` and, if sparse, ``features``."""
-
-    def routes(self, floors: DataFrame) -> DataFrame:
-        """``(id, cell, load)`` for every cell that may hold a match for an ``(id, floor)``."""
-
-
 def _cell_count(vectors: int) -> int:
     return min(math.ceil(max(vectors / CELL_VECTORS, vectors**0.5 / 8, 1)), MAX_CELLS)
 
@@ -63,6 +57,8 @@ class SparseIndex:
     Cells come from a weighted MinHash. Routes use prefix filtering (Bayardo, Ma and Srikant, 2007):
     a vector's most common features are set aside for as long as their length stays below the floor,
     since they cannot make a match on their own. So hub features rarely cause a visit.
+
+    ``vectors`` has ``id``, ``cell``, ``load`` (its share of a tile), ``features`` and ``weights``.
     """
 
     def __init__(self, entries: DataFrame):
@@ -89,6 +85,7 @@ class SparseIndex:
         ).drop("entries")
 
     def routes(self, floors: DataFrame) -> DataFrame:
+        """``(id, cell, load)`` for every cell that may hold a match for an ``(id, floor)``."""
         cells_with = checkpoint(
             self.vectors.select("cell", F.explode("features").alias("feature"))
             .distinct()
@@ -105,50 +102,6 @@ class SparseIndex:
         )
 
 
-class DenseIndex:
-    """An index of stored ``(id, vector)`` unit vectors of a few hundred dimensions.
-
-    Each vector lives in the cell of the nearest of at most ``MAX_CELLS`` pivots. Another cell lies
-    wholly beyond the plane halfway between the two pivots, so it is visited only if that plane is
-    near enough (Lu, Shen, Chen and Ooi, 2012).
-    """
-
-    def __init__(self, vectors: DataFrame):
-        vectors = vectors.toDF("id", "weights").withColumn("load", _load(F.size("weights")))
-        chosen = vectors.orderBy(F.xxhash64("id"), "id").limit(_cell_count(vectors.count()))
-        pivots = self._pivots = np.unique([row.weights for row in chosen.collect()], axis=0)
-
-        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                nearest = (to_matrix(batch["weights"]) @ pivots.T).argmax(axis=1)
-                yield batch.append_column("cell", pa.array(nearest, pa.int32()))
-
-        schema = "id string, weights array<double>, load double, cell int"
-        self.vectors = checkpoint(vectors.mapInArrow(assign, schema))
-
-    def routes(self, floors: DataFrame) -> DataFrame:
-        pivots = self._pivots
-
-        def within_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                closeness = to_matrix(batch["weights"]) @ pivots.T
-                home = closeness.argmax(axis=1)
-                lead = closeness.max(axis=1, keepdims=True) - closeness
-                reach = _chord(batch["floor"].to_numpy())[:, None] + _BOUND_SLACK
-                separation = _chord(pivots[home] @ pivots.T)
-                rows, cells = np.nonzero(lead <= reach * separation + _BOUND_SLACK)
-                visitors = batch.select(["id", "load"]).take(rows)
-                yield visitors.add_column(1, "cell", pa.array(cells, pa.int32()))
-
-        schema = "id string, cell int, load double"
-        return self.vectors.join(floors, "id").mapInArrow(within_reach, schema)
-
-
-def _chord(cosine: np.ndarray) -> np.ndarray:
-    """The distance between two unit vectors."""
-    return np.sqrt(np.maximum(2 - 2 * cosine, 0))
-
-
 def compare(routes: DataFrame, vectors: DataFrame, reduce: TileReducer, schema: str) -> DataFrame:
     """Compare each vector with those of the cells it is routed to, and reduce every tile."""
 
@@ -180,10 +133,7 @@ def compare(routes: DataFrame, vectors: DataFrame, reduce: TileReducer, schema:
         (others,) = residents.sort_by("id").combine_chunks().to_batches()
         found = []
         for band in visitors.combine_chunks().to_batches(_VISITORS_PER_PRODUCT):
-            if "features" in payload:
-                products = sparse_products(band, others)
-            else:
-                products = to_matrix(band["weights"]) @ to_matrix(others["weights"]).T
+            products = sparse_products(band, others)
             found.append(reduce(band["id"], others["id"], products.round(DECIMALS, out=products)))
         return pa.concat_tables(found)
 
@@ -196,38 +146,43 @@ def compare(routes: DataFrame, vectors: DataFrame, reduce: TileReducer, schema:
     )
 
 
-def nearest_neighbours(index: Index, count: int, above: float = 0.0) -> DataFrame:
+def best_in_tile(
+    ids: pa.Array, others: pa.Array, similarities: np.ndarray, count: int, above: float
+) -> pa.Table:
+    """Each id's ``count`` most similar ``others``, which must be in ascending order."""
+    own = pc.index_in(ids, others).fill_null(-1).to_numpy()
+    similarities[own >= 0, own[own >= 0]] = -np.inf
+    last = np.partition(similarities, place := -min(count, len(others)))[:, [place]]
+    rows, columns = np.nonzero((similarities >= last) & (similarities > above))
+    # Rows ascend and the sort is stable, so among equal similarities smaller ids stay first.
+    columns = columns[np.lexsort([-similarities[rows, columns], rows])]
+    kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < count
+    rows, columns = rows[kept], columns[kept]
+    return pa.table(
+        [ids.take(rows), others.take(columns), similarities[rows, columns]],
+        names=["id", "neighbour", "similarity"],
+    )
+
+
+def best_overall(found: DataFrame, count: int) -> DataFrame:
+    return top_per_group(found, ["id"], [F.desc("similarity"), "neighbour"], count)
+
+
+def nearest_neighbours(index: SparseIndex, count: int, above: float = 0.0) -> DataFrame:
     """Up to ``count`` most similar others per ``id``: ``neighbour``, ``similarity``, ``rank``.
 
     Only similarities strictly ``above`` a bound count, and ties go to the smaller id. A vector's
     own cell is searched first; its last neighbour there is the floor for all other cells.
     """
 
-    def best_in_tile(ids: pa.Array, others: pa.Array, similarities: np.ndarray) -> pa.Table:
-        own = pc.index_in(ids, others).fill_null(-1).to_numpy()
-        similarities[own >= 0, own[own >= 0]] = -np.inf
-        last = np.partition(similarities, place := -min(count, len(others)))[:, [place]]
-        rows, columns = np.nonzero((similarities >= last) & (similarities > above))
-        # Rows ascend and the sort is stable, so among equal similarities smaller ids stay first.
-        columns = columns[np.lexsort([-similarities[rows, columns], rows])]
-        kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < count
-        rows, columns = rows[kept], columns[kept]
-        return pa.table(
-            [ids.take(rows), others.take(columns), similarities[rows, columns]],
-            names=["id", "neighbour", "similarity"],
-        )
-
     def search(routes: DataFrame) -> DataFrame:
-        schema = "id string, neighbour string, similarity double"
-        return compare(routes, index.vectors, best_in_tile, schema)
-
-    def best(found: DataFrame) -> DataFrame:
-        return top_per_group(found, ["id"], [F.desc("similarity"), "neighbour"], count)
+        best = partial(best_in_tile, count=count, above=above)
+        return compare(routes, index.vectors, best, NEIGHBOURS_SCHEMA)
 
     homes = index.vectors.select("id", "cell", "load")
-    nearby = checkpoint(best(search(homes)))
+    nearby = checkpoint(best_overall(search(homes), count))
     floors = homes.join(nearby.where(F.col("rank") == count), "id", "left").select(
         "id", F.coalesce("similarity", F.lit(above)).alias("floor")
     )
     away = checkpoint(index.routes(floors).join(homes, ["id", "cell"], "left_anti"))
-    return best(nearby.drop("rank").union(search(away)))
+    return best_overall(nearby.drop("rank").union(search(away)), count)

@@ -53,6 +53,14 @@ def running_total(
     )
 
 
+def even_tiles(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int
+) -> DataFrame:
+    """Cut each ordered group into as few even runs of at most ``size`` rows as can be: ``tile``."""
+    tile = whole_quotient(F.col("before") * F.ceil(F.col("total") / size), F.col("total"))
+    return running_total(df, keys, order).select(*df.columns, tile.alias("tile"))
+
+
 def top_per_group(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1
 ) -> DataFrame:

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adweave.jobs import DEFAULT_RUN_DATE, job
-from adweave.operators.density import NOISE, hierarchical_clusters
+from adweave.operators.density import hierarchical_clusters
 from adweave.operators.joins import broadcast_if_small
-from adweave.operators.layout import map_layout
-from adweave.operators.neighbours import DenseIndex
+from adweave.operators.layout import NEIGHBOURS, map_layout
+from adweave.operators.neighbour_graph import NeighbourGraph, neighbour_graph
 from adweave.plans.graph.conversion import (
     conversion_by_group,
     conversion_by_signature,
@@ -31,7 +31,7 @@ from adweave.plans.graph.covisits import (
     with_unit_weights,
     without_stoplist,
 )
-from adweave.plans.graph.similarity import MIN_CAPTURED, embed_apps
+from adweave.plans.graph.similarity import embed_apps
 from adweave.runtime import checkpoint, output_root, run_concurrently
 from adweave.sources import files
 from adweave.sources.sinks import (
@@ -41,6 +41,7 @@ from adweave.sources.sinks import (
     write_table,
     write_upload_files,
 )
+from adweave.sources.tables import table_path
 
 
 @dataclass(frozen=True)
@@ -57,36 +58,43 @@ BROAD = CommunitySettings()
 NICHE = CommunitySettings(min_overlaps=16, dimensions=200, min_neighbours=10)
 
 
-def stored_edges(histories: DataFrame, folder: str, min_overlaps: int, resume: bool) -> DataFrame:
-    """Write the weighted edges, the costliest step, or go on from those that a run completed."""
-    spark, path = histories.sparkSession, f"{folder}/edges/min_overlaps={min_overlaps}"
-    if resume and files.is_done(spark, path):
+def stored_edges(
+    spark: SparkSession, data_dir: str, folder: str, min_overlaps: int, resume: bool
+) -> DataFrame:
+    """Write the weighted edges, the costliest step, or go on from those that a run completed.
+
+    Stored edges are reused only if the files of the histories have not changed since.
+    """
+    path = f"{folder}/edges/min_overlaps={min_overlaps}"
+    marker = f"_FROM_{files.version(spark, table_path(data_dir, 'user_histories'))}"
+    if resume and files.is_done(spark, path, marker):
         return spark.read.parquet(files.literal(path))
-    edges = write_table(with_unit_weights(covisit_edges(histories, min_overlaps)), path)
-    files.mark_done(spark, path)
+    edges = covisit_edges(read_app_histories(spark, data_dir), min_overlaps)
+    edges = write_table(with_unit_weights(edges), path)
+    files.mark_done(spark, path, marker)
     return edges
 
 
-def find_communities(embeddings: DataFrame, settings: CommunitySettings) -> DataFrame:
-    """The ``community`` of every app in stored embeddings, numbered from 0; noise is -1."""
-    directed = embeddings.where(F.col("captured") >= MIN_CAPTURED)
-    index = DenseIndex(directed.select("app_bundle_id", "embedding"))
-    clusters = hierarchical_clusters(index, settings.min_neighbours, settings.min_apps)
-    return (
-        embeddings.select("app_bundle_id")
-        .join(clusters.toDF("app_bundle_id", "community"), "app_bundle_id", "left")
-        .fillna(NOISE)
-    )
+def app_graph(edges: DataFrame, settings: CommunitySettings) -> NeighbourGraph:
+    """Embed the apps of stored edges, and find enough neighbours to cluster and to draw them."""
+    embeddings = checkpoint(embed_apps(edges, settings.dimensions).drop("captured"))
+    return neighbour_graph(embeddings, max(settings.min_neighbours - 1, NEIGHBOURS))
+
+
+def find_communities(graph: NeighbourGraph, settings: CommunitySettings) -> DataFrame:
+    """The ``community`` of every app, numbered from 0; noise is -1."""
+    clusters = hierarchical_clusters(graph, settings.min_neighbours, settings.min_apps)
+    return clusters.toDF("app_bundle_id", "community")
 
 
 def drawn_map(edges: DataFrame, settings: CommunitySettings) -> DataFrame:
     """Each app of the stored edges with its ``popularity``, ``x``, ``y`` and ``community``."""
-    embeddings = checkpoint(embed_apps(edges, settings.dimensions))
+    graph = app_graph(edges, settings)
     places, communities = run_concurrently(
         edges.sparkSession,
         [
-            lambda: map_layout(embeddings.drop("captured")).toDF("app_bundle_id", "x", "y"),
-            lambda: find_communities(embeddings, settings),
+            lambda: map_layout(graph).toDF("app_bundle_id", "x", "y"),
+            lambda: find_communities(graph, settings),
         ],
     )
     apps = popularity(edges).drop("edge_count")
@@ -94,11 +102,10 @@ def drawn_map(edges: DataFrame, settings: CommunitySettings) -> DataFrame:
 
 
 def _learn_and_store(
-    histories: DataFrame, folder: str, settings: CommunitySettings, resume: bool
+    spark: SparkSession, data_dir: str, folder: str, settings: CommunitySettings, resume: bool
 ) -> DataFrame:
-    edges = stored_edges(histories, folder, settings.min_overlaps, resume)
-    embeddings = checkpoint(embed_apps(edges, settings.dimensions))
-    return write_table(find_communities(embeddings, settings), f"{folder}/map")
+    edges = stored_edges(spark, data_dir, folder, settings.min_overlaps, resume)
+    return write_table(find_communities(app_graph(edges, settings), settings), f"{folder}/map")
 
 
 @job
@@ -112,7 +119,7 @@ def app_community_map(
 ) -> DataFrame:
     """Find communities of apps that share users, and store a map with a place for each app."""
     folder = dated(f"{output_root(spark, out_dir)}/community_map", run_date)
-    edges = stored_edges(read_app_histories(spark, data_dir), folder, settings.min_overlaps, resume)
+    edges = stored_edges(spark, data_dir, folder, settings.min_overlaps, resume)
     return write_table(drawn_map(edges, settings), f"{folder}/map")
 
 
@@ -128,7 +135,7 @@ def community_combo_report(
     """Report impressions, installs and conversion per combination of communities visited."""
     folder = dated(f"{output_root(spark, out_dir)}/community_combos", run_date)
     histories = read_app_histories(spark, data_dir)
-    communities = _learn_and_store(histories, folder, settings, resume)
+    communities = _learn_and_store(spark, data_dir, folder, settings, resume)
     report = conversion_by_signature(visited_groups(with_impressions(histories), communities))
     return write_report(report.drop("installers"), f"{folder}/report")
 
@@ -145,7 +152,7 @@ def community_value_report(
     """Rate each community by the impressions and installs of the users who visit it."""
     folder = dated(f"{output_root(spark, out_dir)}/community_values", run_date)
     histories = read_app_histories(spark, data_dir)
-    communities = _learn_and_store(histories, folder, settings, resume)
+    communities = _learn_and_store(spark, data_dir, folder, settings, resume)
     visitors = visited_groups(with_impressions(histories), communities)
     values = write_report(conversion_by_group(visitors, "community"), f"{folder}/report")
     members = communities.groupBy("community").agg(F.collect_list("app_bundle_id").alias("apps"))
@@ -175,7 +182,8 @@ def niche_community_conversion(
         without_stoplist(histories, most_popular_apps(histories, stoplist_size)),
         f"{folder}/cleaned_histories",
     )
-    edges = stored_edges(cleaned, folder, settings.min_overlaps, resume=False)
+    edges = with_unit_weights(covisit_edges(cleaned, settings.min_overlaps))
+    edges = write_table(edges, f"{folder}/edges/min_overlaps={settings.min_overlaps}")
     apps = write_table(drawn_map(edges, settings), f"{folder}/map")
     communities = apps.select("app_bundle_id", "community")
     visitors = visited_groups(histories.where(F.col("apps").isNotNull()), communities)
@@ -210,7 +218,7 @@ def community_audience_export(
     """
     folder = dated(f"{output_root(spark, out_dir)}/community_audiences", run_date)
     histories = read_app_histories(spark, data_dir)
-    communities = _learn_and_store(histories, folder, settings, resume)
+    communities = _learn_and_store(spark, data_dir, folder, settings, resume)
     visitors = checkpoint(visited_groups(histories, communities).fillna(0))
     reached = with_impressions(visitors)
     overall = reached.agg(F.sum("installs") / F.sum("impressions")).scalar()

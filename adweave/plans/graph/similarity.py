@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from adweave.jobs import job
 from adweave.operators.density import flat_clusters
-from adweave.operators.layout import map_layout
+from adweave.operators.layout import NEIGHBOURS, map_layout
+from adweave.operators.neighbour_graph import neighbour_graph
 from adweave.operators.neighbours import SparseIndex, nearest_neighbours
 from adweave.operators.svd import project_rows
 from adweave.plans.graph.covisits import (
@@ -90,4 +91,5 @@ def app_map_layout(
 ) -> DataFrame:
     """Lay all apps out in two dimensions, so that apps with similar audiences lie together."""
     embeddings = embed_apps(_covisit_vectors(spark, data_dir, min_overlaps), dimensions)
-    return map_layout(checkpoint(embeddings.drop("captured"))).toDF("app_bundle_id", "x", "y")
+    graph = neighbour_graph(checkpoint(embeddings.drop("captured")), NEIGHBOURS)
+    return map_layout(graph).toDF("app_bundle_id", "x", "y")

@@ -72,7 +72,7 @@ def test_the_layout_keeps_similar_apps_close(spark, data_dir, overlaps):
     assert kept_neighbours(places, unit_rows(overlaps) @ unit_rows(overlaps).T) > 0.85
 
 
-def test_communities_are_coherent_and_a_restart_agrees(spark, data_dir, overlaps, tables, out):
+def test_communities_are_coherent_and_a_restart_agrees(spark, data_dir, overlaps, out, monkeypatch):
     apps = rows(communities.app_community_map(spark, data_dir, out))
     _, popularity, x, y, labels = map(np.array, zip(*apps))
     cosines = unit_rows(overlaps) @ unit_rows(overlaps).T
@@ -84,9 +84,40 @@ def test_communities_are_coherent_and_a_restart_agrees(spark, data_dir, overlaps
         assert inside.sum() >= 40
         assert cosines[inside][:, inside].mean() > 2 * cosines[inside][:, ~inside].mean()
 
-    # With no histories at all, only the stored edges can give the same map again.
-    tables.add("user_histories", [])
-    assert rows(communities.app_community_map(spark, tables.dir, out)) == apps
+    # With no way to count pairs, only the stored edges can give the same map again.
+    monkeypatch.delattr(communities, "covisit_edges")
+    assert rows(communities.app_community_map(spark, data_dir, out)) == apps
+
+
+def test_corrected_histories_are_not_answered_from_stored_edges(spark, tables, out):
+    def linked_apps() -> list[tuple]:
+        return rows(communities.stored_edges(spark, tables.dir, str(out), 1, resume=True), "app_a")
+
+    tables.add("user_histories", [history(1, ["a", "b"])])
+    assert linked_apps() == [("a",), ("b",)]
+    tables.add("user_histories", [history(2, ["c", "d"])])
+    assert linked_apps() == [("a",), ("b",), ("c",), ("d",)]
+
+
+GROUPS = [[f"{group}{number:02d}" for number in range(60)] for group in "ab"]
+SEPARATED = [(app, number) for number, apps in enumerate(GROUPS) for app in apps]
+
+
+def test_a_group_of_slightly_tighter_families_is_one_community(spark, tables, out):
+    families = [apps[start : start + 12] for apps in GROUPS for start in range(0, 60, 12)]
+    decoys = [[f"popular{number}"] for number in range(20)]
+    visits = GROUPS * 40 + families * 10 + decoys * 60
+    tables.add("user_histories", [history(n, apps) for n, apps in enumerate(visits)])
+    communities.niche_community_conversion(spark, tables.dir, out)
+    written = spark.read.parquet(str(next(out.rglob("map"))))
+    assert rows(written, "app_bundle_id", "community") == SEPARATED
+
+
+def test_loose_groups_that_share_nothing_are_communities(spark, tables):
+    visits = GROUPS * 15 + [[app, app] for app, _ in SEPARATED] * 200
+    tables.add("user_histories", [history(n, apps) for n, apps in enumerate(visits)])
+    found = communities.app_community_map(spark, tables.dir)
+    assert rows(found, "app_bundle_id", "community") == SEPARATED
 
 
 def test_the_written_map_determines_the_combination_report(spark, data_dir, out):

@@ -14,13 +14,14 @@ from adweave.operators.components import connected_components
 from adweave.operators.cooccurrence import basket_entries, pair_counts
 from adweave.operators.density import NOISE, flat_clusters, hierarchical_clusters
 from adweave.operators.layout import map_layout
-from adweave.operators.neighbours import DenseIndex, SparseIndex, nearest_neighbours
+from adweave.operators.neighbour_graph import neighbour_graph
+from adweave.operators.neighbours import SparseIndex, nearest_neighbours
 from adweave.runtime import small_frame
 from tests.support import assert_rows, rows, unit_rows
 
 
 def name(number: int) -> str:
-    return f"n{number:04d}"
+    return f"n{number:05d}"
 
 
 def as_entries(spark, matrix):
@@ -62,6 +63,7 @@ def blobs(sizes, spreads, strays: int = 0) -> tuple[np.ndarray, np.ndarray]:
 @pytest.fixture
 def tiny_tiles(spark, monkeypatch):
     monkeypatch.setattr(cooccurrence, "PAIRS_AT_ONCE", 50)
+    monkeypatch.setattr(cooccurrence, "RANGE_BITS", 7)
     monkeypatch.setattr(neighbours, "CELL_VECTORS", 10)
     monkeypatch.setattr(neighbours, "TILE_VECTORS", 16)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
@@ -82,6 +84,15 @@ def test_pair_counts_are_exact_when_baskets_and_batches_are_split(spark, tiny_ti
     )
 
 
+def test_a_hub_in_every_basket_is_added_up_by_several_tasks(spark, many_partitions):
+    baskets = [["hub", name(number % 9_000)] for number in range(18_000)]
+    frame = small_frame(spark, enumerate(baskets), "id int, items array<string>")
+    counts = pair_counts(basket_entries(frame, "id", "items"), 2)
+    found = rows(counts.withColumn("task", F.spark_partition_id()))
+    assert [row[:3] for row in found] == [("hub", name(number), 2) for number in range(9_000)]
+    assert max(Counter(row[3] for row in found).values()) < len(found) / 2
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark, many_partitions):
     links = [(n, n + 1) for n in range(200)] + [(500, n) for n in range(400, 480)] + [(900, 900)]
     frame = small_frame(spark, links, "a bigint, b bigint").repartition(8, "a", "b")
@@ -111,20 +122,30 @@ def test_projection_captures_the_leading_directions_of_a_flat_spectrum(spark):
     assert np.linalg.eigvalsh(matrix @ matrix.T - projected @ projected.T).min() > -1e-9
 
 
-def test_projection_of_a_low_rank_matrix_is_exact_and_padded(spark):
+def test_a_projection_that_has_not_settled_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(svd, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        svd.project_rows(as_entries(spark, np.diag(np.arange(1.0, 60))), 2)
+
+
+def test_a_vector_goes_only_to_the_tiles_that_hold_its_entries(spark):
+    ring = spark.range(9_000).select(F.col("id") % 3_000, F.col("id") % 3_001, F.lit(1.0))
+    for grid in (8, 500):
+        assert svd.tiles_by_source(ring, grid).agg(F.sum(F.size("tiles"))).first()[0] <= 9_000
+
+
+def test_projection_of_a_low_rank_matrix_is_exact_and_padded(spark, monkeypatch):
+    monkeypatch.setattr(svd, "TILE_IDS", 3)
+    monkeypatch.setattr(svd, "_GRAMS_PER_SUM", 2)
     matrix = np.kron(np.eye(2), np.ones((4, 4)) / 2)
     projected = np.array([v for _, v in rows(svd.project_rows(as_entries(spark, matrix), 200))])
     assert projected.shape == (8, 8)
     assert projected @ projected.T == pytest.approx(matrix @ matrix.T, abs=1e-9)
 
 
-@pytest.mark.parametrize("layout", ["sparse", "dense"])
-def test_nearest_neighbours_are_exact(spark, tiny_tiles, layout):
+def test_nearest_neighbours_are_exact(spark, tiny_tiles):
     matrix = sparse_topics()
-    if layout == "sparse":
-        index = SparseIndex(as_entries(spark, matrix))
-    else:
-        index = DenseIndex(as_vectors(spark, matrix))
+    index = SparseIndex(as_entries(spark, matrix))
     expected = []
     for i, similarities in enumerate((matrix @ matrix.T).round(9).tolist()):
         ranked = sorted((-value, j) for j, value in enumerate(similarities) if j != i and value > 0)
@@ -153,21 +174,51 @@ def test_clusters_of_differing_density_are_found(spark):
     points, truth = blobs([40, 30, 25, 30, 8], [0.0, 0.005, 0.03, 0.08, 0.01], strays=12)
     # The two tightest groups lie closer to each other than the members of the loosest do.
     points[truth == 1] = unit_rows(points[truth == 1] + 2 * np.eye(60)[0])
-    found = rows(hierarchical_clusters(DenseIndex(as_vectors(spark, points)), 10, 20))
+    found = rows(hierarchical_clusters(neighbour_graph(as_vectors(spark, points), 9), 10, 20))
     assert [cluster for _, cluster in found] == np.where(truth == 4, NOISE, truth).tolist()
 
 
 def test_the_loose_members_of_a_group_with_two_cores_are_not_noise(spark):
     points, truth = blobs([25, 25, 1], [0.005, 0.005, 0.0])
     points = unit_rows(points + np.eye(60)[2])
-    found = rows(hierarchical_clusters(DenseIndex(as_vectors(spark, points)), 10, 20))
+    found = rows(hierarchical_clusters(neighbour_graph(as_vectors(spark, points), 9), 10, 20))
     *cores, between = (cluster for _, cluster in found)
     assert cores == truth[:-1].tolist() and between != NOISE
 
 
-def test_layout_keeps_groups_together_beyond_its_landmarks(spark):
-    points, truth = blobs([50] * 12, [0.05] * 12)
-    places = np.array([place for _, *place in rows(map_layout(as_vectors(spark, points), 1, 200))])
-    distances = np.linalg.norm(places[:, None] - places, axis=2)
-    nearest = distances.argsort(axis=1)[:, 1:21]
-    assert (truth[nearest] == truth[:, None]).mean() > 0.98
+def groups_of_forty(count: int) -> np.ndarray:
+    rng = np.random.default_rng(count)
+    centres = np.repeat(rng.normal(size=(count // 40, 48)), 40, axis=0)
+    return unit_rows(centres + rng.normal(scale=0.4, size=centres.shape))
+
+
+@pytest.fixture(scope="module")
+def graphs(spark) -> dict:
+    return {n: neighbour_graph(as_vectors(spark, groups_of_forty(n)), 15) for n in (8_000, 24_000)}
+
+
+def ten_most_similar(points: np.ndarray, probe: int) -> set[int]:
+    return set(np.argsort(-(points @ points[probe]))[1:11].tolist())
+
+
+def test_the_neighbour_graph_costs_linear_work_and_misses_little(graphs):
+    def copies_and_pairs(count: int) -> np.ndarray:
+        sizes = np.array(rows(graphs[count].tiles.groupBy("round", "tile").count(), "count"))
+        return np.array([sizes.sum(), (sizes**2).sum()])
+
+    assert copies_and_pairs(24_000) == pytest.approx(3 * copies_and_pairs(8_000), rel=0.05)
+    points, probes = groups_of_forty(24_000), range(0, 24_000, 61)
+    nearest = graphs[24_000].nearest.where(F.col("id").isin([*map(name, probes)]))
+    wanted = {(name(one), name(other)) for one in probes for other in ten_most_similar(points, one)}
+    assert len(wanted & set(rows(nearest, "id", "neighbour"))) > 0.97 * len(wanted)
+
+
+def test_the_layout_keeps_the_neighbours_of_many_groups(graphs):
+    points = groups_of_forty(24_000)
+    places = np.array([place for _, *place in rows(map_layout(graphs[24_000]))])
+    kept = [
+        ten_most_similar(points, probe)
+        & set(np.linalg.norm(places - places[probe], axis=1).argsort()[:41].tolist())
+        for probe in range(0, 24_000, 61)
+    ]
+    assert np.mean([len(found) for found in kept]) >= 9
