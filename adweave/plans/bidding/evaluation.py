@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +17,15 @@ from adweave.operators.ranking import area_under_roc
 from adweave.plans.auction_log import once_each
 from adweave.plans.bidding.calibration import realised_by_bin, rounded_score
 from adweave.plans.bidding.features import feature_values, label
-from adweave.plans.bidding.scoring import score_with_published
+from adweave.plans.bidding.scoring import published_scorer
 from adweave.plans.bidding.store import BINS, ModelStore, with_fallback
 from adweave.runtime import checkpoint, output_root, small_frame
 from adweave.sources.sinks import dated
 from adweave.sources.tables import read_table
 
-# A trait needs this many training sessions to get a coefficient. One trait is in all sessions.
-MIN_TRAIT_SESSIONS = 20
+# Traits are hashed to this many coefficients, so every trait counts, however many there are.
+TRAIT_BUCKETS = 1 << 18
+# The one trait that all sessions have.
 ALWAYS_PRESENT = "session"
 # The ridge penalty against the summed loss, so that its pull fades as the log grows.
 RIDGE_PENALTY = 10.0
@@ -52,7 +53,7 @@ def bid_time_traits() -> Column:
     return F.concat(F.lit([ALWAYS_PRESENT]), single, F.coalesce(segments, F.array()))
 
 
-def fit_propensity(examples: DataFrame) -> PipelineModel:
+def fit_propensity(examples: DataFrame, trait_buckets: int = TRAIT_BUCKETS) -> PipelineModel:
     """Fit a logistic regression of ``install`` on ``traits``.
 
     One notional session of each outcome acts as a prior, so a model exists even without installs.
@@ -62,8 +63,8 @@ def fit_propensity(examples: DataFrame) -> PipelineModel:
     prior = small_frame(examples.sparkSession, notional, examples.schema).coalesce(1)
     examples = checkpoint(examples.union(prior))
     count = examples.count()
-    vectorizer = CountVectorizer(
-        inputCol="traits", outputCol="features", binary=True, minDF=min(MIN_TRAIT_SESSIONS, count)
+    vectorizer = HashingTF(
+        inputCol="traits", outputCol="features", binary=True, numFeatures=trait_buckets
     )
     regression = LogisticRegression(
         labelCol="install", regParam=RIDGE_PENALTY / count, standardization=False, tol=1e-5
@@ -79,6 +80,7 @@ def install_propensity_model(
     run_date: date = DEFAULT_RUN_DATE,
     holdout_days: int = 5,
     settle_days: int = 3,
+    trait_buckets: int = TRAIT_BUCKETS,
 ) -> DataFrame:
     """Learn install probabilities from earlier sessions and predict those of the held-out days.
 
@@ -92,7 +94,8 @@ def install_propensity_model(
         return once_each(served.where(days), label(), bid_time_traits().alias("traits"))
 
     folder = dated(f"{output_root(spark, out_dir)}/propensity_model", run_date)
-    fit_propensity(examples(F.col("d") < day_key(first_day))).write().overwrite().save(folder)
+    model = fit_propensity(examples(F.col("d") < day_key(first_day)), trait_buckets)
+    model.write().overwrite().save(folder)
     predicted = PipelineModel.load(folder).transform(examples(filed_between(first_day, last_day)))
     chance = F.round(vector_to_array(F.col("probability"))[1], 8)
     bounded = F.greatest(F.least(chance, F.lit(1 - LEAST_CHANCE)), F.lit(LEAST_CHANCE))
@@ -108,7 +111,7 @@ def published_outcomes(sessions: DataFrame, latest: DataFrame) -> DataFrame:
         has_event(INSTALL).alias("installed"),
         *feature_values(),
     )
-    scored = score_with_published(features, latest).where(F.col("gamma").isNotNull())
+    scored = published_scorer(latest)(features).where(F.col("gamma").isNotNull())
     return once_each(scored, "campaign_id", "week_start", "installed", "gamma")
 
 

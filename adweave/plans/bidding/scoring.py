@@ -1,6 +1,7 @@
 """The bid score ``gamma``: how surely a session's features beat its campaign's base rate."""
 
 import operator
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,8 @@ from adweave.plans.bidding.features import SCORED_FEATURES, Feature
 from adweave.plans.bidding.store import DEFAULT_MODEL, PRIORS, RATE, WEIGHTS, with_fallback
 from adweave.runtime import checkpoint
 
+Scorer = Callable[[DataFrame], DataFrame]
+
 # The score of a value without a prior.
 NEUTRAL_SCORE = 0.5
 
@@ -34,8 +37,8 @@ def share_column(feature: Feature) -> str:
     return f"{feature.column}_share"
 
 
-def score_sessions(features: DataFrame, artifacts: DataFrame) -> DataFrame:
-    """Add each feature's weighted share, and their sum ``gamma``, to rows with a ``model_id``.
+def session_scorer(artifacts: DataFrame) -> Scorer:
+    """Prepare to add each feature's share, and their sum ``gamma``, to rows with a ``model_id``.
 
     ``artifacts`` are stored rows of the rate, weights and priors of each model. Priors are scored
     once, and sessions only look their values up. Without a base rate, ``gamma`` is null.
@@ -54,24 +57,27 @@ def score_sessions(features: DataFrame, artifacts: DataFrame) -> DataFrame:
     scores = priors.select("feature", "model_id", "entry", F.lit(True), score.alias("score"))
     lookups = split_lookups(checkpoint(scores), "feature", [f.published for f in SCORED_FEATURES])
 
-    scored, shares = features.join(models, "model_id", "left"), {}
-    for feature, lookup in zip(SCORED_FEATURES, lookups):
-        known, own, weight = (f"{feature.column}_{part}" for part in ("known", "score", "weight"))
-        keys = ["model_id", feature.column]
-        scored = scored.join(lookup.toDF(*keys, known, own), keys, "left")
-        value = F.when(F.col(known), F.col(own)).otherwise(NEUTRAL_SCORE)
-        shares[share_column(feature)] = F.col(weight) * value
-    gamma = F.when(F.col("base_rate").isNotNull(), reduce(operator.add, shares.values()))
-    return scored.withColumns(shares).select(*features.columns, *shares, gamma.alias("gamma"))
+    def score_sessions(features: DataFrame) -> DataFrame:
+        scored, shares = features.join(models, "model_id", "left"), {}
+        for feature, lookup in zip(SCORED_FEATURES, lookups):
+            known, own, weight = (f"{feature.column}_{end}" for end in ("known", "score", "weight"))
+            keys = ["model_id", feature.column]
+            scored = scored.join(lookup.toDF(*keys, known, own), keys, "left")
+            value = F.when(F.col(known), F.col(own)).otherwise(NEUTRAL_SCORE)
+            shares[share_column(feature)] = F.col(weight) * value
+        gamma = F.when(F.col("base_rate").isNotNull(), reduce(operator.add, shares.values()))
+        return scored.withColumns(shares).select(*features.columns, *shares, gamma.alias("gamma"))
+
+    return score_sessions
 
 
-def score_with_published(features: DataFrame, latest: DataFrame) -> DataFrame:
-    """Score rows with their campaign's latest published artifacts, or the default model's.
+def published_scorer(latest: DataFrame) -> Scorer:
+    """Prepare to score rows with their campaign's latest artifacts, or the default model's.
 
     All campaigns without any model share the default's lookups, so these grow only with the store.
     """
     modelled = checkpoint(latest.select(F.col("model_id").alias("campaign_id")).distinct())
     artifacts = with_fallback(latest, modelled).withColumn("model_id", F.col("campaign_id"))
     choice = broadcast_if_small(modelled).withColumn("model_id", F.col("campaign_id"))
-    assigned = features.join(choice, "campaign_id", "left").fillna({"model_id": DEFAULT_MODEL})
-    return score_sessions(assigned, checkpoint(artifacts))
+    score, default = session_scorer(checkpoint(artifacts)), {"model_id": DEFAULT_MODEL}
+    return lambda features: score(features.join(choice, "campaign_id", "left").fillna(default))

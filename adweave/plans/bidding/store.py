@@ -22,9 +22,10 @@ from adweave.jobs import DEFAULT_RUN_DATE, job
 from adweave.operators.joins import keep_latest, overlay
 from adweave.plans.auction_log import in_scope
 from adweave.runtime import checkpoint, output_root
+from adweave.sources import files
 from adweave.sources.keyed_table import KeyedTable
 from adweave.sources.schemas import SCHEMAS
-from adweave.sources.tables import read_table
+from adweave.sources.tables import read_table, table_path
 
 # The artifacts' names, as the bidder knows them.
 BINS, RATE, PRIORS, WEIGHTS = "coordinates", "installRate", "meanAndVariance", "scalingFactors"
@@ -87,6 +88,11 @@ class ModelStore:
             ["campaign_id", "backup_date"],
         )
 
+    def version(self) -> tuple[str, int]:
+        """A value that changes with the store's contents. Finding it takes no Spark job."""
+        given = files.version(self._spark, table_path(self._data_dir, "model_store"))
+        return given, self.published.version()
+
     def latest(self, before: date | None = None) -> DataFrame:
         """For each model and artifact, the rows of the latest run that has it."""
         runs = read_table(self._spark, self._data_dir, "model_store")

@@ -27,7 +27,7 @@ from adweave.plans.bidding.features import (
 )
 from adweave.plans.bidding.importance import MIN_SUPPORT, encode_rates, rank_features
 from adweave.plans.bidding.priors import TIME_FEATURES, merged_priors
-from adweave.plans.bidding.scoring import score_sessions, share_column
+from adweave.plans.bidding.scoring import session_scorer, share_column
 from adweave.plans.bidding.store import (
     BINS,
     PRIORS,
@@ -88,7 +88,7 @@ def scored_sessions(
         *feature_values(),
     )
     shares = map(share_column, SCORED_FEATURES)
-    return score_sessions(features, artifacts).select("logged.*", "gamma", "install", *shares)
+    return session_scorer(artifacts)(features).select("logged.*", "gamma", "install", *shares)
 
 
 def _training_data(
@@ -110,8 +110,8 @@ def _training_data(
 
 def _refreshed(
     spark: SparkSession, data_dir: str, root: str, run_date: date, scope: Scope = Scope()
-) -> tuple[DataFrame, DataFrame]:
-    """Refreshed artifacts, and the sessions as they score them."""
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The campaigns to model, their refreshed artifacts, and the sessions as these score them."""
     campaigns, priors, sessions = _training_data(spark, data_dir, run_date, REFRESH_DAYS, scope)
     previous = with_fallback(ModelStore(spark, data_dir, root).latest(), campaigns)
     weights = (
@@ -121,16 +121,20 @@ def _refreshed(
     )
     rates = base_rates(sessions.where(is_served() & (F.col("device_type") == "Phone")))
     artifacts = model_artifacts(rates, weights, merged_priors(priors, pinned=[WEEKDAY]))
-    return artifacts, scored_sessions(sessions, artifacts)
+    return campaigns, artifacts, scored_sessions(sessions, artifacts)
 
 
-def _publish(store: ModelStore, artifacts: DataFrame, bins: DataFrame, run_date: date) -> None:
-    """Back up, then publish, the campaigns that could be calibrated. Others keep their model."""
-    calibrated = bins.where(F.col("mean_gamma").isNotNull()).select("campaign_id").distinct()
-    store.back_up(calibrated, run_date)
-    complete = artifacts.join(calibrated.toDF("model_id"), "model_id", "semi").unionByName(
-        artifact_rows(bins, BINS, entry="bin_no", v1="mean_gamma", v2="install_share")
-    )
+def _publish(
+    store: ModelStore, campaigns: DataFrame, artifacts: DataFrame, bins: DataFrame, run_date: date
+) -> None:
+    """Back up all campaigns, then publish the whole model of those that could be calibrated.
+
+    The others publish nothing and so keep their model.
+    """
+    store.back_up(campaigns, run_date)
+    calibrated = bins.where(F.col("mean_gamma").isNotNull()).select("campaign_id")
+    curves = artifact_rows(bins, BINS, entry="bin_no", v1="mean_gamma", v2="install_share")
+    complete = artifacts.unionByName(curves).join(calibrated.toDF("model_id"), "model_id", "semi")
     store.publish(complete, run_date)
 
 
@@ -157,15 +161,17 @@ def bid_model_build(
     tenants: Sequence[str] | None = None,
     priors_path: str | None = None,
     min_support: int = MIN_SUPPORT,
+    max_depth: int | None = None,
 ) -> DataFrame:
     """Train and publish each campaign's bid model, and return its calibration bins.
 
-    The feature ranking and the cubic curve through the bins are stored beside the models.
+    The feature ranking and the cubic curve through the bins are stored beside the models. The trees
+    behind the weights grow until their leaves are pure, or to ``max_depth``.
     """
     root, scope = output_root(spark, out_dir), Scope(campaigns, line_items, tenants, priors_path)
-    _, priors, sessions = _training_data(spark, data_dir, run_date, BUILD_DAYS, scope)
+    modelled, priors, sessions = _training_data(spark, data_dir, run_date, BUILD_DAYS, scope)
     encoded = encode_rates(sessions.where(is_served()), ["campaign_id"], min_support, target_event)
-    ranking = rank_features(encoded, ["campaign_id"])
+    ranking = rank_features(encoded, ["campaign_id"], max_depth=max_depth)
     weights = ranking.withColumnRenamed("importance", "weight").replace(
         {feature.name: feature.published for feature in FEATURES}, subset="feature"
     )
@@ -173,13 +179,13 @@ def bid_model_build(
         base_rates(sessions, target_event), weights, merged_priors(priors, pinned=TIME_FEATURES)
     )
     scored = scored_sessions(sessions, artifacts, target_event).where(F.col("gamma").isNotNull())
-    bins = checkpoint(calibration_bins(scored))
+    bins, store = checkpoint(calibration_bins(scored)), ModelStore(spark, data_dir, root)
     run_concurrently(
         spark,
         [
             lambda: _record(ranking, f"{root}/feature_rankings", run_date),
             lambda: _record(cubic_fit(bins), f"{root}/calibration_curves", run_date),
-            lambda: _publish(ModelStore(spark, data_dir, root), artifacts, bins, run_date),
+            lambda: _publish(store, modelled, artifacts, bins, run_date),
         ],
     )
     importances = F.map_from_entries(F.collect_list(F.struct("feature", "importance")))
@@ -201,13 +207,13 @@ def bid_model_refresh(
 ) -> DataFrame:
     """Publish each campaign's model anew with its previous weights, and return its bins."""
     root, scope = output_root(spark, out_dir), Scope(campaigns, line_items, tenants, priors_path)
-    artifacts, scored = _refreshed(spark, data_dir, root, run_date, scope)
+    modelled, artifacts, scored = _refreshed(spark, data_dir, root, run_date, scope)
     scored = checkpoint(scored.select(SCORE_COLUMNS))
     export = report_writer(in_full_files(scored, ["campaign_id"])).partitionBy("campaign_id")
     export.option("partitionOverwriteMode", "dynamic")
     export.save(dated(f"{root}/refresh_scores", run_date))
     bins = checkpoint(calibration_bins(scored))
-    _publish(ModelStore(spark, data_dir, root), artifacts, bins, run_date)
+    _publish(ModelStore(spark, data_dir, root), modelled, artifacts, bins, run_date)
     return _with_base_rate(bins, artifacts)
 
 
@@ -220,7 +226,7 @@ def session_bid_scores(
 ) -> DataFrame:
     """Score recent sessions as a refresh would, and store each feature's share of the score."""
     root = output_root(spark, out_dir)
-    _, scored = _refreshed(spark, data_dir, root, run_date)
+    *_, scored = _refreshed(spark, data_dir, root, run_date)
     return write_table(scored, dated(f"{root}/session_scores", run_date)).select(SCORE_COLUMNS)
 
 
@@ -232,7 +238,7 @@ def calibration_cubic_fit(
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Smooth the bins of each campaign's refreshed scores with a cubic curve."""
-    _, scored = _refreshed(spark, data_dir, output_root(spark, out_dir), run_date)
+    *_, scored = _refreshed(spark, data_dir, output_root(spark, out_dir), run_date)
     return cubic_fit(calibration_bins(scored))
 
 
@@ -244,5 +250,5 @@ def score_linear_fit(
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Fit a straight line from refreshed score to install outcome for each campaign."""
-    _, scored = _refreshed(spark, data_dir, output_root(spark, out_dir), run_date)
+    *_, scored = _refreshed(spark, data_dir, output_root(spark, out_dir), run_date)
     return linear_fit(scored)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -65,13 +65,21 @@ class KeyedTable:
         attempts = (layer for layer in self._begun() if layer.label == label)
         return any(files.is_done(self.spark, layer.path) for layer in attempts)
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not affect a frame that was already returned."""
-        return self._present(self._layers())
+    def version(self) -> int:
+        """A number that rises with every completed write."""
+        return max((layer.number for layer in self._layers()), default=0)
 
-    def last_written(self) -> DataFrame:
-        """The rows of the newest write. They include every key that it changed."""
-        return self._present(self._layers()[-1:])
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows. Later writes do not affect a frame that was already returned.
+
+        ``where`` is applied to every write's files, so that the others are skipped. If it holds
+        for a row, it must also hold for whatever later replaced or removed that row.
+        """
+        layers = [self._load(layer) for layer in self._layers()]
+        if not layers:
+            return small_frame(self.spark, [], self.schema)
+        wanted = layers if where is None else [rows.where(where) for rows in layers]
+        return self._newest(*wanted).where(F.isnull(_REMOVED)).drop(_REMOVED)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table."""
@@ -81,7 +89,8 @@ class KeyedTable:
         """Replace the keys found in ``rows``, and take out those, all others, in ``removed``."""
         changes = self._typed(rows).withColumn(_REMOVED, F.lit(None).cast("boolean"))
         if removed is not None:
-            gone = removed.select(*self.keys, F.lit(True).alias(_REMOVED))
+            known = [name for name in self.schema.names if name in removed.columns]
+            gone = removed.select(*known, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         absorbed = self._due_for_merging()
         merged = self._newest(*map(self._load, absorbed), changes)
@@ -95,11 +104,6 @@ class KeyedTable:
                 return
         self.upsert(rows)
 
-    def _present(self, layers: list[_Layer]) -> DataFrame:
-        if not layers:
-            return small_frame(self.spark, [], self.schema)
-        return self._newest(*map(self._load, layers)).where(F.isnull(_REMOVED)).drop(_REMOVED)
-
     def _newest(self, oldest: DataFrame, *later: DataFrame) -> DataFrame:
         if len(later) > 1:
             numbered = (rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(later))
