@@ -1,6 +1,7 @@
 """Tables that follow the auction log as it arrives."""
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,24 +11,15 @@ from adweave.functions.sessions import is_served
 from adweave.jobs import job
 from adweave.plans.audiences.segments import RULES, Rule, audience_day, rule_events
 from adweave.plans.bidding.features import feature_values
-from adweave.plans.bidding.scoring import score_with_published
+from adweave.plans.bidding.scoring import published_scorer
 from adweave.plans.bidding.store import ModelStore
 from adweave.runtime import output_root
-from adweave.sources.keyed_table import KeyedTable
 from adweave.sources.tables import read_stream
-from adweave.streaming.runner import (
-    CATCH_UP,
-    Pacing,
-    append_once,
-    first_deliveries,
-    keep_current,
-    run_stream,
-)
+from adweave.streaming.runner import CATCH_UP, Pacing, append_once, first_deliveries, keep_current
 
-_EXPOSURE_SCHEMA = """
-    campaign_id string, user_id string, impressions bigint, first_seen timestamp_ntz,
-    last_seen timestamp_ntz, active_days int, peak_day_impressions bigint
-"""
+# Spark's counter of frequent items grows only with the days that it has seen, and is exact while it
+# has room. This is room for a user who is served on every day of 273 years.
+_DAYS_TRACKED = 100_000
 
 
 def _sessions(spark: SparkSession, data_dir: str, pacing: Pacing) -> DataFrame:
@@ -84,41 +76,24 @@ def stream_user_exposure(
 ) -> DataFrame:
     """Keep each user's exposure to each campaign current, as the input of frequency capping.
 
-    The stream counts per day into a table of days, from which the users of a batch are summed up.
+    A user's counts per day are part of the stream's state, so a batch reads no stored table.
     """
-    user, day = ["campaign_id", "user_id"], ["campaign_id", "user_id", "day"]
+    user = ["campaign_id", "user_id"]
     served = _sessions(spark, data_dir, pacing).select("session_id", *user, "impression_time")
-    per_day = (
+    room = F.lit(_DAYS_TRACKED)
+    busiest_first = F.call_function("approx_top_k", F.to_date("impression_time"), room, room)
+    exposure = (
         first_deliveries(served.dropna(), "session_id", pacing)
-        .withColumn("day", F.to_date("impression_time"))
-        .groupBy(*day)
+        .groupBy(*user)
         .agg(
             F.count("*").alias("impressions"),
             F.min("impression_time").alias("first_seen"),
             F.max("impression_time").alias("last_seen"),
+            F.size(busiest_first).alias("active_days"),
+            busiest_first[0]["count"].alias("peak_day_impressions"),
         )
     )
-    folder = f"{output_root(spark, out_dir)}/live_exposure"
-    days = KeyedTable(spark, f"{folder}/days", per_day.schema, day)
-    users = KeyedTable(spark, f"{folder}/table", _EXPOSURE_SCHEMA, user)
-
-    def update(changed_days: DataFrame, _: int) -> None:
-        days.upsert(changed_days)
-        users.upsert(
-            days.read()
-            .join(days.last_written(), user, "semi")
-            .groupBy(*user)
-            .agg(
-                F.sum("impressions").alias("impressions"),
-                F.min("first_seen").alias("first_seen"),
-                F.max("last_seen").alias("last_seen"),
-                F.count("*").alias("active_days"),
-                F.max("impressions").alias("peak_day_impressions"),
-            )
-        )
-
-    run_stream(per_day, folder, pacing, update)
-    return users.read()
+    return keep_current(exposure, user, f"{output_root(spark, out_dir)}/live_exposure", pacing)
 
 
 @job
@@ -127,10 +102,11 @@ def stream_bid_scoring(
 ) -> DataFrame:
     """Score each arriving auction once, with its campaign's latest model or the default one.
 
-    Models are loaded for every batch, so a newly published one applies without a restart.
+    Models are loaded again whenever the store has changed, so a new one applies without a restart.
     """
     root = output_root(spark, out_dir)
     store = ModelStore(spark, data_dir, root)
+    scorer_for = lru_cache(maxsize=1)(lambda _: published_scorer(store.latest()))
     features = (
         _sessions(spark, data_dir, pacing)
         .where(F.col("campaign_id").isNotNull())
@@ -138,7 +114,7 @@ def stream_bid_scoring(
     )
     return append_once(
         first_deliveries(features, "session_id", pacing),
-        lambda auctions: score_with_published(auctions, store.latest()),
+        lambda auctions: scorer_for(store.version())(auctions),
         "session_id string, campaign_id string, gamma double",
         f"{root}/live_scores",
         pacing,

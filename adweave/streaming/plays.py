@@ -1,6 +1,7 @@
 """Tables that follow the events from inside playable ads as they arrive."""
 
 from datetime import timedelta
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ PLAY_GAP_MINUTES = 5
 PLAY_KEY = ["session_id", "play_start"]
 PLAY_SCHEMA = """
     session_id string, play_start timestamp_ntz, play_end timestamp_ntz, event_count bigint,
-    heartbeats bigint, finished boolean
+    heartbeats bigint, finished boolean, first_day date, last_day date
 """
 
 # An ad counts as seen if its game shows within this time of the impression.
@@ -68,6 +69,25 @@ def join_fragments(fragments: DataFrame) -> DataFrame:
     )
 
 
+def _with_days(plays: DataFrame) -> DataFrame:
+    """Add the first and last day on which an event could still belong to each play."""
+    gap = timedelta(minutes=PLAY_GAP_MINUTES)
+    first, last = F.to_date(F.col("play_start") - gap), F.to_date(F.col("play_end") + gap)
+    return plays.withColumns({"first_day": first, "last_day": last})
+
+
+def on_days_of(fragments: DataFrame) -> Column:
+    """Selects the stored plays that reach any day of the fragments, in a form that skips files.
+
+    A play only ever grows, so this also selects whatever has replaced such a play.
+    """
+    days = sorted(fragments.agg(F.collect_set(F.to_date("play_start"))).first()[0])
+    runs = groupby(enumerate(days), lambda numbered: numbered[1].toordinal() - numbered[0])
+    spans = ([day for _, day in run] for _, run in runs)
+    tests = [f"(first_day <= DATE'{span[-1]}' AND last_day >= DATE'{span[0]}')" for span in spans]
+    return F.expr(" OR ".join(tests) or "false")
+
+
 def plays_within_reach(plays: DataFrame, fragments: DataFrame) -> DataFrame:
     """The plays that new fragments of their session may extend or join."""
     gap = timedelta(minutes=PLAY_GAP_MINUTES)
@@ -85,22 +105,24 @@ def stream_play_sessions(
     """Group arriving in-ad events into uninterrupted plays, to measure how long people play.
 
     Session windows would need a watermark and so lose late events. Here each batch is merged with
-    the stored plays near it instead, and plays that it extends or joins are replaced.
+    the stored plays near it instead, and plays that it extends or joins are replaced. Only the
+    days that a batch touches are read.
     """
     folder = f"{output_root(spark, out_dir)}/live_plays"
     table = KeyedTable(spark, f"{folder}/table", PLAY_SCHEMA, PLAY_KEY)
 
     def merge(new_events: DataFrame, batch_no: int) -> None:
         fragments = checkpoint(play_fragments(new_events))
-        affected = checkpoint(plays_within_reach(table.read(), fragments))
-        plays = checkpoint(join_fragments(fragments.unionByName(affected)))
+        affected = checkpoint(plays_within_reach(table.read(on_days_of(fragments)), fragments))
+        plays = _with_days(join_fragments(fragments.union(affected.select(fragments.columns))))
+        plays = checkpoint(plays.sortWithinPartitions("last_day"))
         superseded = affected.join(plays, PLAY_KEY, "left_anti")
         table.upsert(plays, label=f"batch-{batch_no}", removed=superseded)
 
     events = _events(spark, data_dir, pacing).where(F.col("session_id").isNotNull())
     events = events.select("event_id", "session_id", "ts", "event_name")
     run_stream(first_deliveries(events, "event_id", pacing), folder, pacing, merge)
-    return table.read()
+    return table.read().drop("first_day", "last_day")
 
 
 @job

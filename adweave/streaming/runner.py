@@ -4,7 +4,6 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,37 +30,35 @@ class Pacing:
     Ids are remembered for good, unless copies are known to arrive within ``copies_within_hours``.
     Setting that, from a stream's first run on, bounds the largest part of its state. It goes by
     the time of arrival, so late rows still count.
+
+    The copies of one row are spread over ``copy_lanes`` tasks. Where no row is ever redelivered in
+    bulk, one lane halves the state that ids take. This too is fixed by the first run.
     """
 
     files_per_batch: int | None = 1_000
     poll_seconds: int | None = None
     copies_within_hours: int | None = None
+    copy_lanes: int = 256
 
 
 CATCH_UP = Pacing()
 
 
 def first_deliveries(stream: DataFrame, key: str, pacing: Pacing) -> DataFrame:
-    """Drop the rows, of flat columns, whose key has been seen in this or an earlier batch.
+    """Drop the rows whose key has been seen in this or an earlier batch.
 
-    Spark's streaming deduplication shuffles every copy of a key to one task. So each task first
-    drops the copies it holds, and a flood of redeliveries cannot pile up in one place.
+    Spark's streaming deduplication shuffles every copy of a key to one task. So copies are first
+    dropped within lanes, and a flood of redeliveries cannot pile up in one place.
     """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
-            yield from rows.cast(batch.schema).to_batches()
-
-    thinned = stream.mapInArrow(distinct, stream.schema)
-    if pacing.copies_within_hours is None:
-        return thinned.dropDuplicates([key])
-    return (
-        thinned.withColumn("_arrived", F.current_timestamp())
-        .withWatermark("_arrived", f"{pacing.copies_within_hours} hours")
-        .dropDuplicatesWithinWatermark([key])
-        .drop("_arrived")
-    )
+    distinct = DataFrame.dropDuplicates
+    if pacing.copies_within_hours is not None:
+        stream = stream.withColumn("_arrived", F.current_timestamp())
+        stream = stream.withWatermark("_arrived", f"{pacing.copies_within_hours} hours")
+        distinct = DataFrame.dropDuplicatesWithinWatermark
+    if pacing.copy_lanes > 1:
+        stream = stream.withColumn("_lane", F.spark_partition_id() % pacing.copy_lanes)
+        stream = distinct(stream, [key, "_lane"])
+    return distinct(stream, [key]).drop("_arrived", "_lane")
 
 
 @contextmanager

@@ -2,9 +2,10 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
-from tests.support import Tables
+from tests.support import Tables, plan_of
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +49,23 @@ def out(tmp_path) -> Path:
     return tmp_path / "out"
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """Gathers the plans of all that is checkpointed or written during the test."""
+    plans = []
+
+    def recording(method, frame_at: int):
+        def record(*args):
+            plans.append(plan_of(args[frame_at]))
+            return method(*args)
+
+        return record
+
+    monkeypatch.setattr(DataFrame, "checkpoint", recording(DataFrame.checkpoint, 0))
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording(DataFrameWriter.__init__, 1))
+    return plans
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Plan as for large data: no merging of small partitions, no broadcast by estimate."""

@@ -4,8 +4,6 @@ import inspect
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
-from pyspark.sql.classic.dataframe import DataFrame
 
 from adweave.cli import all_jobs
 from adweave.operators import joins
@@ -28,23 +26,12 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def run(spark, empty_dir, monkeypatch):
+def run(spark, empty_dir, written_plans):
     """Run a job; gives its result and the plans of all that it stored on the way or returned."""
-    plans = []
-
-    def recording(method, frame_at: int):
-        def record(*args):
-            plans.append(plan_of(args[frame_at]))
-            return method(*args)
-
-        return record
-
-    monkeypatch.setattr(DataFrame, "checkpoint", recording(DataFrame.checkpoint, 0))
-    monkeypatch.setattr(DataFrameWriter, "__init__", recording(DataFrameWriter.__init__, 1))
 
     def run_job(name: str):
         result = JOBS[name](spark, empty_dir)
-        return result, "\n".join([*plans, plan_of(result)])
+        return result, "\n".join([*written_plans, plan_of(result)])
 
     return run_job
 

@@ -2,8 +2,10 @@
 
 import os
 import random
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -68,6 +70,45 @@ def test_a_late_event_in_an_old_file_joins_two_plays(spark, tables, out):
     assert spans() == spans() == [(0, 10, 3), (30, 30, 1)]
 
 
+def test_a_batch_reads_only_the_days_of_plays_that_it_touches(spark, tables, out, written_plans):
+    times = ["01 12:00", "09 23:57", "10 00:06", "10 00:01", "09 23:53"]
+    for number, time_of_event in enumerate(at(f"2024-03-{text}") for text in times):
+        tables.add("product_events", [(number, "T1", "s", time_of_event, time_of_event)])
+    found = plays.stream_play_sessions(spark, tables.dir, out, Pacing(files_per_batch=1))
+    assert rows(found, "event_count") == [(1,), (4,)]
+    scans = re.findall(r"FileScan.*live_plays.*PushedFilters: (.*)", "\n".join(written_plans))
+    assert scans and all("GreaterThanOrEqual(last_day,2024-03-" in pushed for pushed in scans)
+
+
+def test_exposure_is_kept_without_reading_its_table(spark, tables, out, written_plans):
+    for number, day in enumerate([10, 8, 10]):
+        tables.add("won_sessions", [session(number, impression_time=at(f"2024-03-{day:02d}"))] * 2)
+    found = auctions.stream_user_exposure(spark, tables.dir, out, Pacing(files_per_batch=1))
+    assert rows(found) == [("c1", "u1", 3, at("2024-03-08"), at("2024-03-10"), 2, 2)]
+    assert not any("live_exposure/table" in plan for plan in written_plans)
+
+
+def test_models_are_loaded_again_only_after_a_change(spark, tables, out, monkeypatch):
+    prepare, loads = auctions.published_scorer, []
+
+    def publish_weight(day: int) -> None:
+        model = [("installRate", "", "", 0.1), ("scalingFactors", "city", "", float(day))]
+        tables.add("model_store", [("87", date(2024, 3, day), *row) for row in model])
+
+    def prepare_then_publish(latest):
+        loads.append(prepare(latest))
+        if len(loads) == 1:
+            publish_weight(day=4)
+        return loads[-1]
+
+    monkeypatch.setattr(auctions, "published_scorer", prepare_then_publish)
+    publish_weight(day=2)
+    for number in range(3):
+        tables.add("won_sessions", [session(number)])
+    found = auctions.stream_bid_scoring(spark, tables.dir, out, Pacing(files_per_batch=1))
+    assert rows(found, "gamma") == [(1.0,), (2.0,), (2.0,)] and len(loads) == 2
+
+
 def test_a_bounded_memory_of_ids_still_counts_late_rows_once(spark, tables, out):
     recent, late = session(1), session(2, impression_time=at("2020-01-01"))
     tables.add("won_sessions", [recent])
