@@ -1,6 +1,8 @@
 """CSV files of users as vendors deliver them: converting them and joining them to our users."""
 
+import re
 from collections import defaultdict
+from collections.abc import Sequence
 from functools import partial, reduce
 from itertools import batched
 from urllib.parse import quote, unquote
@@ -12,9 +14,10 @@ from pyspark.sql.types import StructType
 from adweave.functions.dates import parse_iso_date
 from adweave.functions.text import parse_integer, parse_number
 from adweave.jobs import job
-from adweave.runtime import output_root, run_concurrently, small_frame
+from adweave.runtime import output_root, run_concurrently, small_frame, temporary_tables
 from adweave.sources import files
 from adweave.sources.csv_files import (
+    NAMED_FOLDER,
     CsvFile,
     field_at,
     list_csv_files,
@@ -49,27 +52,45 @@ _JOINED_SCHEMA = """
 """
 
 
+def _visible(name: str) -> str:
+    """Percent-encode what a path cannot hold, and a first character that would hide it."""
+    return re.sub(r"^[_.]|[%:/]", lambda found: f"%{ord(found[0]):02X}", name)
+
+
 def _convert(
-    spark: SparkSession, file: CsvFile, header: list[str], types: dict[int, str], folder: str
-) -> tuple:
-    """Write one file's dataset and describe it as written."""
+    spark: SparkSession, file: CsvFile, header: list[str], types: dict[int, str], path: str
+) -> DataFrame:
+    """Write one file's dataset, and return the number of ``nulls`` in each record as written."""
     columns = (
         field_at(n).cast(types.get(n + 1, "string")).alias(name, metadata={"header": header[n]})
         for n, name in enumerate(unique_names(header))
     )
-    path = f"{folder}/{file.name}.parquet"
-    write_table(read_records(spark, file).select(*columns), path)
-    stored = spark.read.parquet(files.literal(path))
-    by_position = stored.toDF(*(f"c{position}" for position in range(len(header))))
-    records, *filled = by_position.agg(F.count("*"), *map(F.count, by_position.columns)).first()
-    return (
-        file.name,
-        [column.metadata["header"] for column in stored.schema],
-        records,
-        records * len(filled) - sum(filled),
-        file.size,
-        sum(part.size for part in files.list_folder(spark, path)),
+    stored = write_table(read_records(spark, file).select(*columns), path)
+    stored = stored.toDF(*(f"c{position}" for position in range(len(header))))
+    nulls = F.size(F.array_remove(F.array(*map(F.isnull, stored.columns)), False))
+    return stored.select(F.lit(file.name).alias("file_name"), nulls.alias("nulls"))
+
+
+def _convert_all(spark: SparkSession, batch: Sequence[CsvFile], folder: str) -> DataFrame:
+    """Convert files that share their passes for headers, types and figures, and describe them."""
+    headers, types = read_headers(spark, batch), defaultdict(dict)
+    profile = profile_fields(read_records(spark, *batch))
+    for column in profile.where(F.col("column_no") <= max(map(len, headers))).collect():
+        types[column.file_name][column.column_no] = column.storage_type
+    paths = [f"{folder}/{_visible(file.name)}.parquet" for file in batch]
+    conversions = (
+        partial(_convert, spark, file, header, types[file.name], path)
+        for file, header, path in zip(batch, headers, paths)
+    )
+    written = reduce(DataFrame.union, run_concurrently(spark, conversions))
+    counts = written.groupBy("file_name").agg(F.array(F.count("*"), F.sum("nulls")))
+    figures = dict(counts.collect())
+    sizes = (sum(part.size for part in files.list_folder(spark, path)) for path in paths)
+    reports = (
+        (file.name, header, *figures.get(file.name, (0, 0)), file.size, size)
+        for file, header, size in zip(batch, headers, sizes)
     )
+    return small_frame(spark, reports, _CONVERSION_SCHEMA)
 
 
 @job
@@ -79,55 +100,72 @@ def csv_to_parquet(spark: SparkSession, csv_dir: str, out_dir: str | None = None
     Types are inferred from all of a file's values, so typing never turns one into null.
     """
     folder = f"{output_root(spark, out_dir)}/converted"
-    reports = []
-    for batch in batched(list_csv_files(spark, csv_dir), FILES_PER_PASS):
-        headers, types = read_headers(spark, batch), defaultdict(dict)
-        profile = profile_fields(read_records(spark, *batch))
-        for column in profile.where(F.col("column_no") <= max(map(len, headers))).collect():
-            types[column.file_name][column.column_no] = column.storage_type
-        conversions = (
-            partial(_convert, spark, file, header, types[file.name], folder)
-            for file, header in zip(batch, headers)
-        )
-        reports += run_concurrently(spark, conversions)
-    return small_frame(spark, reports, _CONVERSION_SCHEMA)
+    batches = batched(list_csv_files(spark, csv_dir), FILES_PER_PASS)
+    reports = (_convert_all(spark, batch, folder) for batch in batches)
+    return reduce(DataFrame.union, reports, small_frame(spark, [], _CONVERSION_SCHEMA))
+
+
+def _other_columns(header: list[str]) -> dict[str, int]:
+    """The positions of a file's columns beyond the agreed ones, by names that clash with none."""
+    used = {header.index(name) for name in VENDOR_COLUMNS if name in header}
+    taken = ["file_name", *VENDOR_COLUMNS, *StructType.fromDDL(SCHEMAS["user_histories"]).names]
+    return {name: at for at, name in enumerate(unique_names(header, taken)) if at not in used}
 
 
 def _vendor_records(spark: SparkSession, file: CsvFile, header: list[str]) -> DataFrame:
-    """A file's agreed columns, typed and null if absent, followed by its other columns as text."""
+    """A file's agreed columns, typed and null if absent, and its ``others`` as a list of text."""
 
     def agreed(name: str) -> Column:
         text = field_at(header.index(name)) if name in header else F.lit(None).cast("string")
         parse = VENDOR_COLUMNS[name]
         return (parse(text) if parse else text).alias(name)
 
-    used = {header.index(name) for name in VENDOR_COLUMNS if name in header}
-    taken = ["file_name", *VENDOR_COLUMNS, *StructType.fromDDL(SCHEMAS["user_histories"]).names]
-    names = enumerate(unique_names(header, taken))
-    others = (field_at(position).alias(name) for position, name in names if position not in used)
-    return read_records(spark, file).select("file_name", *map(agreed, VENDOR_COLUMNS), *others)
+    others = F.array(*map(field_at, _other_columns(header).values())).cast("array<string>")
+    columns = ["file_name", *map(agreed, VENDOR_COLUMNS), others.alias("others")]
+    return read_records(spark, file).select(columns)
 
 
 def _outputs(spark: SparkSession, folder: str) -> dict[str, str]:
     """The output folders that were begun, by the name of their input file."""
-    entries = files.list_folder(spark, folder)
-    return {unquote(entry.name.removeprefix("file_name=")): entry.path for entry in entries}
+    names = files.list_names(spark, folder)
+    return {unquote(name.removeprefix(NAMED_FOLDER)): f"{folder}/{name}" for name in names}
 
 
-def _join_files(records: dict[str, DataFrame], users: DataFrame, folder: str) -> None:
-    """Join files that have the same columns in one go, and mark each one's output as done."""
-    spark = users.sparkSession
-    joined = reduce(DataFrame.union, records.values()).join(users, "user_id")
+def _write_outputs(joined: DataFrame, others: Sequence[str], names: list[str], folder: str) -> None:
+    """Write the outputs of the files that have the same columns, and mark each one as done."""
+    spark = joined.sparkSession
+    spelt_out = (F.col("others")[position].alias(name) for position, name in enumerate(others))
+    joined = joined.select(*joined.drop("others", "layout").columns, *spelt_out)
     writer = joined.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(folder, mode="overwrite", partitionBy="file_name")
     outputs = _outputs(spark, folder)
-    for name in records:
+    for name in names:
         if name not in outputs:
-            outputs[name] = f"{folder}/file_name={quote(name)}"
+            outputs[name] = f"{folder}/{NAMED_FOLDER}{quote(name, safe='')}"
             joined.drop("file_name").limit(0).write.parquet(outputs[name])
         files.mark_done(spark, outputs[name])
 
 
+def _join_files(pending: Sequence[CsvFile], users: DataFrame, user_id: Column, folder: str) -> None:
+    """Join the records of all files to the users in one go, and split them again on writing."""
+    spark, passes = users.sparkSession, []
+    layouts: dict[tuple[str, ...], list[str]] = defaultdict(list)
+    with temporary_tables(spark) as store:
+        for batch in batched(pending, FILES_PER_PASS):
+            records = []
+            for file, header in zip(batch, read_headers(spark, batch)):
+                alike = layouts[tuple(_other_columns(header))]
+                alike.append(file.name)
+                own = _vendor_records(spark, file, header)
+                records.append(own.withColumns({"user_id": user_id, "layout": F.lit(alike[0])}))
+            passes.append(store(reduce(DataFrame.union, records)))
+        known = users.withColumn("user_id", user_id)
+        joined = reduce(DataFrame.union, passes).join(known, "user_id")
+        joined = store(joined.sortWithinPartitions("layout"))
+        for others, names in layouts.items():
+            _write_outputs(joined.where(F.col("layout") == names[0]), others, names, folder)
+
+
 @job
 def incremental_user_file_join(
     spark: SparkSession,
@@ -144,21 +182,13 @@ def incremental_user_file_join(
     folder = f"{output_root(spark, out_dir)}/joined_user_files"
     users = spark.read.schema(SCHEMAS["user_histories"]).parquet(user_table)
     user_id = F.lower("user_id") if fold_case else F.col("user_id")
-    users = users.withColumn("user_id", user_id)
 
     def finished() -> dict[str, str]:
         outputs = _outputs(spark, folder).items()
         return {name: path for name, path in outputs if files.is_done(spark, path)}
 
-    done = finished()
-    pending = [file for file in list_csv_files(spark, landing_dir) if file.name not in done]
-    for batch in batched(pending, FILES_PER_PASS):
-        layouts = defaultdict(dict)
-        for file, header in zip(batch, read_headers(spark, batch)):
-            records = _vendor_records(spark, file, header).withColumn("user_id", user_id)
-            layouts[tuple(records.columns)][file.name] = records
-        for alike in layouts.values():
-            _join_files(alike, users, folder)
+    if pending := list_csv_files(spark, landing_dir, handled=finished()):
+        _join_files(pending, users, user_id, folder)
 
     nothing = small_frame(spark, [], _JOINED_SCHEMA)
     if not (paths := [files.literal(path) for path in finished().values()]):

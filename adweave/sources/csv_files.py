@@ -1,24 +1,29 @@
 """Vendor CSV files, each with a header of its own. No field spans lines, so files can be split.
 
 A file may also be delivered as a folder of consecutive pieces, of which only the first has the
-header. Such a folder counts once it holds a ``_SUCCESS`` marker. As everywhere in Hadoop paths,
-names cannot contain a colon.
+header. Such a folder counts once it holds a ``_SUCCESS`` marker. If it is called
+``file_name=<name>``, as Spark's partitioned writers do, the name is percent-encoded and can be any.
 """
 
-from collections.abc import Iterable, Sequence
-from functools import partial, reduce
+import logging
+from collections.abc import Container, Iterable, Sequence
+from functools import reduce
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adweave.functions.dates import parse_iso_date
 from adweave.functions.text import BOOLEAN, INTEGER, NUMBER, csv_fields, empty_to_null
-from adweave.runtime import run_concurrently
+from adweave.runtime import output_root
 from adweave.sources import files
 
 # The profile row of this column number counts a file's records.
 RECORD_COUNT = 0
+NAMED_FOLDER = "file_name="
+
+_log = logging.getLogger(__name__)
 
 
 class CsvFile(NamedTuple):
@@ -27,15 +32,37 @@ class CsvFile(NamedTuple):
     size: int
 
 
-def list_csv_files(spark: SparkSession, folder: str) -> list[CsvFile]:
-    """The completely delivered, non-empty files of a folder."""
+def _name_of(entry: files.Entry) -> str:
+    is_escaped = entry.is_folder and entry.name.startswith(NAMED_FOLDER)
+    return unquote(entry.name.removeprefix(NAMED_FOLDER)) if is_escaped else entry.name
+
+
+def _pieces(spark: SparkSession, entry: files.Entry) -> list[files.Entry]:
+    if entry.is_folder:
+        return files.list_folder(spark, entry.path) if files.is_done(spark, entry.path) else []
+    if not entry.name.startswith(files.HIDDEN):
+        return [entry]
+    if entry.name.lower().endswith(".csv"):
+        # Spark's readers refuse such a name, so they are given a copy.
+        return [entry._replace(path=files.copy(spark, entry.path, output_root(spark, None)))]
+    return []
+
+
+def list_csv_files(spark: SparkSession, folder: str, handled: Container[str] = ()) -> list[CsvFile]:
+    """The completely delivered, non-empty files of a folder, but for those already ``handled``.
+
+    A file whose name begins with ``_`` or ``.`` is taken for a marker or an upload in progress
+    unless it ends in ``.csv``. Whatever is passed over is logged.
+    """
     found = []
-    for entry in files.list_folder(spark, folder):
-        if entry.is_folder and not files.is_done(spark, entry.path):
+    for entry in files.list_folder(spark, folder, hidden=True):
+        if (name := _name_of(entry)) in handled:
             continue
-        pieces = files.list_folder(spark, entry.path) if entry.is_folder else [entry]
+        pieces = _pieces(spark, entry)
         if paths := [files.literal(piece.path) for piece in pieces if piece.size]:
-            found.append(CsvFile(entry.name, paths, sum(piece.size for piece in pieces)))
+            found.append(CsvFile(name, paths, sum(piece.size for piece in pieces)))
+        elif name != files.DONE_MARKER:
+            _log.warning("Passing over %s, which is hidden, empty or still arriving.", entry.path)
     return found
 
 
@@ -43,14 +70,20 @@ def _lines(spark: SparkSession, *paths: str) -> DataFrame:
     """Lines end at a line feed. A carriage return is dropped there and is text anywhere else."""
     lines, line = spark.read.text(list(paths), lineSep="\n"), F.col("value")
     bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return lines.select(bare.alias("value"))
+    return lines.select(bare.alias("value"), "_metadata.file_block_start")
 
 
 def read_headers(spark: SparkSession, csv_files: Sequence[CsvFile]) -> list[list[str]]:
-    def header(file: CsvFile) -> list[str]:
-        return _lines(spark, file.pieces[0]).select(csv_fields(F.col("value"))).first()[0]
+    """The fields of each file's first line, from one pass over the files' first blocks."""
+
+    def header(file: CsvFile) -> DataFrame:
+        first_block = _lines(spark, file.pieces[0]).where(F.col("file_block_start") == 0)
+        first_line = first_block.where(F.monotonically_increasing_id() == 0)
+        return first_line.select(F.lit(file.name).alias("file_name"), "value")
 
-    return run_concurrently(spark, (partial(header, file) for file in csv_files))
+    headers = reduce(DataFrame.union, map(header, csv_files))
+    found = dict(headers.select("file_name", csv_fields(F.col("value"))).collect())
+    return [found[file.name] for file in csv_files]
 
 
 def read_records(spark: SparkSession, *csv_files: CsvFile) -> DataFrame:

@@ -120,6 +120,22 @@ def test_the_join_handles_only_files_that_are_not_done(spark, tables, landing, o
     assert len(list(outputs.glob("file_name=*/_SUCCESS"))) == 4
 
 
+def test_no_file_is_lost_to_its_name(spark, tables, landing, out, caplog, written_plans):
+    tables.add("user_histories", [history("ab")])
+    (landing / "file_name=.d%3A.csv").mkdir()
+    (landing / "file_name=.d%3A.csv" / "_SUCCESS").touch()
+    for number, name in enumerate(["a.csv", "_b.csv", ".c.csv.tmp", "file_name=.d%3A.csv/0"]):
+        (landing / name).write_text(f"user_id,own{number}\nab,x\n")
+    taken = [(".d:.csv",), ("_b.csv",), ("a.csv",)]
+
+    report = vendor_files.csv_to_parquet(spark, str(landing), out)
+    assert rows(report.where("records = 1"), "file_name") == taken and ".c.csv.tmp" in caplog.text
+    users = table_path(tables.dir, "user_histories")
+    joined = vendor_files.incremental_user_file_join(spark, str(landing), users, out)
+    assert rows(joined, "file_name") == taken
+    assert sum("user_histories" in plan for plan in written_plans) == 1
+
+
 @pytest.mark.parametrize("connections", [1, 24])
 def test_the_extract_depends_on_neither_slices_nor_the_machine_zone(spark, database, connections):
     extract = delivery_database.database_bucket_extract(
