@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adweave.functions.arrays import sorted_runs
 from adweave.functions.dates import days_before
 from adweave.functions.sessions import INSTALL, filed_between, has_event, is_served
 from adweave.functions.text import (
@@ -22,16 +23,16 @@ from adweave.sources.sinks import write_table
 from adweave.sources.tables import read_table
 
 USER_TABLE_SCHEMA = """
-    user_id string, app_list array<string>, view_days array<int>, impressions bigint,
-    installs bigint, inserted_on date, updated_on date
+    user_id string, app_list array<string>, daily_views map<int, bigint>, unparsed_dates string,
+    impressions bigint, installs bigint, inserted_on date, updated_on date
 """
 
 
 def histories_from_log(sessions: DataFrame) -> DataFrame:
-    """Per user: sorted distinct ``app_list``, one ``view_days`` entry per impression, and counts.
+    """Per user: sorted distinct ``app_list``, a map of ``daily_views`` by day, and counts.
 
     Sessions are counted per user and day first, so even the busiest id reaches its task as one
-    row per day. The repeats are spelt out only in the finished row.
+    row per day, and stays that small.
     """
     served = once_each(
         sessions.where(is_served() & F.col("user_id").isNotNull()),
@@ -46,21 +47,28 @@ def histories_from_log(sessions: DataFrame) -> DataFrame:
         F.count_if("installed").alias("installs"),
     )
     days = F.sort_array(F.collect_list(F.struct("d", "views")))
-    repeated = F.transform(days, lambda day: F.array_repeat(day.d, day.views.cast("int")))
     return daily.groupBy("user_id").agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("apps")))).alias("app_list"),
-        F.flatten(repeated).alias("view_days"),
+        F.map_from_entries(days).alias("daily_views"),
         F.sum("views").alias("impressions"),
         F.sum("installs").alias("installs"),
     )
 
 
 def parse_histories(histories: DataFrame) -> DataFrame:
-    """The warehouse export in the layout of the stored user table."""
-    return histories.select(
+    """The warehouse export in the layout of the stored user table.
+
+    Where ``dates`` cannot be read in full, their text is kept as ``unparsed_dates``.
+    """
+    days = F.col("days")
+    runs = sorted_runs(F.array_compact(days))
+    views = F.transform(runs, lambda run: F.struct(run.value, run.copies))
+    is_whole = F.coalesce(F.forall(days, F.isnotnull), F.lit(False))
+    return histories.withColumn("days", parse_json_integers(F.col("dates"))).select(
         "user_id",
         F.sort_array(F.array_distinct(parse_bracket_list(F.col("apps")))).alias("app_list"),
-        parse_json_integers(F.col("dates")).alias("view_days"),
+        F.map_from_entries(views).alias("daily_views"),
+        F.when(~is_whole, F.col("dates")).alias("unparsed_dates"),
         F.coalesce("impressions", F.lit(0)).alias("impressions"),
         F.coalesce("installs", F.lit(0)).alias("installs"),
         F.lit(None).alias("inserted_on"),
@@ -74,11 +82,16 @@ def add_day(stored: DataFrame, update: DataFrame, day: date) -> DataFrame:
     def old(column: str, absent: Column) -> Column:
         return F.coalesce(f"old.{column}", absent)
 
+    def added(_: Column, earlier: Column, later: Column) -> Column:
+        return F.coalesce(earlier + later, earlier, later)
+
+    views = F.map_zip_with("old.daily_views", "new.daily_views", added)
     is_new = F.col("old.impressions").isNull()
     return update.alias("new").join(stored.alias("old"), "user_id", "left").select(
         "user_id",
         F.sort_array(F.array_union(old("app_list", F.array()), "new.app_list")).alias("app_list"),
-        F.concat(old("view_days", F.array()), "new.view_days").alias("view_days"),
+        F.coalesce(views, "new.daily_views").alias("daily_views"),
+        "unparsed_dates",
         (old("impressions", F.lit(0)) + F.col("new.impressions")).alias("impressions"),
         (old("installs", F.lit(0)) + F.col("new.installs")).alias("installs"),
         F.when(is_new, day).otherwise(F.col("inserted_on")).alias("inserted_on"),
@@ -94,10 +107,12 @@ def user_history_export(
 
     The folder ``history_export`` can serve those jobs as their ``data_dir``.
     """
+    days = F.map_entries("daily_views")
+    repeated = F.transform(days, lambda day: F.array_repeat(day.key, day.value.cast("int")))
     export = histories_from_log(read_table(spark, data_dir, "won_sessions")).select(
         "user_id",
         print_bracket_list(F.col("app_list")).alias("apps"),
-        print_bracket_list(F.col("view_days")).alias("dates"),
+        print_bracket_list(F.flatten(repeated)).alias("dates"),
         "impressions",
         "installs",
     )

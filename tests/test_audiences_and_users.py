@@ -83,7 +83,8 @@ def test_recent_users_are_judged_by_their_last_visit_ever(spark, tables, out):
 
 
 def test_each_day_is_merged_into_the_user_table_once(spark, tables, out):
-    tables.add("user_histories", [history("u1", ["z"], "[20240101]", None), history("idle")])
+    tables.add("user_histories", [history("u1", ["z"], "[20240310, 20240101, 20240310]", None)])
+    tables.add("user_histories", [history("idle"), history("cut off", [], "[202401")])
     tables.add("won_sessions", [session(3, d=20240311, app_bundle_id="b")])
     tables.add("won_sessions", [session(1, event("app_install")), session(2, user_id="u2")])
     first = rows(histories.user_history_merge(spark, tables.dir, out))
@@ -91,9 +92,10 @@ def test_each_day_is_merged_into_the_user_table_once(spark, tables, out):
     histories.user_history_merge(spark, tables.dir, out, date(2024, 3, 12))
     stored = KeyedTable.open(spark, f"{out}/users").read()
     assert rows(stored.drop("inserted_on", "updated_on")) == [
-        ("idle", [], None, 1, 0),
-        ("u1", ["app", "b", "z"], [20240101, 20240310, 20240311], 2, 1),
-        ("u2", ["app"], [20240310], 1, 0),
+        ("cut off", [], None, "[202401", 1, 0),
+        ("idle", [], None, None, 1, 0),
+        ("u1", ["app", "b", "z"], [(20240101, 1), (20240310, 3), (20240311, 1)], None, 2, 1),
+        ("u2", ["app"], [(20240310, 1)], None, 1, 0),
     ]
 
 
