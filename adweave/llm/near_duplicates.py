@@ -100,7 +100,7 @@ def _prefix_postings(nodes: DataFrame, similarity: Similarity, store: Store) ->
     order = Window.partitionBy("node").orderBy(F.desc("count"), F.desc("token"))
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        postings.join(shared.hint("shuffle_hash"), "token")
+        postings.join(shared, "token")
         .select(
             "node",
             "token",
