@@ -31,9 +31,13 @@ def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_unclear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that have no letter, or that no language's dictionary compresses clearly best.
 
-    A row with a null ``lang`` is judged like any other. If no row has one, all are rejected.
+    A row with a null ``lang`` is judged like any other. If no row has one, there is nothing to
+    judge by, and all stay.
     """
-    return docs.where(fit_language_identifier(docs).predict(whole_text())["accepted"])
+    identifier = fit_language_identifier(docs)
+    if not identifier.dictionaries:
+        return docs
+    return docs.where(identifier.predict(whole_text())["accepted"])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
