@@ -49,6 +49,11 @@ def test_a_filter_returns_odd_rows_unchanged(spark, name, staying):
     assert {doc_id: sum(row[0] == doc_id for row in found) for doc_id in staying} == staying
 
 
+def test_a_corpus_without_any_language_label_is_not_thrown_away(spark):
+    docs = documents(spark, [(1, "some words", None), (2, None, None)])
+    assert rows(corpus_pipeline.drop_unclear_language(spark, docs, "unused")) == rows(docs)
+
+
 def test_an_empty_table_passes_through(spark, tables):
     documents(spark, []).write.parquet(f"{tables.dir}/documents.parquet")
     assert rows(corpus_pipeline.run(spark, tables.dir)) == []
