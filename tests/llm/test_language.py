@@ -23,8 +23,8 @@ def test_held_out_texts_are_identified_in_any_case(spark, identifier):
     given = [(n, text.upper() if n % 2 else text, lang) for n, text, lang in labelled(1, 200)]
     mislabelled = documents(spark, [(n, text, "xx") for n, text, _ in given])
     found = rows(identify_languages(mislabelled, identifier))
-    assert sum(lang == given[n][2] and accepted for n, lang, _, accepted in found) >= 196
-    assert all(0 <= score < 1 for _, _, score, _ in found)
+    assert [(lang, accepted) for _, lang, _, accepted in found] == [(g[2], True) for g in given]
+    assert all(0 < score < 1 for _, _, score, _ in found)
 
 
 def test_the_whole_text_decides(spark, identifier):
