@@ -29,8 +29,8 @@ DECIMALS = 9
 
 NEIGHBOURS_SCHEMA = "id string, neighbour string, similarity double"
 
-CELL_VECTORS = 1_024
-MAX_CELLS = 4_096
+CELL_VECTORS = 192
+MAX_CELLS = 65_536
 
 # Each side of a tile holds about this many vectors, or numbers, at most.
 TILE_VECTORS = 2_048
@@ -44,7 +44,7 @@ TileReducer = Callable[[pa.Array, pa.Array, np.ndarray], pa.Table]
 
 
 def _cell_count(vectors: int) -> int:
-    return min(math.ceil(max(vectors / CELL_VECTORS, vectors**0.5 / 8, 1)), MAX_CELLS)
+    return min(math.ceil(max(vectors / CELL_VECTORS, 1)), MAX_CELLS)
 
 
 def _load(numbers: Column) -> Column:
@@ -54,9 +54,10 @@ def _load(numbers: Column) -> Column:
 class SparseIndex:
     """An index of unit vectors given as stored ``(id, feature, weight)`` rows without zeros.
 
-    Cells come from a weighted MinHash. Routes use prefix filtering (Bayardo, Ma and Srikant, 2007):
-    a vector's most common features are set aside for as long as their length stays below the floor,
-    since they cannot make a match on their own. So hub features rarely cause a visit.
+    Cells come from a MinHash that favours heavy and rare features. Routes use prefix filtering on
+    lengths (Anastasiu and Karypis, 2014): cut two vectors off after the rarest feature that they
+    share, and their cosine is at most the product of the lengths that remain. A vector visits a
+    cell only if that bound reaches its floor for some vector there, so hubs rarely cause a visit.
 
     ``vectors`` has ``id``, ``cell``, ``load`` (its share of a tile), ``features`` and ``weights``.
     """
@@ -69,7 +70,8 @@ class SparseIndex:
 
         common_first = Window.partitionBy("id").orderBy(F.desc("frequency"), "name")
         uniform = (F.pmod(F.xxhash64("name"), F.lit(2**40)) + 1) / 2.0**40
-        drawn = F.min_by(F.hash("name"), -F.log(uniform) / F.col("weight") ** 2)
+        appeal = F.col("weight") ** 2 / F.col("frequency")
+        drawn = F.min_by(F.hash("name"), -F.log(uniform) / appeal)
         self._indexed = checkpoint(
             entries.join(broadcast_if_small(features), "name")
             .withColumn("length", F.sqrt(F.sum(F.col("weight") ** 2).over(common_first)))
@@ -86,18 +88,20 @@ class SparseIndex:
 
     def routes(self, floors: DataFrame) -> DataFrame:
         """``(id, cell, load)`` for every cell that may hold a match for an ``(id, floor)``."""
+        entries = self._indexed.select("id", "cell", "load", F.inline("entries"))
         cells_with = checkpoint(
-            self.vectors.select("cell", F.explode("features").alias("feature"))
-            .distinct()
+            entries.groupBy("feature", "cell")
+            .agg(F.max("length").alias("longest"))
             .groupBy("feature")
-            .agg(F.sort_array(F.collect_list("cell")).alias("cells"))
+            .agg(F.collect_list(F.struct("cell", "longest")).alias("cells"))
         )
+        length, floor = F.col("length"), F.col("floor") - _BOUND_SLACK
+        with_candidate = F.filter("cells", lambda other: length * other.longest >= floor)
         return (
-            self._indexed.join(floors, "id")
-            .select("id", "load", "floor", F.inline("entries"))
-            .where(F.col("length") >= F.col("floor") - _BOUND_SLACK)
+            entries.join(floors, "id")
+            .where(length >= floor)
             .join(cells_with, "feature")
-            .select("id", F.explode("cells").alias("cell"), "load")
+            .select("id", F.explode(with_candidate["cell"]).alias("cell"), "load")
             .distinct()
         )
 

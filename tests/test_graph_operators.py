@@ -156,6 +156,19 @@ def test_nearest_neighbours_are_exact(spark, tiny_tiles):
     assert routes.count() < len(matrix) * index.vectors.select("cell").distinct().count() * 0.6
 
 
+def test_exact_search_grows_linearly_where_groups_share_only_a_hub(spark):
+    def copies_and_pairs(count: int) -> np.ndarray:
+        number = F.col("id")
+        weights = F.create_map(F.lit(-1), F.lit(0.8), F.floor(number / 40), F.lit(0.6))
+        index = SparseIndex(spark.range(count).select(number.cast("string"), F.explode(weights)))
+        routes = index.routes(index.vectors.select("id", F.lit(0.7).alias("floor")))
+        visits = routes.join(index.vectors.groupBy("cell").count(), "cell")
+        return np.array(visits.agg(F.count("*"), F.sum("count")).first())
+
+    copies, pairs = copies_and_pairs(24_000) / copies_and_pairs(8_000)
+    assert copies == 3 and pairs < 3.5
+
+
 def test_flat_clusters_match_brute_force(spark, tiny_tiles):
     matrix = sparse_topics()
     near = (matrix @ matrix.T).round(9) >= 0.6
