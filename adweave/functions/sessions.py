@@ -42,6 +42,16 @@ def count_events(event_type: str) -> Column:
     return F.coalesce(F.array_size(matching), F.lit(0))
 
 
+def first_event_time(event_type: str) -> Column:
+    """The earliest known time of the session's events of this type, or null."""
+    times = F.zip_with(
+        "ad_events.ad_event_type",
+        "ad_events.ad_event_time",
+        lambda found, time: F.when(found == event_type, time),
+    )
+    return F.array_min(times)
+
+
 def canonical_segments(segment_ids: Column, namespace: str = NAMESPACE) -> Column:
     """``[ns-63, ns-267]`` as ``267,63``: without the namespace, sorted as text, repeats kept."""
     pieces = F.split(F.array_join(segment_ids, "-"), "-")

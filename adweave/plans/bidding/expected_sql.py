@@ -35,6 +35,23 @@ SELECT session_id, campaign_id, d, f_app AS app_bundle_id, f_device AS device, f
     f_hour AS hour_of_day, installed AS "install"
 FROM spelt WHERE impression_time IS NOT NULL"""
 
+BID_FEATURE_DRIFT = f"""
+WITH counted AS (
+    SELECT campaign_id, feature, value, count(*) FILTER (d <= 20240308) AS earlier,
+        count(*) FILTER (d > 20240308) AS later
+    FROM (UNPIVOT (SELECT DISTINCT * FROM ({BID_SESSION_FEATURES}))
+        ON app_bundle_id, device, city, metro, line_item_id, segments, hour_of_day
+        INTO NAME feature VALUE value)
+    WHERE campaign_id IS NOT NULL AND d BETWEEN 20240227 AND 20240310 GROUP BY ALL),
+shares AS (
+    SELECT *, earlier / nullif(sum(earlier) OVER own, 0) AS earlier_share,
+        later / nullif(sum(later) OVER own, 0) AS later_share
+    FROM counted WINDOW own AS (PARTITION BY campaign_id, feature))
+SELECT campaign_id, feature, sum(earlier)::bigint AS training_sessions,
+    sum(later)::bigint AS current_sessions, sum(abs(earlier_share - later_share)) / 2 AS drift,
+    sum(later_share * (earlier = 0)::int) AS unseen_share
+FROM shares GROUP BY ALL"""
+
 
 def _rate(value: str) -> str:
     return f"""CASE WHEN count(*) OVER (PARTITION BY {value}) > 500

@@ -204,3 +204,20 @@ SELECT *, new_users / users AS new_share,
     (SELECT count(DISTINCT user_id) FROM seen
         WHERE seen.campaign_id = daily.campaign_id AND seen.d <= daily.d) AS users_to_date
 FROM daily"""
+
+INSTALL_ATTRIBUTION = f"""
+WITH {SESSIONS},
+installs AS (
+    SELECT campaign_id, user_id, min(e.ad_event_time) AS installed_at
+    FROM (SELECT *, unnest(ad_events) AS e FROM sessions)
+    WHERE e.ad_event_type = 'app_install' GROUP BY ALL),
+touches AS (
+    SELECT campaign_id, app_bundle_id, count(*) OVER (PARTITION BY campaign_id, user_id) AS n,
+        row_number() OVER (PARTITION BY campaign_id, user_id ORDER BY impression_time, session_id)
+            AS place
+    FROM served JOIN installs USING (campaign_id, user_id)
+    WHERE impression_time BETWEEN installed_at - INTERVAL 720 HOURS AND installed_at)
+SELECT campaign_id, app_bundle_id, count(*) AS touches,
+    count(*) FILTER (place = 1) AS first_touch_installs,
+    count(*) FILTER (place = n) AS last_touch_installs, sum(1 / n) AS shared_installs
+FROM touches GROUP BY ALL"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from adweave.functions.dates import seconds_between
 from adweave.functions.numbers import total
-from adweave.functions.sessions import ENGAGEMENT, INSTALL, has_event, is_served
+from adweave.functions.sessions import ENGAGEMENT, INSTALL, first_event_time, has_event, is_served
 from adweave.jobs import job
 from adweave.operators.ranking import running_total, top_per_group
 from adweave.plans.auction_log import once_each
@@ -93,15 +93,10 @@ def install_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The median and the 90th percentile are exact, and leave out lags below zero.
     """
-    install_times = F.zip_with(
-        "ad_events.ad_event_type",
-        "ad_events.ad_event_time",
-        lambda event_type, time: F.when(event_type == INSTALL, time),
-    )
     sessions = once_each(
         read_table(spark, data_dir, "won_sessions").where(is_served() & has_event(INSTALL)),
         "campaign_id",
-        seconds_between(F.col("impression_time"), F.array_min(install_times)).alias("lag"),
+        seconds_between(F.col("impression_time"), first_event_time(INSTALL)).alias("lag"),
     )
     lag, count = F.col("lag"), F.col("count")
     lags = sessions.where(lag.isNotNull()).groupBy("campaign_id", "lag").count()

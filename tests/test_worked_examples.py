@@ -4,8 +4,10 @@ from datetime import date
 from statistics import NormalDist
 
 from adweave.plans.apps.screening import underperforming_apps
+from adweave.plans.bidding.drift import bid_feature_drift
 from adweave.plans.bidding.evaluation import published_model_calibration
 from adweave.plans.reporting import response
+from adweave.plans.reporting.attribution import install_attribution
 from tests.support import assert_rows, at, event, session
 
 INSTALL = event("app_install")
@@ -56,6 +58,34 @@ def test_install_lag(spark, tables):
     )
 
 
+def test_install_attribution(spark, tables):
+    def shown(number: int, app: str | None, time: str, *events) -> dict:
+        return session(number, *events, app_bundle_id=app, impression_time=at(f"2024-{time}"))
+
+    # The first install is at 12:01 on 10 March, in a session that was never served.
+    in_time = [shown(1, "a", "02-09 12:01"), shown(2, "a", "03-01"), shown(3, "b", "03-10 12:01")]
+    in_time += [shown(4, None, "03-10 12:01")] * 2
+    too_early = shown(5, "c", "02-09 12:00:59")
+    too_late = shown(6, "c", "03-10 13:00", event("app_install", "2024-03-10 14:00"))
+    installing = session(7, INSTALL, impression_time=None)
+    tables.add("won_sessions", [*in_time, too_early, too_late, installing])
+    assert_rows(
+        install_attribution(spark, tables.dir),
+        [("c1", "a", 2, 1, 0, 0.5), ("c1", "b", 1, 0, 0, 0.25), ("c1", None, 1, 0, 1, 0.25)],
+    )
+
+
+def test_bid_feature_drift(spark, tables):
+    training = [session(f"t{n}", d=20240308, city=city) for n, city in enumerate("xxxy")]
+    current = [session(f"c{n}", d=20240309, city=city) for n, city in enumerate("xyyz")]
+    others = [session("old", d=20240226), session("new", campaign_id="c2")]
+    tables.add("won_sessions", training + current + current[:1] + others)
+    assert_rows(
+        bid_feature_drift(spark, tables.dir).where("feature = 'city'"),
+        [("c1", "city", 4, 4, 0.5, 0.25), ("c2", "city", 0, 1, None, 1.0)],
+    )
+
+
 def test_campaign_new_reach(spark, tables):
     seen = [("a", 1), ("a", 1), ("b", 1), ("a", 2), ("c", 2), ("b", 4), (None, 4)]
     tables.add(
