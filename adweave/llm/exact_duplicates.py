@@ -27,7 +27,7 @@ BUCKET_BYTES = 16 << 20
 # This bounds the directory, which is broadcast. Buckets at this depth grow instead of splitting.
 MAX_DEPTH = 20
 
-_BITS_PER_SURVEY = 8
+_BITS_PER_MEASUREMENT = 8
 _RECORD_OVERHEAD = 64
 _SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 _MANIFEST = "directory-"
@@ -235,7 +235,7 @@ class ExtendibleIndex:
         keys = entries.groupBy("key").agg(weight.alias("weight"))
         depth, deepest, fits = directory.depth, min(MAX_DEPTH, self.key_bits), False
         while not fits:
-            depth = min(depth + _BITS_PER_SURVEY, deepest)
+            depth = min(depth + _BITS_PER_MEASUREMENT, deepest)
             slots, sums = keys.groupBy(self._slot(depth)).agg(F.sum("weight")).toArrow().columns
             loads = np.bincount(slots.to_numpy(), sums.to_numpy(), 1 << depth)
             fits = directory.split_overfull(loads, self.bucket_bytes) or depth == deepest
