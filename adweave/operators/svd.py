@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from adweave.functions.arrays import indices
 from adweave.operators.joins import broadcast_if_small
 from adweave.operators.matrices import from_matrix, to_matrix
-from adweave.runtime import checkpoint
+from adweave.runtime import checkpoint, run_concurrently
 
 # The matrix is cut into a square grid of tiles, one per task, that stay within these sizes.
 TILE_IDS = 16_384
@@ -151,8 +151,12 @@ def project_rows(entries: DataFrame, rank: int, seed: int = 1) -> DataFrame:
     left = ids.withColumn("vector", noise)
     orthonormalise = np.eye(width)
     transposed = entries.select("column", "row", "value")
-    routes = (checkpoint(tiles_by_source(side, grid)) for side in (entries, transposed))
-    forth, back = map(broadcast_if_small, routes)
+
+    def routes(side: DataFrame) -> DataFrame:
+        return broadcast_if_small(checkpoint(tiles_by_source(side, grid)))
+
+    both_ways = [lambda: routes(entries), lambda: routes(transposed)]
+    forth, back = run_concurrently(entries.sparkSession, both_ways)
     for number in range(MAX_PASSES):
         right = _multiply(entries, forth, left, orthonormalise, grid)
         values, directions = _spectrum(right, grid)

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +23,8 @@ from adweave.runtime import checkpoint, output_root, small_frame
 from adweave.sources.sinks import dated
 from adweave.sources.tables import read_table
 
-# Traits are hashed to this many coefficients, so every trait counts, however many there are.
-TRAIT_BUCKETS = 1 << 18
+# Traits are hashed to this many buckets, so every trait counts, however many there are.
+TRAIT_BUCKETS = 1 << 20
 # The one trait that all sessions have.
 ALWAYS_PRESENT = "session"
 # The ridge penalty against the summed loss, so that its pull fades as the log grows.
@@ -63,13 +63,16 @@ def fit_propensity(examples: DataFrame, trait_buckets: int = TRAIT_BUCKETS) -> P
     prior = small_frame(examples.sparkSession, notional, examples.schema).coalesce(1)
     examples = checkpoint(examples.union(prior))
     count = examples.count()
-    vectorizer = HashingTF(
-        inputCol="traits", outputCol="features", binary=True, numFeatures=trait_buckets
+    buckets = f"transform(traits, trait -> string(pmod(xxhash64(trait), {trait_buckets:d})))"
+    hasher = SQLTransformer(statement=f"SELECT *, {buckets} AS buckets FROM __THIS__")
+    # There is room for every bucket, but only those in use get a coefficient to be fitted.
+    vectorizer = CountVectorizer(
+        inputCol="buckets", outputCol="features", binary=True, vocabSize=trait_buckets
     )
     regression = LogisticRegression(
         labelCol="install", regParam=RIDGE_PENALTY / count, standardization=False, tol=1e-5
     )
-    return Pipeline(stages=[vectorizer, regression]).fit(examples)
+    return Pipeline(stages=[hasher, vectorizer, regression]).fit(examples)
 
 
 @job

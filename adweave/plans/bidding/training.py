@@ -124,14 +124,11 @@ def _refreshed(
     return campaigns, artifacts, scored_sessions(sessions, artifacts)
 
 
-def _publish(
-    store: ModelStore, campaigns: DataFrame, artifacts: DataFrame, bins: DataFrame, run_date: date
-) -> None:
-    """Back up all campaigns, then publish the whole model of those that could be calibrated.
+def _publish(store: ModelStore, artifacts: DataFrame, bins: DataFrame, run_date: date) -> None:
+    """Publish the whole model of the campaigns that could be calibrated, once they are backed up.
 
     The others publish nothing and so keep their model.
     """
-    store.back_up(campaigns, run_date)
     calibrated = bins.where(F.col("mean_gamma").isNotNull()).select("campaign_id")
     curves = artifact_rows(bins, BINS, entry="bin_no", v1="mean_gamma", v2="install_share")
     complete = artifacts.unionByName(curves).join(calibrated.toDF("model_id"), "model_id", "semi")
@@ -170,22 +167,27 @@ def bid_model_build(
     """
     root, scope = output_root(spark, out_dir), Scope(campaigns, line_items, tenants, priors_path)
     modelled, priors, sessions = _training_data(spark, data_dir, run_date, BUILD_DAYS, scope)
-    encoded = encode_rates(sessions.where(is_served()), ["campaign_id"], min_support, target_event)
-    ranking = rank_features(encoded, ["campaign_id"], max_depth=max_depth)
+    store, served = ModelStore(spark, data_dir, root), sessions.where(is_served())
+
+    def learn() -> DataFrame:
+        encoded = encode_rates(served, ["campaign_id"], min_support, target_event)
+        return rank_features(encoded, ["campaign_id"], max_depth=max_depth)
+
+    ranking, _ = run_concurrently(spark, [learn, lambda: store.back_up(modelled, run_date)])
     weights = ranking.withColumnRenamed("importance", "weight").replace(
         {feature.name: feature.published for feature in FEATURES}, subset="feature"
     )
     artifacts = model_artifacts(
         base_rates(sessions, target_event), weights, merged_priors(priors, pinned=TIME_FEATURES)
     )
-    scored = scored_sessions(sessions, artifacts, target_event).where(F.col("gamma").isNotNull())
-    bins, store = checkpoint(calibration_bins(scored)), ModelStore(spark, data_dir, root)
+    scored = checkpoint(scored_sessions(sessions, artifacts, target_event).select(SCORE_COLUMNS))
+    bins = checkpoint(calibration_bins(scored.where(F.col("gamma").isNotNull())))
     run_concurrently(
         spark,
         [
             lambda: _record(ranking, f"{root}/feature_rankings", run_date),
             lambda: _record(cubic_fit(bins), f"{root}/calibration_curves", run_date),
-            lambda: _publish(store, modelled, artifacts, bins, run_date),
+            lambda: _publish(store, artifacts, bins, run_date),
         ],
     )
     importances = F.map_from_entries(F.collect_list(F.struct("feature", "importance")))
@@ -211,9 +213,16 @@ def bid_model_refresh(
     scored = checkpoint(scored.select(SCORE_COLUMNS))
     export = report_writer(in_full_files(scored, ["campaign_id"])).partitionBy("campaign_id")
     export.option("partitionOverwriteMode", "dynamic")
-    export.save(dated(f"{root}/refresh_scores", run_date))
-    bins = checkpoint(calibration_bins(scored))
-    _publish(ModelStore(spark, data_dir, root), modelled, artifacts, bins, run_date)
+    store = ModelStore(spark, data_dir, root)
+    bins, *_ = run_concurrently(
+        spark,
+        [
+            lambda: checkpoint(calibration_bins(scored)),
+            lambda: export.save(dated(f"{root}/refresh_scores", run_date)),
+            lambda: store.back_up(modelled, run_date),
+        ],
+    )
+    _publish(store, artifacts, bins, run_date)
     return _with_base_rate(bins, artifacts)
 
 
