@@ -4,7 +4,7 @@ import re
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial, reduce
-from itertools import batched
+from itertools import batched, starmap
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -112,17 +112,28 @@ def _other_columns(header: list[str]) -> dict[str, int]:
     return {name: at for at, name in enumerate(unique_names(header, taken)) if at not in used}
 
 
-def _vendor_records(spark: SparkSession, file: CsvFile, header: list[str]) -> DataFrame:
-    """A file's agreed columns, typed and null if absent, and its ``others`` as a list of text."""
+def _vendor_records(
+    spark: SparkSession, batch: Sequence[CsvFile], headers: Sequence[list[str]]
+) -> DataFrame:
+    """The agreed columns, typed and null if absent, and the ``others`` as a list of text."""
+    positions = (
+        (
+            file.name,
+            [header.index(name) if name in header else None for name in VENDOR_COLUMNS],
+            list(_other_columns(header).values()),
+        )
+        for file, header in zip(batch, headers)
+    )
+    # One row per file, so at most FILES_PER_PASS.
+    lookup = small_frame(spark, positions, "file_name string, agreed array<int>, rest array<int>")
 
-    def agreed(name: str) -> Column:
-        text = field_at(header.index(name)) if name in header else F.lit(None).cast("string")
-        parse = VENDOR_COLUMNS[name]
+    def agreed(number: int, name: str) -> Column:
+        text, parse = field_at(F.col("agreed")[number]), VENDOR_COLUMNS[name]
         return (parse(text) if parse else text).alias(name)
 
-    others = F.array(*map(field_at, _other_columns(header).values())).cast("array<string>")
-    columns = ["file_name", *map(agreed, VENDOR_COLUMNS), others.alias("others")]
-    return read_records(spark, file).select(columns)
+    others = F.transform("rest", field_at).alias("others")
+    records = read_records(spark, *batch).join(F.broadcast(lookup), "file_name")
+    return records.select("file_name", *starmap(agreed, enumerate(VENDOR_COLUMNS)), others)
 
 
 def _outputs(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -135,7 +146,7 @@ def _write_outputs(joined: DataFrame, others: Sequence[str], names: list[str], f
     """Write the outputs of the files that have the same columns, and mark each one as done."""
     spark = joined.sparkSession
     spelt_out = (F.col("others")[position].alias(name) for position, name in enumerate(others))
-    joined = joined.select(*joined.drop("others", "layout").columns, *spelt_out)
+    joined = joined.select(*joined.drop("others").columns, *spelt_out)
     writer = joined.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(folder, mode="overwrite", partitionBy="file_name")
     outputs = _outputs(spark, folder)
@@ -148,22 +159,18 @@ def _write_outputs(joined: DataFrame, others: Sequence[str], names: list[str], f
 
 def _join_files(pending: Sequence[CsvFile], users: DataFrame, user_id: Column, folder: str) -> None:
     """Join the records of all files to the users in one go, and split them again on writing."""
-    spark, passes = users.sparkSession, []
-    layouts: dict[tuple[str, ...], list[str]] = defaultdict(list)
+    spark, passes, layouts = users.sparkSession, [], defaultdict(list)
+    for batch in batched(pending, FILES_PER_PASS):
+        headers = read_headers(spark, batch)
+        passes.append(_vendor_records(spark, batch, headers).withColumn("user_id", user_id))
+        for file, header in zip(batch, headers):
+            layouts[tuple(_other_columns(header))].append(file.name)
     with temporary_tables(spark) as store:
-        for batch in batched(pending, FILES_PER_PASS):
-            records = []
-            for file, header in zip(batch, read_headers(spark, batch)):
-                alike = layouts[tuple(_other_columns(header))]
-                alike.append(file.name)
-                own = _vendor_records(spark, file, header)
-                records.append(own.withColumns({"user_id": user_id, "layout": F.lit(alike[0])}))
-            passes.append(store(reduce(DataFrame.union, records)))
-        known = users.withColumn("user_id", user_id)
-        joined = reduce(DataFrame.union, passes).join(known, "user_id")
-        joined = store(joined.sortWithinPartitions("layout"))
+        records = reduce(DataFrame.union, map(store, passes[1:]), passes[0])
+        joined = records.join(users.withColumn("user_id", user_id), "user_id")
+        joined = store(joined.sortWithinPartitions("file_name"))
         for others, names in layouts.items():
-            _write_outputs(joined.where(F.col("layout") == names[0]), others, names, folder)
+            _write_outputs(joined.where(F.col("file_name").isin(names)), others, names, folder)
 
 
 @job

@@ -101,7 +101,7 @@ def read_records(spark: SparkSession, *csv_files: CsvFile) -> DataFrame:
     return lines.select("file_name", csv_fields(F.col("value")).alias("fields"))
 
 
-def field_at(position: int) -> Column:
+def field_at(position: int | Column) -> Column:
     """A record's field by position from 0; null if it is empty or the record is too short."""
     return empty_to_null(F.get("fields", position))
 
