@@ -10,9 +10,9 @@ from adweave.operators.joins import broadcast_if_small
 from adweave.runtime import scratch_table
 
 
-def whole_text() -> Column:
-    """The ``text`` column, where null is empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+def whole_text(column: str = "text") -> Column:
+    """A column as ``text``, where null is empty and bytes that are no UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias("text")
 
 
 def fingerprint() -> Column:
@@ -32,9 +32,8 @@ def join_documents(docs: DataFrame, named: DataFrame, how: str) -> DataFrame:
     If that frame measures small, no text is shuffled.
     """
     names, texts = broadcast_if_small(named).alias("names"), docs.alias("texts")
-    text = F.coalesce(F.col("texts.text").cast("string"), F.lit(""))
     same_id = F.col("texts.doc_id").eqNullSafe(F.col("names.doc_id"))
-    same_text = F.xxhash64("texts.doc_id", text) == F.col("names.fingerprint")
+    same_text = F.xxhash64("texts.doc_id", whole_text("texts.text")) == F.col("names.fingerprint")
     return texts.join(names, same_id & same_text, how)
 
 

@@ -108,7 +108,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     text, lines = whole_text(), F.col("lines")
     split = docs.select(
         "doc_id",
-        *GROUP,
+        *(docs[name].cast("string") for name in GROUP),
         text,
         F.array_remove(F.split(text, _SPACE), "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD_CHARACTER)).alias("lines"),

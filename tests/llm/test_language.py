@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from adweave.llm import language
 from adweave.llm.language import fit_language_identifier, identify_languages
@@ -48,6 +49,13 @@ def test_odd_rows_each_get_a_verdict(spark, identifier):
     assert undetermined == [(doc_id, "und", 0.0, False) for doc_id in (None, -4, -3, -2, -1)]
 
 
+def test_bytes_that_are_no_utf8_do_no_harm(spark, identifier):
+    # The damage is made up for the test.
+    damaged = F.lit(prose(random.Random(5), 30, "de").encode() + b"\xff\xed\xa0\x80").cast("string")
+    docs = documents(spark, [(1, "")]).withColumn("text", damaged)
+    assert rows(identify_languages(docs, identifier), "lang_pred") == [("de",)]
+
+
 def test_the_dictionaries_are_bounded_and_ignore_partitioning(spark):
     one, other = (
         fit_language_identifier(documents(spark, labelled(0, 150), partitions), 5, 50)
