@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from adweave.llm.batches import (
     bounded,
     list_array,
-    list_values,
     offsets_of,
     owners_of,
     places_of,
@@ -47,7 +46,8 @@ from adweave.runtime import Store, scratch_table, temporary_tables
 BLOCK_NODES = 512
 SHINGLES_PER_PLACE = 512
 _PAIRS_AT_ONCE = 1 << 15
-_VISITS = "node bigint, home bigint, cell bigint"
+_VISIT = ["node", "home", "cell", "n_shingles"]
+_ROLES = ["probes", "listed", "skipped"]
 
 
 def _sign(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
@@ -122,8 +122,8 @@ def _block_of_node(blocks: str) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 
 
-def _every_block(blocks: str) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1))
+def _all_blocks(blocks: str) -> Column:
+    return F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1)
 
 
 def _housed(
@@ -157,35 +157,35 @@ def _housed(
 def _count_collisions(
     batches: Iterator[pa.RecordBatch], similarity: Similarity
 ) -> Iterator[pa.RecordBatch]:
-    """In each tile, compare the probing nodes, which come first, with the listed ones."""
+    """In each tile, compare the probing nodes with the listed ones, which come last."""
     min_matches = similarity.min_matches
     for tiles, offsets in whole_groups(batches, "tile"):
-        columns = tiles.select(["node", "home", "cell", "n_shingles", "probes", "skipped"]).columns
-        node, home, cell, size, probes, skipped = map(np.asarray, columns)
+        node, home, cell, size = (np.asarray(tiles[name]) for name in _VISIT)
+        probes, listed, skipped = (np.asarray(tiles[role]) for role in _ROLES)
         sketch = tiles["sketch"].flatten().to_numpy().reshape(len(tiles), -1)
         probing = np.flatnonzero(probes)
         tile = owners_of(offsets)[probing]
-        first_listed = (offsets[:-1] + run_sums(probes, offsets))[tile]
-        listed = offsets[1:][tile] - first_listed
-        for start, end in spans_within(listed, _PAIRS_AT_ONCE):
-            pairs = offsets_of(listed[start:end])
+        partners = run_sums(listed, offsets)[tile]
+        first_partner = offsets[tile + 1] - partners
+        for start, end in spans_within(partners, _PAIRS_AT_ONCE):
+            pairs = offsets_of(partners[start:end])
             owner = start + owners_of(pairs)
-            a, b = probing[owner], first_listed[owner] + places_of(pairs)
+            a, b = probing[owner], first_partner[owner] + places_of(pairs)
             smaller, larger = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
             possible = 100 * smaller >= similarity.percent * larger
             possible &= skipped[b] | (home[a] < home[b])
             a, b = a[possible], b[possible]
             matched = (sketch[a] == sketch[b]).sum(axis=1) >= min_matches
             a, b = a[matched], b[matched]
-            found = pa.table({"node": node[a], "home": home[b], "cell": cell[b]})
-            yield from found.group_by(found.column_names, False).aggregate([]).to_batches()
+            found = pa.table([node[a], home[b], cell[b], size[a]], _VISIT)
+            yield from found.group_by(_VISIT, use_threads=False).aggregate([]).to_batches()
 
 
-def _visits_between_homes(
-    postings: DataFrame, housed: DataFrame, similarity: Similarity, block_nodes: int, store: Store
-) -> DataFrame:
-    """Merge the posting lists: which ``node`` matches a resident of which ``home`` and ``cell``."""
-    entries = store(postings.select("node", "token").join(housed.select("node", "home"), "node"))
+def _tiles(entries: DataFrame, block_nodes: int, store: Store) -> DataFrame:
+    """Cut each posting list with several homes into a grid, and give nodes their roles in it.
+
+    Those outside its largest home probe a row of the grid, and all are listed in a column.
+    """
     members, outsiders = F.sum("count"), F.sum("count") - F.max("count")
     lists = (
         entries.groupBy("token", "home")
@@ -197,45 +197,60 @@ def _visits_between_homes(
             F.ceil(members / block_nodes).alias("columns"),
         )
     )
-    mixed = entries.join(store(lists.where(F.col("rows") > 0)), "token")
-    mixed = mixed.withColumn("skipped", F.col("home") == F.col("largest_home"))
-    probing = mixed.where(~F.col("skipped")).select(
-        "*", _block_of_node("rows").alias("row"), _every_block("columns").alias("column")
-    )
-    listed = mixed.select(
-        "*", _every_block("rows").alias("row"), _block_of_node("columns").alias("column")
+    row, column, skipped = _block_of_node("rows"), _block_of_node("columns"), F.col("skipped")
+
+    def role(in_row: Column, in_column: Column) -> Column:
+        return F.struct(
+            F.xxhash64("token", in_row, in_column).alias("tile"),
+            (~skipped & (in_row == row)).alias("probes"),
+            (in_column == column).alias("listed"),
+        )
+
+    down = F.transform(_all_blocks("rows"), lambda other: role(other, column))
+    across = F.transform(F.array_remove(_all_blocks("columns"), column), lambda c: role(row, c))
+    roles = F.when(skipped, down).otherwise(F.concat(down, across))
+    return (
+        entries.join(store(lists.where(F.col("rows") > 0)), "token")
+        .withColumn("skipped", F.col("home") == F.col("largest_home"))
+        .select("node", "skipped", F.inline(roles))
     )
+
+
+def _visits_between_homes(
+    postings: DataFrame, housed: DataFrame, similarity: Similarity, block_nodes: int, store: Store
+) -> DataFrame:
+    """Merge the posting lists: which ``node`` matches a resident of which ``home`` and ``cell``."""
+    entries = store(postings.select("node", "token").join(housed.select("node", "home"), "node"))
     return (
-        probing.withColumn("probes", F.lit(True))
-        .union(listed.withColumn("probes", F.lit(False)))
-        .select("node", "probes", "skipped", F.xxhash64("token", "row", "column").alias("tile"))
+        _tiles(entries, block_nodes, store)
         .join(housed.drop("cells"), "node")
         .repartition("tile")
-        .sortWithinPartitions("tile", F.desc("probes"))
-        .mapInArrow(partial(_count_collisions, similarity=similarity), _VISITS)
+        .sortWithinPartitions("tile", "listed")
+        .mapInArrow(partial(_count_collisions, similarity=similarity), housed.select(_VISIT).schema)
     )
 
 
-def _shingle_sets(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
-    """Read the texts of the ``wanted`` nodes again, for their full ``shingles``."""
-
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
-            hashes, offsets = similarity.shingle_sets(batch["text"])
-            shingles = list_array(hashes.view(np.int64), offsets)
-            yield pa.record_batch(
-                {"node": batch["node"], "n_shingles": np.diff(offsets), "shingles": shingles}
-            )
-
-    texts = join_documents(docs.select("doc_id", whole_text()), wanted, "inner")
-    once_each = texts.select("node", "text").distinct()
-    return once_each.mapInArrow(shingle, "node bigint, n_shingles bigint, shingles array<bigint>")
+def _meetings(visits: DataFrame, housed: DataFrame, block_nodes: int, store: Store) -> DataFrame:
+    """Who comes to which ``meeting``. A cell with many visitors receives them in several shifts."""
+    place = ["home", "cell"]
+    shifts = store(visits.groupBy(place).agg(_blocks(block_nodes).alias("shifts")))
+    guests = visits.select("node", *place, F.lit(False).alias("resides"))
+    residents = housed.select("node", *place, F.lit(True))
+    own_shift = F.array(_block_of_node("shifts"))
+    attended = F.when(F.col("resides"), _all_blocks("shifts")).otherwise(own_shift)
+    return (
+        guests.union(residents)
+        .join(shifts, place)
+        .withColumn("shift", F.explode(attended))
+        .withColumn("meeting", F.xxhash64(*place, "shift"))
+        .select("node", "meeting", "resides", (F.col("node") == F.col("home")).alias("is_home"))
+    )
 
 
 def _confirm(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    for meetings, offsets in whole_groups(batches, "meeting"):
-        hashes, sets = list_values(meetings["shingles"])
-        residents = run_sums(meetings["resides"].to_numpy(zero_copy_only=False), offsets)
+    for meetings, offsets in whole_groups(bounded(batches), "meeting"):
+        hashes, sets = similarity.shingle_sets(meetings["text"])
+        residents = run_sums(np.asarray(meetings["resides"]), offsets)
         root = np.empty(len(meetings), np.int64)
         for (start, end), hosts in zip(pairwise(offsets.tolist()), residents.tolist()):
             own = hashes[sets[start] : sets[end]], sets[start : end + 1] - sets[start]
@@ -244,33 +259,12 @@ def _confirm(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Itera
         yield pa.record_batch({"node": node, "root": node[root]}).filter(node != node[root])
 
 
-def _confirmed_links(
-    visits: DataFrame,
-    residents: DataFrame,
-    sets: DataFrame,
-    similarity: Similarity,
-    block_nodes: int,
-    store: Store,
-) -> DataFrame:
-    """Links from ``node`` to ``root`` that span what is similar in each visited cell.
-
-    A cell with many visitors meets them in several shifts. A visiting home is always a root.
-    """
-    place = ["home", "cell"]
-    sized = visits.join(sets.select("node", "n_shingles"), "node")
-    shifts = store(sized.groupBy(*place).agg(_blocks(block_nodes).alias("shifts")))
-    guests = visits.join(shifts, place).select(
-        "node", *place, _block_of_node("shifts").alias("shift"), F.lit(False).alias("resides")
-    )
-    hosts = residents.join(shifts, place).select(
-        "node", *place, _every_block("shifts").alias("shift"), F.lit(True).alias("resides")
-    )
+def _confirmed_links(meetings: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links from ``node`` to ``root`` that span what is similar. A visiting home is the root."""
     return (
-        guests.union(hosts)
-        .join(sets.select("node", "shingles"), "node")
-        .withColumn("meeting", F.xxhash64(*place, "shift"))
+        meetings.join(texts.dropDuplicates(["node"]), "node")
         .repartition("meeting")
-        .sortWithinPartitions("meeting", "resides", F.col("node") != F.col("home"), "node")
+        .sortWithinPartitions("meeting", "resides", F.desc("is_home"), "node")
         .mapInArrow(partial(_confirm, similarity=similarity), "node bigint, root bigint")
     )
 
@@ -281,28 +275,27 @@ def _links(
     """Enough confirmed links between nodes to connect all that are similar."""
     postings = store(_prefix_postings(nodes, similarity, store))
     housed = _housed(nodes, postings, similarity, block_nodes, store)
-    residents = housed.select("node", "home", "cell")
     followers = housed.where(F.col("node") != F.col("home"))
     visits = store(
         _visits_between_homes(postings, housed, similarity, block_nodes, store)
-        .union(followers.select(F.col("home").alias("node"), "home", "cell"))
-        .distinct()
+        .union(followers.withColumn("node", F.col("home")).select(_VISIT))
+        .groupBy("node", "home", "cell")
+        .agg(F.max("n_shingles").alias("n_shingles"))
     )
-    involved = visits.unionByName(residents.join(visits, ["home", "cell"], "semi"))
-    wanted = store(nodes.select("doc_id", "fingerprint", "node").join(involved, "node", "semi"))
-    sets = store(_shingle_sets(docs, wanted, similarity))
-    links = store(_confirmed_links(visits, residents, sets, similarity, block_nodes, store))
+    meetings = store(_meetings(visits, housed, block_nodes, store))
+    wanted = store(nodes.select("doc_id", "fingerprint", "node").join(meetings, "node", "semi"))
+    texts = join_documents(docs.select("doc_id", whole_text()), wanted, "inner")
+    texts = store(texts.select("node", "text"))
+    links = store(_confirmed_links(meetings, texts, similarity))
 
     in_large_homes = followers.where(F.col("cells") > 1)
-    tours = store(
-        in_large_homes.join(links.toDF("node", "home"), ["node", "home"], "anti")
-        .select("node", "home", F.col("cell").alias("own"), _every_block("cells").alias("cell"))
-        .where(F.col("cell") != F.col("own"))
-        .drop("own")
-    )
+    strays = in_large_homes.join(links.toDF("node", "home"), ["node", "home"], "anti")
+    other_cells = F.explode(F.array_remove(_all_blocks("cells"), F.col("cell")))
+    tours = store(strays.withColumn("cell", other_cells).select(_VISIT))
     if tours.isEmpty():
         return links
-    return links.union(_confirmed_links(tours, residents, sets, similarity, block_nodes, store))
+    meetings = _meetings(tours, housed, block_nodes, store)
+    return links.union(_confirmed_links(meetings, texts, similarity))
 
 
 def near_duplicates(

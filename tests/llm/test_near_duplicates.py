@@ -61,9 +61,9 @@ def test_groups_match_brute_force(spark, tiny_batches, width, block_nodes):
 
 def test_the_threshold_is_exact_and_close_copies_cost_linear_work(spark, monkeypatch):
     rng, visits = random.Random(1), []
-    confirm, original = module._confirmed_links, prose(rng, 200)
+    arrange, original = module._meetings, prose(rng, 200)
     monkeypatch.setattr(
-        module, "_confirmed_links", lambda *args: visits.append(args[0].count()) or confirm(*args)
+        module, "_meetings", lambda *args: visits.append(args[0].count()) or arrange(*args)
     )
     pairs = [("a", 101), ("a", 81), ("b", 101), ("b", 80)]
     texts = [" ".join(f"{stem}{n}" for n in range(length)) for stem, length in pairs]
