@@ -2,9 +2,10 @@
 
 import json
 import os
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import lru_cache
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweave.llm.batches import (
+    binary_array,
     bounded,
     list_array,
     list_values,
@@ -31,6 +33,22 @@ ENCODE_BYTES = 4 << 20
 DECODE_TOKENS = 1 << 18
 
 
+class IdFormat(NamedTuple):
+    """How a column holds token ids: its type, and how it is built from flat ids and offsets."""
+
+    sql_type: str
+    column: Callable[[np.ndarray, np.ndarray], pa.Array]
+
+
+def _little_endian(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return binary_array(ids.astype("<u4"), 4 * offsets.astype(np.int64)).cast(pa.binary())
+
+
+AS_LIST = IdFormat("array<int>", list_array)
+# Little-endian unsigned 32-bit integers, as trainers map them into memory.
+AS_BYTES = IdFormat("binary", _little_endian)
+
+
 def _byte_of_character() -> dict[int, int]:
     """Undo the spelling of tokenizer files, which show unprintable bytes as U+0100 onwards."""
     unprintable = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -123,20 +141,27 @@ def load_codec(path: str | None = None) -> Codec:
     return _compiled(Path(path).read_text("utf-8"))
 
 
-def encode_documents(docs: DataFrame, codec: Codec) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, codec: Codec, id_format: IdFormat = AS_LIST, decode_again: bool = False
+) -> DataFrame:
     """Per row of ``docs``: its ``doc_id`` and the ``ids`` of its whole ``text``, with no shuffle.
 
+    ``decode_again`` adds the ``decoded`` text of those ids, to show that nothing was lost.
+
     A null or empty text has no ids. Null and repeated ids pass through, and an empty table gives
     an empty result. Time is linear in the length of a text, even if it is all one word.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, budget=ENCODE_BYTES):
-            ids = list_array(*codec.encode(batch["text"]))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
-
-    texts = docs.select(docs["doc_id"].cast("bigint"), whole_text())
-    return texts.mapInArrow(encode, "doc_id bigint, ids array<int>")
+            ids, offsets = codec.encode(batch["text"])
+            columns = {"doc_id": batch["doc_id"], "ids": id_format.column(ids, offsets)}
+            if decode_again:
+                columns["decoded"] = pa.array(codec.decode(ids, offsets), pa.string())
+            yield pa.record_batch(columns)
+
+    schema = f"doc_id bigint, ids {id_format.sql_type}" + ", decoded string" * decode_again
+    return docs.select(docs["doc_id"].cast("bigint"), whole_text()).mapInArrow(encode, schema)
 
 
 def decoded(ids: Column, codec: Codec) -> Column:

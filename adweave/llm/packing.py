@@ -14,12 +14,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adweave.llm.batches import bounded, list_array, offsets_of, owners_of, places_of
-from adweave.llm.bpe import ENCODE_BYTES, Codec
+from adweave.llm.batches import bounded, offsets_of, owners_of, places_of
+from adweave.llm.bpe import AS_LIST, ENCODE_BYTES, Codec, IdFormat
 from adweave.llm.documents import whole_text
 
-PIECES = """
-    doc_id bigint, start bigint, length bigint, ids array<int>, doc_tokens bigint,
+_PIECES = """
+    doc_id bigint, start bigint, length bigint, ids {ids}, doc_tokens bigint,
     sequence_id bigint, offset bigint
 """
 _SEQUENCES_PER_TASK = 1 << 32
@@ -60,7 +60,9 @@ class SumOfSquaresPacker:
         return number, level
 
 
-def pack_documents(docs: DataFrame, codec: Codec, window: int, end_id: int) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, codec: Codec, window: int, end_id: int, id_format: IdFormat = AS_LIST
+) -> DataFrame:
     """Tokenize documents, end each with ``end_id``, and place their pieces in sequences.
 
     Returns per piece: ``doc_id``, its ``start`` among the document's ids, its ``length`` and
@@ -81,6 +83,7 @@ def pack_documents(docs: DataFrame, codec: Codec, window: int, end_id: int) -> D
         first_sequence = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
         for batch in bounded(batches, budget=ENCODE_BYTES):
             ids, offsets = codec.encode(batch["text"])
+            ended = np.insert(ids, offsets[1:], end_id)
             doc_tokens = np.diff(offsets).astype(np.int64) + 1
             pieces = offsets_of(-(-doc_tokens // window))
             doc, start = owners_of(pieces), places_of(pieces) * window
@@ -91,7 +94,7 @@ def pack_documents(docs: DataFrame, codec: Codec, window: int, end_id: int) -> D
                     "doc_id": batch["doc_id"].take(doc),
                     "start": start,
                     "length": length,
-                    "ids": list_array(np.insert(ids, offsets[1:], end_id), offsets_of(length)),
+                    "ids": id_format.column(ended, offsets_of(length)),
                     "doc_tokens": doc_tokens[doc],
                     "sequence_id": first_sequence + number,
                     "offset": offset,
@@ -101,7 +104,7 @@ def pack_documents(docs: DataFrame, codec: Codec, window: int, end_id: int) -> D
     return (
         docs.select(docs["doc_id"].cast("bigint"), whole_text())
         .sortWithinPartitions(F.octet_length("text").desc(), "doc_id", "text")
-        .mapInArrow(pack, PIECES)
+        .mapInArrow(pack, _PIECES.format(ids=id_format.sql_type))
     )
 
 

@@ -3,19 +3,10 @@
 Where an operator's output is bulky, its job returns digests by which a run can be audited.
 """
 
-import hashlib
-import zlib
-from collections.abc import Callable
-from itertools import pairwise
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from adweave.llm import bpe, chat, language, language_model, licences, quality_classifier
-from adweave.llm.batches import list_values
 from adweave.llm.documents import in_fold
 from adweave.llm.exact_duplicates import exact_duplicates
 from adweave.llm.minhash import Similarity
@@ -38,17 +29,6 @@ def _on_all_cores(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_documents(spark, data_dir), "doc_id")
 
 
-def _of_ids(digest: Callable[[np.ndarray], object], result: pa.DataType) -> Column:
-    """A digest of each row's ``ids`` as little-endian unsigned 32-bit integers."""
-
-    def digests(lists: pa.Array) -> pa.Array:
-        ids, offsets = list_values(lists)
-        ids = ids.astype("<u4")
-        return pa.array([digest(ids[a:b]) for a, b in pairwise(offsets.tolist())], result)
-
-    return F.arrow_udf(digests, from_arrow_type(result))("ids")
-
-
 def audit_formatting(turns: DataFrame) -> DataFrame:
     """Format conversations with the tagged template, and digest what reads back from the output."""
     return chat.read_back(chat.format_conversations(turns, chat.tagged_template()))
@@ -117,22 +97,21 @@ def packing_plan(
 ) -> DataFrame:
     """Pack all documents into training sequences, and list where each piece went."""
     codec = bpe.load_codec(tokenizer_file)
-    pieces = pack_documents(read_documents(spark, data_dir), codec, window, end_id)
-    checksum = _of_ids(zlib.crc32, pa.int64())
-    return pieces.withColumn("ids", checksum).withColumnRenamed("ids", "ids_crc32")
+    pieces = pack_documents(read_documents(spark, data_dir), codec, window, end_id, bpe.AS_BYTES)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
 ) -> DataFrame:
     """Encode and decode each document, and digest both its ids and the text that comes back."""
-    codec = bpe.load_codec(tokenizer_file)
-    encoded = bpe.encode_documents(_on_all_cores(spark, data_dir), codec)
+    docs, codec = _on_all_cores(spark, data_dir), bpe.load_codec(tokenizer_file)
+    encoded = bpe.encode_documents(docs, codec, bpe.AS_BYTES, decode_again=True)
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        _of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), pa.string()).alias("ids_sha256"),
-        F.sha2(bpe.decoded(F.col("ids"), codec), 256).alias("decoded_sha256"),
+        (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
