@@ -31,14 +31,15 @@ _BITS_PER_MEASUREMENT = 8
 _RECORD_OVERHEAD = 64
 _SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 _MANIFEST = "directory-"
-# A row with ``content`` is a link of a chain. ``entry`` names the copies that a row answers for.
+# A row that ``stays`` is a ``link`` of its key's chain. The others only say which link an
+# ``entry``, a batch's copies of one text, has turned out to equal.
 _RECORD = pa.schema(
     {
         "key": pa.int64(),
+        "link": pa.int32(),
         "content": pa.binary(),
         "entry": pa.int64(),
         "keep_id": pa.int64(),
-        "keep_chars": pa.int64(),
         "group_size": pa.int64(),
         "stays": pa.bool_(),
         "bucket": pa.int32(),
@@ -105,30 +106,21 @@ def _combine_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def _preference(arrival: dict) -> tuple:
-    is_new, doc_id = arrival["entry"] is not None, arrival["keep_id"]
-    return is_new, -arrival["keep_chars"], doc_id is None, doc_id, arrival["fingerprint"]
-
-
 def _resolve_chain(arrivals: Iterable[dict]) -> Iterator[dict]:
-    """Sort the arrivals under one key by their bytes, and give each the verdict of its link."""
-    chain: list[tuple[bytes, list[dict]]] = []
+    """Compare the arrivals under one key, best first, with the texts chained there so far."""
+    chain: list[dict] = []
     for arrival in arrivals:
-        content = arrival.pop("content")
-        equals = next((equals for known, equals in chain if known == content), None)
-        if equals is None:
-            chain.append((content, equals := []))
-        equals.append(arrival)
-    for content, equals in chain:
-        best = min(equals, key=_preference)
-        verdict = {"keep_id": best["keep_id"], "group_size": sum(a["group_size"] for a in equals)}
-        for arrival in equals:
-            stays = arrival is best
-            yield arrival | verdict | {"stays": stays, "content": content if stays else None}
+        record = next((record for record in chain if record["content"] == arrival["content"]), None)
+        if record is None:
+            chain.append(arrival | {"link": len(chain), "stays": True})
+        else:
+            record["group_size"] += arrival["group_size"]
+            yield arrival | {"link": record["link"], "stays": False, "content": None}
+    yield from chain
 
 
 def _own_key_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Work through a sorted range of keys, holding one chain at a time."""
+    """Work through a sorted range of keys, holding only the distinct texts of one at a time."""
     chains = groupby(rows_of(bounded(batches, "content")), itemgetter("key"))
     return batches_of((row for _, arrivals in chains for row in _resolve_chain(arrivals)), _RECORD)
 
@@ -162,14 +154,14 @@ class ExtendibleIndex:
         """
         with temporary_folder(self.spark) as scratch:
             rows = self._keyed_rows(docs, f"{scratch}/rows")
-            entries = rows.where(F.col("copies") > 0).withColumnsRenamed(
-                {"doc_id": "keep_id", "chars": "keep_chars", "copies": "group_size"}
-            )
-            answers = self._merge(entries.drop("row", "text_sha256"))
+            as_records = {"doc_id": "keep_id", "copies": "group_size"}
+            entries = rows.where(F.col("copies") > 0).withColumnsRenamed(as_records)
+            answers = self._merge(entries.drop("row"))
+            records = answers.where("stays").drop("entry", "stays")
             verdicts = (
-                rows.select("doc_id", "fingerprint", "row", "entry")
-                .join(answers, "entry")
-                .join(entries.select("entry", "text_sha256"), "entry")
+                answers.select("key", "link", "entry", "stays")
+                .join(records, ["key", "link"])
+                .join(rows.select("doc_id", "fingerprint", "row", "entry"), "entry")
                 .withColumn("kept", F.col("stays") & (F.col("row") == F.col("entry")))
             )
             columns = ["doc_id", "keep_id", "group_size", "kept", "text_sha256", "fingerprint"]
@@ -192,7 +184,6 @@ class ExtendibleIndex:
             "*",
             F.shiftrightunsigned(F.xxhash64("content"), 64 - self.key_bits).alias("key"),
             F.length("content").alias("size"),
-            F.sha2("content", 256).alias("text_sha256"),
         )
         rows.write.parquet(path, compression="zstd")
         return self.spark.read.schema(rows.schema).parquet(path)
@@ -202,7 +193,8 @@ class ExtendibleIndex:
 
     def _records(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.folder}/{folder}" for folder in folders]
-        return self.spark.read.schema(from_arrow_schema(_RECORD)).parquet(*paths).drop("bucket")
+        schema = from_arrow_schema(_RECORD).add("text_sha256", "string")
+        return self.spark.read.schema(schema).parquet(*paths).drop("bucket")
 
     def _merge(self, entries: DataFrame) -> DataFrame:
         """Rewrite the buckets that ``entries`` fall into, and return their rows."""
@@ -212,7 +204,8 @@ class ExtendibleIndex:
             slots = entries.select(self._slot(directory.depth)).distinct().toArrow()["slot"]
             touched = {*directory.buckets()[slots.to_numpy()].tolist()}
             stored = self._records(filter(None, map(folders.pop, touched))).where("stays")
-            stored = stored.drop("entry", "stays").withColumn("size", F.length("content"))
+            size = F.length("content").alias("size")
+            stored = stored.select("key", "content", "keep_id", "group_size", size)
             entries = entries.unionByName(stored, allowMissingColumns=True)
         self._make_room(directory, entries)
 
@@ -253,13 +246,16 @@ class ExtendibleIndex:
                 "owner": (ordinal * owners // count).astype(np.int32),
             }
         )
+        # What the index already holds has no entry, and so comes first.
+        best_first = [F.isnotnull("entry"), F.desc("chars"), F.asc_nulls_last("keep_id")]
         return (
             entries.select("*", self._slot(directory.depth))
             .join(F.broadcast(self.spark.createDataFrame(routes)), "slot")
             .repartitionById(owners, "owner")
-            .sortWithinPartitions("key", "entry")
+            .sortWithinPartitions("key", *best_first, "fingerprint", "entry")
             .drop("slot", "owner")
             .mapInArrow(_own_key_range, from_arrow_schema(_RECORD))
+            .withColumn("text_sha256", F.sha2("content", 256))
         )
 
 

@@ -67,5 +67,7 @@ def test_a_later_insert_finds_earlier_texts_and_rewrites_only_its_buckets(spark,
     assert len(before) > 4 and len(after.items() - before.items()) == 1
 
 
-def test_an_empty_table(spark):
-    assert rows(exact_duplicates(documents(spark, []))) == []
+def test_an_empty_table_leaves_an_index_as_it_was(spark, out):
+    index, nothing, one = ExtendibleIndex(spark, out), [], [(1, "text")]
+    sizes = [rows(index.insert(documents(spark, new)), "group_size") for new in [nothing, one] * 2]
+    assert sizes == [[], [(1,)], [], [(2,)]]
