@@ -1,11 +1,11 @@
 """CSV files of users as vendors deliver them: converting them and joining them to our users."""
 
-import re
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial, reduce
 from itertools import batched, starmap
-from urllib.parse import quote, unquote
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from adweave.functions.dates import parse_iso_date
 from adweave.functions.text import parse_integer, parse_number
 from adweave.jobs import job
-from adweave.runtime import output_root, run_concurrently, small_frame, temporary_tables
+from adweave.runtime import checkpoint, output_root, run_concurrently, small_frame, temporary_tables
 from adweave.sources import files
 from adweave.sources.csv_files import (
     NAMED_FOLDER,
@@ -52,45 +52,69 @@ _JOINED_SCHEMA = """
 """
 
 
-def _visible(name: str) -> str:
-    """Percent-encode what a path cannot hold, and a first character that would hide it."""
-    return re.sub(r"^[_.]|[%:/]", lambda found: f"%{ord(found[0]):02X}", name)
+def _outputs(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The output folders that were begun, by the name of their input file."""
+    names = files.list_names(spark, folder)
+    return {unquote(name.removeprefix(NAMED_FOLDER)): f"{folder}/{name}" for name in names}
 
 
-def _convert(
-    spark: SparkSession, file: CsvFile, header: list[str], types: dict[int, str], path: str
-) -> DataFrame:
-    """Write one file's dataset, and return the number of ``nulls`` in each record as written."""
-    columns = (
-        field_at(n).cast(types.get(n + 1, "string")).alias(name, metadata={"header": header[n]})
-        for n, name in enumerate(unique_names(header))
-    )
-    stored = write_table(read_records(spark, file).select(*columns), path)
-    stored = stored.toDF(*(f"c{position}" for position in range(len(header))))
-    nulls = F.size(F.array_remove(F.array(*map(F.isnull, stored.columns)), False))
-    return stored.select(F.lit(file.name).alias("file_name"), nulls.alias("nulls"))
+def _write_per_file(rows: DataFrame, names: Sequence[str], folder: str) -> dict[str, str]:
+    """Replace the outputs of files that have the same columns in one write, and mark them done.
+
+    A file without rows gets an empty dataset. Returns the outputs' folders by file name.
+    """
+    spark = rows.sparkSession
+    outputs = {name: f"{folder}/{NAMED_FOLDER}{files.escaped(spark, name)}" for name in names}
+    old_parts = {name: files.list_names(spark, path) for name, path in outputs.items()}
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(folder, mode="overwrite", partitionBy="file_name")
+    for name, path in outputs.items():
+        if files.list_names(spark, path) == old_parts[name]:
+            write_table(rows.drop("file_name").limit(0), path)
+        files.mark_done(spark, path)
+    return outputs
+
+
+class _Layout(NamedTuple):
+    header: tuple[str, ...]
+    types: tuple[str, ...]
 
 
-def _convert_all(spark: SparkSession, batch: Sequence[CsvFile], folder: str) -> DataFrame:
-    """Convert files that share their passes for headers, types and figures, and describe them."""
-    headers, types = read_headers(spark, batch), defaultdict(dict)
+def _layouts(spark: SparkSession, batch: Sequence[CsvFile]) -> dict[_Layout, list[CsvFile]]:
+    """Group files by their header and the types that fit their values, in one pass for each."""
+    headers, layouts = read_headers(spark, batch), defaultdict(list)
     profile = profile_fields(read_records(spark, *batch))
-    for column in profile.where(F.col("column_no") <= max(map(len, headers))).collect():
-        types[column.file_name][column.column_no] = column.storage_type
-    paths = [f"{folder}/{_visible(file.name)}.parquet" for file in batch]
-    conversions = (
-        partial(_convert, spark, file, header, types[file.name], path)
-        for file, header, path in zip(batch, headers, paths)
+    profile = profile.where(F.col("column_no") <= max(map(len, headers)))
+    found = {(row.file_name, row.column_no): row.storage_type for row in profile.collect()}
+    for file, header in zip(batch, headers):
+        types = (found.get((file.name, position + 1), "string") for position in range(len(header)))
+        layouts[_Layout(tuple(header), tuple(types))].append(file)
+    return layouts
+
+
+def _convert(spark: SparkSession, layout: _Layout, alike: list[CsvFile], folder: str) -> DataFrame:
+    """Write the datasets of files with one layout, and return their figures to be added up."""
+    columns = (
+        field_at(n).cast(layout.types[n]).alias(name, metadata={"header": layout.header[n]})
+        for n, name in enumerate(unique_names(layout.header, taken=["file_name"]))
     )
-    written = reduce(DataFrame.union, run_concurrently(spark, conversions))
-    counts = written.groupBy("file_name").agg(F.array(F.count("*"), F.sum("nulls")))
-    figures = dict(counts.collect())
-    sizes = (sum(part.size for part in files.list_folder(spark, path)) for path in paths)
-    reports = (
-        (file.name, header, *figures.get(file.name, (0, 0)), file.size, size)
-        for file, header, size in zip(batch, headers, sizes)
+    typed = read_records(spark, *alike).select(*columns, "file_name")
+    outputs = _write_per_file(typed, [file.name for file in alike], folder)
+
+    def stored_bytes(file: CsvFile) -> int:
+        return sum(part.size for part in files.list_folder(spark, outputs[file.name]))
+
+    sizes = [(file.name, layout.header, 0, 0, file.size, stored_bytes(file)) for file in alike]
+    cells = [f"c{position}" for position in range(len(layout.header))]
+    nulls = F.size(F.array_remove(F.array(*map(F.isnull, cells)), False))
+    return (
+        spark.read.schema(typed.schema)
+        .option("basePath", folder)
+        .parquet(*map(files.literal, outputs.values()))
+        .toDF(*cells, "file_name")
+        .select("file_name", F.lit(1).alias("records"), nulls.alias("null_cells"))
+        .unionByName(small_frame(spark, sizes, _CONVERSION_SCHEMA), allowMissingColumns=True)
     )
-    return small_frame(spark, reports, _CONVERSION_SCHEMA)
 
 
 @job
@@ -100,9 +124,14 @@ def csv_to_parquet(spark: SparkSession, csv_dir: str, out_dir: str | None = None
     Types are inferred from all of a file's values, so typing never turns one into null.
     """
     folder = f"{output_root(spark, out_dir)}/converted"
-    batches = batched(list_csv_files(spark, csv_dir), FILES_PER_PASS)
-    reports = (_convert_all(spark, batch, folder) for batch in batches)
-    return reduce(DataFrame.union, reports, small_frame(spark, [], _CONVERSION_SCHEMA))
+    reports = small_frame(spark, [], _CONVERSION_SCHEMA)
+    totals = [F.max("column_names"), *map(F.sum, reports.columns[2:])]
+    for batch in batched(list_csv_files(spark, csv_dir), FILES_PER_PASS):
+        layouts = _layouts(spark, batch).items()
+        parts = run_concurrently(spark, (partial(_convert, spark, *own, folder) for own in layouts))
+        figures = reduce(DataFrame.union, parts).groupBy("file_name").agg(*totals)
+        reports = reports.union(checkpoint(figures))
+    return reports
 
 
 def _other_columns(header: list[str]) -> dict[str, int]:
@@ -136,27 +165,6 @@ def _vendor_records(
     return records.select("file_name", *starmap(agreed, enumerate(VENDOR_COLUMNS)), others)
 
 
-def _outputs(spark: SparkSession, folder: str) -> dict[str, str]:
-    """The output folders that were begun, by the name of their input file."""
-    names = files.list_names(spark, folder)
-    return {unquote(name.removeprefix(NAMED_FOLDER)): f"{folder}/{name}" for name in names}
-
-
-def _write_outputs(joined: DataFrame, others: Sequence[str], names: list[str], folder: str) -> None:
-    """Write the outputs of the files that have the same columns, and mark each one as done."""
-    spark = joined.sparkSession
-    spelt_out = (F.col("others")[position].alias(name) for position, name in enumerate(others))
-    joined = joined.select(*joined.drop("others").columns, *spelt_out)
-    writer = joined.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder, mode="overwrite", partitionBy="file_name")
-    outputs = _outputs(spark, folder)
-    for name in names:
-        if name not in outputs:
-            outputs[name] = f"{folder}/{NAMED_FOLDER}{quote(name, safe='')}"
-            joined.drop("file_name").limit(0).write.parquet(outputs[name])
-        files.mark_done(spark, outputs[name])
-
-
 def _join_files(pending: Sequence[CsvFile], users: DataFrame, user_id: Column, folder: str) -> None:
     """Join the records of all files to the users in one go, and split them again on writing."""
     spark, passes, layouts = users.sparkSession, [], defaultdict(list)
@@ -170,7 +178,9 @@ def _join_files(pending: Sequence[CsvFile], users: DataFrame, user_id: Column, f
         joined = records.join(users.withColumn("user_id", user_id), "user_id")
         joined = store(joined.sortWithinPartitions("file_name"))
         for others, names in layouts.items():
-            _write_outputs(joined.where(F.col("file_name").isin(names)), others, names, folder)
+            spelt_out = (F.col("others")[at].alias(name) for at, name in enumerate(others))
+            own = joined.where(F.col("file_name").isin(names))
+            _write_per_file(own.select(*joined.drop("others").columns, *spelt_out), names, folder)
 
 
 @job

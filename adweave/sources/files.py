@@ -85,6 +85,12 @@ def mark_done(spark: SparkSession, folder: str, marker: str = DONE_MARKER) -> No
     system.createNewFile(location)
 
 
+def escaped(spark: SparkSession, value: str) -> str:
+    """A value as Spark's partitioned writers spell it in the name of a folder."""
+    catalog = spark._jvm.org.apache.spark.sql.catalyst.catalog
+    return catalog.ExternalCatalogUtils.escapePathName(value)
+
+
 def literal(path: str) -> str:
     """Escape a path so that Spark's readers do not take it for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

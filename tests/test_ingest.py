@@ -89,7 +89,7 @@ def test_conversion_keeps_every_value_and_a_rerun_adds_none(spark, landing, out)
             ("pieces.csv", ["n"], 3, 0, 11),
         ]
     assert_rows(
-        spark.read.parquet(f"{out}/converted/odd*.parquet"),
+        spark.read.parquet(f"{out}/converted/file_name=odd*"),
         [
             (1, 'x,"y"', None, 1000.0, Decimal("9" * 25), True, date(2024, 2, 29)),
             (2, " ", None, 5.0, None, None, None),
@@ -97,6 +97,18 @@ def test_conversion_keeps_every_value_and_a_rerun_adds_none(spark, landing, out)
     )
 
 
+def test_like_files_share_a_write_and_can_be_emptied(spark, landing, out, written_plans):
+    def records() -> list[tuple]:
+        return rows(vendor_files.csv_to_parquet(spark, str(landing), out), "file_name", "records")
+
+    for name in "abcde":
+        (landing / name).write_text("file_name,n\nx,1\n")
+    assert records() == [(name, 1) for name in "abcde"]
+    assert sum("FileScan text" in plan for plan in written_plans) == 1
+    (landing / "a").write_text("file_name,n\n")
+    assert records() == [("a", 0), *((name, 1) for name in "bcde")]
+
+
 def test_the_join_handles_only_files_that_are_not_done(spark, tables, landing, out):
     tables.add("user_histories", [history("AB", ["a"], impressions=3)])
     outputs = out / "joined_user_files"
