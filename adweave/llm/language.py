@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from adweave.llm.documents import whole_text
 from adweave.operators.ranking import top_per_group
+from adweave.runtime import small_frame
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -105,18 +106,26 @@ def fit_language_identifier(
     since every task gets all dictionaries.
     """
     text, lot = F.col("text"), F.xxhash64("text")
-    start = F.pmod(lot, F.greatest(F.length(text) - excerpt_chars + 1, F.lit(1))) + 1
+    usable = labelled.select(labelled["lang"].cast("string"), whole_text()).where(
+        F.col("lang").isNotNull() & text.rlike(_LETTER.pattern)
+    )
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct(lot)).take(MAX_LANGUAGES + 1)
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values.")
+
+    # Each language is thinned to a few times its sample before anything is shuffled.
+    odds = [(lang, 1 + size // (4 * excerpts)) for lang, size in sizes]
+    odds = F.broadcast(small_frame(labelled.sparkSession, odds, "lang string, one_in bigint"))
+    start = F.pmod(F.hash(lot), F.greatest(F.length(text) - excerpt_chars + 1, F.lit(1))) + 1
     passages = (
-        labelled.select(labelled["lang"].cast("string"), whole_text())
-        .where(F.col("lang").isNotNull() & text.rlike(_LETTER.pattern))
-        .select("lang", F.substring(text, start.cast("int"), excerpt_chars).alias("passage"))
+        usable.join(odds, "lang")
+        .where(F.pmod(lot, "one_in") == 0)
+        .select("lang", F.substring(text, start, excerpt_chars).alias("passage"))
         .distinct()
     )
     sample = top_per_group(passages, ["lang"], [F.xxhash64("passage"), "passage"], excerpts)
     joined = F.array_join(F.array_sort(F.collect_list("passage")), " ")
-    found = sample.groupBy("lang").agg(joined).take(MAX_LANGUAGES + 1)
-    if len(found) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values.")
+    found = sample.groupBy("lang").agg(joined).collect()
     return LanguageIdentifier({lang: _wording(content) for lang, content in found}, min_margin)
 
 
