@@ -105,7 +105,7 @@ def _prefix_postings(nodes: DataFrame, similarity: Similarity, store: Store) ->
             "node",
             "token",
             F.row_number().over(order).alias("place"),
-            F.sum(F.ln("count")).over(whole).alias("typical"),
+            F.sum(F.floor(10 * F.ln("count"))).over(whole).alias("typical"),
         )
         .where(F.col("place") >= similarity.min_matches)
         .drop("place")
@@ -129,13 +129,18 @@ def _all_blocks(blocks: str) -> Column:
 def _housed(
     nodes: DataFrame, postings: DataFrame, similarity: Similarity, block_nodes: int, store: Store
 ) -> DataFrame:
-    """The posted nodes with their ``home``, its number of ``cells``, and their own ``cell``."""
+    """The nodes that share a posting list, with those lists' ``tokens`` and their ``home``.
+
+    ``cells`` is the number of cells of that home, and ``cell`` the node's own.
+    """
     leader = F.max_by("node", F.struct("typical", "node")).alias("leader")
-    leaders = store(postings.groupBy("token").agg(leader))
+    lists = postings.groupBy("token").agg(leader, F.count("*").alias("length"))
+    leaders = store(lists.where(F.col("length") > 1).drop("length"))
     choices = (
         postings.join(leaders, "token")
         .groupBy("node")
-        .agg(F.mode("leader", deterministic=True).alias("leader"))
+        .agg(F.mode("leader", deterministic=True), F.collect_list("token"))
+        .toDF("node", "leader", "tokens")
     )
     sketches = nodes.select("node", "n_shingles", "sketch")
     agreements = F.zip_with("sketch", "leader_sketch", lambda own, other: own == other)
@@ -144,7 +149,7 @@ def _housed(
         choices.join(sketches, "node")
         .join(sketches.toDF("leader", "leader_shingles", "leader_sketch"), "leader")
         .withColumn("home", F.when(matched, F.col("leader")).otherwise(F.col("node")))
-        .select(*sketches.columns, "home")
+        .select(*sketches.columns, "tokens", "home")
     )
     sizes = housed.groupBy("home").agg(_blocks(block_nodes).alias("cells"))
     return (
@@ -181,11 +186,12 @@ def _count_collisions(
             yield from found.group_by(_VISIT, use_threads=False).aggregate([]).to_batches()
 
 
-def _tiles(entries: DataFrame, block_nodes: int, store: Store) -> DataFrame:
+def _tiles(housed: DataFrame, block_nodes: int, store: Store) -> DataFrame:
     """Cut each posting list with several homes into a grid, and give nodes their roles in it.
 
     Those outside its largest home probe a row of the grid, and all are listed in a column.
     """
+    entries = housed.select("node", "home", F.explode("tokens").alias("token"))
     members, outsiders = F.sum("count"), F.sum("count") - F.max("count")
     lists = (
         entries.groupBy("token", "home")
@@ -217,13 +223,12 @@ def _tiles(entries: DataFrame, block_nodes: int, store: Store) -> DataFrame:
 
 
 def _visits_between_homes(
-    postings: DataFrame, housed: DataFrame, similarity: Similarity, block_nodes: int, store: Store
+    housed: DataFrame, similarity: Similarity, block_nodes: int, store: Store
 ) -> DataFrame:
     """Merge the posting lists: which ``node`` matches a resident of which ``home`` and ``cell``."""
-    entries = store(postings.select("node", "token").join(housed.select("node", "home"), "node"))
     return (
-        _tiles(entries, block_nodes, store)
-        .join(housed.drop("cells"), "node")
+        _tiles(housed, block_nodes, store)
+        .join(housed.select(*_VISIT, "sketch"), "node")
         .repartition("tile")
         .sortWithinPartitions("tile", "listed")
         .mapInArrow(partial(_count_collisions, similarity=similarity), housed.select(_VISIT).schema)
@@ -277,25 +282,26 @@ def _links(
     housed = _housed(nodes, postings, similarity, block_nodes, store)
     followers = housed.where(F.col("node") != F.col("home"))
     visits = store(
-        _visits_between_homes(postings, housed, similarity, block_nodes, store)
+        _visits_between_homes(housed, similarity, block_nodes, store)
         .union(followers.withColumn("node", F.col("home")).select(_VISIT))
         .groupBy("node", "home", "cell")
         .agg(F.max("n_shingles").alias("n_shingles"))
     )
     meetings = store(_meetings(visits, housed, block_nodes, store))
-    wanted = store(nodes.select("doc_id", "fingerprint", "node").join(meetings, "node", "semi"))
+    attending = housed.select("node", "cells").join(meetings, "node", "semi")
+    wanted = store(attending.join(nodes.select("node", "doc_id", "fingerprint"), "node"))
     texts = join_documents(docs.select("doc_id", whole_text()), wanted, "inner")
-    texts = store(texts.select("node", "text"))
+    texts = store(texts.select("node", "cells", "text"))
     links = store(_confirmed_links(meetings, texts, similarity))
 
-    in_large_homes = followers.where(F.col("cells") > 1)
-    strays = in_large_homes.join(links.toDF("node", "home"), ["node", "home"], "anti")
+    in_large_home, at_home = F.col("cells") > 1, links.toDF("node", "home")
+    strays = followers.where(in_large_home).join(at_home, at_home.columns, "anti")
     other_cells = F.explode(F.array_remove(_all_blocks("cells"), F.col("cell")))
     tours = store(strays.withColumn("cell", other_cells).select(_VISIT))
     if tours.isEmpty():
         return links
     meetings = _meetings(tours, housed, block_nodes, store)
-    return links.union(_confirmed_links(meetings, texts, similarity))
+    return links.union(_confirmed_links(meetings, texts.where(in_large_home), similarity))
 
 
 def near_duplicates(
