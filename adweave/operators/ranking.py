@@ -6,10 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adweave.functions.numbers import whole_quotient
+from adweave.operators.joins import broadcast_if_small, join_null_safe
 from adweave.runtime import checkpoint
 
 MAX_ROWS_TO_MERGE = 10_000
 
+# A cell spans this share of its scores' size, or of _SMALL_SCORE where they are nearer to zero.
+_CELL_WIDTH = 1 / 256
+_SMALL_SCORE = 1e-3
+
 
 def running_total(
     df: DataFrame,
@@ -83,16 +88,28 @@ def first_rows(df: DataFrame, order: Sequence[Column | str], count: int) -> Data
     return ranked.select(*df.columns, (F.col("before") + 1).alias("rank"))
 
 
+def _cell(score: Column) -> Column:
+    """A coarse number that never falls as the score rises. Under 400,000 of them can occur."""
+    return F.signum(score) * F.rint(F.log1p(F.abs(score) / _SMALL_SCORE) / _CELL_WIDTH)
+
+
 def equal_count_bins(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], bins: int
+    df: DataFrame,
+    keys: Sequence[str],
+    score: str,
+    ties: Sequence[str],
+    bins: int,
+    averaged: Sequence[str],
 ) -> DataFrame:
-    """Cut each ordered group into bins as ``ntile`` does: sizes differ by one, larger ones first.
+    """Cut each group into bins as ``ntile`` does: sizes differ by one, larger ones first.
+
+    Rows are ordered by rising ``score``, nulls last, then by ``ties``. Returns per group and
+    ``bin_no``, from 1, its ``rows`` and the mean of each ``averaged`` column, which skips nulls.
 
-    Returns the distinct rows with ``bin_no``, from 1, and ``copies``, the number of their copies
-    in that bin. A row whose copies straddle bins appears once for each.
+    Rows are first summed in narrow cells of the score. Only those of the few cells that a cut runs
+    through are shuffled and ranked. The frame is read twice, so give it a stored one.
     """
-    counted = df.groupBy(*df.columns).agg(F.count("*").alias("copies"))
-    ranked = running_total(counted, keys, order, F.col("copies"))
+    start, end, bin_no = F.col("before"), F.col("before") + F.col("copies"), F.col("bin_no")
     size, larger = whole_quotient(F.col("total"), F.lit(bins)), F.col("total") % bins
 
     def rows_through(bin_no: Column) -> Column:
@@ -102,10 +119,38 @@ def equal_count_bins(
         among_larger = F.when(position < rows_through(larger), whole_quotient(position, size + 1))
         return (among_larger.otherwise(whole_quotient(position - larger, size)) + 1).cast("int")
 
-    start, end, bin_no = F.col("before"), F.col("before") + F.col("copies"), F.col("bin_no")
+    tallies = (
+        F.count("*").alias("copies"),
+        F.struct(*(F.sum(name).alias(name) for name in averaged)).alias("_sums"),
+        F.struct(*(F.count(name).alias(name) for name in averaged)).alias("_counts"),
+    )
+    rows, cell = df.withColumn("_cell", _cell(F.col(score))), [*keys, "_cell"]
+    group = Window.partitionBy(*keys)
+    through = F.sum("copies").over(group.orderBy(F.asc_nulls_last("_cell")))
+    places = {"before": through - F.col("copies"), "total": F.sum("copies").over(group)}
+    cells = checkpoint(rows.groupBy(cell).agg(*tallies).withColumns(places))
+
+    is_cut = bin_at(start) != bin_at(end - 1)
+    cut = broadcast_if_small(cells.where(is_cut).select(*cell, F.struct(*places).alias("_place")))
+    distinct = join_null_safe(rows, cut, cell).groupBy(*rows.columns, "_place").agg(*tallies)
+    ranked = running_total(distinct, cell, [score, *ties], F.col("copies")).withColumns(
+        {"before": start + F.col("_place.before"), "total": F.col("_place.total")}
+    )
+
     inside = F.least(end, rows_through(bin_no)) - F.greatest(start, rows_through(bin_no - 1))
-    spanned = ranked.withColumn("bin_no", F.explode(F.sequence(bin_at(start), bin_at(end - 1))))
-    return spanned.select(*df.columns, "bin_no", inside.alias("copies"))
+
+    def mean(name: str) -> Column:
+        share = inside / F.col("copies")
+        total, count = (F.sum(F.col(tally)[name] * share) for tally in ("_sums", "_counts"))
+        return F.try_divide(total, count).alias(name)
+
+    return (
+        cells.where(~is_cut)
+        .union(ranked.select(cells.columns))
+        .withColumn("bin_no", F.explode(F.sequence(bin_at(start), bin_at(end - 1))))
+        .groupBy(*keys, "bin_no")
+        .agg(F.sum(inside).alias("rows"), *map(mean, averaged))
+    )
 
 
 def area_under_roc(df: DataFrame, keys: Sequence[str], score: str, label: str) -> DataFrame:

@@ -20,22 +20,11 @@ def rounded_score() -> Column:
 
 
 def calibration_bins(scored: DataFrame) -> DataFrame:
-    """Mean score and install share in bins of equal size, by rising score with nulls last."""
+    """Mean score and install share of stored sessions in equal bins, by score with nulls last."""
     rows = scored.select("campaign_id", "session_id", "gamma", "install")
-    order = [F.asc_nulls_last("score"), "session_id"]
-    binned = equal_count_bins(
-        rows.withColumn("score", rounded_score()), ["campaign_id"], order, BIN_COUNT
-    )
-
-    def mean(name: str) -> Column:
-        value, copies = F.col(name), F.col("copies")
-        return F.sum(value * copies) / F.sum(F.when(value.isNotNull(), copies))
-
-    return binned.groupBy("campaign_id", "bin_no").agg(
-        F.sum("copies").alias("sessions"),
-        mean("gamma").alias("mean_gamma"),
-        mean("install").alias("install_share"),
-    )
+    rows, averaged = rows.withColumn("score", rounded_score()), ["gamma", "install"]
+    bins = equal_count_bins(rows, ["campaign_id"], "score", ["session_id"], BIN_COUNT, averaged)
+    return bins.toDF("campaign_id", "bin_no", "sessions", "mean_gamma", "install_share")
 
 
 def _with_curve(bins: pd.DataFrame) -> pd.DataFrame:

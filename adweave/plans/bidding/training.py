@@ -248,7 +248,7 @@ def calibration_cubic_fit(
 ) -> DataFrame:
     """Smooth the bins of each campaign's refreshed scores with a cubic curve."""
     *_, scored = _refreshed(spark, data_dir, output_root(spark, out_dir), run_date)
-    return cubic_fit(calibration_bins(scored))
+    return cubic_fit(calibration_bins(checkpoint(scored.select(SCORE_COLUMNS))))
 
 
 @job

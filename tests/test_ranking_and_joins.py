@@ -1,3 +1,4 @@
+import math
 import random
 
 import pytest
@@ -29,11 +30,41 @@ def test_running_total_equals_a_window(skewed):
     assert_rows(found, rows(expected))
 
 
+def ntile_means(df, bins: int, averaged: list[str]) -> list[tuple]:
+    tile = F.ntile(bins).over(Window.partitionBy("key").orderBy(F.asc_nulls_last("value"), "tie"))
+    binned = df.withColumn("bin_no", tile).groupBy("key", "bin_no")
+    return rows(binned.agg(F.count("*"), *map(F.avg, averaged)))
+
+
 @pytest.mark.parametrize("bins", [1, 30])
 def test_bins_equal_ntile(skewed, bins):
-    tiles = F.ntile(bins).over(Window.partitionBy("key").orderBy("value"))
-    expected = skewed.withColumn("bin_no", tiles).groupBy("key", "value", "bin_no").count()
-    assert_rows(ranking.equal_count_bins(skewed, ["key"], ["value"], bins), rows(expected))
+    sometimes = F.when(F.col("value") % 3 == 0, F.hash("value") % 1_000)
+    frame, averaged = skewed.withColumns({"tie": F.lit(0), "mark": sometimes}), ["value", "mark"]
+    found = ranking.equal_count_bins(frame, ["key"], "value", ["tie"], bins, averaged)
+    assert_rows(found, ntile_means(frame, bins, averaged))
+
+
+def test_bins_order_ties_and_scores_of_any_size(spark):
+    scores = [None, 0.0, -0.0, 1e-12, -1e-12, 0.5, 0.5000001, -3.0, 1e308, -math.inf, math.nan]
+    records = [("a", scores[tie % len(scores)], tie) for tie in range(200)]
+    frame = small_frame(spark, records, "key string, value double, tie int")
+    found = ranking.equal_count_bins(frame, ["key"], "value", ["tie"], 7, ["tie"])
+    assert_rows(found, ntile_means(frame, 7, ["tie"]))
+    assert not rows(ranking.equal_count_bins(frame.limit(0), ["key"], "value", [], 7, ["tie"]))
+
+
+def test_bins_rank_only_the_rows_near_a_cut(spark, monkeypatch):
+    ranked, running_total = [], ranking.running_total
+
+    def counting(df, *arguments):
+        ranked.append(df.count())
+        return running_total(df, *arguments)
+
+    monkeypatch.setattr(ranking, "running_total", counting)
+    frame = spark.range(60_000).select(F.lit("a"), F.randn(1), "id").toDF("key", "value", "tie")
+    found = ranking.equal_count_bins(frame, ["key"], "value", ["tie"], 30, ["tie"])
+    assert_rows(found, ntile_means(frame, 30, ["tie"]))
+    assert sum(ranked) < 60_000 * 0.03
 
 
 def test_area_under_roc_counts_ties_half(spark):
