@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from adweave.functions.arrays import indices
 from adweave.operators.joins import broadcast_if_small
 from adweave.operators.matrices import from_matrix, to_matrix
-from adweave.runtime import checkpoint, run_concurrently
+from adweave.runtime import cached, checkpoint, run_concurrently
 
 # The matrix is cut into a square grid of tiles, one per task, that stay within these sizes.
 TILE_IDS = 16_384
@@ -86,25 +86,31 @@ def tiles_by_source(entries: DataFrame, grid: int) -> DataFrame:
     return by_source.agg(F.collect_set(_tile(grid)).alias("tiles"))
 
 
+def _by_task(df: DataFrame, task: Column, grid: int) -> DataFrame:
+    return df.withColumn("task", task).repartitionById(grid * grid, "task")
+
+
+def _tiled(entries: DataFrame, grid: int) -> DataFrame:
+    """The entries ``(source, target, value)``, each in the ``task`` of its tile."""
+    tiles = _by_task(entries.toDF("source", "target", "value"), _tile(grid), grid)
+    return tiles.sortWithinPartitions("task", "target")
+
+
 def _multiply(
-    entries: DataFrame, routes: DataFrame, vectors: DataFrame, transform: np.ndarray, grid: int
+    tiles: DataFrame, routes: DataFrame, vectors: DataFrame, transform: np.ndarray, grid: int
 ) -> DataFrame:
-    """Send ``vectors @ transform`` along the entries ``(source, target, value)`` and add up."""
-
-    def by_task(df: DataFrame, task: Column):
-        return df.withColumn("task", task).repartitionById(grid * grid, "task").groupBy("task")
+    """Send ``vectors @ transform`` along the tiled entries, which stay in place, and add up."""
 
     def product(tile_entries: pa.Table, tile_vectors: pa.Table) -> pa.Table:
         if not len(tile_entries):
             return tile_vectors.select(["id", "task", "vector"]).slice(0, 0)
         return _tile_product(tile_entries, tile_vectors, transform)
 
-    tiles = by_task(entries.toDF("source", "target", "value"), _tile(grid))
     copies = vectors.join(routes, "id").select("id", "vector", F.explode("tiles").alias("tile"))
-    partial = tiles.cogroup(by_task(copies, F.col("tile")))
+    partial = tiles.groupBy("task").cogroup(_by_task(copies, F.col("tile"), grid).groupBy("task"))
     partial = partial.applyInArrow(product, "id string, task int, vector array<double>")
-    sums = by_task(partial.withColumnRenamed("task", "tile"), _bucket("id", grid * grid))
-    return checkpoint(sums.applyInArrow(_add_up, "id string, vector array<double>"))
+    sums = _by_task(partial.withColumnRenamed("task", "tile"), _bucket("id", grid * grid), grid)
+    return checkpoint(sums.groupBy("task").applyInArrow(_add_up, "id string, vector array<double>"))
 
 
 def _spectrum(vectors: DataFrame, tasks: int) -> tuple[np.ndarray, np.ndarray]:
@@ -157,18 +163,19 @@ def project_rows(entries: DataFrame, rank: int, seed: int = 1) -> DataFrame:
 
     both_ways = [lambda: routes(entries), lambda: routes(transposed)]
     forth, back = run_concurrently(entries.sparkSession, both_ways)
-    for number in range(MAX_PASSES):
-        right = _multiply(entries, forth, left, orthonormalise, grid)
-        values, directions = _spectrum(right, grid)
-        captured_before = values[:rank].sum() if number else 0.0
-        left = _multiply(transposed, back, right, directions / np.sqrt(values), grid)
-        values, directions = _spectrum(left, grid)
-        orthonormalise = directions / np.sqrt(values)
-        captured = values[:rank].sum()
-        if min(captured - captured_before, energy - captured) <= SETTLED_GAIN * captured:
-            break
-    else:
-        raise RuntimeError(f"The decomposition did not settle in {MAX_PASSES} passes.")
+    with cached(_tiled(entries, grid)) as by_row, cached(_tiled(transposed, grid)) as by_column:
+        for number in range(MAX_PASSES):
+            right = _multiply(by_row, forth, left, orthonormalise, grid)
+            values, directions = _spectrum(right, grid)
+            captured_before = values[:rank].sum() if number else 0.0
+            left = _multiply(by_column, back, right, directions / np.sqrt(values), grid)
+            values, directions = _spectrum(left, grid)
+            orthonormalise = directions / np.sqrt(values)
+            captured = values[:rank].sum()
+            if min(captured - captured_before, energy - captured) <= SETTLED_GAIN * captured:
+                break
+        else:
+            raise RuntimeError(f"The decomposition did not settle in {MAX_PASSES} passes.")
 
     rotation = np.pad(directions[:, :rank], [(0, 0), (0, max(rank - len(values), 0))])
 

@@ -52,6 +52,18 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame on the executors, partitioned as it is, until the block ends.
+
+    Its lineage stays, so what a lost executor held is computed again.
+    """
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def _stored(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
