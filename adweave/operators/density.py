@@ -55,12 +55,12 @@ def flat_clusters(
 
     routes = checkpoint(index.routes(index.vectors.select("id", F.lit(floor).alias("floor"))))
     points = checkpoint(
-        compare(routes, index.vectors, count, "id string, neighbours bigint")
+        compare(routes, index.pieces, count, "id string, neighbours bigint")
         .groupBy("id")
         .agg(F.sum("neighbours").alias("neighbours"))
         .withColumn("is_core", F.col("neighbours") >= min_neighbours)
     )
-    among_cores = (df.join(points.where("is_core"), "id", "semi") for df in (routes, index.vectors))
+    among_cores = (df.join(points.where("is_core"), "id", "semi") for df in (routes, index.pieces))
     chains = connected_components(compare(*among_cores, link, "id string, root string"))
     return _numbered(points, chains.where(F.col("size") >= min_size).select("node", "component"))
 

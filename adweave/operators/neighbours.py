@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from adweave.functions.arrays import indices
 from adweave.operators.joins import broadcast_if_small
 from adweave.operators.matrices import sparse_products
-from adweave.operators.ranking import top_per_group
+from adweave.operators.ranking import running_total, top_per_group
 from adweave.runtime import checkpoint, task_count
 
 # Similarities are rounded to this many decimals, so that equal ones tie.
@@ -35,6 +35,8 @@ MAX_CELLS = 65_536
 # Each side of a tile holds about this many vectors, or numbers, at most.
 TILE_VECTORS = 2_048
 TILE_NUMBERS = 4_000_000
+# A longer vector, such as a hub's, is built, stored and sent in pieces of about this many numbers.
+PIECE_NUMBERS = 16_384
 
 _VISITORS_PER_PRODUCT = 512
 _BOUND_SLACK = 1e-6
@@ -59,7 +61,8 @@ class SparseIndex:
     share, and their cosine is at most the product of the lengths that remain. A vector visits a
     cell only if that bound reaches its floor for some vector there, so hubs rarely cause a visit.
 
-    ``vectors`` has ``id``, ``cell``, ``load`` (its share of a tile), ``features`` and ``weights``.
+    ``vectors`` has each ``id`` with its ``cell`` and ``load``, which is its share of a tile.
+    ``pieces`` has the same with ``features`` and ``weights``, in several rows for a long vector.
     """
 
     def __init__(self, entries: DataFrame):
@@ -67,24 +70,28 @@ class SparseIndex:
         features = entries.groupBy("name").agg(F.count("*").alias("frequency"))
         features = checkpoint(features.withColumn("feature", F.monotonically_increasing_id()))
         cells = _cell_count(entries.agg(F.approx_count_distinct("id")).collect()[0][0])
+        entries, square = entries.join(broadcast_if_small(features), "name"), F.col("weight") ** 2
 
-        common_first = Window.partitionBy("id").orderBy(F.desc("frequency"), "name")
         uniform = (F.pmod(F.xxhash64("name"), F.lit(2**40)) + 1) / 2.0**40
-        appeal = F.col("weight") ** 2 / F.col("frequency")
-        drawn = F.min_by(F.hash("name"), -F.log(uniform) / appeal)
-        self._indexed = checkpoint(
-            entries.join(broadcast_if_small(features), "name")
-            .withColumn("length", F.sqrt(F.sum(F.col("weight") ** 2).over(common_first)))
-            .groupBy("id")
-            .agg(
+        drawn = F.min_by(F.hash("name"), -F.log(uniform) / (square / F.col("frequency")))
+        vectors = checkpoint(
+            entries.groupBy("id").agg(
                 F.pmod(drawn, F.lit(cells)).alias("cell"),
                 _load(F.count("*")),
-                F.collect_list(F.struct("feature", "weight", "length")).alias("entries"),
+                F.ceil(F.count("*") / PIECE_NUMBERS).alias("pieces"),
             )
         )
-        self.vectors = self._indexed.withColumns(
-            {"features": F.col("entries.feature"), "weights": F.col("entries.weight")}
-        ).drop("entries")
+        length = F.sqrt(F.col("before") + square).alias("length")
+        self._indexed = checkpoint(
+            running_total(entries, ["id"], [F.desc("frequency"), "name"], square)
+            .join(broadcast_if_small(vectors), "id")
+            .groupBy(*vectors.columns, F.pmod(F.hash("feature"), "pieces").alias("piece"))
+            .agg(F.collect_list(F.struct("feature", "weight", length)).alias("entries"))
+        )
+        self.vectors = vectors.drop("pieces")
+        self.pieces = self._indexed.select(
+            "id", "cell", F.col("load") / F.col("pieces"), "entries.feature", "entries.weight"
+        ).toDF("id", "cell", "load", "features", "weights")
 
     def routes(self, floors: DataFrame) -> DataFrame:
         """``(id, cell, load)`` for every cell that may hold a match for an ``(id, floor)``."""
@@ -106,17 +113,29 @@ class SparseIndex:
         )
 
 
-def compare(routes: DataFrame, vectors: DataFrame, reduce: TileReducer, schema: str) -> DataFrame:
+def _whole_vectors(pieces: pa.Table) -> pa.Table:
+    """Join a tile's pieces into one row per vector, in order of id."""
+    (pieces,) = pieces.sort_by("id").combine_chunks().to_batches()
+    ids = pc.run_end_encode(pieces["id"])
+    offsets = pieces["features"].offsets.take(np.append(0, ids.run_ends))
+    lists = {
+        name: pa.ListArray.from_arrays(offsets, pieces[name].values)
+        for name in ("features", "weights")
+    }
+    return pa.table({"id": ids.values, **lists})
+
+
+def compare(routes: DataFrame, pieces: DataFrame, reduce: TileReducer, schema: str) -> DataFrame:
     """Compare each vector with those of the cells it is routed to, and reduce every tile."""
 
     def parts(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy("cell").agg(F.ceil(F.sum("load")).cast("int").alias(name))
 
     # One row per cell, so at most MAX_CELLS. It is fixed first, since both sides must agree on it.
-    grid = parts(routes, "visitor_parts").join(parts(vectors, "resident_parts"), "cell")
+    grid = parts(routes, "visitor_parts").join(parts(pieces, "resident_parts"), "cell")
     grid = F.broadcast(checkpoint(grid))
     tile = ["cell", "visitor_part", "resident_part"]
-    payload, tasks = vectors.drop("cell", "load").columns, task_count(vectors.sparkSession)
+    payload, tasks = pieces.drop("cell", "load").columns, task_count(pieces.sparkSession)
 
     def tiled(side: DataFrame, own: str, other: str):
         return (
@@ -134,18 +153,18 @@ def compare(routes: DataFrame, vectors: DataFrame, reduce: TileReducer, schema:
     def compare_tile(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         if not len(visitors) or not len(residents):
             return nothing
-        (others,) = residents.sort_by("id").combine_chunks().to_batches()
+        (others,) = _whole_vectors(residents).to_batches()
         found = []
-        for band in visitors.combine_chunks().to_batches(_VISITORS_PER_PRODUCT):
+        for band in _whole_vectors(visitors).to_batches(_VISITORS_PER_PRODUCT):
             products = sparse_products(band, others)
             found.append(reduce(band["id"], others["id"], products.round(DECIMALS, out=products)))
         return pa.concat_tables(found)
 
     # Routes are narrow, but each becomes a whole vector, so they are dealt out over all tasks.
-    visitors = routes.select("id", "cell").repartition(tasks, "id").join(vectors.drop("cell"), "id")
+    visitors = routes.select("id", "cell").repartition(tasks, "id").join(pieces.drop("cell"), "id")
     return (
         tiled(visitors, "visitor", "resident")
-        .cogroup(tiled(vectors, "resident", "visitor"))
+        .cogroup(tiled(pieces, "resident", "visitor"))
         .applyInArrow(compare_tile, schema)
     )
 
@@ -181,9 +200,9 @@ def nearest_neighbours(index: SparseIndex, count: int, above: float = 0.0) -> Da
 
     def search(routes: DataFrame) -> DataFrame:
         best = partial(best_in_tile, count=count, above=above)
-        return compare(routes, index.vectors, best, NEIGHBOURS_SCHEMA)
+        return compare(routes, index.pieces, best, NEIGHBOURS_SCHEMA)
 
-    homes = index.vectors.select("id", "cell", "load")
+    homes = index.vectors
     nearby = checkpoint(best_overall(search(homes), count))
     floors = homes.join(nearby.where(F.col("rank") == count), "id", "left").select(
         "id", F.coalesce("similarity", F.lit(above)).alias("floor")

@@ -17,7 +17,7 @@ from adweave.operators.layout import map_layout
 from adweave.operators.neighbour_graph import neighbour_graph
 from adweave.operators.neighbours import SparseIndex, nearest_neighbours
 from adweave.runtime import small_frame
-from tests.support import assert_rows, rows, unit_rows
+from tests.support import assert_rows, plan_of, rows, unit_rows
 
 
 def name(number: int) -> str:
@@ -66,6 +66,7 @@ def tiny_tiles(spark, monkeypatch):
     monkeypatch.setattr(cooccurrence, "RANGE_BITS", 7)
     monkeypatch.setattr(neighbours, "CELL_VECTORS", 10)
     monkeypatch.setattr(neighbours, "TILE_VECTORS", 16)
+    monkeypatch.setattr(neighbours, "PIECE_NUMBERS", 4)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     yield
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
@@ -134,6 +135,20 @@ def test_a_vector_goes_only_to_the_tiles_that_hold_its_entries(spark):
         assert svd.tiles_by_source(ring, grid).agg(F.sum(F.size("tiles"))).first()[0] <= 9_000
 
 
+def test_products_leave_the_entries_in_their_tiles(spark, monkeypatch):
+    plans, checkpoint = [], svd.checkpoint
+
+    def recording(df):
+        stored = checkpoint(df)
+        plans.append(plan_of(df))
+        return stored
+
+    monkeypatch.setattr(svd, "checkpoint", recording)
+    svd.project_rows(as_entries(spark, np.diag(np.arange(1.0, 9))), 2)
+    products = [plan.split("FlatMapCoGroupsInArrow")[1] for plan in plans if "CoGroups" in plan]
+    assert products and all("InMemoryTableScan" in plan.split("Exchange")[0] for plan in products)
+
+
 def test_projection_of_a_low_rank_matrix_is_exact_and_padded(spark, monkeypatch):
     monkeypatch.setattr(svd, "TILE_IDS", 3)
     monkeypatch.setattr(svd, "_GRAMS_PER_SUM", 2)
@@ -156,6 +171,14 @@ def test_nearest_neighbours_are_exact(spark, tiny_tiles):
     assert routes.count() < len(matrix) * index.vectors.select("cell").distinct().count() * 0.6
 
 
+def test_a_hub_is_indexed_in_pieces(spark, tiny_tiles):
+    matrix = unit_rows(np.vstack([np.ones(100), np.eye(100)]))
+    index = SparseIndex(as_entries(spark, matrix))
+    assert index.pieces.agg(F.max(F.size("features"))).first()[0] <= 16
+    to_hub = [(name(i), name(0), 0.1, 1) for i in range(1, 101)]
+    assert_rows(nearest_neighbours(index, 1), [(name(0), name(1), 0.1, 1), *to_hub])
+
+
 def test_exact_search_grows_linearly_where_groups_share_only_a_hub(spark):
     def copies_and_pairs(count: int) -> np.ndarray:
         number = F.col("id")
