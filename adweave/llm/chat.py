@@ -2,8 +2,8 @@
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import groupby, starmap
 from operator import itemgetter
 
 import pyarrow as pa
@@ -45,6 +45,7 @@ _SEGMENT = pa.schema(
         "segment": pa.int64(),
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
+        "is_last": pa.bool_(),
     }
 )
 _DIGEST = pa.schema(
@@ -57,6 +58,7 @@ _DIGEST = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+_DIGEST_OR_SEGMENT = pa.unify_schemas([_DIGEST, _SEGMENT])
 
 
 def unescape(text: str) -> str:
@@ -125,6 +127,15 @@ def tagged_template(
     return ChatTemplate(TAGGED_SOURCE, TAGGED_CONTROLS, constants)
 
 
+def _map_rows(
+    texts: DataFrame, convert: Callable[[Iterable[dict]], Iterable[dict]], schema: pa.Schema
+) -> DataFrame:
+    return texts.mapInArrow(
+        lambda batches: batches_of(convert(rows_of(bounded(batches))), schema),
+        from_arrow_schema(schema),
+    )
+
+
 def _turn_order() -> list[Column | str]:
     return [F.asc_nulls_last("turn"), "role", "text"]
 
@@ -155,9 +166,9 @@ def format_conversations(
 ) -> DataFrame:
     """Render the rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training text.
 
-    Returns ``conv_id``, ``segment``, ``text`` and its ``loss_spans`` in code points. A conversation
-    is one segment unless it has more than ``segment_turns`` turns; its segments, numbered from 0,
-    then join up to the text that it would have as a whole.
+    Returns ``conv_id``, ``segment``, ``text``, its ``loss_spans`` in code points and ``is_last``. A
+    conversation is one segment unless it has more than ``segment_turns`` turns; its segments,
+    numbered from 0, then join up to the text that it would have as a whole.
 
     A null role or text is empty, and null ids form one conversation. Rows are ordered by turn, null
     last, then by role and text. A repeated row is a further turn, and an empty table gives no rows.
@@ -167,51 +178,53 @@ def format_conversations(
         segments = groupby(rows, itemgetter("conv_id", "segment", "total"))
         for (conv_id, segment, total), own in segments:
             said = [(row["role"], row["text"]) for row in own for _ in range(row["copies"])]
-            text, spans = template.render(said, segment * segment_turns, total)
-            yield {"conv_id": conv_id, "segment": segment, "text": text, "loss_spans": spans}
+            first = segment * segment_turns
+            text, spans = template.render(said, first, total)
+            is_last = total in (None, first + len(said))
+            yield dict(zip(_SEGMENT.names, (conv_id, segment, text, spans, is_last)))
 
     role = F.coalesce(turns["role"].cast("string"), F.lit("")).alias("role")
     plain = turns.select(turns["conv_id"].cast("bigint"), "turn", role, whole_text())
-    return (
-        _in_segments(plain, segment_turns)
-        .repartition("conv_id", "segment")
-        .sortWithinPartitions("conv_id", "segment", *_turn_order())
-        .mapInArrow(
-            lambda batches: batches_of(render(rows_of(bounded(batches))), _SEGMENT),
-            from_arrow_schema(_SEGMENT),
-        )
-    )
-
-
-def _digests(rows: Iterable[dict]) -> Iterator[dict]:
-    for conv_id, segments in groupby(rows, itemgetter("conv_id")):
-        turns, loss = hashlib.sha256(), hashlib.sha256()
-        found = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
-        for segment in segments:
-            text = segment["text"]
-            found["formatted_chars"] += len(text)
-            for role, content in _TAGGED_TURN.findall(text):
-                found["n_turns"] += 1
-                turns.update(f"{unescape(role)}\n{unescape(content)}\n".encode())
-            for span in segment["loss_spans"]:
-                trained = unescape(text[span["start"] : span["end"]])
-                found["loss_chars"] += len(trained)
-                loss.update(trained.encode())
-        yield found | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+    grouped = _in_segments(plain, segment_turns).repartition("conv_id", "segment")
+    ordered = grouped.sortWithinPartitions("conv_id", "segment", *_turn_order())
+    return _map_rows(ordered, render, _SEGMENT)
+
+
+def _digest(conv_id: int | None, segments: Iterable[dict]) -> dict:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    found = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+    for segment in segments:
+        text = segment["text"]
+        found["formatted_chars"] += len(text)
+        for role, content in _TAGGED_TURN.findall(text):
+            found["n_turns"] += 1
+            turns.update(f"{unescape(role)}\n{unescape(content)}\n".encode())
+        for span in segment["loss_spans"]:
+            trained = unescape(text[span["start"] : span["end"]])
+            found["loss_chars"] += len(trained)
+            loss.update(trained.encode())
+    return found | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
 
 
 def read_back(segments: DataFrame) -> DataFrame:
     """Audit the output of ``tagged_template``: per conversation, digests of what it really holds.
 
     ``turns_sha256`` covers each turn's role and text, each ended by a line feed, and
-    ``loss_sha256`` the unescaped text under the mask. A digest is sequential by nature, so a
-    conversation streams through one task, a segment at a time.
+    ``loss_sha256`` the unescaped text under the mask. A conversation of one segment is digested
+    where it lies. Only the longer ones are shuffled: a digest is sequential by nature, so each
+    streams through one task, a segment at a time.
     """
-    return (
-        segments.repartition("conv_id")
-        .sortWithinPartitions("conv_id", "segment")
-        .mapInArrow(
-            lambda batches: batches_of(_digests(rows_of(bounded(batches))), _DIGEST),
-            from_arrow_schema(_DIGEST),
-        )
-    )
+
+    def digest_whole(rows: Iterable[dict]) -> Iterator[dict]:
+        for row in rows:
+            yield _digest(row["conv_id"], [row]) if row["segment"] == 0 and row["is_last"] else row
+
+    def digest_gathered(rows: Iterable[dict]) -> Iterator[dict]:
+        return starmap(_digest, groupby(rows, itemgetter("conv_id")))
+
+    audited = scratch_table(_map_rows(segments, digest_whole, _DIGEST_OR_SEGMENT))
+    is_digest = F.col("segment").isNull()
+    rest = audited.where(~is_digest).select(_SEGMENT.names)
+    gathered = rest.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    done = audited.where(is_digest).select(_DIGEST.names)
+    return done.union(_map_rows(gathered, digest_gathered, _DIGEST))

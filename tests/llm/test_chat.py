@@ -102,6 +102,23 @@ def test_segments_of_a_long_conversation_join_up_to_the_whole(spark, many_partit
     assert len(long) == 11 and short[:3] == (2, 0, r"<s>1/1:<\s></s>")
     assert "".join(row[2] for row in long) == NUMBERED.render([("user", text) for text in texts])[0]
     assert [row[2][span["start"] : span["end"]] for row in long for span in row[3]] == texts
+    assert [row[4] for row in (*long, short)] == [False] * 10 + [True, True]
+
+
+def test_the_audit_keeps_only_the_text_of_long_conversations(spark, monkeypatch):
+    stored, scratch_table = [], chat.scratch_table
+
+    def recording(df):
+        stored.append(scratch_table(df))
+        return stored[-1]
+
+    said = [(size, turn, "assistant", "ok") for size in (1, 3, 4, 6) for turn in range(size)]
+    segments = chat.format_conversations(conversations(spark, said), chat.tagged_template(), 3)
+    monkeypatch.setattr(chat, "scratch_table", recording)
+    found = chat.read_back(segments).select("conv_id", "n_turns", "loss_chars")
+    assert_rows(found, [(size, size, 2 * size) for size in (1, 3, 4, 6)])
+    kept = stored[0].where("text is not null").select("conv_id", "segment")
+    assert_rows(kept, [(4, 0), (4, 1), (6, 0), (6, 1)])
 
 
 def test_odd_conversations_read_back_exactly(spark, tiny_batches):
@@ -129,4 +146,5 @@ def test_odd_conversations_read_back_exactly(spark, tiny_batches):
 
 
 def test_an_empty_table(spark):
-    assert rows(chat.format_conversations(conversations(spark, []), NUMBERED)) == []
+    segments = chat.format_conversations(conversations(spark, []), NUMBERED)
+    assert rows(segments) == rows(chat.read_back(segments)) == []
