@@ -169,5 +169,4 @@ def known_texts() -> Iterator[tuple[str, str, str]]:
             for subject, verb, form, name, spelt in notices:
                 yield licence, terms, f"{subject}{verb} {form.format(name=name, version=spelt)}."
             if licence in FULL_TEXTS:
-                for title in ("", f"{stem} License", f"The {stem} License ({stem})"):
-                    yield licence, terms, f"{title}\n{FULL_TEXTS[licence]}"
+                yield licence, terms, FULL_TEXTS[licence]

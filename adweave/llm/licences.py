@@ -2,15 +2,19 @@
 
 A text is reduced to a canonical form in which all that leaves a licence's meaning alone is gone,
 much as the SPDX matching guidelines have it. Its digest is then joined to those of known licences.
-Only entire texts match: a whole document, or one of its paragraphs or lines. So a sentence that
-merely mentions a licence, or denies it, is no match.
+Only entire texts match: a whole document, or a run of its lines, such as the header of a source
+file. So a sentence that merely mentions a licence, or denies it, is no match.
 """
 
 import hashlib
 import re
 import string
 import unicodedata
-from itertools import groupby
+import zlib
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,6 +60,13 @@ _PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.pu
 _UNITS = pa.list_(
     pa.struct({"first_line": pa.int32(), "last_line": pa.int32(), "digest": pa.binary()})
 )
+_KNOWN = pa.struct({"digest": pa.binary(), "opening": pa.int32(), "size": pa.int64()})
+
+# An opening is a hash of a text's first bytes. So few can occur that every task can be sent them.
+_OPENING_BYTES = 16
+_OPENINGS = 1 << 16
+# For each opening, the least and the greatest size of the known texts that have it.
+Sizes = dict[int, tuple[int, int]]
 
 
 def canonical_lines(text: str) -> list[bytes]:
@@ -71,28 +82,55 @@ def canonical_lines(text: str) -> list[bytes]:
     return [b"".join(map(EQUIVALENT_SPELLINGS.get, words, words)) for words in lines]
 
 
-def _units(text: str) -> list[tuple[int, int, bytes]]:
-    """First line, last line and digest of a whole text, then of its paragraphs and its lines.
+def _without_reservations(lines: list[bytes]) -> list[bytes]:
+    """Within a longer text, a line that only reserves rights belongs to the copyright."""
+    return [b"" if line == _RESERVATION else line for line in lines]
 
-    Within a longer unit, a line that only reserves rights belongs to the copyright and is left out.
-    """
+
+def _digest(wording: bytes) -> bytes:
+    return hashlib.sha256(wording or _RESERVATION).digest()
+
+
+def _opening(wording: bytes, start: int = 0) -> int:
+    return zlib.crc32(wording[start : start + _OPENING_BYTES]) % _OPENINGS
+
+
+def _known(text: str) -> tuple[bytes | None, int, int]:
+    """Digest, opening and size of a catalogued text. One without a word has no digest."""
+    lines = canonical_lines(text)
+    wording = b"".join(_without_reservations(lines))
+    return _digest(wording) if any(lines) else None, _opening(wording), len(wording)
+
+
+def _likely_runs(lines: list[bytes], sizes: Sizes) -> Iterator[tuple[int, int]]:
+    """First and last line of the runs that open like a known text and are about as long."""
+    wording, starts = b"".join(lines), [0, *accumulate(map(len, lines))]
+    for first, (line, start) in enumerate(zip(lines, starts), 1):
+        if line and (known := sizes.get(_opening(wording, start))):
+            earliest = bisect_left(starts, start + known[0], first)
+            lasts = range(earliest, bisect_right(starts, start + known[1]))
+            yield from ((first, last) for last in lasts if lines[last - 1])
+
+
+def _units(text: str, sizes: Sizes) -> list[tuple[int, int, bytes]]:
+    """First line, last line and digest of a whole text, its paragraphs, lines and likely runs."""
     lines = canonical_lines(text)
     worded = [number for number, line in enumerate(lines, 1) if line]
     paragraphs = (list(run) for _, run in groupby(enumerate(worded), lambda at: at[1] - at[0]))
     spans = [(worded[0], worded[-1])] if worded else []
     spans += [(run[0][1], run[-1][1]) for run in paragraphs] + [*zip(worded, worded)]
-    inner = [b"" if line == _RESERVATION else line for line in lines]
+    inner = _without_reservations(lines)
     return [
-        (first, last, hashlib.sha256(b"".join(inner[first - 1 : last]) or _RESERVATION).digest())
-        for first, last in dict.fromkeys(spans)
+        (first, last, _digest(b"".join(inner[first - 1 : last])))
+        for first, last in dict.fromkeys([*spans, *_likely_runs(inner, sizes)])
     ]
 
 
-def _digested(text: Column) -> Column:
-    def digest(texts: pa.Array) -> pa.Array:
-        return pa.array((_units(text.as_py()) for text in texts), _UNITS, size=len(texts))
+def _of_each_text(describe: Callable[[str], object], result: pa.DataType) -> Column:
+    def describe_all(texts: pa.Array) -> pa.Array:
+        return pa.array((describe(text.as_py()) for text in texts), result, size=len(texts))
 
-    return F.arrow_udf(digest, from_arrow_type(_UNITS))(text)
+    return F.arrow_udf(describe_all, from_arrow_type(result))(whole_text())
 
 
 def builtin_catalogue(spark: SparkSession) -> DataFrame:
@@ -110,11 +148,13 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     Without a match, as for a null or empty text, the lists are empty and ``terms`` is null. Every
     row gets a result, also with a null or repeated id, and an empty table gives none.
     """
-    whole = F.get(_digested(whole_text()), 0)["digest"].alias("digest")
-    known = scratch_table(catalogue.select("licence", "terms", whole).distinct())
+    known = catalogue.select("licence", "terms", _of_each_text(_known, _KNOWN).alias("known"))
+    known = scratch_table(known.select("licence", "terms", "known.*").distinct())
+    extremes = known.groupBy("opening").agg(F.min("size"), F.max("size")).collect()
+    units = partial(_units, sizes={opening: (least, most) for opening, least, most in extremes})
     strictness = F.array_position(F.lit(list(TERMS)), F.col("terms"))
     found = (
-        docs.select("doc_id", fingerprint(), _digested(whole_text()).alias("units"))
+        docs.select("doc_id", fingerprint(), _of_each_text(units, _UNITS).alias("units"))
         .select("doc_id", "fingerprint", F.inline_outer("units"))
         .join(broadcast_if_small(known), "digest")
         .groupBy("doc_id", "fingerprint")

@@ -1,5 +1,7 @@
+import random
 import textwrap
 from collections import defaultdict
+from itertools import combinations_with_replacement
 
 from adweave.llm.licence_catalogue import FULL_TEXTS, known_texts
 from adweave.llm.licences import builtin_catalogue, canonical_lines, scan_licences
@@ -42,6 +44,45 @@ def test_full_texts_match_in_any_layout_but_not_with_other_words(spark):
     assert last[1:] == ([], None)
 
 
+def test_full_texts_are_found_inside_longer_documents(spark):
+    lines, expected = ["#!/bin/sh"], []
+    for licence, text in FULL_TEXTS.items():
+        lines += [f"# The terms of part {len(expected)}", f"# {COPYRIGHT}"]
+        header = [f"# {line}" for line in text.strip().split("\n")]
+        expected.append((len(lines) + 1, len(lines) + len(header), licence))
+        lines += [*header, "make all"]
+    script = "\n".join(lines)
+    extended = FULL_TEXTS["MIT"].strip() + " But not for profit.\nmake all"
+    docs = documents(spark, enumerate([script, extended]))
+    found = rows(scan_licences(docs, builtin_catalogue(spark)), "doc_id", "matches")
+    assert [[(*match.values(),) for match in matches] for _, matches in found] == [expected, []]
+
+
+def test_the_matches_are_those_of_all_runs_of_lines(spark):
+    rng = random.Random(0)
+
+    def scrambled(words: int) -> str:
+        gaps = rng.choices([" ", "\n", "\n\n"], k=words)
+        return "".join(rng.choice(["granting", "reserving"]) + gap for gap in gaps)
+
+    entries = [(f"L{number}", "permissive", scrambled(2 + number % 5)) for number in range(12)]
+    texts, expected = [scrambled(30) for _ in range(20)], []
+    for lines in map(canonical_lines, texts):
+        worded = [number for number, line in enumerate(lines, 1) if line]
+        expected.append(
+            sorted(
+                (first, last, licence)
+                for licence, _, known in entries
+                for first, last in combinations_with_replacement(worded, 2)
+                if b"".join(lines[first - 1 : last]) == "".join(known.split()).encode()
+            )
+        )
+    catalogue = small_frame(spark, entries, "licence string, terms string, text string")
+    found = rows(scan_licences(documents(spark, enumerate(texts)), catalogue), "doc_id", "matches")
+    assert all(expected)
+    assert [[(*match.values(),) for match in matches] for _, matches in found] == expected
+
+
 def test_notices_must_fill_a_line_or_a_paragraph(spark):
     texts = [
         "A story.\nReleased under the MIT licence\nlicensed under CC BY-NC 4.0!",
