@@ -21,6 +21,8 @@ LEVEL_RATIO = 1.3
 # A member must be at least this share as similar to its cluster as the typical member is.
 MEMBER_SHARE = 0.5
 
+_LINKS = "number bigint, other bigint, reach double"
+
 
 def _numbered(points: DataFrame, members: DataFrame) -> DataFrame:
     """Give points a ``cluster``: their ``group``'s number by smallest member, else ``NOISE``."""
@@ -93,6 +95,39 @@ def _fringe(members: DataFrame, nearest: DataFrame, neighbours: int) -> DataFram
     )
 
 
+def _closed_groups(nearest: DataFrame, neighbours: int, min_size: int) -> DataFrame:
+    """Large chains of mutual neighbours that hold most of the neighbours of every member."""
+    links = nearest.select("id", "neighbour")
+    pairs = links.groupBy(F.least(*links).alias("id"), F.greatest(*links).alias("neighbour"))
+    chains = connected_components(pairs.count().where("count = 2").drop("count"))
+    chains = chains.where(F.col("size") >= min_size).select(F.col("node").alias("id"), "component")
+    leaving = links.join(chains, "id").join(
+        chains.toDF("neighbour", "component"), ["neighbour", "component"], "left_anti"
+    )
+    strays = leaving.groupBy("id", "component").count().where(F.col("count") >= neighbours / 2)
+    return chains.join(strays.select("component").distinct(), "component", "left_anti")
+
+
+def _set_apart(members: DataFrame, closed: DataFrame, min_size: int) -> DataFrame:
+    """Make each closed group a ``leaf``, numbered below 0, unless it divides into several.
+
+    What remains of another leaf stays one if it is still large.
+    """
+    groups = (
+        closed.join(members, "id", "left")
+        .groupBy("component")
+        .agg(
+            F.min("leaf").eqNullSafe(F.max("leaf")).alias("undivided"),
+            (-1 - F.min("number")).alias("leaf"),
+            (F.median("core") * MEMBER_SHARE).alias("floor"),
+        )
+    )
+    apart = closed.join(groups.where("undivided"), "component").select(*members.columns)
+    rest = checkpoint(members.join(apart, "id", "left_anti"))
+    large = rest.groupBy("leaf").count().where(F.col("count") >= min_size)
+    return checkpoint(apart.unionByName(rest.join(large, "leaf", "semi")))
+
+
 def _spanning_links(tile: pa.RecordBatch, similarities: np.ndarray) -> pa.Table:
     """Prim's tree of a tile, on similarities that are no higher than either end's ``core``.
 
@@ -112,6 +147,37 @@ def _spanning_links(tile: pa.RecordBatch, similarities: np.ndarray) -> pa.Table:
     return pa.table({"number": ends[0], "other": ends[1], "reach": found}).filter(found > 0)
 
 
+def _spanning_forest(links: pa.Table) -> pa.Table:
+    """Borůvka's forest, which at every level connects just what all the links would."""
+    links = links.select(["number", "other", "reach"]).sort_by([("reach", "descending")])
+    ends = np.column_stack([links["number"], links["other"]])
+    nodes, ends = np.unique(ends, return_inverse=True)
+    left, kept = np.arange(len(links)), np.zeros(len(links), bool)
+    while len(left):
+        strongest = np.unique(ends, return_index=True)[1] // 2
+        kept[left[strongest]] = True
+        ends = local_roots(*ends[strongest].T, len(nodes))[ends]
+        apart = ends[:, 0] != ends[:, 1]
+        left, ends = left[apart], ends[apart]
+    return links.filter(kept)
+
+
+def _neighbour_links(graph: NeighbourGraph, dense: DataFrame) -> DataFrame:
+    """Links that connect dense neighbours, whether or not they ever shared a tile."""
+    return (
+        graph.nearest.join(dense.toDF("neighbour", "other", "other_core"), "neighbour")
+        .join(dense.join(graph.homes, "id"), "id")
+        .select(
+            "tile",
+            F.least("number", "other").alias("number"),
+            F.greatest("number", "other").alias("other"),
+            F.least("similarity", "core", "other_core").alias("reach"),
+        )
+        .groupBy("tile")
+        .applyInArrow(_spanning_forest, _LINKS)
+    )
+
+
 def _lineages(links: DataFrame, min_size: int) -> DataFrame:
     """Per ``number``: its large ``groups`` at all levels, the ``tightest``, and its ``reach``."""
     reach = F.least("reach", F.lit(1 - 10.0**-DECIMALS))
@@ -144,6 +210,9 @@ def hierarchical_clusters(graph: NeighbourGraph, min_neighbours: int, min_size:
     are among each other's nearest, and the groups reaching ``min_size`` count. As the level rises,
     groups split or vanish. A cluster is a group that never splits again, taken at its widest but
     without its outliers. A vector left outside still joins one if most of its neighbours have.
+
+    A group of barely ``min_size`` counts only at the level of its loosest member, where one chance
+    link can merge or hide it. So a large group whose members mostly list each other is kept apart.
     """
     others = max(min_neighbours - 1, 1)
     nearest = graph.nearest.where(F.col("rank") <= others)
@@ -152,13 +221,15 @@ def hierarchical_clusters(graph: NeighbourGraph, min_neighbours: int, min_size:
             "id", F.monotonically_increasing_id().alias("number"), F.col("similarity").alias("core")
         )
     )
-    schema = "number bigint, other bigint, reach double"
-    links = compare_in_tiles(graph.vectors.join(dense, "id"), graph.tiles, _spanning_links, schema)
+    links = compare_in_tiles(graph.vectors.join(dense, "id"), graph.tiles, _spanning_links, _LINKS)
+    links = links.union(_neighbour_links(graph, dense))
     lineages = checkpoint(_lineages(checkpoint(links.distinct()), min_size))
 
     in_leaves = checkpoint(lineages.join(_unsplit_groups(lineages), "tightest").drop("groups"))
     floors = in_leaves.groupBy("leaf").agg((F.median("reach") * MEMBER_SHARE).alias("floor"))
     members = in_leaves.join(floors, "leaf").where(F.col("reach") >= F.col("floor"))
     members = checkpoint(members.join(dense, "number").select("id", "leaf", "floor"))
+    closed = _closed_groups(nearest.join(dense, "id", "semi"), others, min_size)
+    members = _set_apart(members, checkpoint(closed.join(dense, "id")), min_size)
     joined = members.drop("floor").union(_fringe(members, nearest, others))
     return _numbered(graph.vectors.select("id"), joined)

@@ -16,6 +16,7 @@ from adweave.operators.density import NOISE, flat_clusters, hierarchical_cluster
 from adweave.operators.layout import map_layout
 from adweave.operators.neighbour_graph import neighbour_graph
 from adweave.operators.neighbours import SparseIndex, nearest_neighbours
+from adweave.plans.graph.communities import BROAD, find_communities
 from adweave.runtime import small_frame
 from tests.support import assert_rows, plan_of, rows, unit_rows
 
@@ -228,6 +229,13 @@ def groups_of_forty(count: int) -> np.ndarray:
     return unit_rows(centres + rng.normal(scale=0.4, size=centres.shape))
 
 
+def test_every_group_of_the_least_size_is_a_community_among_many(spark):
+    points = groups_of_forty(24_000)
+    graph = neighbour_graph(as_vectors(spark, points), BROAD.min_neighbours - 1)
+    found = np.array([community for _, community in rows(find_communities(graph, BROAD))])
+    assert np.array_equal(found, np.arange(24_000) // 40)
+
+
 @pytest.fixture(scope="module")
 def graphs(spark) -> dict:
     return {n: neighbour_graph(as_vectors(spark, groups_of_forty(n)), 15) for n in (8_000, 24_000)}
