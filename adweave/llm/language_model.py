@@ -1,9 +1,10 @@
 """Training a maximum-entropy language model on a whole corpus, and scoring documents with it.
 
 Tokens are the words of a text, with A to Z in lower case, and one end token. All tokens are counted
-exactly. The most frequent have their own place in the model; the others share one, which they
-divide by their counts. A bounded vocabulary of counts travels with the tasks, and the counts of the
-rare tokens beyond it stay in a table and are joined.
+exactly, and each is itself as a context, by a hash of all its bytes. The most frequent are
+predicted directly. The others are predicted through hash classes, which grow in number with the
+tokens counted, so that only a few divide a class by their counts. A bounded vocabulary of counts
+travels with the tasks, and the counts of the rare tokens beyond it stay in a table and are joined.
 """
 
 import copy
@@ -22,6 +23,7 @@ from adweave.llm.batches import (
     bounded,
     list_array,
     offsets_of,
+    raw_bytes,
     rows_of,
     run_sums,
 )
@@ -41,7 +43,7 @@ _UPDATES = "shard int, task bigint, rows binary, visits binary, changes binary"
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The size of the model, which is independent of the corpus, and how it is trained."""
+    """The model's shape and training. Tokens beyond ``modelled_tokens`` get hash classes."""
 
     vocabulary_size: int = 1 << 18
     modelled_tokens: int = 1 << 14
@@ -53,12 +55,16 @@ class ModelSettings:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. ``masses`` has one more entry than ``vocabulary``, for all other tokens."""
+    """A trained model. ``masses`` has one more entry than ``vocabulary``, for all other tokens.
+
+    ``place_masses`` are those of the tokens that are predicted directly, then of the hash classes.
+    """
 
     counts: DataFrame
     train_tokens: int
     vocabulary: pa.Array
     masses: np.ndarray
+    place_masses: np.ndarray
     maxent: MaxentModel
 
 
@@ -74,6 +80,20 @@ def _numbered(tokens: pa.Array, vocabulary: pa.Array) -> np.ndarray:
     return pc.index_in(tokens, vocabulary).fill_null(len(vocabulary)).to_numpy()
 
 
+def _hashes(tokens: pa.Array) -> np.ndarray:
+    return Words(*raw_bytes(tokens), np.array([0, len(tokens)])).hashes()
+
+
+def _classes_of(hashes: np.ndarray, classes: int) -> np.ndarray:
+    return (hashes % classes).view(np.int64)
+
+
+def _places(numbers: np.ndarray, hashes: np.ndarray, tree: ClassTree, classes: int) -> np.ndarray:
+    """The leaf of each token in the tree: its own, or that of its hash class."""
+    direct = tree.tokens - 1
+    return np.where(numbers < direct, numbers, direct + _classes_of(hashes, classes))
+
+
 def _token_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, budget=2 * _BATCH_BYTES):
@@ -95,6 +115,22 @@ def _frequent_tokens(counts: DataFrame, size: int) -> pa.Table:
     return frequent.sort_by([("count", "descending"), ("token", "ascending")])
 
 
+def _class_masses(counts: DataFrame, direct: pa.Array, classes: int) -> np.ndarray:
+    """Per hash class, the mass of its tokens that are not ``direct``, and a share of the unseen."""
+
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(_numbered(batch["token"], direct) == len(direct))
+            found = _classes_of(_hashes(batch["token"]), classes)
+            yield pa.record_batch({"class": found, "mass": batch["count"].to_numpy() + SMOOTHING})
+
+    by_class = counts.mapInArrow(classify, "class bigint, mass double").groupBy("class")
+    sums = by_class.agg(F.sum("mass").alias("mass")).toArrow()
+    masses = np.full(classes, SMOOTHING / classes)
+    masses[sums["class"].to_numpy()] += sums["mass"].to_numpy()
+    return masses
+
+
 def _update(shard: int, task: int, visits: np.ndarray, changes: np.ndarray) -> pa.RecordBatch:
     """The visited rows of one shard of the weights, with their changes at half precision."""
     rows = np.flatnonzero(visits)
@@ -121,7 +157,9 @@ def _mean_update(updates: Iterator[dict], shard_rows: int) -> tuple[np.ndarray,
     return visits, changes / np.maximum(visits, 1)[:, None]
 
 
-def _train_epoch(texts: DataFrame, vocabulary: pa.Array, model: MaxentModel, rate: float) -> None:
+def _train_epoch(
+    texts: DataFrame, direct: pa.Array, classes: int, model: MaxentModel, rate: float
+) -> None:
     """Let every task improve a copy of the weights on its texts, then apply the mean change.
 
     Changes are averaged shard by shard in two steps, so one model's worth of them comes back,
@@ -134,8 +172,9 @@ def _train_epoch(texts: DataFrame, vocabulary: pa.Array, model: MaxentModel, rat
         own.weights = model.weights.copy()
         for batch in bounded(batches, budget=_BATCH_BYTES):
             (tokens, offsets), task = _tokens(batch["text"]), batch["task"][0].as_py()
-            places = np.minimum(_numbered(tokens, vocabulary), model.tree.tokens - 1)
-            own.learn(places, offsets, visits, rate)
+            hashes = _hashes(tokens)
+            places = _places(_numbered(tokens, direct), hashes, model.tree, classes)
+            own.learn(places, offsets, visits, rate, hashes)
         for shard in range(0 if task is None else _UPDATE_SHARDS):
             rows = slice(shard, None, _UPDATE_SHARDS)
             yield _update(shard, task, visits[rows], own.weights[rows] - model.weights[rows])
@@ -170,28 +209,32 @@ def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings(
     vocabulary = frequent["token"].combine_chunks().cast(pa.large_binary())
     masses = frequent["count"].to_numpy() + SMOOTHING
     masses = np.append(masses, total + SMOOTHING * (distinct + 1) - masses.sum())
-    places = np.minimum(np.arange(len(masses)), settings.modelled_tokens)
-    tree = ClassTree(np.bincount(places, masses))
+    direct = vocabulary.take(np.arange(min(len(vocabulary), settings.modelled_tokens)))
+    classes = (distinct - len(direct)) // BRANCHES + 1
+    head, tail = masses[: len(direct)], _class_masses(counts, direct, classes)
+    tree = ClassTree(np.append(head, tail.sum()), tail)
     maxent = MaxentModel(tree, settings.features, settings.hash_bits)
     for _ in range(settings.epochs):
-        _train_epoch(texts, vocabulary, maxent, settings.learning_rate)
-    return LanguageModel(counts, total, vocabulary, masses, maxent)
+        _train_epoch(texts, direct, classes, maxent, settings.learning_rate)
+    return LanguageModel(counts, total, vocabulary, masses, np.append(head, tail), maxent)
 
 
 def _partial_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Score texts as if all tokens outside the vocabulary were one, and list those as ``rare``."""
     vocabulary, maxent = model.vocabulary, model.maxent
-    place = np.minimum(np.arange(len(model.masses)), maxent.tree.tokens - 1)
+    classes = len(model.place_masses) - (maxent.tree.tokens - 1)
     log_shares = np.log10(model.masses / model.masses.sum())
-    within_place = np.log10(model.masses / np.bincount(place, model.masses)[place])
+    log_place_shares = np.log10(model.place_masses / model.masses.sum())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, budget=_BATCH_BYTES):
             tokens, offsets = _tokens(batch["text"])
-            numbers = _numbered(tokens, vocabulary)
+            numbers, hashes = _numbered(tokens, vocabulary), _hashes(tokens)
             is_rare = numbers == len(vocabulary)
             rare = tokens.filter(is_rare).cast(pa.binary())
-            predicted = maxent.log10_probabilities(place[numbers], offsets) + within_place[numbers]
+            places = _places(numbers, hashes, maxent.tree, classes)
+            within_place = log_shares[numbers] - log_place_shares[places]
+            predicted = maxent.log10_probabilities(places, offsets, hashes) + within_place
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from adweave.llm.batches import mix, offsets_of, owners_of, places_of
+from adweave.llm.batches import combine, mix, offsets_of, owners_of, places_of
 
 BRANCHES = 16
 TOKENS_PER_STEP = 2048
@@ -22,9 +22,13 @@ _PRIOR_VISITS = 64
 
 
 class ClassTree:
-    """Nested classes over tokens numbered from 0, in which frequent tokens need few choices."""
+    """Nested classes over tokens numbered from 0, in which frequent tokens need few choices.
 
-    def __init__(self, masses: np.ndarray):
+    The masses of a ``tail`` divide the last token into that many, numbered on from it. They lie at
+    one depth, so their paths are the digits of their numbers and need not be stored.
+    """
+
+    def __init__(self, masses: np.ndarray, tail: Sequence[float] = ()):
         self.tokens = len(masses)
         fillers = -(self.tokens - 1) % (BRANCHES - 1) if self.tokens > 1 else BRANCHES - 1
         leaves = self.tokens + fillers
@@ -35,13 +39,19 @@ class ClassTree:
             classes.append([heapq.heappop(heap) for _ in range(BRANCHES)])
             heapq.heappush(heap, (sum(mass for mass, _ in classes[-1]), leaves + len(classes) - 1))
 
-        member_masses = np.array([[mass for mass, _ in members] for members in classes])
+        layers = [np.array([[mass for mass, _ in members] for members in classes])]
+        while len(tail) > 1:
+            layers.append(np.pad(tail, (0, -len(tail) % BRANCHES)).reshape(-1, BRANCHES))
+            tail = layers[-1].sum(axis=1)
+        self._tail_starts = np.cumsum([*map(len, layers)])[:-1]
+        member_masses = np.concatenate(layers)
         shares = member_masses / member_masses.sum(axis=1, keepdims=True)
         self.log_shares = np.log(np.maximum(shares, np.exp(_IMPOSSIBLE))).astype(np.float32)
         paths = {leaves + len(classes) - 1: []}
         for number in reversed(range(len(classes))):
             for branch, (_, item) in enumerate(classes[number]):
                 paths[item] = [*paths[leaves + number], number * BRANCHES + branch]
+        paths[self.tokens - 1] += [0] * len(self._tail_starts)
         self._depths = np.array([len(paths[token]) for token in range(self.tokens)])
         self._starts = offsets_of(self._depths)
         steps = np.array([step for token in range(self.tokens) for step in paths[token]])
@@ -49,16 +59,24 @@ class ClassTree:
 
     def choices(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each choice on the way to the tokens: whose it is, in which class, and its branch."""
-        offsets = offsets_of(self._depths[tokens])
+        last = self.tokens - 1
+        heads = np.minimum(tokens, last)
+        offsets = offsets_of(self._depths[heads])
         owner = owners_of(offsets)
-        steps = (self._starts[tokens] - offsets[:-1])[owner] + np.arange(len(owner))
-        return owner, self._classes[steps], self._branches[steps]
+        steps = (self._starts[heads] - offsets[:-1])[owner] + np.arange(len(owner))
+        classes, branches = self._classes[steps], self._branches[steps]
+        numbers, ends = tokens[heads == last] - last, offsets[1:][heads == last]
+        for height, start in enumerate(self._tail_starts, 1):
+            numbers, branches[ends - height] = np.divmod(numbers, BRANCHES)
+            classes[ends - height] = start + numbers
+        return owner, classes, branches
 
 
 class MaxentModel:
     """The weights for a class tree. Each feature has ``2 ** hash_bits`` rows of its own.
 
     A feature lists how far back its tokens lie: (1, 2) is a trigram and (2,) a skip bigram.
+    In a context, tokens are told apart by their 64-bit ``hashes``, or else by their numbers.
     """
 
     def __init__(self, tree: ClassTree, features: Sequence[Sequence[int]], hash_bits: int):
@@ -66,9 +84,11 @@ class MaxentModel:
         self.weights = np.zeros((len(features) << hash_bits, BRANCHES), np.float32)
         self._class_factors = mix(np.arange(1, len(tree.log_shares) + 1, dtype=np.uint64)) | 1
 
-    def log10_probabilities(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def log10_probabilities(
+        self, tokens: np.ndarray, offsets: np.ndarray, hashes: np.ndarray | None = None
+    ) -> np.ndarray:
         """For the tokens of texts laid end to end, the probability of each in its context."""
-        contexts, found = self._contexts(tokens, offsets), np.empty(len(tokens))
+        contexts, found = self._contexts(tokens, offsets, hashes), np.empty(len(tokens))
         for start in range(0, len(tokens), TOKENS_PER_STEP):
             part = slice(start, start + TOKENS_PER_STEP)
             token, _, probabilities, taken = self._predict(tokens[part], contexts[:, part])
@@ -76,12 +96,20 @@ class MaxentModel:
             found[part] = np.bincount(token, np.log10(chances))
         return found
 
-    def learn(self, tokens: np.ndarray, offsets: np.ndarray, visits: np.ndarray, rate: float):
+    def learn(
+        self,
+        tokens: np.ndarray,
+        offsets: np.ndarray,
+        visits: np.ndarray,
+        rate: float,
+        hashes: np.ndarray | None = None,
+    ):
         """Take gradient steps, each on tokens from all the texts, and count each row's ``visits``.
 
         A row's steps shrink with its visits, and never move a weight by more than 1 at once.
         """
-        contexts, steps = self._contexts(tokens, offsets), -(-len(tokens) // TOKENS_PER_STEP)
+        contexts = self._contexts(tokens, offsets, hashes)
+        steps = -(-len(tokens) // TOKENS_PER_STEP)
         # Two weights travel as one complex number, which halves the cost of scattering them.
         columns = self.weights.view(np.complex64).T
         for first in range(steps):
@@ -97,14 +125,16 @@ class MaxentModel:
                 for column, change in zip(columns, slopes * step.astype(np.complex64)):
                     np.add.at(column, own, change)
 
-    def _contexts(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def _contexts(
+        self, tokens: np.ndarray, offsets: np.ndarray, hashes: np.ndarray | None
+    ) -> np.ndarray:
         """A number per feature and token. Positions before the start of a text hold no token."""
-        places, shifted = places_of(offsets), tokens.astype(np.uint64) + 1
+        places = places_of(offsets)
+        hashes = tokens.astype(np.uint64) + 1 if hashes is None else hashes
         contexts = np.ones((len(self.features), len(tokens)), np.uint64)
         for context, distances in zip(contexts, self.features):
             for distance in distances:
-                context *= np.uint64(self.tree.tokens + 1 | 1)
-                context += np.roll(shifted, distance) * (places >= distance)
+                context[:] = combine(context, np.roll(hashes, distance) * (places >= distance))
         return contexts
 
     def _predict(
@@ -112,7 +142,7 @@ class MaxentModel:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Per choice: its token, its rows of weights, its softmax, and the flat place taken."""
         token, classes, branches = self.tree.choices(tokens)
-        hashes = mix(contexts).take(token, axis=1) * self._class_factors[classes]
+        hashes = contexts.take(token, axis=1) * self._class_factors[classes]
         rows = (hashes >> (64 - self.hash_bits)).view(np.int64)
         rows += (np.arange(len(self.features)) << self.hash_bits)[:, None]
         logits = self.tree.log_shares.take(classes, axis=0)

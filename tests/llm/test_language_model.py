@@ -70,6 +70,28 @@ def test_skip_features_predict_held_out_texts_but_not_shuffled_ones(spark):
         assert score > 0.5 * base if doc_id < 20 else score < base
 
 
+def test_order_counts_among_words_beyond_the_vocabulary(spark):
+    common, rare = ([f"{stem}{n}" for n in range(300)] for stem in ("common", "rare"))
+    texts = [" ".join(common[:200])] * 30 + [" ".join(rare)] * 20
+    model = fit_language_model(documents(spark, enumerate(texts)).coalesce(1), SMALL)
+    assert not any(token.startswith(b"rare") for token in model.vocabulary.to_pylist())
+    given = [" ".join(rare), " ".join(random.Random(0).sample(rare, 300))]
+    found = score_documents(documents(spark, enumerate(given)), model)
+    (_, base, ordered), (_, _, shuffled) = rows(found, "doc_id", "base_score", "score")
+    assert ordered > max(base, shuffled) + 100
+
+
+@pytest.mark.parametrize("size", [1, 2, 16, 17, 300])
+def test_a_tail_starts_from_its_masses_and_stays_a_distribution(size):
+    rng, masses = np.random.default_rng(size), 1 / np.arange(1, size + 21)
+    tree = ClassTree(np.append(masses[:20], masses[20:].sum()), masses[20:])
+    model, alone = MaxentModel(tree, [(1,)], hash_bits=8), np.arange(size + 21)
+    chances = 10 ** model.log10_probabilities(alone[:-1], alone)
+    assert chances == pytest.approx(masses / masses.sum(), rel=1e-4)
+    model.learn(rng.integers(size + 20, size=9_000), np.arange(9_001), np.zeros(1 << 8), 0.5)
+    assert (10 ** model.log10_probabilities(alone[:-1], alone)).sum() == pytest.approx(1, rel=1e-4)
+
+
 def test_empty_tables(spark):
     untaught = fit_language_model(documents(spark, []), SMALL)
     assert rows(score_documents(documents(spark, []), untaught)) == []
