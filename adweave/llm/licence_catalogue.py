@@ -1,6 +1,8 @@
 """The licence texts and notices that are known without further setup, by SPDX identifier."""
 
+import re
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 # What a licence asks of someone who reuses the text, from least to most.
@@ -92,26 +94,42 @@ This Source Code Form is subject to the terms of the Mozilla Public License, v.
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 _GNU_HEADER = """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-{kind} Public License as published by the Free Software Foundation, either version 3 of the
+This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU
+{kind} Public License as published by the Free Software Foundation, either version {version} of the
 License, or (at your option) any later version.
 
-This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
 even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
 {kind} Public License for more details.
 
-You should have received a copy of the GNU {kind} Public License along with this program. If not,
-see <https://www.gnu.org/licenses/>.
+You should have received a copy of the GNU {kind} Public License along with this {work}. If not,
+{source}.
 """
+_GNU_KINDS = {"AGPL": "Affero General", "GPL": "General", "LGPL": "Lesser General"}
+_FSF = "write to the Free Software Foundation, Inc."
+_GNU_SOURCES = (
+    "see <https://www.gnu.org/licenses/>",
+    f"{_FSF}, 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+    f"{_FSF}, 51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+    f"{_FSF}, 59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+    f"{_FSF}, 675 Mass Ave, Cambridge, MA 02139, USA",
+)
+
+
+def _gnu_header(licence: str, work: str = "program", source: str = _GNU_SOURCES[0]) -> str:
+    stem, version = licence.removesuffix(".0").split("-")
+    return _GNU_HEADER.format(kind=_GNU_KINDS[stem], version=version, work=work, source=source)
+
+
 FULL_TEXTS = {
     "0BSD": _ISC.format(condition=""),
-    "AGPL-3.0": _GNU_HEADER.format(kind="Affero General"),
+    "AGPL-3.0": _gnu_header("AGPL-3.0"),
     "Apache-2.0": _APACHE_HEADER,
     "BSD-2-Clause": _BSD.format(third_clause=""),
     "BSD-3-Clause": _BSD.format(third_clause=_BSD_THIRD_CLAUSE),
-    "GPL-3.0": _GNU_HEADER.format(kind="General"),
+    "GPL-3.0": _gnu_header("GPL-3.0"),
     "ISC": _ISC.format(condition=_ISC_CONDITION),
-    "LGPL-3.0": _GNU_HEADER.format(kind="Lesser General"),
+    "LGPL-3.0": _gnu_header("LGPL-3.0"),
     "MIT": _MIT,
     "MPL-2.0": _MPL_HEADER,
     "Zlib": _ZLIB,
@@ -156,6 +174,15 @@ _VERSIONED_FORMS = (
 )
 
 
+def _long_texts(licence: str) -> list[str]:
+    """A licence's text from ``licence_texts``, if any, with and without its advice on use."""
+    file = files(__package__) / "licence_texts" / f"{licence}.txt"
+    if not file.is_file():
+        return []
+    text = file.read_text(encoding="utf-8")
+    return [text, *re.findall(r"(?s)\A.*END OF TERMS AND CONDITIONS", text)]
+
+
 def known_texts() -> Iterator[tuple[str, str, str]]:
     """Every known wording as (licence, terms, text): full texts, SPDX tags and short notices."""
     yield "LicenseRef-All-Rights-Reserved", "reserved", "All rights reserved."
@@ -170,3 +197,8 @@ def known_texts() -> Iterator[tuple[str, str, str]]:
                 yield licence, terms, f"{subject}{verb} {form.format(name=name, version=spelt)}."
             if licence in FULL_TEXTS:
                 yield licence, terms, FULL_TEXTS[licence]
+            if stem in _GNU_KINDS:
+                for work, source in product(("program", "library"), _GNU_SOURCES):
+                    yield licence, terms, _gnu_header(licence, work, source)
+            for text in _long_texts(licence):
+                yield licence, terms, text

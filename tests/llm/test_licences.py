@@ -1,6 +1,7 @@
 import random
 import textwrap
 from collections import defaultdict
+from importlib.resources import files
 from itertools import combinations_with_replacement
 
 from adweave.llm.licence_catalogue import FULL_TEXTS, known_texts
@@ -58,6 +59,26 @@ def test_full_texts_are_found_inside_longer_documents(spark):
     assert [[(*match.values(),) for match in matches] for _, matches in found] == [expected, []]
 
 
+def test_long_licences_match_whole_and_by_their_headers(spark):
+    names = """
+        Apache-2.0 CC-BY-3.0 CC-BY-4.0 CC-BY-SA-3.0 CC-BY-SA-4.0 CC0-1.0 GPL-2.0 GPL-3.0 LGPL-2.1
+        LGPL-3.0 MPL-2.0 Unlicense
+    """.split()
+    folder = files("adweave.llm") / "licence_texts"
+    texts = {name: (folder / f"{name}.txt").read_text(encoding="utf-8") for name in names}
+    cases = [(text, [name]) for name, text in texts.items()]
+    for name in ("Apache-2.0", "GPL-3.0"):
+        cases.append(("".join(texts[name].partition("END OF TERMS AND CONDITIONS")[:2]), [name]))
+    for name in ("GPL-2.0", "LGPL-2.1"):
+        header = texts[name].split("<name of author>")[1].split("Also add")[0]
+        cases.append((textwrap.indent(COPYRIGHT + header, "# ") + "make all", [name]))
+    # This change of wording is made up for the test.
+    cases.append((texts["LGPL-3.0"].replace("You may convey", "You may not convey"), []))
+    docs = documents(spark, enumerate(text for text, _ in cases))
+    found = rows(scan_licences(docs, builtin_catalogue(spark)), "doc_id", "licences")
+    assert [licences for _, licences in found] == [licences for _, licences in cases]
+
+
 def test_the_matches_are_those_of_all_runs_of_lines(spark):
     rng = random.Random(0)
 
