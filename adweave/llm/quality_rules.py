@@ -34,26 +34,29 @@ _WINDOW_WORDS = 3
 class Rule:
     """Bounds the ratio of two counts of ``text_statistics``.
 
-    A group's fences lie ``reach`` interquartile ranges beyond its quartiles, and at least
-    ``slack``, since most documents have no symbol or repeated line at all.
+    A group's fences lie ``reach`` interquartile ranges beyond its quartiles. Those often
+    coincide, since most documents have no symbol or repeated line at all. So the range is at least
+    what one occurrence, which adds ``step`` to the count, makes of the group's median document.
+    A caller may also ask for a fixed least margin, the ``slack``.
     """
 
     name: str
     count: str
     per: str
-    slack: float
+    slack: float = 0.0
     two_sided: bool = False
     reach: float = 3.0
+    step: int = 1
 
     def value(self) -> Column:
         return F.try_divide(self.count, self.per)
 
 
 RULES = (
-    Rule("word_length", "word_chars", "n_words", slack=1.5, two_sided=True),
-    Rule("symbols", "n_symbols", "n_words", slack=0.1),
-    Rule("duplicate_lines", "n_dup_lines", "n_lines", slack=0.3),
-    Rule("repetition", "n_repeat_words", "n_words", slack=0.3),
+    Rule("word_length", "word_chars", "n_words", two_sided=True),
+    Rule("symbols", "n_symbols", "n_words"),
+    Rule("duplicate_lines", "n_dup_lines", "n_lines"),
+    Rule("repetition", "n_repeat_words", "n_words", step=2 * _WINDOW_WORDS),
 )
 
 
@@ -127,8 +130,13 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def quantile_sketches(statistics: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Per language, source and ``rule``: the ``count`` of documents in each ``bin``."""
-    values = F.create_map(*(part for rule in rules for part in (F.lit(rule.name), rule.value())))
+    """Per language, source and ``rule``: the ``count`` of documents in each ``bin``.
+
+    The counts that the rules divide by are sketched too, under their own names.
+    """
+    measures = {rule.per: F.col(rule.per) for rule in rules}
+    measures |= {rule.name: rule.value() for rule in rules}
+    values = F.create_map(*(part for name in measures for part in (F.lit(name), measures[name])))
     bin_no = F.ceil(F.ln(F.greatest("value", F.lit(SMALLEST))) / math.log(BIN_RATIO))
     return (
         statistics.select(*GROUP, F.explode(values).alias("rule", "value"))
@@ -144,7 +152,7 @@ def merge_sketches(sketches: DataFrame, keys: Sequence[str] = GROUP) -> DataFram
 
 
 def _quartiles(sketches: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Per ``keys`` and rule: a struct of the number of documents and their two quartiles."""
+    """Per ``keys`` and rule: a struct of the number of documents and their three quartiles."""
     sketch = Window.partitionBy(*keys, "rule")
     share = F.sum("count").over(sketch.orderBy("bin")) / F.sum("count").over(sketch)
 
@@ -152,9 +160,8 @@ def _quartiles(sketches: DataFrame, keys: Sequence[str], name: str) -> DataFrame
         bin_no = F.min(F.when(F.col("share") >= rank, F.col("bin")))
         return F.pow(F.lit(BIN_RATIO), bin_no) * 2 / (BIN_RATIO + 1)
 
-    summary = F.struct(
-        F.sum("count").alias("documents"), quantile(0.25).alias("q1"), quantile(0.75).alias("q3")
-    )
+    quartiles = (quantile(number / 4).alias(f"q{number}") for number in (1, 2, 3))
+    summary = F.struct(F.sum("count").alias("documents"), *quartiles)
     ranked = merge_sketches(sketches, keys).withColumn("share", share)
     return ranked.groupBy(*keys, "rule").agg(summary.alias(name))
 
@@ -177,15 +184,16 @@ def adaptive_thresholds(
     )
 
     def fence(rule: Rule) -> Column:
-        q1, q3 = F.col("chosen.q1"), F.col("chosen.q3")
-        margin = F.greatest(rule.reach * (q3 - q1), F.lit(rule.slack))
+        q1, q3 = (F.col("chosen")[rule.name][quartile] for quartile in ("q1", "q3"))
+        occurrence = rule.step / F.col("chosen")[rule.per]["q2"]
+        margin = F.greatest(rule.reach * F.greatest(q3 - q1, occurrence), F.lit(rule.slack))
         low = q1 - margin if rule.two_sided else F.lit(-math.inf)
         bounds = F.struct(low.alias("low"), (q3 + margin).alias("high"))
-        return F.when(F.col("rule") == rule.name, bounds)
+        return F.struct(F.lit(rule.name), bounds)
 
-    entries = F.collect_list(F.struct("rule", F.coalesce(*map(fence, rules))))
-    fences = F.map_from_entries(entries).alias("fences")
-    return levels.withColumn("chosen", chosen).groupBy(*GROUP).agg(fences)
+    by_measure = F.map_from_entries(F.collect_list(F.struct("rule", chosen))).alias("chosen")
+    fences = F.map_from_entries(F.array(*map(fence, rules))).alias("fences")
+    return levels.groupBy(*GROUP).agg(by_measure).select(*GROUP, fences)
 
 
 def apply_quality_rules(

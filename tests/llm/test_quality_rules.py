@@ -61,6 +61,18 @@ def test_what_is_normal_depends_on_the_source(spark):
     assert failed == [(doc_id, False, ["symbols"]) for doc_id in (900, 901, 903)]
 
 
+def test_fences_follow_the_group_where_its_quartiles_coincide(spark):
+    def text(words: int, symbols: int = 0) -> str:
+        return " ".join(f"{'#' if n < symbols else 'w'}{n:04d}" for n in range(words))
+
+    given = [(n, text(1_000), "en", "books") for n in range(60)]
+    given += [(n, text(50), "en", "notes") for n in range(60, 120)]
+    given += [(900, text(100, 4), "en", "books"), (901, text(100, 4), "en", "notes")]
+    given += [(902, text(1_000, 2), "en", "books")]
+    found = apply_quality_rules(documents(spark, given))
+    assert rows(found.where("NOT kept"), "doc_id", "failed_rules") == [(900, ["symbols"])]
+
+
 def test_the_base_rules_at_their_limits(spark):
     def text(repeated: int, single: int) -> str:
         return " ".join(["again"] * repeated + [f"w{n:04d}" for n in range(single)])
