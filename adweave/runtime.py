@@ -4,7 +4,7 @@ import itertools
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -110,6 +110,21 @@ def task_count(spark: SparkSession) -> int:
     return int(configured or spark.sparkContext.defaultParallelism)
 
 
+def apply_by_key(
+    df: DataFrame, keys: Sequence[str], function: Callable[..., pa.Table], schema: str, *arguments
+) -> DataFrame:
+    """Call ``function(rows, *arguments)`` on each group, which the caller must have bounded.
+
+    The groups are dealt over ``task_count`` tasks, since their bytes say little about their cost.
+    """
+
+    def call(rows: pa.Table) -> pa.Table:
+        return function(rows, *arguments)
+
+    dealt = df.repartition(task_count(df.sparkSession), *keys)
+    return dealt.groupBy(*keys).applyInArrow(call, schema)
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Deal a table out by a unique key ahead of heavy parsing, if its scan leaves cores idle."""
     spark = df.sparkSession
