@@ -74,6 +74,7 @@ class Codec:
     """A compiled tokenizer. Its size depends only on the vocabulary, so tasks can all get a copy.
 
     ``added`` tokens, such as an end-of-text marker, are recognised wherever a text spells them.
+    ``labels`` holds the bytes of every id.
     """
 
     def __init__(
@@ -81,14 +82,15 @@ class Codec:
         vocabulary: Mapping[bytes, int],
         merges: Sequence[tuple[bytes, bytes]],
         added: Mapping[bytes, int] | None = None,
+        splitter: WordSplitter | None = None,
     ):
         added = added or {}
         self._automaton = TokenAutomaton(vocabulary, merges)
-        self._splitter = WordSplitter(added)
+        self._splitter = splitter or WordSplitter(added)
         self._added_labels = pa.array(list(added), pa.large_binary())
         self._added_ids = list(added.values())
         labels = {token: label for label, token in [*vocabulary.items(), *added.items()]}
-        self._labels = pa.array(map(labels.get, range(max(labels) + 1)), pa.large_binary())
+        self.labels = pa.array(map(labels.get, range(max(labels) + 1)), pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts among them."""
@@ -107,38 +109,55 @@ class Codec:
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
         """Emit the labels of the arcs. Unknown ids are skipped and broken UTF-8 becomes U+FFFD."""
-        known = (ids >= 0) & (ids < len(self._labels))
+        known = (ids >= 0) & (ids < len(self.labels))
         places = pa.array(np.where(known, ids, 0).astype(np.int32), mask=~known)
-        data, bounds = raw_bytes(self._labels.take(places))
+        data, bounds = raw_bytes(self.labels.take(places))
         cuts = bounds[offsets].tolist()
         return [str(data[start:end], "utf-8", "replace") for start, end in zip(cuts, cuts[1:])]
 
 
-@lru_cache(maxsize=2)
-def _compiled(tokenizer_json: str) -> Codec:
-    spec, as_byte = json.loads(tokenizer_json), _byte_of_character()
-    _check_supported(spec)
+def tokenizer_path(path: str | None, default_name: str) -> Path:
+    """The given file, or else the one of that name in ``TOKENIZER_DIR``."""
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], default_name))
+
+
+def byte_rules(
+    spec: dict, word_end: bytes = b""
+) -> tuple[dict[bytes, int], list[tuple[bytes, bytes]], dict[bytes, int]]:
+    """A tokenizer file's vocabulary, merges and added tokens, all spelt in bytes.
+
+    If the file marks the ends of words, ``word_end`` takes the place of its mark.
+    """
+    model, as_byte = spec["model"], _byte_of_character()
 
     def label(spelling: str) -> bytes:
-        return spelling.translate(as_byte).encode("latin-1")
+        stem = spelling.removesuffix(model.get("end_of_word_suffix") or "")
+        return stem.translate(as_byte).encode("latin-1") + word_end * (stem != spelling)
 
     added = {token["content"]: token["id"] for token in spec["added_tokens"]}
-    vocabulary, merges = spec["model"]["vocab"], spec["model"]["merges"]
-    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
-    return Codec(
-        {label(text): token for text, token in vocabulary.items() if text not in added},
+    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+    return (
+        {label(text): token for text, token in model["vocab"].items() if text not in added},
         [(label(left), label(right)) for left, right in pairs],
         {text.encode(): token for text, token in added.items()},
     )
 
 
-def load_codec(path: str | None = None) -> Codec:
+@lru_cache(maxsize=2)
+def _compiled(tokenizer_json: str, special_tokens: bool) -> Codec:
+    spec = json.loads(tokenizer_json)
+    _check_supported(spec)
+    vocabulary, merges, added = byte_rules(spec)
+    return Codec(vocabulary, merges, added if special_tokens else None)
+
+
+def load_codec(path: str | None = None, special_tokens: bool = True) -> Codec:
     """Compile a file of the tokenizers library, by default the one in ``TOKENIZER_DIR``.
 
-    Truncation and padding that the file asks for are not applied.
+    Truncation and padding that the file asks for are not applied. Without ``special_tokens``,
+    their strings inside a text are plain text.
     """
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    return _compiled(Path(path).read_text("utf-8"))
+    return _compiled(tokenizer_path(path, DEFAULT_TOKENIZER).read_text("utf-8"), special_tokens)
 
 
 def encode_documents(

@@ -19,14 +19,14 @@ from tokenizers.normalizers import Replace
 
 from adweave.llm.batches import binary_array, raw_bytes
 
-_OTHER, _LETTER, _NUMBER, _SPACE = range(4)
-_CLASS_MEMBERS = {_LETTER: r"\p{L}", _NUMBER: r"\p{N}", _SPACE: r"\s"}
+OTHER, LETTER, NUMBER, SPACE = range(4)
+_CLASS_MEMBERS = {LETTER: r"\p{L}", NUMBER: r"\p{N}", SPACE: r"\s"}
 _CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 
 
 def _character_classes() -> np.ndarray:
     """The class of every code point, in the Unicode version of the tokenizers library."""
-    classes = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
+    classes = np.full(sys.maxunicode + 1, OTHER, np.uint8)
     points = np.r_[:0xD800, 0xE000 : len(classes)].astype("<u4")
     for kind, members in _CLASS_MEMBERS.items():
         sieve = Replace(Regex(f"[^{members}]+"), "")
@@ -54,8 +54,8 @@ class WordSplitter:
         kinds = self._byte_classes(data)
         begins = edge.copy()
         begins[1:-1] |= kinds[1:] != kinds[:-1]
-        _detach_last_spaces(begins, edge, data, kinds == _SPACE)
-        _detach_contractions(begins, edge, data)
+        _detach_last_spaces(begins, edge, data, kinds == SPACE)
+        detach_contractions(begins, edge, data)
         for start, end in literals:
             begins[start + 1 : end] = False
         bounds = np.flatnonzero(begins)
@@ -98,7 +98,8 @@ def _detach_last_spaces(
     begins[wide] = True
 
 
-def _detach_contractions(begins: np.ndarray, edge: np.ndarray, data: np.ndarray) -> None:
+def detach_contractions(begins: np.ndarray, edge: np.ndarray, data: np.ndarray) -> None:
+    """Make a word of each English contraction that begins where a word does."""
     apostrophes = np.flatnonzero((data == ord("'")) & begins[:-1])
     for contraction in _CONTRACTIONS:
         at = apostrophes

@@ -1,9 +1,10 @@
 import os
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from adweave.llm import bpe
+from adweave.llm import bpe, encoders
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +17,26 @@ def tokenizer() -> Tokenizer:
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.DEFAULT_TOKENIZER))
 
 
+@pytest.fixture(scope="session")
+def word_encoder() -> encoders.WordEndEncoder:
+    return encoders.load_word_encoder()
+
+
+@pytest.fixture(scope="session")
+def word_tokenizer() -> Tokenizer:
+    return Tokenizer.from_file(str(bpe.tokenizer_path(None, encoders.DEFAULT_WORD_TOKENIZER)))
+
+
+@pytest.fixture(scope="session")
+def piece_encoder() -> encoders.PieceEncoder:
+    return encoders.load_piece_encoder()
+
+
+@pytest.fixture(scope="session")
+def piece_model() -> SentencePieceProcessor:
+    return SentencePieceProcessor(str(bpe.tokenizer_path(None, encoders.DEFAULT_PIECE_MODEL)))
+
+
 @pytest.fixture
 def tiny_batches(spark):
     """Make groups straddle the batches that tasks receive."""
