@@ -1,14 +1,28 @@
-"""The operators as jobs over the stored ``documents`` and ``conversations`` of a data folder.
+"""The operators as jobs over a data folder's ``documents``, ``conversations`` and ``embeddings``.
 
 Where an operator's output is bulky, its job returns digests by which a run can be audited.
 """
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adweave.llm import bpe, chat, language, language_model, licences, quality_classifier
+from adweave.llm import (
+    alignment,
+    best_fit,
+    bpe,
+    chat,
+    encoders,
+    language,
+    language_model,
+    licences,
+    quality_classifier,
+)
 from adweave.llm.documents import in_fold
 from adweave.llm.exact_duplicates import exact_duplicates
+from adweave.llm.hard_negatives import MiningSettings, mine_hard_negatives
 from adweave.llm.minhash import Similarity
 from adweave.llm.near_duplicates import near_duplicates
 from adweave.llm.packing import pack_documents
@@ -25,6 +39,10 @@ def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "conversations"))
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "embeddings"))
+
+
 def _on_all_cores(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_documents(spark, data_dir), "doc_id")
 
@@ -115,6 +133,53 @@ def token_round_trip(
     )
 
 
+def hard_negatives(
+    spark: SparkSession,
+    data_dir: str,
+    anchor_every: int = 100,
+    settings: MiningSettings = MiningSettings(),
+) -> DataFrame:
+    """Mine training triples for the vectors whose id is a multiple of ``anchor_every``."""
+    is_anchor = F.col("vec_id") % anchor_every == 0
+    return mine_hard_negatives(read_embeddings(spark, data_dir), is_anchor, settings)
+
+
+def _group_digests(found: alignment.Alignment) -> pa.Array:
+    spellings = (text.as_buffer() for text in alignment.AS_TEXT.column(found))
+    return pa.array([hashlib.sha256(text).hexdigest() if text.size else "" for text in spellings])
+
+
+def token_alignment(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_file: str | None = None,
+    piece_model: str | None = None,
+) -> DataFrame:
+    """Align each document's tokens under two tokenizers, and rate its links by the whole corpus."""
+    docs = _on_all_cores(spark, data_dir)
+    codec = bpe.load_codec(tokenizer_file, special_tokens=False)
+    aligner = alignment.Aligner(codec, encoders.load_piece_encoder(piece_model))
+    pairs = alignment.count_linked_pairs(docs, aligner)
+    digests = alignment.GroupFormat("string", _group_digests)
+    found = alignment.align_documents(docs, aligner, pairs, digests)
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def best_fit_plan(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_file: str | None = None,
+    window: int = 2048,
+    end_id: int = 0,
+    search: best_fit.Search = best_fit.Search(),
+) -> DataFrame:
+    """Pack all documents, uncut where they fit, into as few sequences as a search can find."""
+    docs, encoder = _on_all_cores(spark, data_dir), encoders.load_word_encoder(tokenizer_file)
+    pieces = best_fit.cut_documents(docs, encoder, window, end_id, bpe.AS_BYTES)
+    checksums = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    return best_fit.pack_pieces(checksums, window, search)
+
+
 JOBS = (
     formatted_conversations,
     licence_scan,
@@ -126,4 +191,7 @@ JOBS = (
     language_model_scores,
     packing_plan,
     token_round_trip,
+    hard_negatives,
+    token_alignment,
+    best_fit_plan,
 )
