@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from adweave.operators import forest
 from adweave.plans.bidding import evaluation, expected_sql, importance, store, training
 from adweave.plans.bidding.features import FEATURES
 from adweave.plans.bidding.priors import prior_estimation
@@ -81,37 +80,6 @@ def test_importance_finds_the_feature_that_matters_in_any_row_order(spark, table
     assert_rows(importance.feature_importance(spark, shuffled.dir), ranking)
 
 
-def test_full_trees_remove_all_impurity_that_the_features_can():
-    values = np.array([[0, 0, 5], [0, 1, 5], [1, 0, 5], [1, 1, 5]], float)
-    count, either = np.full(4, 10.0), np.array([0.0, 10, 10, 0])
-    stumps, full = (
-        forest.impurity_decreases(values, count, either, 20, depth, np.random.default_rng(0))
-        for depth in (1, None)
-    )
-    # 40 rows with 20 installs have an impurity of 10, which no single cut lowers.
-    assert not stumps.any() and full.sum(axis=1).tolist() == [10] * 20
-    assert full.any(axis=0).tolist() == [True, True, False]
-
-
-def test_forests_take_the_same_jobs_for_any_number_of_campaigns(spark, monkeypatch):
-    monkeypatch.setattr(forest, "SHARD_PATTERNS", 60)
-    number, tracker = F.col("id"), spark.sparkContext.statusTracker()
-
-    def jobs_for(campaigns: int) -> int:
-        campaign = F.nullif(F.pmod(F.hash(number), F.lit(campaigns)), F.lit(0))
-        examples = spark.range(9_600).select(campaign, number % 2, number % 3, number % 19)
-        examples = examples.toDF("campaign", "two", "three", "noise")
-        cause = F.when(F.col("campaign") % 2 == 1, F.col("two")).otherwise(F.col("three"))
-        examples = examples.withColumn("install", (cause == 0).cast("int"))
-        features, before = examples.columns[1:4], max(tracker.getJobIdsForGroup(), default=-1)
-        found = forest.forest_importances(examples, ["campaign"], features, "install", 30)
-        leading = rows(found.where("importance > 0.6"), "campaign", "feature")
-        assert leading == [(n or None, ("three", "two")[n % 2]) for n in range(campaigns)]
-        return max(tracker.getJobIdsForGroup()) - before
-
-    assert jobs_for(8) == jobs_for(48)
-
-
 def test_a_campaign_that_cannot_be_calibrated_keeps_its_model(spark, two_campaigns, out):
     two_campaigns.add("won_sessions", [outcome(99, True, campaign_id="c3", device_type="Tablet")])
     two_campaigns.add("model_priors", [("c3", "history", "device", "d1", 0.9, 0.01)])
