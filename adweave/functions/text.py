@@ -1,7 +1,7 @@
 """Parsers and printers for the lists, numbers and records that arrive as text."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -81,3 +81,9 @@ def is_blank(text: Column) -> Column:
 
 def empty_to_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
+
+
+def one_of(column: str, values: Iterable[str]) -> Column:
+    """Like ``isin`` for at least one text, but built in one call to the JVM, however many."""
+    literals = ", ".join(f"string(X'{value.encode().hex()}')" for value in values)
+    return F.expr(f"`{column}` IN ({literals})")

@@ -1,119 +1,85 @@
-"""CSV files of users as vendors deliver them: converting them and joining them to our users."""
+"""Converting the CSV files that vendors deliver, each to a typed Parquet dataset of its own.
 
-from collections import defaultdict
-from collections.abc import Sequence
+A file's *layout* is its header with the types that fit its values. All files are profiled in one
+scan, and those of one layout share one write.
+"""
+
+from collections.abc import Iterable
 from functools import partial, reduce
-from itertools import batched, starmap
-from typing import NamedTuple
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from adweave.functions.dates import parse_iso_date
-from adweave.functions.text import parse_integer, parse_number
+from adweave.functions.text import one_of
 from adweave.jobs import job
-from adweave.runtime import checkpoint, output_root, run_concurrently, small_frame, temporary_tables
+from adweave.runtime import checkpoint, output_root, run_concurrently, small_frame, temporary_folder
 from adweave.sources import files
 from adweave.sources.csv_files import (
     NAMED_FOLDER,
-    CsvFile,
+    RECORD_COUNT,
+    CsvFiles,
+    Landing,
     field_at,
-    list_csv_files,
     profile_fields,
-    read_headers,
-    read_records,
     unique_names,
 )
-from adweave.sources.schemas import SCHEMAS
 from adweave.sources.sinks import write_table
 
-# So many files share one Spark plan.
-FILES_PER_PASS = 64
-
-# The columns that vendors have agreed to, with the parser of those that are not text.
-VENDOR_COLUMNS = {
-    "user_id": None,
-    "platform": None,
-    "audience": None,
-    "opens": parse_integer,
-    "spend": parse_number,
-    "last_seen": parse_iso_date,
-}
-
-_CONVERSION_SCHEMA = """
-    file_name string, column_names array<string>, records bigint, null_cells bigint,
-    csv_bytes bigint, parquet_bytes bigint
-"""
-_JOINED_SCHEMA = """
-    file_name string, user_id string, platform string, audience string, opens bigint, spend double,
-    last_seen date, apps string, impressions bigint, installs bigint
-"""
-
+_FIGURES = "file_name string, records bigint, null_cells bigint, parquet_bytes bigint"
 
-def _outputs(spark: SparkSession, folder: str) -> dict[str, str]:
-    """The output folders that were begun, by the name of their input file."""
-    names = files.list_names(spark, folder)
-    return {unquote(name.removeprefix(NAMED_FOLDER)): f"{folder}/{name}" for name in names}
 
+def write_per_file(rows: DataFrame, without_rows: Iterable[str], folder: str) -> list[str]:
+    """Replace the dataset of every ``file_name`` in one write.
 
-def _write_per_file(rows: DataFrame, names: Sequence[str], folder: str) -> dict[str, str]:
-    """Replace the outputs of files that have the same columns in one write, and mark them done.
-
-    A file without rows gets an empty dataset. Returns the outputs' folders by file name.
+    The files ``without_rows`` get empty datasets, whose paths are returned.
     """
-    spark = rows.sparkSession
-    outputs = {name: f"{folder}/{NAMED_FOLDER}{files.escaped(spark, name)}" for name in names}
-    old_parts = {name: files.list_names(spark, path) for name, path in outputs.items()}
+    spark, nothing = rows.sparkSession, rows.drop("file_name").limit(0)
     writer = rows.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(folder, mode="overwrite", partitionBy="file_name")
-    for name, path in outputs.items():
-        if files.list_names(spark, path) == old_parts[name]:
-            write_table(rows.drop("file_name").limit(0), path)
-        files.mark_done(spark, path)
-    return outputs
-
-
-class _Layout(NamedTuple):
-    header: tuple[str, ...]
-    types: tuple[str, ...]
+    paths = [f"{folder}/{NAMED_FOLDER}{files.escaped(spark, name)}" for name in without_rows]
+    run_concurrently(spark, (partial(write_table, nothing, path) for path in paths))
+    return paths
 
 
-def _layouts(spark: SparkSession, batch: Sequence[CsvFile]) -> dict[_Layout, list[CsvFile]]:
-    """Group files by their header and the types that fit their values, in one pass for each."""
-    headers, layouts = read_headers(spark, batch), defaultdict(list)
-    profile = profile_fields(read_records(spark, *batch))
-    profile = profile.where(F.col("column_no") <= max(map(len, headers)))
-    found = {(row.file_name, row.column_no): row.storage_type for row in profile.collect()}
-    for file, header in zip(batch, headers):
-        types = (found.get((file.name, position + 1), "string") for position in range(len(header)))
-        layouts[_Layout(tuple(header), tuple(types))].append(file)
-    return layouts
+def _layouts(delivered: CsvFiles) -> DataFrame:
+    """Per ``header`` and ``types``: its files' ``names`` and ``paths``, and the ``empty`` ones."""
+    by_column = F.map_from_entries(F.collect_list(F.struct("column_no", "storage_type")))
+    profiles = profile_fields(delivered.records).groupBy("file_name").agg(by_column.alias("found"))
+    found, name = F.col("found"), F.col("file_name")
+    types = F.transform("header", lambda _, place: F.coalesce(found[place + 1], F.lit("string")))
+    return (
+        delivered.headers.join(profiles, "file_name", "left")
+        .groupBy("header", types.alias("types"))
+        .agg(
+            F.collect_list(name).alias("names"),
+            F.flatten(F.collect_list("paths")).alias("paths"),
+            F.collect_list(F.when(found[RECORD_COUNT].isNull(), name)).alias("empty"),
+        )
+    )
 
 
-def _convert(spark: SparkSession, layout: _Layout, alike: list[CsvFile], folder: str) -> DataFrame:
-    """Write the datasets of files with one layout, and return their figures to be added up."""
+def _convert(records: DataFrame, layout: Row, folder: str) -> DataFrame:
+    """Write the datasets of one layout, and give the figures of what reads back from them."""
+    spark, names = records.sparkSession, unique_names(layout.header, ["file_name", "_metadata"])
     columns = (
-        field_at(n).cast(layout.types[n]).alias(name, metadata={"header": layout.header[n]})
-        for n, name in enumerate(unique_names(layout.header, taken=["file_name"]))
+        field_at(place).cast(kind).alias(name, metadata={"header": title})
+        for place, (name, title, kind) in enumerate(zip(names, layout.header, layout.types))
     )
-    typed = read_records(spark, *alike).select(*columns, "file_name")
-    outputs = _write_per_file(typed, [file.name for file in alike], folder)
-
-    def stored_bytes(file: CsvFile) -> int:
-        return sum(part.size for part in files.list_folder(spark, outputs[file.name]))
+    typed = records.where(one_of("file_path", layout.paths)).select(*columns, "file_name")
+    empty = zip(layout.empty, write_per_file(typed, layout.empty, folder))
 
-    sizes = [(file.name, layout.header, 0, 0, file.size, stored_bytes(file)) for file in alike]
-    cells = [f"c{position}" for position in range(len(layout.header))]
+    cells = [f"c{place}" for place in range(len(names))]
     nulls = F.size(F.array_remove(F.array(*map(F.isnull, cells)), False))
-    return (
-        spark.read.schema(typed.schema)
-        .option("basePath", folder)
-        .parquet(*map(files.literal, outputs.values()))
-        .toDF(*cells, "file_name")
-        .select("file_name", F.lit(1).alias("records"), nulls.alias("null_cells"))
-        .unionByName(small_frame(spark, sizes, _CONVERSION_SCHEMA), allowMissingColumns=True)
+    stored = spark.read.schema(typed.schema).parquet(files.literal(folder))
+    return checkpoint(
+        stored.where(one_of("file_name", layout.names))
+        .select("*", "_metadata.file_path", "_metadata.file_size")
+        .toDF(*cells, "file_name", "part", "bytes")
+        .groupBy("file_name", "part", "bytes")
+        .agg(F.count("*").alias("records"), F.sum(nulls).alias("nulls"))
+        .groupBy("file_name")
+        .sum("records", "nulls", "bytes")
+        .union(small_frame(spark, ((n, 0, 0, files.size(spark, at)) for n, at in empty), _FIGURES))
     )
 
 
@@ -124,91 +90,13 @@ def csv_to_parquet(spark: SparkSession, csv_dir: str, out_dir: str | None = None
     Types are inferred from all of a file's values, so typing never turns one into null.
     """
     folder = f"{output_root(spark, out_dir)}/converted"
-    reports = small_frame(spark, [], _CONVERSION_SCHEMA)
-    totals = [F.max("column_names"), *map(F.sum, reports.columns[2:])]
-    for batch in batched(list_csv_files(spark, csv_dir), FILES_PER_PASS):
-        layouts = _layouts(spark, batch).items()
-        parts = run_concurrently(spark, (partial(_convert, spark, *own, folder) for own in layouts))
-        figures = reduce(DataFrame.union, parts).groupBy("file_name").agg(*totals)
-        reports = reports.union(checkpoint(figures))
-    return reports
-
-
-def _other_columns(header: list[str]) -> dict[str, int]:
-    """The positions of a file's columns beyond the agreed ones, by names that clash with none."""
-    used = {header.index(name) for name in VENDOR_COLUMNS if name in header}
-    taken = ["file_name", *VENDOR_COLUMNS, *StructType.fromDDL(SCHEMAS["user_histories"]).names]
-    return {name: at for at, name in enumerate(unique_names(header, taken)) if at not in used}
-
-
-def _vendor_records(
-    spark: SparkSession, batch: Sequence[CsvFile], headers: Sequence[list[str]]
-) -> DataFrame:
-    """The agreed columns, typed and null if absent, and the ``others`` as a list of text."""
-    positions = (
-        (
-            file.name,
-            [header.index(name) if name in header else None for name in VENDOR_COLUMNS],
-            list(_other_columns(header).values()),
-        )
-        for file, header in zip(batch, headers)
+    with temporary_folder(spark) as scratch:
+        delivered = Landing(spark, csv_dir).read(scratch)
+        layouts = _layouts(delivered).collect()
+        conversions = (partial(_convert, delivered.records, own, folder) for own in layouts)
+        figures = run_concurrently(spark, conversions)
+    return (
+        reduce(DataFrame.union, figures, small_frame(spark, [], _FIGURES))
+        .join(delivered.headers.withColumnRenamed("header", "column_names"), "file_name")
+        .select("file_name", "column_names", "records", "null_cells", "csv_bytes", "parquet_bytes")
     )
-    # One row per file, so at most FILES_PER_PASS.
-    lookup = small_frame(spark, positions, "file_name string, agreed array<int>, rest array<int>")
-
-    def agreed(number: int, name: str) -> Column:
-        text, parse = field_at(F.col("agreed")[number]), VENDOR_COLUMNS[name]
-        return (parse(text) if parse else text).alias(name)
-
-    others = F.transform("rest", field_at).alias("others")
-    records = read_records(spark, *batch).join(F.broadcast(lookup), "file_name")
-    return records.select("file_name", *starmap(agreed, enumerate(VENDOR_COLUMNS)), others)
-
-
-def _join_files(pending: Sequence[CsvFile], users: DataFrame, user_id: Column, folder: str) -> None:
-    """Join the records of all files to the users in one go, and split them again on writing."""
-    spark, passes, layouts = users.sparkSession, [], defaultdict(list)
-    for batch in batched(pending, FILES_PER_PASS):
-        headers = read_headers(spark, batch)
-        passes.append(_vendor_records(spark, batch, headers).withColumn("user_id", user_id))
-        for file, header in zip(batch, headers):
-            layouts[tuple(_other_columns(header))].append(file.name)
-    with temporary_tables(spark) as store:
-        records = reduce(DataFrame.union, map(store, passes[1:]), passes[0])
-        joined = records.join(users.withColumn("user_id", user_id), "user_id")
-        joined = store(joined.sortWithinPartitions("file_name"))
-        for others, names in layouts.items():
-            spelt_out = (F.col("others")[at].alias(name) for at, name in enumerate(others))
-            own = joined.where(F.col("file_name").isin(names))
-            _write_per_file(own.select(*joined.drop("others").columns, *spelt_out), names, folder)
-
-
-@job
-def incremental_user_file_join(
-    spark: SparkSession,
-    landing_dir: str,
-    user_table: str,
-    out_dir: str | None = None,
-    fold_case: bool = True,
-) -> DataFrame:
-    """Join each newly arrived CSV file to the user table, by default ignoring the case of ids.
-
-    Every file gets its own output, with all columns of both sides. A file is done once its output
-    is marked, so a rerun skips it and a half-written one is redone. Returns all outputs so far.
-    """
-    folder = f"{output_root(spark, out_dir)}/joined_user_files"
-    users = spark.read.schema(SCHEMAS["user_histories"]).parquet(user_table)
-    user_id = F.lower("user_id") if fold_case else F.col("user_id")
-
-    def finished() -> dict[str, str]:
-        outputs = _outputs(spark, folder).items()
-        return {name: path for name, path in outputs if files.is_done(spark, path)}
-
-    if pending := list_csv_files(spark, landing_dir, handled=finished()):
-        _join_files(pending, users, user_id, folder)
-
-    nothing = small_frame(spark, [], _JOINED_SCHEMA)
-    if not (paths := [files.literal(path) for path in finished().values()]):
-        return nothing
-    stored = spark.read.schema(nothing.schema).option("basePath", folder).parquet(*paths)
-    return stored.select(nothing.columns)

@@ -3,102 +3,154 @@
 A file may also be delivered as a folder of consecutive pieces, of which only the first has the
 header. Such a folder counts once it holds a ``_SUCCESS`` marker. If it is called
 ``file_name=<name>``, as Spark's partitioned writers do, the name is percent-encoded and can be any.
+
+All files are read by one text scan. Which line belongs to which file, and what its header is, is
+kept in a table, so the plans are the same for any number of files.
 """
 
 import logging
-from collections.abc import Container, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
-from urllib.parse import unquote
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adweave.functions.dates import parse_iso_date
 from adweave.functions.text import BOOLEAN, INTEGER, NUMBER, csv_fields, empty_to_null
-from adweave.runtime import output_root
+from adweave.operators.joins import broadcast_if_small
+from adweave.runtime import checkpoint, small_frame
 from adweave.sources import files
 
 # The profile row of this column number counts a file's records.
 RECORD_COUNT = 0
 NAMED_FOLDER = "file_name="
 
+_MARKED = "entry string, is_marked boolean"
 _log = logging.getLogger(__name__)
 
 
-class CsvFile(NamedTuple):
-    name: str
-    pieces: list[str]
-    size: int
+class CsvFiles(NamedTuple):
+    headers: DataFrame
+    """Per ``file_name``: the fields of its ``header``, its ``csv_bytes`` and its ``paths``."""
+    records: DataFrame
+    """``file_name``, ``file_path`` and ``fields`` of every non-empty line after a file's first."""
 
 
-def _name_of(entry: files.Entry) -> str:
-    is_escaped = entry.is_folder and entry.name.startswith(NAMED_FOLDER)
-    return unquote(entry.name.removeprefix(NAMED_FOLDER)) if is_escaped else entry.name
+def _percent_decoded(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
-def _pieces(spark: SparkSession, entry: files.Entry) -> list[files.Entry]:
-    if entry.is_folder:
-        return files.list_folder(spark, entry.path) if files.is_done(spark, entry.path) else []
-    if not entry.name.startswith(files.HIDDEN):
-        return [entry]
-    if entry.name.lower().endswith(".csv"):
-        # Spark's readers refuse such a name, so they are given a copy.
-        return [entry._replace(path=files.copy(spark, entry.path, output_root(spark, None)))]
-    return []
+class Landing:
+    """A folder in which files are delivered. An *entry* is the name of a file or folder in it."""
 
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, str(folder).rstrip("/")
+        self._depth = files.depth(spark, self.folder)
 
-def list_csv_files(spark: SparkSession, folder: str, handled: Container[str] = ()) -> list[CsvFile]:
-    """The completely delivered, non-empty files of a folder, but for those already ``handled``.
+    def hidden_entries(self) -> list[str]:
+        """The files that Spark's readers pass over, since their names begin with ``_`` or ``.``.
 
-    A file whose name begins with ``_`` or ``.`` is taken for a marker or an upload in progress
-    unless it ends in ``.csv``. Whatever is passed over is logged.
-    """
-    found = []
-    for entry in files.list_folder(spark, folder, hidden=True):
-        if (name := _name_of(entry)) in handled:
-            continue
-        pieces = _pieces(spark, entry)
-        if paths := [files.literal(piece.path) for piece in pieces if piece.size]:
-            found.append(CsvFile(name, paths, sum(piece.size for piece in pieces)))
-        elif name != files.DONE_MARKER:
-            _log.warning("Passing over %s, which is hidden, empty or still arriving.", entry.path)
-    return found
-
-
-def _lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """Lines end at a line feed. A carriage return is dropped there and is text anywhere else."""
-    lines, line = spark.read.text(list(paths), lineSep="\n"), F.col("value")
-    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return lines.select(bare.alias("value"), "_metadata.file_block_start")
-
-
-def read_headers(spark: SparkSession, csv_files: Sequence[CsvFile]) -> list[list[str]]:
-    """The fields of each file's first line, from one pass over the files' first blocks."""
-
-    def header(file: CsvFile) -> DataFrame:
-        first_block = _lines(spark, file.pieces[0]).where(F.col("file_block_start") == 0)
-        first_line = first_block.where(F.monotonically_increasing_id() == 0)
-        return first_line.select(F.lit(file.name).alias("file_name"), "value")
-
-    headers = reduce(DataFrame.union, map(header, csv_files))
-    found = dict(headers.select("file_name", csv_fields(F.col("value"))).collect())
-    return [found[file.name] for file in csv_files]
-
-
-def read_records(spark: SparkSession, *csv_files: CsvFile) -> DataFrame:
-    """``file_name`` and ``fields`` of every non-empty line after a file's first."""
-
-    def records(file: CsvFile) -> DataFrame:
-        first, *rest = file.pieces
-        # Row 0 of the scan is the header. A later line with the same text is a record.
-        lines = _lines(spark, first).where(F.monotonically_increasing_id() > 0)
-        if rest:
-            lines = lines.union(_lines(spark, *rest))
-        return lines.withColumn("file_name", F.lit(file.name))
-
-    lines = reduce(DataFrame.union, map(records, csv_files)).where(F.col("value") != "")
-    return lines.select("file_name", csv_fields(F.col("value")).alias("fields"))
+        Unless one ends in ``.csv``, it is taken for a marker or an upload in progress, and logged.
+        """
+        entries = files.matching(self.spark, self.folder, f"[{''.join(files.HIDDEN)}]*")
+        wanted = [entry for entry in entries if entry.lower().endswith(".csv")]
+        if others := sorted({*entries} - {*wanted, files.DONE_MARKER}):
+            _log.warning("Passing over the hidden files %s in %s.", others, self.folder)
+        return wanted
+
+    def is_complete(self, folder_entry: str) -> bool:
+        return files.is_done(self.spark, f"{self.folder}/{folder_entry}")
+
+    def arrivals(self, files_per_batch: int) -> DataFrame:
+        """A stream with the ``entry`` of each arriving file or piece, and if that ``is_folder``."""
+        # By default Spark ignores files that are a week older than the newest, such as backfills.
+        reader = self.spark.readStream.format("binaryFile").options(
+            recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+        )
+        reader.schema("path string, modificationTime timestamp, length bigint, content binary")
+        listed = reader.load(files.literal(self.folder)).select("_metadata.file_path")
+        return self._placed(listed).where(~F.col("is_hidden")).select("entry", "is_folder")
+
+    def read(self, scratch: str, entries: Sequence[str] | None = None) -> CsvFiles:
+        """Read the given complete entries, or else all that are complete. Empty files are left out.
+
+        Hidden files are read from copies, which are made in the folder ``scratch``.
+        """
+        if entries is None:
+            markers = files.matching(self.spark, self.folder, f"*/{files.DONE_MARKER}")
+            complete = [marker.partition("/")[0] for marker in markers]
+            hidden, paths = self.hidden_entries(), [self.folder]
+        else:
+            complete, hidden = entries, [e for e in entries if e.startswith(files.HIDDEN)]
+            paths = [f"{self.folder}/{e}" for e in entries if not e.startswith(files.HIDDEN)]
+        scans = [self._scan(paths, complete)] if paths else []
+        if hidden:
+            copies = [NAMED_FOLDER + quote(entry) for entry in hidden]
+            for entry, copy in zip(hidden, copies):
+                files.copy(self.spark, f"{self.folder}/{entry}", f"{scratch}/{copy}/0")
+            scans.append(Landing(self.spark, scratch)._scan([scratch], copies))
+        return _with_headers(*(reduce(DataFrame.union, frames) for frames in zip(*scans)))
+
+    def _placed(self, paths: DataFrame) -> DataFrame:
+        """Add to each ``file_path`` its ``entry`` and ``file_name``, and drop deeper ones."""
+        from_root = F.split(F.regexp_replace("file_path", "^[^/]*(//[^/]*)?", ""), "/")
+        names, entry = F.slice(from_root, self._depth + 2, 3), F.col("entry")
+        is_named = F.col("is_folder") & entry.startswith(NAMED_FOLDER)
+        spelt = _percent_decoded(F.substr(entry, F.lit(len(NAMED_FOLDER) + 1)))
+        return (
+            paths.where(F.size(names) <= 2)
+            .withColumns({"entry": _percent_decoded(names[0]), "is_folder": F.size(names) == 2})
+            .withColumn("is_hidden", F.left(entry, F.lit(1)).isin(*files.HIDDEN))
+            .withColumn("file_name", F.when(is_named, spelt).otherwise(entry))
+        )
+
+    def _scan(self, paths: list[str], complete: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """All lines beneath the paths, and a row for each piece of a complete file.
+
+        Lines end at a line feed. A carriage return is dropped there and is text anywhere else.
+        """
+        reader, line = self.spark.read.option("recursiveFileLookup", True), F.col("value")
+        bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+        place = (f"_metadata.file_{name}" for name in ("path", "size", "block_start"))
+        lines = reader.text([*map(files.literal, paths)], lineSep="\n")
+        lines = lines.select(bare.alias("line"), *place)
+        openings = (
+            lines.where(F.col("file_block_start") == 0)
+            .withColumn("place", F.monotonically_increasing_id())
+            .groupBy("file_path", "file_size")
+            .agg(F.min_by("line", "place").alias("opening"))
+        )
+        marked = small_frame(self.spark, ((entry, True) for entry in complete), _MARKED)
+        pieces = self._placed(openings).join(marked, "entry", "left")
+        return lines, pieces.where("NOT is_hidden AND (is_marked OR NOT is_folder)")
+
+
+def _with_headers(lines: DataFrame, pieces: DataFrame) -> CsvFiles:
+    piece_name = _percent_decoded(F.substring_index("file_path", "/", -1))
+    found = checkpoint(
+        pieces.groupBy("file_name").agg(
+            F.min_by(F.struct("file_path", "opening"), piece_name).alias("first"),
+            F.sum("file_size").alias("csv_bytes"),
+            F.collect_list("file_path").alias("paths"),
+        )
+    )
+    lookup = found.select(F.explode("paths").alias("file_path"), "file_name", "first")
+    line, header = F.col("line"), F.col("first.opening")
+    columns = ["file_name", "file_path", "line"]
+    lines = lines.where(line != "").join(broadcast_if_small(lookup), "file_path")
+
+    # A scan does not number its lines. So all that read like the header go, and all but it return.
+    holds_it = (F.col("file_path") == F.col("first.file_path")) & (F.col("file_block_start") == 0)
+    copies = (F.count("*") - F.max(holds_it.cast("int"))).cast("int").alias("copies")
+    repeats = lines.where(line == header).groupBy(*columns, "file_block_start").agg(copies)
+    repeats = checkpoint(repeats).withColumn("line", F.explode(F.array_repeat(line, "copies")))
+    records = lines.where(line != header).select(columns).union(repeats.select(columns))
+    return CsvFiles(
+        found.select("file_name", csv_fields(header).alias("header"), "csv_bytes", "paths"),
+        records.select("file_name", "file_path", csv_fields(line).alias("fields")),
+    )
 
 
 def field_at(position: int | Column) -> Column:

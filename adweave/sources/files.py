@@ -15,7 +15,6 @@ class Entry(NamedTuple):
     name: str
     path: str
     is_folder: bool
-    size: int
 
 
 def locate(spark: SparkSession, path: str):
@@ -29,30 +28,60 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
-def list_folder(spark: SparkSession, folder: str, hidden: bool = False) -> list[Entry]:
-    """A folder's entries by name, the ``hidden`` ones only if asked. A missing folder has none."""
+def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
+    """A folder's entries by name, but for hidden ones. A missing folder has none."""
     system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     named = ((status.getPath().getName(), status) for status in system.listStatus(location))
     return sorted(
-        Entry(name, f"{folder}/{name}", status.isDirectory(), status.getLen())
+        Entry(name, f"{folder}/{name}", status.isDirectory())
         for name, status in named
-        if hidden or not name.startswith(HIDDEN)
+        if not name.startswith(HIDDEN)
     )
 
 
+def _paths(spark: SparkSession, statuses) -> list[str]:
+    """The paths of a listing, fetched from the JVM in one call, however many."""
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return listing.split("\0") if listing else []
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Just the names of ``list_folder``, fetched from the JVM in one call, however many."""
+    """Just the names of ``list_folder``, at no cost per entry."""
     system, location = locate(spark, folder)
     if not system.exists(location):
         return []
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
-    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
-    names = (path.rpartition("/")[2] for path in listing.splitlines())
+    names = (path.rpartition("/")[2] for path in _paths(spark, system.listStatus(location)))
     return sorted(name for name in names if not name.startswith(HIDDEN))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths within a folder, hidden or not, that match a pattern, at no cost per match."""
+    system, location = locate(spark, f"{literal(folder)}/{pattern}")
+    found, parts = system.globStatus(location), pattern.count("/") + 1
+    paths = [] if found is None else _paths(spark, found)
+    return sorted("/".join(path.split("/")[-parts:]) for path in paths)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system and from its root."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of names that lead from the root to a path."""
+    return locate(spark, qualified(spark, path))[1].depth()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of the files at or beneath a path."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def version(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and times of the files at or beneath a path."""
     system, location = locate(spark, path)

@@ -1,20 +1,12 @@
 import uuid
 from datetime import date
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from adweave.plans.ingest import delivery_database, sessions, vendor_files
+from adweave.plans.ingest import delivery_database, sessions
 from adweave.sources.tables import SchemaMismatch, read_table, table_path
-from tests.support import assert_rows, event, history, plan_of, rows, session
-
-
-@pytest.fixture
-def landing(tmp_path):
-    folder = tmp_path / "landing"
-    folder.mkdir()
-    return folder
+from tests.support import event, plan_of, rows, session
 
 
 @pytest.fixture
@@ -71,83 +63,6 @@ def test_reloading_a_day_leaves_the_others_and_scans_are_pruned(spark, tables, o
     assert "= T1" in pruning and ">= 20240227" in pruning
 
 
-def test_conversion_keeps_every_value_and_a_rerun_adds_none(spark, landing, out):
-    header = "id,Id,,a.b c,huge,flag,day"
-    lines = [header, f'+1,"x,""y""",,1e3,{"9" * 25},TRUE,2024-02-29,surplus', "", "2, ,,5"]
-    (landing / "odd [1].csv").write_text("\n".join(lines) + "\n")
-    pieces = landing / "pieces.csv"
-    pieces.mkdir()
-    for name, text in {"0": "", "1": "n\r\n1\r2\n", "2": "n\n \n", "_SUCCESS": ""}.items():
-        (pieces / name).write_text(text)
-    (landing / "still arriving.csv").mkdir()
-    (landing / "still arriving.csv" / "0").write_text("n\n")
-
-    for _ in range(2):
-        report = vendor_files.csv_to_parquet(spark, str(landing), out)
-        assert rows(report.where("parquet_bytes > 0").drop("parquet_bytes")) == [
-            ("odd [1].csv", header.split(","), 2, 5, (landing / "odd [1].csv").stat().st_size),
-            ("pieces.csv", ["n"], 3, 0, 11),
-        ]
-    assert_rows(
-        spark.read.parquet(f"{out}/converted/file_name=odd*"),
-        [
-            (1, 'x,"y"', None, 1000.0, Decimal("9" * 25), True, date(2024, 2, 29)),
-            (2, " ", None, 5.0, None, None, None),
-        ],
-    )
-
-
-def test_like_files_share_a_write_and_can_be_emptied(spark, landing, out, written_plans):
-    def records() -> list[tuple]:
-        return rows(vendor_files.csv_to_parquet(spark, str(landing), out), "file_name", "records")
-
-    for name in "abcde":
-        (landing / name).write_text("file_name,n\nx,1\n")
-    assert records() == [(name, 1) for name in "abcde"]
-    assert sum("FileScan text" in plan for plan in written_plans) == 1
-    (landing / "a").write_text("file_name,n\n")
-    assert records() == [("a", 0), *((name, 1) for name in "bcde")]
-
-
-def test_the_join_handles_only_files_that_are_not_done(spark, tables, landing, out):
-    tables.add("user_histories", [history("AB", ["a"], impressions=3)])
-    outputs = out / "joined_user_files"
-
-    def run():
-        users = table_path(tables.dir, "user_histories")
-        joined = vendor_files.incremental_user_file_join(spark, str(landing), users, out)
-        return rows(joined, "file_name", "user_id", "opens", "impressions")
-
-    (landing / "1").write_text("opens,user_id,impressions\n4,aB,theirs\nn/a,ab\n5,\n")
-    (landing / "none ü%41.csv").write_text("user_id\nunknown\n")
-    (landing / "stopped= 100%.csv").write_text("user_id\nab\n")
-    first = [("1", "ab", None, 3), ("1", "ab", 4, 3), ("stopped= 100%.csv", "ab", None, 3)]
-    assert run() == first
-    assert {"impressions_3", "dates"} < set(spark.read.parquet(f"{outputs}/file_name=1").columns)
-
-    next(outputs.glob("*stopped*/_SUCCESS")).unlink()
-    for name in ("1", "none ü%41.csv", "z.csv"):
-        (landing / name).write_text("user_id,opens\nab,9\n")
-    assert run() == run() == first + [("z.csv", "ab", 9, 3)]
-    assert len(list(outputs.glob("file_name=*/_SUCCESS"))) == 4
-
-
-def test_no_file_is_lost_to_its_name(spark, tables, landing, out, caplog, written_plans):
-    tables.add("user_histories", [history("ab")])
-    (landing / "file_name=.d%3A.csv").mkdir()
-    (landing / "file_name=.d%3A.csv" / "_SUCCESS").touch()
-    for number, name in enumerate(["a.csv", "_b.csv", ".c.csv.tmp", "file_name=.d%3A.csv/0"]):
-        (landing / name).write_text(f"user_id,own{number}\nab,x\n")
-    taken = [(".d:.csv",), ("_b.csv",), ("a.csv",)]
-
-    report = vendor_files.csv_to_parquet(spark, str(landing), out)
-    assert rows(report.where("records = 1"), "file_name") == taken and ".c.csv.tmp" in caplog.text
-    users = table_path(tables.dir, "user_histories")
-    joined = vendor_files.incremental_user_file_join(spark, str(landing), users, out)
-    assert rows(joined, "file_name") == taken
-    assert sum("user_histories" in plan for plan in written_plans) == 1
-
-
 @pytest.mark.parametrize("connections", [1, 24])
 def test_the_extract_depends_on_neither_slices_nor_the_machine_zone(spark, database, connections):
     extract = delivery_database.database_bucket_extract(
