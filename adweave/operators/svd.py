@@ -29,6 +29,8 @@ SETTLED_GAIN = 0.003
 MAX_PASSES = 20
 
 _NEGLIGIBLE_EIGENVALUE = 1e-13
+# A start is blurred by this share, so that it spans as many directions as a random block.
+_START_NOISE = 1e-3
 _ROWS_PER_PRODUCT = 128
 _GRAMS_PER_SUM = 8
 
@@ -136,11 +138,35 @@ def _spectrum(vectors: DataFrame, tasks: int) -> tuple[np.ndarray, np.ndarray]:
     return values[kept][::-1], directions[:, kept][:, ::-1]
 
 
-def project_rows(entries: DataFrame, rank: int, seed: int = 1) -> DataFrame:
+def _first_block(ids: DataFrame, start: DataFrame | None, width: int, seed: int) -> DataFrame:
+    """A vector per id: the coordinates that ``start`` has, and random numbers for the rest."""
+
+    def noise(place: Column) -> Column:
+        return F.xxhash64(F.lit(seed), "id", place) / 2.0**63
+
+    if start is None:
+        return ids.withColumn("vector", F.transform(indices(F.lit(width)), noise))
+    start = start.toDF("id", "known")
+    squares = start.select(F.explode("known").alias("x")).agg(F.avg(F.col("x") ** 2)).first()[0]
+
+    def coordinate(place: Column) -> Column:
+        known = F.get("known", place) / math.sqrt(squares or 1.0)
+        return F.coalesce(known + _START_NOISE * noise(place), noise(place))
+
+    vector = F.transform(indices(F.lit(width)), coordinate).alias("vector")
+    return checkpoint(ids.join(start, "id", "left").select("id", vector))
+
+
+def project_rows(
+    entries: DataFrame, rank: int, seed: int = 1, start: DataFrame | None = None
+) -> DataFrame:
     """Project the rows of a stored matrix on its leading right singular vectors, uncentred.
 
     ``entries`` is ``(row, column, value)`` with text ids and no zero values. The result is
     ``(id, vector)`` with ``rank`` coordinates, or as many as there are columns if that is fewer.
+
+    ``start`` may be such a result for an earlier version of the matrix, of any rank and with any
+    ids. The less has changed, the fewer passes are needed; they end by the same rule either way.
     """
     entries = entries.toDF("row", "column", "value")
     count, energy, height, breadth = entries.agg(
@@ -152,10 +178,11 @@ def project_rows(entries: DataFrame, rank: int, seed: int = 1) -> DataFrame:
     width = min(rank + min(rank // 2, 100), breadth) + 10
     grid = _grid_size(max(height, breadth), count)
 
-    noise = F.transform(indices(F.lit(width)), lambda i: F.xxhash64(F.lit(seed), "id", i) / 2.0**63)
     ids = entries.select(F.col("row").alias("id")).distinct().repartition(grid * grid, "id")
-    left = ids.withColumn("vector", noise)
-    orthonormalise = np.eye(width)
+    left, orthonormalise = _first_block(ids, start, width, seed), np.eye(width)
+    if start is not None:
+        values, directions = _spectrum(left, grid)
+        orthonormalise = directions / np.sqrt(values)
     transposed = entries.select("column", "row", "value")
 
     def routes(side: DataFrame) -> DataFrame:
@@ -167,7 +194,7 @@ def project_rows(entries: DataFrame, rank: int, seed: int = 1) -> DataFrame:
         for number in range(MAX_PASSES):
             right = _multiply(by_row, forth, left, orthonormalise, grid)
             values, directions = _spectrum(right, grid)
-            captured_before = values[:rank].sum() if number else 0.0
+            captured_before = values[:rank].sum() if number or start is not None else 0.0
             left = _multiply(by_column, back, right, directions / np.sqrt(values), grid)
             values, directions = _spectrum(left, grid)
             orthonormalise = directions / np.sqrt(values)

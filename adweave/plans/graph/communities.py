@@ -37,6 +37,7 @@ from adweave.sources import files
 from adweave.sources.sinks import (
     MAX_UPLOAD_LINES,
     dated,
+    latest_before,
     write_report,
     write_table,
     write_upload_files,
@@ -75,10 +76,15 @@ def stored_edges(
     return edges
 
 
-def app_graph(edges: DataFrame, settings: CommunitySettings) -> NeighbourGraph:
-    """Embed the apps of stored edges, and find enough neighbours to cluster and to draw them."""
-    embeddings = checkpoint(embed_apps(edges, settings.dimensions).drop("captured"))
-    return neighbour_graph(embeddings, max(settings.min_neighbours - 1, NEIGHBOURS))
+def app_graph(edges: DataFrame, settings: CommunitySettings, folder: str) -> NeighbourGraph:
+    """Embed the apps of stored edges, and find enough neighbours to cluster and to draw them.
+
+    The embeddings are stored in the run's dated folder. They start from those of the latest earlier
+    date, if there are any, and never from their own, so that a rerun gives the same.
+    """
+    earlier = latest_before(edges.sparkSession, folder, "embeddings")
+    stored = write_table(embed_apps(edges, settings.dimensions, earlier), f"{folder}/embeddings")
+    return neighbour_graph(stored.drop("captured"), max(settings.min_neighbours - 1, NEIGHBOURS))
 
 
 def find_communities(graph: NeighbourGraph, settings: CommunitySettings) -> DataFrame:
@@ -87,9 +93,9 @@ def find_communities(graph: NeighbourGraph, settings: CommunitySettings) -> Data
     return clusters.toDF("app_bundle_id", "community")
 
 
-def drawn_map(edges: DataFrame, settings: CommunitySettings) -> DataFrame:
+def drawn_map(edges: DataFrame, settings: CommunitySettings, folder: str) -> DataFrame:
     """Each app of the stored edges with its ``popularity``, ``x``, ``y`` and ``community``."""
-    graph = app_graph(edges, settings)
+    graph = app_graph(edges, settings, folder)
     places, communities = run_concurrently(
         edges.sparkSession,
         [
@@ -105,7 +111,8 @@ def _learn_and_store(
     spark: SparkSession, data_dir: str, folder: str, settings: CommunitySettings, resume: bool
 ) -> DataFrame:
     edges = stored_edges(spark, data_dir, folder, settings.min_overlaps, resume)
-    return write_table(find_communities(app_graph(edges, settings), settings), f"{folder}/map")
+    communities = find_communities(app_graph(edges, settings, folder), settings)
+    return write_table(communities, f"{folder}/map")
 
 
 @job
@@ -120,7 +127,7 @@ def app_community_map(
     """Find communities of apps that share users, and store a map with a place for each app."""
     folder = dated(f"{output_root(spark, out_dir)}/community_map", run_date)
     edges = stored_edges(spark, data_dir, folder, settings.min_overlaps, resume)
-    return write_table(drawn_map(edges, settings), f"{folder}/map")
+    return write_table(drawn_map(edges, settings, folder), f"{folder}/map")
 
 
 @job
@@ -184,7 +191,7 @@ def niche_community_conversion(
     )
     edges = with_unit_weights(covisit_edges(cleaned, settings.min_overlaps))
     edges = write_table(edges, f"{folder}/edges/min_overlaps={settings.min_overlaps}")
-    apps = write_table(drawn_map(edges, settings), f"{folder}/map")
+    apps = write_table(drawn_map(edges, settings, folder), f"{folder}/map")
     communities = apps.select("app_bundle_id", "community")
     visitors = visited_groups(histories.where(F.col("apps").isNotNull()), communities)
     signatures = checkpoint(

@@ -16,6 +16,7 @@ from adweave.plans.graph.covisits import (
     with_unit_weights,
 )
 from adweave.runtime import checkpoint, output_root
+from adweave.sources import files
 from adweave.sources.sinks import write_table
 
 DIMENSIONS = 200
@@ -24,9 +25,19 @@ DIMENSIONS = 200
 MIN_CAPTURED = 1e-12
 
 
-def embed_apps(weighted_edges: DataFrame, dimensions: int) -> DataFrame:
-    """Per app: a unit ``embedding``, and the share of its co-visit vector ``captured`` by it."""
-    projected = project_rows(weighted_edges.select("app_a", "app_b", "unit_weight"), dimensions)
+def embed_apps(
+    weighted_edges: DataFrame, dimensions: int, start_from: str | None = None
+) -> DataFrame:
+    """Per app: a unit ``embedding``, and the share of its co-visit vector ``captured`` by it.
+
+    The stored embeddings of an earlier run, at ``start_from``, shorten the decomposition.
+    """
+    entries, start = weighted_edges.select("app_a", "app_b", "unit_weight"), None
+    if start_from is not None:
+        earlier = entries.sparkSession.read.parquet(files.literal(start_from))
+        projection = F.transform("embedding", lambda value: value * F.sqrt("captured"))
+        start = earlier.select("app_bundle_id", projection)
+    projected = project_rows(entries, dimensions, start=start)
     squares = F.aggregate("vector", F.lit(0.0), lambda so_far, value: so_far + value * value)
     scale = F.when(F.col("squares") >= MIN_CAPTURED, 1 / F.sqrt("squares")).otherwise(0.0)
     return projected.withColumn("squares", squares).select(
@@ -36,7 +47,8 @@ def embed_apps(weighted_edges: DataFrame, dimensions: int) -> DataFrame:
     )
 
 
-def _covisit_vectors(spark: SparkSession, data_dir: str, min_overlaps: int) -> DataFrame:
+def covisit_vectors(spark: SparkSession, data_dir: str, min_overlaps: int) -> DataFrame:
+    """Each app's edges as the stored entries of a unit vector."""
     edges = covisit_edges(read_app_histories(spark, data_dir), min_overlaps)
     return checkpoint(with_unit_weights(edges).select("app_a", "app_b", "unit_weight"))
 
@@ -46,7 +58,7 @@ def similar_apps(
     spark: SparkSession, data_dir: str, min_overlaps: int = MIN_OVERLAPS, count: int = 10
 ) -> DataFrame:
     """List for each app the apps whose users visit the most similar mix of apps."""
-    index = SparseIndex(_covisit_vectors(spark, data_dir, min_overlaps))
+    index = SparseIndex(covisit_vectors(spark, data_dir, min_overlaps))
     return (
         nearest_neighbours(index, count)
         .select("id", "rank", "neighbour", "similarity")
@@ -64,7 +76,7 @@ def app_density_clusters(
     min_apps: int = 40,
 ) -> DataFrame:
     """Cluster apps at one fixed level of similarity, leaving sparse apps as noise (-1)."""
-    index = SparseIndex(_covisit_vectors(spark, data_dir, min_overlaps))
+    index = SparseIndex(covisit_vectors(spark, data_dir, min_overlaps))
     clusters = flat_clusters(index, min_similarity, min_neighbours, min_apps)
     return clusters.withColumnsRenamed({"id": "app_bundle_id", "cluster": "community"})
 
@@ -76,9 +88,13 @@ def app_embeddings(
     out_dir: str | None = None,
     min_overlaps: int = MIN_OVERLAPS,
     dimensions: int = DIMENSIONS,
+    start_from: str | None = None,
 ) -> DataFrame:
-    """Store a dense vector per app, from a truncated decomposition of the co-visit matrix."""
-    embeddings = embed_apps(_covisit_vectors(spark, data_dir, min_overlaps), dimensions)
+    """Store a dense vector per app, from a truncated decomposition of the co-visit matrix.
+
+    ``start_from`` may name an earlier run's table, from which fewer passes reach the same accuracy.
+    """
+    embeddings = embed_apps(covisit_vectors(spark, data_dir, min_overlaps), dimensions, start_from)
     return write_table(embeddings, f"{output_root(spark, out_dir)}/app_embeddings")
 
 
@@ -90,6 +106,6 @@ def app_map_layout(
     dimensions: int = DIMENSIONS,
 ) -> DataFrame:
     """Lay all apps out in two dimensions, so that apps with similar audiences lie together."""
-    embeddings = embed_apps(_covisit_vectors(spark, data_dir, min_overlaps), dimensions)
+    embeddings = embed_apps(covisit_vectors(spark, data_dir, min_overlaps), dimensions)
     graph = neighbour_graph(checkpoint(embeddings.drop("captured")), NEIGHBOURS)
     return map_layout(graph).toDF("app_bundle_id", "x", "y")

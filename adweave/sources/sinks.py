@@ -28,6 +28,13 @@ def dated(folder: str, day: date, label: str = "run_date") -> str:
     return f"{folder}/{label}={day.isoformat()}"
 
 
+def latest_before(spark: SparkSession, dated_folder: str, table: str) -> str | None:
+    """The path of a table in the latest earlier folder of the same series that completed it."""
+    series, _, own = dated_folder.rpartition("/")
+    earlier = [f"{series}/{name}/{table}" for name in files.list_names(spark, series) if name < own]
+    return next((path for path in reversed(earlier) if files.is_done(spark, path)), None)
+
+
 def in_full_files(df: DataFrame, folders: Sequence[str]) -> DataFrame:
     """Gather each output folder's rows; adaptive execution splits the large ones over tasks."""
     return df.hint("rebalance", *folders)

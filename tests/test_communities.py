@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from datetime import date
 from itertools import combinations
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 
 from adweave.plans.expected_sql import APP_ENTRIES
 from adweave.plans.graph import communities, covisits, expected_sql, shared_audiences, similarity
+from adweave.sources.sinks import dated
 from tests.support import assert_rows, history, lines_in, rows, run_sql, unit_rows
 
 
@@ -103,6 +105,18 @@ GROUPS = [[f"{group}{number:02d}" for number in range(60)] for group in "ab"]
 SEPARATED = [(app, number) for number, apps in enumerate(GROUPS) for app in apps]
 
 
+def test_embeddings_start_from_the_latest_earlier_run(spark, tables, out, monkeypatch):
+    starts, embed = [], communities.embed_apps
+    monkeypatch.setattr(communities, "embed_apps", lambda *a: starts.append(a[2]) or embed(*a))
+    monkeypatch.setattr(communities, "neighbour_graph", lambda vectors, _: vectors)
+    tables.add("user_histories", [history(n, apps) for n, apps in enumerate(GROUPS * 15)])
+    edges = communities.stored_edges(spark, tables.dir, str(out), 15, resume=False)
+    folders = [dated(f"{out}/maps", date(2024, 3, day)) for day in (9, 11, 10, 11)]
+    for folder in folders:
+        assert communities.app_graph(edges, communities.BROAD, folder).count() == 120
+    assert starts == [None, *(f"{folders[run]}/embeddings" for run in (0, 0, 2))]
+
+
 def test_a_group_of_slightly_tighter_families_is_one_community(spark, tables, out):
     families = [apps[start : start + 12] for apps in GROUPS for start in range(0, 60, 12)]
     decoys = [[f"popular{number}"] for number in range(20)]
