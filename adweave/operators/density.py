@@ -1,30 +1,35 @@
 """Density-based clusters of unit vectors, at one level of similarity or over many."""
 
+import math
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adweave.functions.arrays import indices
-from adweave.functions.numbers import whole_quotient
+from adweave.operators.cluster_tree import ClusterTree, cluster_tree, strongest_forest
 from adweave.operators.components import connected_components, local_roots
-from adweave.operators.neighbour_graph import DECIMALS, NeighbourGraph, compare_in_tiles
-from adweave.operators.neighbours import SparseIndex, compare
+from adweave.operators.descent import home_tile
+from adweave.operators.neighbour_graph import NeighbourGraph, compare_in_tiles
+from adweave.operators.neighbours import SparseIndex, compare, nearest_neighbours
 from adweave.operators.ranking import running_total
-from adweave.runtime import checkpoint
+from adweave.runtime import apply_by_key, checkpoint, scratch_table
 
 NOISE = -1
 
-# Density is judged at levels of similarity whose odds differ by this factor. They are as fine near
-# a cosine of 0 as near 1, and only those that occur in the data are used.
-LEVEL_RATIO = 1.3
+# Equal vectors count as this far apart, so that their level of density is finite.
+MIN_DISTANCE = 1e-5
+# A vector stays dense until the odds of similarity are this many times its last neighbour's.
+DENSITY_ODDS = 2.0
 # A member must be at least this share as similar to its cluster as the typical member is.
 MEMBER_SHARE = 0.5
 
 _LINKS = "number bigint, other bigint, reach double"
+_UNRELATED_LEVEL = 1 / math.sqrt(2)
 
 
-def _numbered(points: DataFrame, members: DataFrame) -> DataFrame:
+def numbered_clusters(points: DataFrame, members: DataFrame) -> DataFrame:
     """Give points a ``cluster``: their ``group``'s number by smallest member, else ``NOISE``."""
     members = checkpoint(members.toDF("id", "group"))
     groups = members.groupBy("group").agg(F.min("id").alias("smallest"))
@@ -46,13 +51,13 @@ def flat_clusters(
     listed: tiles give counts in a first pass, and one link per vector in a second.
     """
 
-    def count(ids: pa.Array, _: pa.Array, similarities: np.ndarray) -> pa.Table:
-        return pa.table({"id": ids, "neighbours": (similarities >= floor).sum(axis=1)})
+    def count(ours: pa.RecordBatch, _: pa.RecordBatch, similarities: np.ndarray) -> pa.Table:
+        return pa.table({"id": ours["id"], "neighbours": (similarities >= floor).sum(axis=1)})
 
-    def link(ids: pa.Array, others: pa.Array, similarities: np.ndarray) -> pa.Table:
+    def link(ours: pa.RecordBatch, theirs: pa.RecordBatch, similarities: np.ndarray) -> pa.Table:
         rows, columns = np.nonzero(similarities >= floor)
-        nodes = pa.concat_arrays([ids, others])
-        roots = local_roots(rows, columns + len(ids), len(nodes))
+        nodes = pa.concat_arrays([ours["id"], theirs["id"]])
+        roots = local_roots(rows, columns + len(ours), len(nodes))
         return pa.table({"id": nodes, "root": nodes.take(roots)})
 
     routes = checkpoint(index.routes(index.vectors.select("id", F.lit(floor).alias("floor"))))
@@ -64,68 +69,120 @@ def flat_clusters(
     )
     among_cores = (df.join(points.where("is_core"), "id", "semi") for df in (routes, index.pieces))
     chains = connected_components(compare(*among_cores, link, "id string, root string"))
-    return _numbered(points, chains.where(F.col("size") >= min_size).select("node", "component"))
+    return numbered_clusters(points, chains.where(F.col("size") >= min_size).drop("size"))
 
 
-def _unsplit_groups(lineages: DataFrame) -> DataFrame:
-    """The groups that never split, as ``tightest``, with the ``leaf`` that they shrink to."""
-    ancestry = lineages.select("tightest", F.explode("groups").alias("group")).distinct()
-    parents = ancestry.where(F.col("group") != F.col("tightest")).select("group").toDF("tightest")
-    return (
-        ancestry.join(parents, "tightest", "left_anti")
-        .groupBy("group")
-        .agg(F.count("*").alias("leaves"), F.min("tightest").alias("leaf"))
-        .where(F.col("leaves") == 1)
-        .select(F.col("group").alias("tightest"), "leaf")
-    )
+def _level(similarity: Column) -> Column:
+    """The level of density at which unit vectors this similar part: one over their distance."""
+    return 1 / F.greatest(F.sqrt(2 - 2 * F.least(similarity, F.lit(1.0))), F.lit(MIN_DISTANCE))
 
 
-def _fringe(members: DataFrame, nearest: DataFrame, neighbours: int) -> DataFrame:
-    """The outsiders whose neighbours are mostly close members, with the commonest leaf of those."""
-    return (
-        nearest.join(members, "id", "left_anti")
-        .join(members.withColumnRenamed("id", "neighbour"), "neighbour")
-        .where(F.col("similarity") >= F.col("floor"))
-        .groupBy("id", "leaf")
-        .agg(F.count("*").alias("votes"), (-F.min("rank")).alias("closeness"))
-        .groupBy("id")
-        .agg(F.max_by("leaf", F.struct("votes", "closeness")), F.sum("votes").alias("votes"))
-        .where(F.col("votes") > neighbours / 2)
-        .drop("votes")
-    )
+def _tree(points: DataFrame, links: DataFrame, min_size: int, lone_root: bool) -> ClusterTree:
+    levelled = links.select("number", "other", _level(F.col("reach")))
+    return cluster_tree(points, levelled, min_size, _UNRELATED_LEVEL, lone_root)
 
 
-def _closed_groups(nearest: DataFrame, neighbours: int, min_size: int) -> DataFrame:
-    """Large chains of mutual neighbours that hold most of the neighbours of every member."""
-    links = nearest.select("id", "neighbour")
-    pairs = links.groupBy(F.least(*links).alias("id"), F.greatest(*links).alias("neighbour"))
-    chains = connected_components(pairs.count().where("count = 2").drop("count"))
-    chains = chains.where(F.col("size") >= min_size).select(F.col("node").alias("id"), "component")
-    leaving = links.join(chains, "id").join(
-        chains.toDF("neighbour", "component"), ["neighbour", "component"], "left_anti"
+def _within_cores(links: DataFrame, dense: DataFrame) -> DataFrame:
+    """Links between dense vectors, whose ``reach`` is no higher than either end's ``core``."""
+    cores = dense.select("number", "core")
+    both = links.join(cores.toDF("other", "other_core"), "other").join(cores, "number")
+    reach = F.least("similarity", "core", "other_core").alias("reach")
+    return both.select("number", "other", reach)
+
+
+def _best_exits(ours: pa.RecordBatch, theirs: pa.RecordBatch, similarities: np.ndarray) -> pa.Table:
+    """Each visitor's strongest link to a resident of another ``piece``."""
+    reach = np.minimum(similarities, np.minimum.outer(ours["core"], theirs["core"]))
+    reach[np.equal.outer(ours["piece"], theirs["piece"])] = 0
+    found, others = reach.max(axis=1), theirs["number"].take(reach.argmax(axis=1))
+    return pa.table({"number": ours["number"], "other": others, "reach": found}).filter(found > 0)
+
+
+def _search_exits(index: SparseIndex, points: DataFrame, floors: DataFrame) -> DataFrame:
+    """Links that include, for each ``piece`` with a ``floor``, its strongest exit above that."""
+    seeking = points.join(floors, "piece").where(F.col("core") > F.col("floor"))
+    sole_piece = F.when(F.min("piece") == F.max("piece"), F.min("piece")).alias("piece")
+    filled_by_one = index.vectors.join(points, "id").groupBy("cell").agg(sole_piece)
+    routes = (
+        index.routes(seeking.select("id", "floor"))
+        .join(points, "id")
+        .join(filled_by_one, ["cell", "piece"], "left_anti")
     )
-    strays = leaving.groupBy("id", "component").count().where(F.col("count") >= neighbours / 2)
-    return chains.join(strays.select("component").distinct(), "component", "left_anti")
+    return compare(checkpoint(routes), index.pieces.join(points, "id"), _best_exits, _LINKS)
 
 
-def _set_apart(members: DataFrame, closed: DataFrame, min_size: int) -> DataFrame:
-    """Make each closed group a ``leaf``, numbered below 0, unless it divides into several.
+def _exact_spanning_links(index: SparseIndex, dense: DataFrame, known: DataFrame) -> DataFrame:
+    """Links that hold a strongest spanning forest of all pairs, by Borůvka's rounds.
 
-    What remains of another leaf stays one if it is still large.
+    In each round every piece but the largest takes its strongest link to another. The best link
+    already ``known`` is the floor of that search, which spares most vectors and most cells.
     """
-    groups = (
-        closed.join(members, "id", "left")
-        .groupBy("component")
-        .agg(
-            F.min("leaf").eqNullSafe(F.max("leaf")).alias("undivided"),
-            (-1 - F.min("number")).alias("leaf"),
-            (F.median("core") * MEMBER_SHARE).alias("floor"),
+    points, taken = dense.withColumn("piece", F.col("number")), []
+
+    def leaving(links: DataFrame) -> DataFrame:
+        pieces = points.select("number", "piece")
+        ends = links.join(pieces, "number").join(pieces.toDF("other", "other_piece"), "other")
+        return ends.where(F.col("piece") != F.col("other_piece"))
+
+    while True:
+        sizes = points.groupBy("piece").count()
+        count, largest = sizes.agg(F.count("*"), F.max_by("piece", "count")).first()
+        if count <= 1:
+            break
+        known = scratch_table(leaving(known.select("number", "other", "reach")))
+        floors = known.groupBy("piece").agg(F.max("reach").alias("floor"))
+        floors = sizes.where(F.col("piece") != largest).join(floors, "piece", "left").fillna(0.0)
+        strongest = F.max(F.struct("reach", "number", "other", "other_piece")).alias("link")
+        exits = scratch_table(
+            known.unionByName(leaving(_search_exits(index, points, floors)))
+            .where(F.col("piece") != largest)
+            .groupBy("piece")
+            .agg(strongest)
+            .select("piece", "link.*")
+        )
+        if exits.isEmpty():
+            break
+        taken.append(exits)
+        merged = connected_components(exits.select("piece", "other_piece"))
+        points = scratch_table(
+            points.join(merged, F.col("piece") == F.col("node"), "left")
+            .withColumn("piece", F.coalesce("component", "piece"))
+            .select(points.columns)
         )
+    links = (df.select("number", "other", "reach") for df in [known.limit(0), *taken])
+    return reduce(DataFrame.union, links)
+
+
+def exact_cluster_tree(index: SparseIndex, neighbours: int, min_size: int) -> ClusterTree:
+    """HDBSCAN* over all pairs of sparse vectors, with each point's ``id`` beside its number.
+
+    A vector's core distance is that of its ``neighbours``-th nearest other vector, and two vectors
+    are as far apart as the largest of their distance and their core distances.
+    """
+    nearest = checkpoint(nearest_neighbours(index, neighbours))
+    cores = nearest.where(F.col("rank") == neighbours).select("id", "similarity")
+    points = index.vectors.select("id").join(cores.toDF("id", "core"), "id", "left")
+    points = scratch_table(points.withColumn("number", F.monotonically_increasing_id()))
+    numbers, dense = points.select("id", "number"), points.dropna()
+    known = nearest.join(numbers, "id").join(numbers.toDF("neighbour", "other"), "neighbour")
+    links = _exact_spanning_links(index, dense, _within_cores(known, dense))
+    tree = _tree(points, links, min_size, lone_root=False)
+    return tree._replace(points=tree.points.join(numbers, "number"))
+
+
+def _fringe(members: DataFrame, nearest: DataFrame, neighbours: int) -> DataFrame:
+    """The outsiders whose neighbours are mostly close members, with their commonest cluster."""
+    return (
+        nearest.join(members, "number", "left_anti")
+        .join(members.withColumnRenamed("number", "other"), "other")
+        .where(F.col("similarity") >= F.col("floor"))
+        .groupBy("number", "chosen")
+        .agg(F.count("*").alias("votes"), (-F.min("rank")).alias("closeness"))
+        .groupBy("number")
+        .agg(F.max_by("chosen", F.struct("votes", "closeness")), F.sum("votes").alias("votes"))
+        .where(F.col("votes") > neighbours / 2)
+        .drop("votes")
     )
-    apart = closed.join(groups.where("undivided"), "component").select(*members.columns)
-    rest = checkpoint(members.join(apart, "id", "left_anti"))
-    large = rest.groupBy("leaf").count().where(F.col("count") >= min_size)
-    return checkpoint(apart.unionByName(rest.join(large, "leaf", "semi")))
 
 
 def _spanning_links(tile: pa.RecordBatch, similarities: np.ndarray) -> pa.Table:
@@ -147,89 +204,33 @@ def _spanning_links(tile: pa.RecordBatch, similarities: np.ndarray) -> pa.Table:
     return pa.table({"number": ends[0], "other": ends[1], "reach": found}).filter(found > 0)
 
 
-def _spanning_forest(links: pa.Table) -> pa.Table:
-    """Borůvka's forest, which at every level connects just what all the links would."""
-    links = links.select(["number", "other", "reach"]).sort_by([("reach", "descending")])
-    ends = np.column_stack([links["number"], links["other"]])
-    nodes, ends = np.unique(ends, return_inverse=True)
-    left, kept = np.arange(len(links)), np.zeros(len(links), bool)
-    while len(left):
-        strongest = np.unique(ends, return_index=True)[1] // 2
-        kept[left[strongest]] = True
-        ends = local_roots(*ends[strongest].T, len(nodes))[ends]
-        apart = ends[:, 0] != ends[:, 1]
-        left, ends = left[apart], ends[apart]
-    return links.filter(kept)
-
-
-def _neighbour_links(graph: NeighbourGraph, dense: DataFrame) -> DataFrame:
-    """Links that connect dense neighbours, whether or not they ever shared a tile."""
-    return (
-        graph.nearest.join(dense.toDF("neighbour", "other", "other_core"), "neighbour")
-        .join(dense.join(graph.homes, "id"), "id")
-        .select(
-            "tile",
-            F.least("number", "other").alias("number"),
-            F.greatest("number", "other").alias("other"),
-            F.least("similarity", "core", "other_core").alias("reach"),
-        )
-        .groupBy("tile")
-        .applyInArrow(_spanning_forest, _LINKS)
-    )
-
-
-def _lineages(links: DataFrame, min_size: int) -> DataFrame:
-    """Per ``number``: its large ``groups`` at all levels, the ``tightest``, and its ``reach``."""
-    reach = F.least("reach", F.lit(1 - 10.0**-DECIMALS))
-    links = links.withColumn("level", F.floor(F.log(LEVEL_RATIO, reach / (1 - reach))))
-    # Rounding leaves about a hundred levels that can occur.
-    levels = sorted(links.agg(F.collect_set("level")).first()[0]) or [0]
-    similarities = F.lit([1 / (1 + LEVEL_RATIO**-level) for level in levels])
-
-    # All levels are solved as one graph, in which a node is a vector at one level.
-    steps = F.explode(indices(F.array_position(F.lit(levels), F.col("level").cast("int"))))
-    ends = (F.col(end) * len(levels) + F.col("step") for end in ("number", "other"))
-    return (
-        connected_components(links.withColumn("step", steps).select(*ends).toDF("node", "other"))
-        .where(F.col("size") >= min_size)
-        .groupBy(whole_quotient(F.col("node"), F.lit(len(levels))).alias("number"))
-        .agg(
-            F.max_by("component", "node").alias("tightest"),
-            F.sort_array(F.collect_list("component")).alias("groups"),
-            F.get(similarities, (F.max("node") % len(levels)).cast("int")).alias("reach"),
-        )
-    )
-
-
 def hierarchical_clusters(graph: NeighbourGraph, min_neighbours: int, min_size: int) -> DataFrame:
     """Clusters of differing density, as ``id`` and ``cluster``, with no radius to choose.
 
-    This is HDBSCAN* with leaf selection (Campello, Moulavi and Sander, 2013). A vector is dense up
-    to the similarity of its ``min_neighbours``-th neighbour, itself included; the graph must hold
-    that many. At each level, dense vectors that are similar enough form groups, whether or not they
-    are among each other's nearest, and the groups reaching ``min_size`` count. As the level rises,
-    groups split or vanish. A cluster is a group that never splits again, taken at its widest but
-    without its outliers. A vector left outside still joins one if most of its neighbours have.
+    This is HDBSCAN*, whose stablest clusters are selected, on the links of the graph and the
+    spanning trees of its tiles. Density is judged by a vector's ``min_neighbours``-th neighbour,
+    itself included; the graph must hold that many. That neighbour may lie somewhat further off than
+    a link reaches. Otherwise a group of barely ``min_size`` would count only at the level of its
+    two most distant members, where one chance link can merge or hide it.
 
-    A group of barely ``min_size`` counts only at the level of its loosest member, where one chance
-    link can merge or hide it. So a large group whose members mostly list each other is kept apart.
+    Clusters shed their outliers, and a vector left out joins one if most of its neighbours have.
+    If nothing ever splits, the one dense group that there may be is a cluster.
     """
-    others = max(min_neighbours - 1, 1)
-    nearest = graph.nearest.where(F.col("rank") <= others)
-    dense = checkpoint(
-        nearest.where(F.col("rank") == others).select(
-            "id", F.monotonically_increasing_id().alias("number"), F.col("similarity").alias("core")
-        )
-    )
-    links = compare_in_tiles(graph.vectors.join(dense, "id"), graph.tiles, _spanning_links, _LINKS)
-    links = links.union(_neighbour_links(graph, dense))
-    lineages = checkpoint(_lineages(checkpoint(links.distinct()), min_size))
-
-    in_leaves = checkpoint(lineages.join(_unsplit_groups(lineages), "tightest").drop("groups"))
-    floors = in_leaves.groupBy("leaf").agg((F.median("reach") * MEMBER_SHARE).alias("floor"))
-    members = in_leaves.join(floors, "leaf").where(F.col("reach") >= F.col("floor"))
-    members = checkpoint(members.join(dense, "number").select("id", "leaf", "floor"))
-    closed = _closed_groups(nearest.join(dense, "id", "semi"), others, min_size)
-    members = _set_apart(members, checkpoint(closed.join(dense, "id")), min_size)
+    others, last = max(min_neighbours - 1, 1), F.col("similarity")
+    nearest = graph.links.where(F.col("rank") <= others)
+    core = (DENSITY_ODDS * last / (1 + (DENSITY_ODDS - 1) * last)).alias("core")
+    dense = checkpoint(nearest.where(F.col("rank") == others).select("number", core))
+    tiled = graph.vectors.join(graph.numbers.join(dense, "number"), "id")
+    listed = _within_cores(nearest, dense).select("*", home_tile("number"))
+    listed = apply_by_key(listed, ["tile"], strongest_forest, f"{_LINKS}, tile bigint", "reach")
+    links = compare_in_tiles(tiled, graph.tiles, _spanning_links, _LINKS).union(listed.drop("tile"))
+
+    level, points = F.col("level"), _tree(dense, links, min_size, lone_root=True).points
+    held = points.where(F.col("chosen").isNotNull() & (level > _UNRELATED_LEVEL))
+    held = checkpoint(held.withColumn("reach", 1 - 1 / (2 * level * level)))
+    floors = held.groupBy("chosen").agg((F.median("reach") * MEMBER_SHARE).alias("floor"))
+    members = held.join(floors, "chosen").where(F.col("reach") >= F.col("floor"))
+    members = checkpoint(members.select("number", "chosen", "floor"))
     joined = members.drop("floor").union(_fringe(members, nearest, others))
-    return _numbered(graph.vectors.select("id"), joined)
+    named = joined.join(graph.numbers, "number").select("id", "chosen")
+    return numbered_clusters(graph.numbers.select("id"), named)

@@ -1,9 +1,9 @@
 """Two-dimensional maps on which every vector is drawn to its own nearest neighbours.
 
 The forces are those of t-SNE (van der Maaten and Hinton, 2008): neighbours attract, and all points
-repel with a force that fades fast. So the map can be cut into tiles of nearby points, each of which
-settles in a task of its own while the neighbours outside it hold still. The tiles are cut anew, in
-another direction, for each of a few rounds.
+repel. The map is cut into tiles of nearby points, each of which settles in a task of its own while
+the rest holds still. Its points repel one another exactly, and are repelled by all others through
+summaries of ever larger squares. The tiles are cut anew, in another direction, for each round.
 """
 
 import math
@@ -14,16 +14,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adweave.operators.far_field import outside_masses, surroundings
 from adweave.operators.matrices import to_matrix
 from adweave.operators.neighbour_graph import NeighbourGraph
 from adweave.operators.ranking import even_tiles
-from adweave.runtime import checkpoint, task_count
+from adweave.runtime import apply_by_key, checkpoint
 
 NEIGHBOURS = 15
 TILE_POINTS = 768
 ROUNDS = 3
 STEPS_PER_ROUND = 90
 
+_PLACES = "number bigint, x double, y double"
 _SMOOTHING_STEPS = 2
 _REPULSION = 0.04
 _MOMENTUM = 0.7
@@ -46,16 +48,16 @@ def _first_places(graph: NeighbourGraph, links: DataFrame, seed: int) -> DataFra
         return pa.StructArray.from_arrays(list(axes @ matrix.T), ["x", "y"])
 
     places = graph.vectors.select("id", projected("vector").alias("place")).select("id", "place.*")
-    places = checkpoint(places)
-    around = links.union(places.select("id", "id", F.lit(0.25)))
+    places = checkpoint(places.join(graph.numbers, "id").drop("id"))
+    around = links.union(places.select("number", "number", F.lit(0.25)))
     for _ in range(_SMOOTHING_STEPS):
         # Decimals add up the same in any order, so reruns agree.
         x, y, weight = (
             F.sum((F.col("pull") * value).cast("decimal(24,9)")).cast("double")
             for value in (F.col("x"), F.col("y"), 1)
         )
-        reached = around.join(places.withColumnRenamed("id", "neighbour"), "neighbour")
-        places = reached.groupBy("id").agg((x / weight).alias("x"), (y / weight).alias("y"))
+        reached = around.join(places.withColumnRenamed("number", "other"), "other")
+        places = reached.groupBy("number").agg((x / weight).alias("x"), (y / weight).alias("y"))
     return places
 
 
@@ -70,26 +72,32 @@ def _z_order(angle: float) -> Column:
     return 2 * spaced_bits(x * cos - y * sin) + spaced_bits(x * sin + y * cos)
 
 
-def _repulsion(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The force on each point, given as a complex number, from all others, and its stiffness."""
-    points = points - points.mean()
-    x, y, one, square = points.real, points.imag, np.ones(len(points)), abs(points) ** 2
-    kernel = np.c_[x, y, square + 1, one] @ np.array([-2 * x, -2 * y, one, square])
-    kernel = kernel.astype(np.float32)
+def repulsion(
+    points: np.ndarray, sources: np.ndarray, masses: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The force on each point from all sources, as complex numbers, and its stiffness."""
+    points, sources = points - points.mean(), sources - points.mean()
+    x, y, one = sources.real, sources.imag, np.ones(len(sources))
+    ours = np.c_[points.real, points.imag, abs(points) ** 2 + 1, np.ones(len(points))]
+    kernel = (ours @ np.array([-2 * x, -2 * y, one, abs(sources) ** 2])).astype(np.float32)
     np.reciprocal(np.square(kernel, out=kernel), out=kernel)
-    towards_x, towards_y, stiffness = (kernel @ np.c_[x, y, one].astype(np.float32)).T
+    weighted = (masses * np.array([x, y, one])).T.astype(np.float32)
+    towards_x, towards_y, stiffness = (kernel @ weighted).T
     return points * stiffness - (towards_x + 1j * towards_y), stiffness
 
 
 def _settle(tile: pa.Table) -> pa.Table:
-    (rows,) = tile.sort_by("id").combine_chunks().to_batches()
+    own, squares = (tile.filter(tile[name].is_valid()) for name in ("number", "mass"))
+    (rows,) = own.sort_by("number").combine_chunks().to_batches()
     points = rows["x"].to_numpy() + 1j * rows["y"].to_numpy()
+    centres, masses = outside_masses(squares, points)
+    masses = np.append(np.ones(len(points)), masses)
     # Points in the very same place would never part.
     points += 1e-3 * np.exp(1j * np.arange(len(points)))
     neighbour, pull, x, y = rows["links"].flatten().flatten()
     owner, ends = pc.list_parent_indices(rows["links"]).to_numpy(), x.to_numpy() + 1j * y.to_numpy()
     pull = pull.to_numpy() / np.bincount(owner, pull.to_numpy())[owner]
-    other = pc.index_in(neighbour, rows["id"]).fill_null(-1).to_numpy()
+    other = pc.index_in(neighbour, rows["number"]).fill_null(-1).to_numpy()
     inside = np.flatnonzero(other >= 0)
     pulled, velocity = np.concatenate([owner, other[inside]]), 0
 
@@ -98,31 +106,28 @@ def _settle(tile: pa.Table) -> pa.Table:
         gap = ends - points[owner]
         # At first attraction does not fade with distance, so that stragglers find their group.
         grip = pull / (1 + (abs(gap) / 4 if step < STEPS_PER_ROUND // 3 else abs(gap) ** 2))
-        force, stiffness = (_REPULSION * part.astype(complex) for part in _repulsion(points))
+        pushed = repulsion(points, np.append(points, centres), masses)
+        force, stiffness = (_REPULSION * part.astype(complex) for part in pushed)
         np.add.at(force, pulled, np.concatenate([grip * gap, -(grip * gap)[inside]]))
         stiffness += np.bincount(pulled, np.concatenate([grip, grip[inside]]), len(points))
         velocity = _MOMENTUM * velocity + 0.8 * force / stiffness
         points += velocity
-    return pa.table({"id": rows["id"], "x": points.real, "y": points.imag})
+    return pa.table({"number": rows["number"], "x": points.real, "y": points.imag})
 
 
 def map_layout(graph: NeighbourGraph, seed: int = 1) -> DataFrame:
     """Coordinates ``(id, x, y)`` for all vectors of a graph."""
-    links = graph.nearest.where(F.col("rank") <= NEIGHBOURS).select("id", "neighbour", _pull())
+    links = graph.links.where(F.col("rank") <= NEIGHBOURS).select("number", "other", _pull())
     places = checkpoint(_first_places(graph, links, seed))
-    for number in range(ROUNDS):
-        link = F.struct("neighbour", "pull", "x", "y")
+    for turn in range(ROUNDS):
         anchored = (
-            links.join(places.withColumnRenamed("id", "neighbour"), "neighbour")
-            .groupBy("id")
-            .agg(F.sort_array(F.collect_list(link)).alias("links"))
+            links.join(places.withColumnRenamed("number", "other"), "other")
+            .groupBy("number")
+            .agg(F.sort_array(F.collect_list(F.struct("other", "pull", "x", "y"))).alias("links"))
         )
-        ordered = places.withColumn("z", _z_order(angle=number))
-        places = checkpoint(
-            even_tiles(ordered, [], ["z", "id"], TILE_POINTS)
-            .join(anchored, "id", "left")
-            .repartition(task_count(places.sparkSession), "tile")
-            .groupBy("tile")
-            .applyInArrow(_settle, "id string, x double, y double")
-        )
-    return places
+        ordered = places.withColumn("z", _z_order(angle=turn))
+        tiled = checkpoint(even_tiles(ordered, [], ["z", "number"], TILE_POINTS))
+        rows = tiled.join(anchored, "number", "left")
+        rows = rows.unionByName(surroundings(tiled), allowMissingColumns=True)
+        places = checkpoint(apply_by_key(rows, ["tile"], _settle, _PLACES))
+    return graph.numbers.join(places, "number").select("id", "x", "y")

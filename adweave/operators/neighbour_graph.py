@@ -5,8 +5,8 @@ into tiles of even size, and all vectors of a tile are compared exactly. The fir
 cross-polytope hashes (Andoni and others, 2015). The later ones sort by the neighbours found so far,
 since a neighbour's neighbour is likely to be one too (Dong, Charikar and Li, 2011).
 
-The rounds only give a start. From there, every vector is compared with all neighbours of its
-neighbours, wherever they lie, again and again until none is left that it has not met.
+The rounds only give a start. The tiles of the last one become the vectors' homes, and from there
+neighbour descent scores single pairs, wherever they lie, until no list changes.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,21 +15,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adweave.operators.descent import DECIMALS, TILE_VECTORS, Work, descend
 from adweave.operators.matrices import to_matrix
 from adweave.operators.neighbours import NEIGHBOURS_SCHEMA, best_in_tile, best_overall
 from adweave.operators.ranking import even_tiles
-from adweave.runtime import checkpoint, scratch_table, task_count
+from adweave.runtime import apply_by_key, checkpoint
 
-TILE_VECTORS = 1_024
 HASH_ROUNDS = 4
 DESCENT_ROUNDS = 2
 
-# Vectors travel at single precision, so similarities are rounded to this many decimals.
-DECIMALS = 6
-
 # A hash has _DIGITS digits, each the nearest of _AXES random axes together with its side.
 _DIGITS, _AXES = 6, 32
 # Descent follows this many neighbours for this many hops.
@@ -39,16 +36,21 @@ _FOLLOWED, _HOPS = 6, 2
 class NeighbourGraph(NamedTuple):
     vectors: DataFrame
     """``id`` and ``vector``."""
+    numbers: DataFrame
+    """The ``number`` of each ``id``."""
     tiles: DataFrame
     """The ``tile`` of each ``id`` in each ``round``."""
-    nearest: DataFrame
-    """``id``, ``neighbour``, ``similarity`` above 0 and ``rank`` from 1."""
+    links: DataFrame
+    """``number``, ``other``, ``similarity`` above 0 and ``rank`` from 1."""
+    settling: list[Work]
+    """What each step of the descent cost."""
 
     @property
-    def homes(self) -> DataFrame:
-        """The ``tile`` of each ``id`` in the last round."""
-        last = F.col("round") == HASH_ROUNDS + DESCENT_ROUNDS - 1
-        return self.tiles.where(last).select("tile", "id")
+    def nearest(self) -> DataFrame:
+        """The links between ids: ``id``, ``neighbour``, ``similarity`` and ``rank``."""
+        others = self.numbers.toDF("neighbour", "other")
+        named = self.links.join(self.numbers, "number").join(others, "other")
+        return named.select("id", "neighbour", "similarity", "rank")
 
 
 def compare_in_tiles(
@@ -65,13 +67,8 @@ def compare_in_tiles(
         return reduce(members, (matrix @ matrix.T).round(DECIMALS))
 
     places = tiles.groupBy("id").agg(F.collect_list(F.struct("round", "tile")).alias("places"))
-    return (
-        vectors.join(places, "id")
-        .select(*vectors.columns, F.inline("places"))
-        .repartition(task_count(vectors.sparkSession), "round", "tile")
-        .groupBy("round", "tile")
-        .applyInArrow(compare, schema)
-    )
+    copies = vectors.join(places, "id").select(*vectors.columns, F.inline("places"))
+    return apply_by_key(copies, ["round", "tile"], compare, schema)
 
 
 def _hash_keys(vectors: DataFrame, seed: int) -> DataFrame:
@@ -104,81 +101,10 @@ def _descent_keys(vectors: DataFrame, nearest: DataFrame, seed: int) -> DataFram
     return keys
 
 
-def _freshly_reached(homes: DataFrame, nearest: DataFrame) -> DataFrame:
-    """Per ``tile``, each ``id`` that a ``fresh`` link brings within two steps of a member.
-
-    The first step goes either way. The second only goes forward, so that the many vectors which
-    list one hub do not all meet.
-    """
-
-    def step(places: DataFrame, links: DataFrame) -> DataFrame:
-        return places.select("tile", "id").join(links, "id").select("tile", "neighbour")
-
-    forward = nearest.select("id", "neighbour", "fresh")
-    near = (
-        homes.join(forward.union(forward.select("neighbour", "id", "fresh")), "id")
-        .groupBy("tile", F.col("neighbour").alias("id"))
-        .agg(F.every("fresh").alias("fresh"))
-    )
-    near = checkpoint(near.repartitionByRange(task_count(homes.sparkSession), "tile", "id"))
-    fresh = near.where("fresh").drop("fresh")
-    further = step(fresh, forward).union(step(near.where("NOT fresh"), forward.where("fresh")))
-    return fresh.union(further).distinct()
-
-
-def _best_visitors(graph: NeighbourGraph, visits: DataFrame, count: int) -> DataFrame:
-    """The visitors that rival a member's last neighbour, compared about a tileful at a time."""
-
-    def compare(part: pa.Table) -> pa.Table:
-        (both,) = part.sort_by("id").combine_chunks().to_batches()
-        members = both.filter(both["floor"].is_valid())
-        visitors = both.filter(both["floor"].is_null())
-        own, other = (to_matrix(side["vector"]).astype(float) for side in (members, visitors))
-        similarities = (own @ other.T).round(DECIMALS)
-        close = similarities >= members["floor"].to_numpy()[:, None]
-        rows = np.flatnonzero(close.any(axis=1))
-        found = similarities[rows] * close[rows]
-        return best_in_tile(members["id"].take(rows), visitors["id"], found, count, above=0.0)
-
-    parts = visits.groupBy("tile").agg(F.ceil(F.count("*") / TILE_VECTORS).alias("parts"))
-    part = F.pmod(F.xxhash64("id"), F.col("parts")).alias("part")
-    visitors = visits.join(parts, "tile").select("tile", "id", part)
-    members = (
-        graph.homes.join(graph.nearest.where(F.col("rank") == count), "id", "left")
-        .select("tile", "id", F.coalesce("similarity", F.lit(0.0)).alias("floor"))
-        .join(visitors.select("tile", "part").distinct(), "tile")
-    )
-    return (
-        members.unionByName(visitors, allowMissingColumns=True)
-        .join(graph.vectors, "id")
-        .repartition(task_count(visits.sparkSession), "tile", "part")
-        .groupBy("tile", "part")
-        .applyInArrow(compare, NEIGHBOURS_SCHEMA)
-    )
-
-
-def _improved(nearest: DataFrame, found: DataFrame, count: int) -> DataFrame:
-    """The best of both, with the neighbours that ``nearest`` lacked marked as ``fresh``."""
-    pairs = (
-        found.withColumn("fresh", F.lit(True))
-        .union(nearest.select(*found.columns, F.lit(False)))
-        .groupBy("id", "neighbour")
-        .agg(F.max("similarity").alias("similarity"), F.every("fresh").alias("fresh"))
-    )
-    return checkpoint(best_overall(pairs, count))
-
-
-def _settled(graph: NeighbourGraph, count: int) -> NeighbourGraph:
-    """Follow neighbours until no list changes. That ends, as no vector visits a tile twice."""
-    met, nearest = graph.homes, graph.nearest.withColumn("fresh", F.lit(True))
-    while True:
-        graph = graph._replace(nearest=nearest.drop("fresh"))
-        reached = _freshly_reached(graph.homes, nearest)
-        visits = scratch_table(reached.join(met, ["tile", "id"], "left_anti"))
-        if visits.isEmpty():
-            return graph
-        nearest = _improved(nearest, _best_visitors(graph, visits, count), count)
-        met = met.union(visits)
+def _numbers(tiles: DataFrame) -> DataFrame:
+    slot = F.row_number().over(Window.partitionBy("tile").orderBy("id")) - 1
+    homes = tiles.where(F.col("round") == HASH_ROUNDS + DESCENT_ROUNDS - 1)
+    return checkpoint(homes.select("id", (F.col("tile") * TILE_VECTORS + slot).alias("number")))
 
 
 def neighbour_graph(vectors: DataFrame, count: int, seed: int = 1) -> NeighbourGraph:
@@ -189,11 +115,20 @@ def neighbour_graph(vectors: DataFrame, count: int, seed: int = 1) -> NeighbourG
     def search(keys: DataFrame) -> tuple[DataFrame, DataFrame]:
         tiles = checkpoint(even_tiles(keys, ["round"], ["key", "id"], TILE_VECTORS).drop("key"))
         return tiles, compare_in_tiles(
-            vectors, tiles, lambda own, found: best(own["id"], own["id"], found), NEIGHBOURS_SCHEMA
+            vectors, tiles, lambda own, found: best(own, own, found), NEIGHBOURS_SCHEMA
         )
 
     hashed, found = search(_hash_keys(vectors, seed))
     rough = checkpoint(best_overall(found.distinct(), count))
     descended, found = search(_descent_keys(vectors, rough, seed))
-    start = NeighbourGraph(vectors, hashed.union(descended), _improved(rough, found, count))
-    return _settled(start, count)
+    numbers = _numbers(descended)
+    pairs = (
+        found.union(rough.drop("rank"))
+        .join(numbers.toDF("neighbour", "other"), "neighbour")
+        .join(numbers, "id")
+        .repartition("number")
+        .groupBy("number", "other")
+        .agg(F.max("similarity").alias("similarity"))
+    )
+    settled = descend(vectors.join(numbers, "id").drop("id"), pairs, count)
+    return NeighbourGraph(vectors, numbers, hashed.union(descended), *settled)

@@ -41,8 +41,8 @@ PIECE_NUMBERS = 16_384
 _VISITORS_PER_PRODUCT = 512
 _BOUND_SLACK = 1e-6
 
-# Turns a tile (visitors' ids, residents' ids in ascending order, their similarities) into rows.
-TileReducer = Callable[[pa.Array, pa.Array, np.ndarray], pa.Table]
+# Turns a tile (its visitors, its residents in order of id, their similarities) into rows.
+TileReducer = Callable[[pa.RecordBatch, pa.RecordBatch, np.ndarray], pa.Table]
 
 
 def _cell_count(vectors: int) -> int:
@@ -117,16 +117,21 @@ def _whole_vectors(pieces: pa.Table) -> pa.Table:
     """Join a tile's pieces into one row per vector, in order of id."""
     (pieces,) = pieces.sort_by("id").combine_chunks().to_batches()
     ids = pc.run_end_encode(pieces["id"])
-    offsets = pieces["features"].offsets.take(np.append(0, ids.run_ends))
+    bounds = np.append(0, ids.run_ends)
+    offsets = pieces["features"].offsets.take(bounds)
     lists = {
         name: pa.ListArray.from_arrays(offsets, pieces[name].values)
         for name in ("features", "weights")
     }
-    return pa.table({"id": ids.values, **lists})
+    firsts = pieces.drop_columns(list(lists)).take(bounds[:-1])
+    return pa.table(dict(zip(firsts.column_names, firsts.columns)) | lists)
 
 
 def compare(routes: DataFrame, pieces: DataFrame, reduce: TileReducer, schema: str) -> DataFrame:
-    """Compare each vector with those of the cells it is routed to, and reduce every tile."""
+    """Compare each vector with those of the cells it is routed to, and reduce every tile.
+
+    Columns that the caller has added to the ``pieces`` reach ``reduce`` too.
+    """
 
     def parts(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy("cell").agg(F.ceil(F.sum("load")).cast("int").alias(name))
@@ -157,7 +162,7 @@ def compare(routes: DataFrame, pieces: DataFrame, reduce: TileReducer, schema: s
         found = []
         for band in _whole_vectors(visitors).to_batches(_VISITORS_PER_PRODUCT):
             products = sparse_products(band, others)
-            found.append(reduce(band["id"], others["id"], products.round(DECIMALS, out=products)))
+            found.append(reduce(band, others, products.round(DECIMALS, out=products)))
         return pa.concat_tables(found)
 
     # Routes are narrow, but each becomes a whole vector, so they are dealt out over all tasks.
@@ -170,9 +175,10 @@ def compare(routes: DataFrame, pieces: DataFrame, reduce: TileReducer, schema: s
 
 
 def best_in_tile(
-    ids: pa.Array, others: pa.Array, similarities: np.ndarray, count: int, above: float
+    ours: pa.RecordBatch, theirs: pa.RecordBatch, similarities: np.ndarray, count: int, above: float
 ) -> pa.Table:
-    """Each id's ``count`` most similar ``others``, which must be in ascending order."""
+    """For each ``id`` of ours, the ``count`` most similar of theirs, which must be ascending."""
+    ids, others = ours["id"], theirs["id"]
     own = pc.index_in(ids, others).fill_null(-1).to_numpy()
     similarities[own >= 0, own[own >= 0]] = -np.inf
     last = np.partition(similarities, place := -min(count, len(others)))[:, [place]]

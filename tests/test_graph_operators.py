@@ -8,12 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from adweave.operators import cooccurrence, neighbours, svd
+from adweave.operators import cooccurrence, descent, far_field, neighbours, svd
 from adweave.operators.centrality import pagerank
 from adweave.operators.components import connected_components
 from adweave.operators.cooccurrence import basket_entries, pair_counts
 from adweave.operators.density import NOISE, flat_clusters, hierarchical_clusters
-from adweave.operators.layout import map_layout
+from adweave.operators.layout import map_layout, repulsion
 from adweave.operators.neighbour_graph import neighbour_graph
 from adweave.operators.neighbours import SparseIndex, nearest_neighbours
 from adweave.plans.graph.communities import BROAD, find_communities
@@ -58,7 +58,7 @@ def blobs(sizes, spreads, strays: int = 0) -> tuple[np.ndarray, np.ndarray]:
     truth = np.repeat(np.arange(len(sizes)), sizes)
     points = np.eye(60)[truth] + rng.normal(size=(len(truth), 60)) * np.array(spreads)[truth, None]
     points = np.vstack([points, rng.normal(size=(strays, 60))])
-    return unit_rows(points), np.append(truth, [NOISE] * strays)
+    return unit_rows(points), np.append(truth, np.full(strays, NOISE))
 
 
 @pytest.fixture
@@ -124,6 +124,24 @@ def test_projection_captures_the_leading_directions_of_a_flat_spectrum(spark):
     assert np.linalg.eigvalsh(matrix @ matrix.T - projected @ projected.T).min() > -1e-9
 
 
+def test_a_start_from_an_earlier_projection_saves_passes_and_no_accuracy(spark, monkeypatch):
+    rng, products, multiply = np.random.default_rng(0), [], svd._multiply
+    monkeypatch.setattr(svd, "_multiply", lambda *args: products.append(1) or multiply(*args))
+
+    def project(matrix: np.ndarray, start=None):
+        products.clear()
+        found = svd.project_rows(as_entries(spark, unit_rows(matrix)), 40, start=start)
+        best = (np.linalg.svd(unit_rows(matrix), compute_uv=False)[:40] ** 2).sum()
+        assert (np.array([vector for _, vector in rows(found)]) ** 2).sum() >= 0.98 * best
+        return found, len(products) // 2
+
+    later = rng.random((450, 450)) * (rng.random((450, 450)) < 0.02) + np.eye(450)
+    earlier, cold_passes = project((later * rng.uniform(0.9, 1.1, later.shape))[:-3, :-3])
+    assert project(later, start=earlier)[1] <= cold_passes / 2
+    # A start that has nothing to do with the matrix does no harm.
+    project(later[::-1], start=earlier)
+
+
 def test_a_projection_that_has_not_settled_is_refused(spark, monkeypatch):
     monkeypatch.setattr(svd, "MAX_PASSES", 1)
     with pytest.raises(RuntimeError, match="did not settle"):
@@ -223,10 +241,29 @@ def test_the_loose_members_of_a_group_with_two_cores_are_not_noise(spark):
     assert cores == truth[:-1].tolist() and between != NOISE
 
 
-def groups_of_forty(count: int) -> np.ndarray:
+def test_a_group_is_split_only_where_its_parts_are_stabler(spark):
+    points, truth = blobs([25] * 4, [0.01] * 4)
+    # The first two groups differ by little more than their own spread, the last two by much more.
+    offsets = np.eye(60)[truth] * np.array([0.9, 0.9, 0.5, 0.5])[truth, None]
+    points = unit_rows(points - offsets + np.eye(60)[10 + truth // 2])
+    found = rows(hierarchical_clusters(neighbour_graph(as_vectors(spark, points), 9), 10, 20))
+    assert [cluster for _, cluster in found] == [0] * 50 + [1] * 25 + [2] * 25
+
+
+def test_a_lone_dense_group_is_a_cluster(spark):
+    points, truth = blobs([30], [0.02], strays=25)
+    found = rows(hierarchical_clusters(neighbour_graph(as_vectors(spark, points), 9), 10, 20))
+    assert [cluster for _, cluster in found] == truth.tolist()
+
+
+def grouped(count: int, size: int, spread: float = 0.4) -> np.ndarray:
     rng = np.random.default_rng(count)
-    centres = np.repeat(rng.normal(size=(count // 40, 48)), 40, axis=0)
-    return unit_rows(centres + rng.normal(scale=0.4, size=centres.shape))
+    centres = np.repeat(rng.normal(size=(count // size, 48)), size, axis=0)
+    return unit_rows(centres + rng.normal(scale=spread, size=centres.shape))
+
+
+def groups_of_forty(count: int) -> np.ndarray:
+    return grouped(count, 40)
 
 
 def test_every_group_of_the_least_size_is_a_community_among_many(spark):
@@ -245,24 +282,72 @@ def ten_most_similar(points: np.ndarray, probe: int) -> set[int]:
     return set(np.argsort(-(points @ points[probe]))[1:11].tolist())
 
 
-def test_the_neighbour_graph_costs_linear_work_and_misses_little(graphs):
-    def copies_and_pairs(count: int) -> np.ndarray:
-        sizes = np.array(rows(graphs[count].tiles.groupBy("round", "tile").count(), "count"))
-        return np.array([sizes.sum(), (sizes**2).sum()])
+def comparisons(graph) -> np.ndarray:
+    """The pairs that were scored in the first rounds' tiles, and while settling."""
+    sizes = np.array(rows(graph.tiles.groupBy("round", "tile").count(), "count"))
+    return np.array([(sizes**2).sum(), sum(step.pairs for step in graph.settling)])
+
 
-    assert copies_and_pairs(24_000) == pytest.approx(3 * copies_and_pairs(8_000), rel=0.05)
+def recall(graph, points: np.ndarray, count: int) -> float:
+    """The share of a full list that is at least as similar as the true last neighbour."""
+    probes = range(0, len(points), 7)
+    last = {name(one): np.sort(points @ points[one])[-count - 1] - 1e-6 for one in probes}
+    found = rows(graph.nearest.where(F.col("id").isin(*last)), "id", "similarity")
+    return sum(similarity >= last[one] for one, similarity in found) / len(probes) / count
+
+
+def test_groups_smaller_than_a_list_cost_linear_work_with_settling(spark):
+    small, large = (neighbour_graph(as_vectors(spark, grouped(n, 20)), 39) for n in (3_000, 9_000))
+    assert comparisons(large).sum() < 4 * comparisons(small).sum()
+    assert comparisons(large)[1] < 9_000 * 39**2
+    assert recall(large, grouped(9_000, 20), 39) >= 0.9
+
+
+def test_a_crowd_of_equal_vectors_is_not_compared_in_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(descent, "PART_CANDIDATES", 300)
+    points = grouped(9_000, 30)
+    points[:3_000] = points[0]
+    graph = neighbour_graph(as_vectors(spark, points), 15)
+    assert comparisons(graph)[1] < 3_000**2 / 20 and recall(graph, points, 15) >= 0.97
+    assert graph.links.select("number", "other").distinct().count() == 9_000 * 15
+
+
+def test_the_neighbour_graph_costs_linear_work_and_misses_little(graphs):
+    small, large = (comparisons(graphs[count]).sum() for count in (8_000, 24_000))
+    assert large == pytest.approx(3 * small, rel=0.05)
     points, probes = groups_of_forty(24_000), range(0, 24_000, 61)
     nearest = graphs[24_000].nearest.where(F.col("id").isin([*map(name, probes)]))
     wanted = {(name(one), name(other)) for one in probes for other in ten_most_similar(points, one)}
     assert len(wanted & set(rows(nearest, "id", "neighbour"))) > 0.97 * len(wanted)
 
 
-def test_the_layout_keeps_the_neighbours_of_many_groups(graphs):
-    points = groups_of_forty(24_000)
-    places = np.array([place for _, *place in rows(map_layout(graphs[24_000]))])
+def neighbours_kept(graph, points: np.ndarray) -> float:
+    places = np.array([place for _, *place in rows(map_layout(graph))])
     kept = [
         ten_most_similar(points, probe)
         & set(np.linalg.norm(places - places[probe], axis=1).argsort()[:41].tolist())
-        for probe in range(0, 24_000, 61)
+        for probe in range(0, len(points), 61)
     ]
-    assert np.mean([len(found) for found in kept]) >= 9
+    return np.mean([len(found) for found in kept]) / 10
+
+
+def test_the_layout_keeps_the_neighbours_of_many_groups(graphs):
+    assert neighbours_kept(graphs[24_000], groups_of_forty(24_000)) >= 0.9
+
+
+def test_the_layout_keeps_the_neighbours_of_loose_groups(spark):
+    points = grouped(12_000, 40, spread=0.9)
+    assert neighbours_kept(neighbour_graph(as_vectors(spark, points), 15), points) >= 0.9
+
+
+def test_a_tile_is_repelled_once_by_every_point_outside_it(spark):
+    x, y = np.random.default_rng(0).normal(scale=40, size=(2, 20_000))
+    points, tiles = x + 1j * y, np.where(np.hypot(x - 30, y) < 5, 0, 1 + (x > 0))
+    given = zip(tiles.tolist(), x.tolist(), y.tolist())
+    squares = far_field.surroundings(small_frame(spark, given, "tile int, x double, y double"))
+    own, others = points[tiles == 0], points[tiles > 0]
+    centres, masses = far_field.outside_masses(squares.where("tile = 0").toArrow(), own)
+    assert masses.sum() == len(others) and len(masses) < 1_000
+    assert centres @ masses == pytest.approx(others.sum(), abs=1)
+    (summarised, _), (exact, _) = repulsion(own, centres, masses), repulsion(own, others, 1)
+    assert np.linalg.norm(summarised - exact) < 0.25 * np.linalg.norm(exact)
