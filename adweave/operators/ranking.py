@@ -58,6 +58,30 @@ def running_total(
     )
 
 
+def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``previous``, a struct of the group's row before, if any. ``order`` must tell rows apart.
+
+    Rows are cut into ranges of even size, and each range is handed the last row before it.
+    """
+    ranged = df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    ranged, row = checkpoint(ranged), F.struct(*df.columns)
+    lasts = ranged.groupBy("_range").agg(F.max_by(row, F.struct(*keys, *order)).alias("_last"))
+    # One row per range.
+    handed = F.broadcast(lasts.withColumn("_last", F.lag("_last").over(Window.orderBy("_range"))))
+    is_own = F.struct(*(F.col("_last")[key].alias(key) for key in keys)) == F.struct(*keys)
+    within = F.lag(row).over(Window.partitionBy("_range", *keys).orderBy(*order))
+    previous = F.coalesce(within, F.when(is_own, F.col("_last"))).alias("previous")
+    return ranged.join(handed, "_range").select(*df.columns, previous)
+
+
+def lower_medians(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group with any value: their exact ``median``, which of two middle ones is the lower."""
+    counted = df.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
+    ranked = running_total(counted, keys, [value], F.col("count"))
+    lower_half = ranked.where(2 * F.col("before") < F.col("total"))
+    return lower_half.groupBy(*keys).agg(F.max(value).alias("median"))
+
+
 def even_tiles(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int
 ) -> DataFrame:

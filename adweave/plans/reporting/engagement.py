@@ -61,13 +61,18 @@ REPORT_LABELS = (
 )
 
 
-def segmented_counts(events: DataFrame, rules: Mapping[str, str | None]) -> DataFrame:
-    """Events per day, tenant, line item, name and value of the property that the rules name."""
+def split_value(rules: Mapping[str, str | None]) -> Column:
+    """The value of the property that the rules name for an event, if they name one."""
     name, properties = F.col("event_name"), F.col("properties")
-    split_value = F.coalesce(
+    return F.coalesce(
         *(F.when(name == event, properties[key]) for event, key in rules.items() if key),
         F.lit(None).cast("string"),
     )
+
+
+def segmented_counts(events: DataFrame, rules: Mapping[str, str | None]) -> DataFrame:
+    """Events per day, tenant, line item, name and value of the property that the rules name."""
+    name, properties = F.col("event_name"), F.col("properties")
     return (
         events.where(name.isNotNull() & properties["line_item_id"].isNotNull())
         .groupBy(
@@ -75,7 +80,7 @@ def segmented_counts(events: DataFrame, rules: Mapping[str, str | None]) -> Data
             "dst",
             properties["line_item_id"].alias("line_item_id"),
             "event_name",
-            split_value.alias("split_value"),
+            split_value(rules).alias("split_value"),
         )
         .agg(F.count("*").alias("event_count"))
     )

@@ -75,6 +75,30 @@ WITH {_SPLIT_EVENTS}
 SELECT *, count(*) AS event_count
 FROM split WHERE event_name IS NOT NULL AND line_item_id IS NOT NULL GROUP BY ALL"""
 
+PLAY_STEP_FLOW = """
+WITH steps AS (
+    SELECT DISTINCT event_id, dst, properties['line_item_id'] AS line_item_id, session_id, ts,
+        concat_ws(':', event_name, properties[CASE
+            WHEN event_name IN ('ageGate', 'choice', 'gameOver', 'video') THEN 'value'
+            WHEN event_name = 'screen' THEN 'reason'
+            WHEN event_name = 'clickthru' THEN 'source' END]) AS step
+    FROM product_events
+    WHERE event_name <> 'heartbeat' AND session_id IS NOT NULL AND line_item_id IS NOT NULL),
+ordered AS (
+    SELECT *, lag(step) OVER path AS earlier, lead(step) OVER path IS NULL AS is_last,
+        (epoch_us(ts) - epoch_us(lag(ts) OVER path)) / 1e6 AS seconds
+    FROM steps WINDOW path AS (PARTITION BY dst, line_item_id, session_id ORDER BY ts, event_id)),
+moves AS (
+    SELECT dst, line_item_id, session_id, earlier AS from_step, step AS to_step, seconds
+    FROM ordered
+    UNION ALL
+    SELECT dst, line_item_id, session_id, step, NULL, NULL FROM ordered WHERE is_last)
+SELECT dst, line_item_id, from_step, to_step, count(*) AS moves,
+    count(DISTINCT session_id) AS sessions,
+    count(*) / sum(count(*)) OVER (PARTITION BY dst, line_item_id, from_step) AS share,
+    quantile_disc(seconds, 0.5) AS median_seconds
+FROM moves GROUP BY dst, line_item_id, from_step, to_step"""
+
 ENGAGEMENT_REPORT = f"""
 WITH {_SPLIT_EVENTS},
 labelled AS (
