@@ -57,6 +57,10 @@ class _EndedWords(WordSplitter):
         self.stand_ins = {text: _STAND_IN * number for number, text in enumerate(literals, 1)}
         self._literals = "|".join(map(re.escape, sorted(literals, key=len, reverse=True)))
         self._normaliser = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        # Characters before the first combining mark never compose, so most words need no call.
+        letters = map(chr, range(0x80, ord("\N{COMBINING GRAVE ACCENT}")))
+        settled = "".join(own for own in letters if self._normaliser.normalize_str(own) == own)
+        self._may_change = rf"[^\x00-\x7f{settled}]"
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         data, text_bounds = raw_bytes(self._normalised(texts))
@@ -82,7 +86,7 @@ class _EndedWords(WordSplitter):
             parts = re.split(f"({self._literals})", text)
             return b" ".join(self.stand_ins.get(part) or plain(part) for part in parts)
 
-        exceptions = [(pc.invert(pc.string_is_ascii(texts)), plain)]
+        exceptions = [(pc.match_substring_regex(texts, self._may_change), plain)]
         if self._literals:
             exceptions.append((pc.match_substring_regex(texts, self._literals), around_literals))
         found = pc.ascii_lower(texts).cast(pa.large_binary())

@@ -13,6 +13,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
 
 from adweave.llm.batches import offsets_of
 
@@ -134,8 +135,10 @@ class TokenAutomaton:
 
     def has_arc(self, previous: np.ndarray, token: np.ndarray) -> np.ndarray:
         """Whether ``token`` leaves the state that ``previous`` leads to."""
-        cells = self._target[previous] + self._number[token]
-        return self._gaps.searchsorted(cells, "right") % 2 == 0
+        # Words share most of their steps, so each distinct one is looked up once.
+        cells = pa.array(self._target[previous] + self._number[token]).dictionary_encode()
+        found = self._gaps.searchsorted(cells.dictionary.to_numpy(), "right") % 2 == 0
+        return found[cells.indices.to_numpy()]
 
     def paths(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For the bytes of non-empty words: the token that ends at each, or ``NO_TOKEN``.
