@@ -2,19 +2,22 @@
 
 Tokens are the words of a text, with A to Z in lower case, and one end token. All tokens are counted
 exactly, and each is itself as a context, by a hash of all its bytes. The most frequent are
-predicted directly. The others are predicted through hash classes, which grow in number with the
-tokens counted, so that only a few divide a class by their counts. A bounded vocabulary of counts
-travels with the tasks, and the counts of the rare tokens beyond it stay in a table and are joined.
+predicted directly. The others are predicted through hash classes, which they divide by their exact
+counts. A bounded vocabulary of counts travels with the tasks, and the counts of the rare tokens
+beyond it stay in a table and are joined.
+
+The texts are dealt by hash into slices. For each slice in turn, all tasks add up the gradient at
+the same weights, and one step is taken. So the model does not depend on how rows are partitioned.
 """
 
-import copy
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweave.llm.batches import (
@@ -27,30 +30,38 @@ from adweave.llm.batches import (
     rows_of,
     run_sums,
 )
+from adweave.llm.counts import most_frequent
 from adweave.llm.documents import whole_text
 from adweave.llm.maxent import BRANCHES, ClassTree, MaxentModel
-from adweave.runtime import scratch_table, temporary_tables
+from adweave.runtime import scratch_table, temporary_folder, temporary_tables
 
 SMOOTHING = 0.5
-# Longer words are never in the vocabulary, which bounds its bytes. They are counted like the rest.
-MAX_VOCABULARY_WORD_BYTES = 64
+# A longer word goes by its digest, which bounds the bytes of the vocabulary and of every join key.
+SPELT_WORD_BYTES = 64
 
 _BATCH_BYTES = 2 << 20
 _UPDATE_SHARDS = 64
+# Each slice is this much larger than the one before, as early steps need little to go by.
+_SLICE_GROWTH = 1.3
 _TASKS_PER_MERGE = 256
-_UPDATES = "shard int, task bigint, rows binary, visits binary, changes binary"
+_UPDATES = "shard int, task bigint, rows binary, visits binary, shares binary"
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The model's shape and training. Tokens beyond ``modelled_tokens`` get hash classes."""
+    """The model's shape and training. Its size in memory follows from these alone.
+
+    Tokens beyond ``modelled_tokens`` get a hash class for every sixteen, up to ``hash_classes``.
+    """
 
     vocabulary_size: int = 1 << 18
     modelled_tokens: int = 1 << 14
+    hash_classes: int = 1 << 16
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,))
     hash_bits: int = 16
+    slices: int = 8
     epochs: int = 1
-    learning_rate: float = 0.4
+    learning_rate: float = 0.7
 
 
 @dataclass(frozen=True)
@@ -73,7 +84,12 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     words = Words.of(texts, lower=True)
     ends = words.offsets[1:]
     bounds = np.insert(words.bounds, ends, words.bounds[ends])
-    return binary_array(words.data, bounds), words.offsets + np.arange(len(words.offsets))
+    tokens, is_long = binary_array(words.data, bounds), np.diff(bounds) > SPELT_WORD_BYTES
+    if is_long.any():
+        # No word has a space, so none can be mistaken for a digest.
+        digests = [b" " + hashlib.sha256(w).digest() for w in tokens.filter(is_long).to_pylist()]
+        tokens = pc.replace_with_mask(tokens, is_long, pa.array(digests, tokens.type))
+    return tokens, words.offsets + np.arange(len(words.offsets))
 
 
 def _numbered(tokens: pa.Array, vocabulary: pa.Array) -> np.ndarray:
@@ -104,17 +120,6 @@ def _token_counts(texts: DataFrame) -> DataFrame:
     return partial_counts.groupBy("token").agg(F.sum("count").alias("count"))
 
 
-def _frequent_tokens(counts: DataFrame, size: int) -> pa.Table:
-    """At most ``size`` tokens: all from the lowest count on that lets them fit. Needs no sort."""
-    eligible = counts.where(F.length("token") <= MAX_VOCABULARY_WORD_BYTES)
-    levels = eligible.groupBy("count").agg(F.count("*").alias("tokens"))
-    levels = levels.orderBy(F.desc("count")).limit(size + 1).toArrow()
-    too_many = np.cumsum(levels["tokens"].to_numpy()) > size
-    highest_left_out = int(levels["count"].to_numpy()[too_many].max(initial=0))
-    frequent = eligible.where(F.col("count") > highest_left_out).toArrow()
-    return frequent.sort_by([("count", "descending"), ("token", "ascending")])
-
-
 def _class_masses(counts: DataFrame, direct: pa.Array, classes: int) -> np.ndarray:
     """Per hash class, the mass of its tokens that are not ``direct``, and a share of the unseen."""
 
@@ -131,91 +136,102 @@ def _class_masses(counts: DataFrame, direct: pa.Array, classes: int) -> np.ndarr
     return masses
 
 
-def _update(shard: int, task: int, visits: np.ndarray, changes: np.ndarray) -> pa.RecordBatch:
-    """The visited rows of one shard of the weights, with their changes at half precision."""
-    rows = np.flatnonzero(visits)
+def _update(shard: int, task: int, tally: np.ndarray) -> pa.RecordBatch:
+    """The visited rows of one shard of a tally, as shares of their visits at half precision."""
+    rows = np.flatnonzero(visits := tally[0].sum(axis=1))
     return pa.record_batch(
         {
             "shard": pa.array([shard], pa.int32()),
             "task": [task],
             "rows": [rows.astype(np.int32).tobytes()],
             "visits": [visits[rows].astype(np.float32).tobytes()],
-            "changes": [changes[rows].astype(np.float16).tobytes()],
+            "shares": [(tally[:, rows] / visits[rows, None]).astype(np.float16).tobytes()],
         }
     )
 
 
-def _mean_update(updates: Iterator[dict], shard_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """The visits of a shard's rows in all updates, and their changes averaged by visits."""
-    visits, changes = np.zeros(shard_rows), np.zeros((shard_rows, BRANCHES))
+def _add_updates(tally: np.ndarray, updates: Iterable[dict]) -> np.ndarray:
     for update in updates:
         rows = np.frombuffer(update["rows"], np.int32)
-        own_visits = np.frombuffer(update["visits"], np.float32)
-        own_changes = np.frombuffer(update["changes"], np.float16).reshape(-1, BRANCHES)
-        visits[rows] += own_visits
-        changes[rows] += own_visits[:, None] * own_changes
-    return visits, changes / np.maximum(visits, 1)[:, None]
+        shares = np.frombuffer(update["shares"], np.float16).reshape(2, len(rows), BRANCHES)
+        tally[:, rows] += shares * np.frombuffer(update["visits"], np.float32)[:, None]
+    return tally
 
 
-def _train_epoch(
-    texts: DataFrame, direct: pa.Array, classes: int, model: MaxentModel, rate: float
-) -> None:
-    """Let every task improve a copy of the weights on its texts, then apply the mean change.
+def _summed_tally(texts: DataFrame, direct: pa.Array, classes: int, model: MaxentModel):
+    """The tally of all texts under the model as it is.
 
-    Changes are averaged shard by shard in two steps, so one model's worth of them comes back,
-    however many tasks there are.
+    Tallies are added shard by shard in two steps, so one comes back, however many tasks there are.
     """
-    shard_rows = -(-len(model.weights) // _UPDATE_SHARDS)
+    shard_shape = 2, -(-len(model.weights) // _UPDATE_SHARDS), BRANCHES
 
-    def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, visits, task = copy.copy(model), np.zeros(len(model.weights)), None
-        own.weights = model.weights.copy()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally, task = model.empty_tally(), None
         for batch in bounded(batches, budget=_BATCH_BYTES):
             (tokens, offsets), task = _tokens(batch["text"]), batch["task"][0].as_py()
             hashes = _hashes(tokens)
             places = _places(_numbered(tokens, direct), hashes, model.tree, classes)
-            own.learn(places, offsets, visits, rate, hashes)
+            model.count(tally, places, offsets, hashes)
         for shard in range(0 if task is None else _UPDATE_SHARDS):
-            rows = slice(shard, None, _UPDATE_SHARDS)
-            yield _update(shard, task, visits[rows], own.weights[rows] - model.weights[rows])
+            yield _update(shard, task, tally[:, shard::_UPDATE_SHARDS])
 
     def merge(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        yield _update(key[0].as_py(), 0, *_mean_update(rows_of(batches), shard_rows))
+        yield _update(key[0].as_py(), 0, _add_updates(np.zeros(shard_shape), rows_of(batches)))
 
     merged = (
         texts.withColumn("task", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
-        .mapInArrow(improve, _UPDATES)
+        .mapInArrow(count, _UPDATES)
         .groupBy("shard", "task")
         .applyInArrow(merge, _UPDATES)
         .groupBy("shard")
         .applyInArrow(merge, _UPDATES)
     )
+    total = model.empty_tally()
     for update in merged.toArrow().to_pylist():
-        weights = model.weights[update["shard"] :: _UPDATE_SHARDS]
-        weights += _mean_update([update], len(weights))[1]
+        _add_updates(total[:, update["shard"] :: _UPDATE_SHARDS], [update])
+    return total
+
+
+def training_slice(slices: int) -> Column:
+    """The slice, from 0, that a ``text`` is learned in."""
+    lot = F.crc32(F.col("text").cast("binary")) / 2.0**32
+    return F.floor(F.log(_SLICE_GROWTH, 1 + lot * (_SLICE_GROWTH**slices - 1))).alias("slice")
+
+
+def _train(
+    texts: DataFrame, direct: pa.Array, classes: int, model: MaxentModel, settings: ModelSettings
+) -> None:
+    evidence = np.zeros_like(model.weights)
+    with temporary_folder(texts.sparkSession) as folder:
+        sliced, path = texts.select("text", training_slice(settings.slices)), f"{folder}/slices"
+        sliced.write.parquet(path, partitionBy="slice")
+        sliced = texts.sparkSession.read.schema(sliced.schema).parquet(path)
+        for number in [*range(settings.slices)] * settings.epochs:
+            own = sliced.where(F.col("slice") == number).select("text")
+            model.step(_summed_tally(own, direct, classes, model), evidence, settings.learning_rate)
 
 
 def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
     """Count and train on every whole ``text`` of ``docs``. A null text is just the end token.
 
-    Repeated rows count each time. The weights depend a little on how the rows are partitioned.
+    Repeated rows count each time. But for rounding, the model depends only on the texts.
     """
     texts = docs.select(whole_text())
     counts = scratch_table(_token_counts(texts))
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    frequent = _frequent_tokens(counts, settings.vocabulary_size)
+    frequent = most_frequent(counts, settings.vocabulary_size).toArrow()
+    frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
     vocabulary = frequent["token"].combine_chunks().cast(pa.large_binary())
     masses = frequent["count"].to_numpy() + SMOOTHING
     masses = np.append(masses, total + SMOOTHING * (distinct + 1) - masses.sum())
     direct = vocabulary.take(np.arange(min(len(vocabulary), settings.modelled_tokens)))
-    classes = (distinct - len(direct)) // BRANCHES + 1
+    classes = min((distinct - len(direct)) // BRANCHES + 1, settings.hash_classes)
     head, tail = masses[: len(direct)], _class_masses(counts, direct, classes)
     tree = ClassTree(np.append(head, tail.sum()), tail)
     maxent = MaxentModel(tree, settings.features, settings.hash_bits)
-    for _ in range(settings.epochs):
-        _train_epoch(texts, direct, classes, maxent, settings.learning_rate)
+    _train(texts, direct, classes, maxent, settings)
     return LanguageModel(counts, total, vocabulary, masses, np.append(head, tail), maxent)
 
 
@@ -258,6 +274,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A null or empty text is just the end token. Every row gets a result, also with a null or
     repeated id, and an empty table gives none. A model that has seen no text scores everything 0.
+    One task holds a text whole, so its memory grows with the longest.
     """
     with temporary_tables(docs.sparkSession) as store:
         scores = store(

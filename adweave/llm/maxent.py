@@ -4,6 +4,9 @@ A token is predicted by choosing its class, then a class within that, and so on
 (Goodman, "Classes for Fast Maximum Entropy Training", 2001). Each choice is a small softmax whose
 logits are the log-shares of the corpus counts plus one hashed row of weights per context feature.
 With all weights zero the model is therefore the unigram model, which training can only refine.
+
+The gradient for a weight is how often its branch was taken less how often the model expected that.
+Both are sums over tokens, so any number of tasks can add to them and the step stays the same.
 """
 
 import heapq
@@ -18,7 +21,8 @@ TOKENS_PER_STEP = 2048
 
 _ONES = np.ones(BRANCHES, np.float32)
 _IMPOSSIBLE = -60.0
-_PRIOR_VISITS = 64
+# A weight starts out as certain as if this many counts had borne it out.
+_PRIOR_EVIDENCE = 8.0
 
 
 class ClassTree:
@@ -96,34 +100,39 @@ class MaxentModel:
             found[part] = np.bincount(token, np.log10(chances))
         return found
 
-    def learn(
+    def empty_tally(self) -> np.ndarray:
+        """For every weight, a count of what was observed and one of what was expected."""
+        return np.zeros((2, *self.weights.shape), np.float32)
+
+    def count(
         self,
+        tally: np.ndarray,
         tokens: np.ndarray,
         offsets: np.ndarray,
-        visits: np.ndarray,
-        rate: float,
         hashes: np.ndarray | None = None,
-    ):
-        """Take gradient steps, each on tokens from all the texts, and count each row's ``visits``.
+    ) -> None:
+        """Add texts, laid end to end, to a tally."""
+        contexts, observed = self._contexts(tokens, offsets, hashes), tally[0].ravel()
+        # Two counts travel as one complex number, which halves the cost of scattering them.
+        expected = tally[1].view(np.complex64).T
+        for start in range(0, len(tokens), TOKENS_PER_STEP):
+            part = slice(start, start + TOKENS_PER_STEP)
+            _, rows, probabilities, taken = self._predict(tokens[part], contexts[:, part])
+            chances = probabilities.view(np.complex64).T.copy()
+            for own in rows:
+                np.add.at(observed, own * BRANCHES + taken % BRANCHES, _ONES[0])
+                for column, chance in zip(expected, chances):
+                    np.add.at(column, own, chance)
+
+    def step(self, tally: np.ndarray, evidence: np.ndarray, rate: float) -> None:
+        """Move each weight along its gradient, and add the tally to the ``evidence`` so far.
 
-        A row's steps shrink with its visits, and never move a weight by more than 1 at once.
+        The step is the logarithm of observed over expected, with the evidence added to both. That
+        is Newton's step where the two are close, and cannot overshoot where they are not.
         """
-        contexts = self._contexts(tokens, offsets, hashes)
-        steps = -(-len(tokens) // TOKENS_PER_STEP)
-        # Two weights travel as one complex number, which halves the cost of scattering them.
-        columns = self.weights.view(np.complex64).T
-        for first in range(steps):
-            part = slice(first, None, steps)
-            _, rows, gradient, taken = self._predict(tokens[part], contexts[:, part].copy())
-            gradient.ravel()[taken] -= 1
-            slopes = gradient.view(np.complex64).T.copy()
-            for own in rows:
-                before = visits[own]
-                np.add.at(visits, own, 1.0)
-                after = visits[own]
-                step = -1 / np.maximum(np.sqrt(after + _PRIOR_VISITS) / rate, after - before)
-                for column, change in zip(columns, slopes * step.astype(np.complex64)):
-                    np.add.at(column, own, change)
+        observed, expected = tally + (evidence + _PRIOR_EVIDENCE)
+        self.weights += rate * np.log(observed / expected)
+        evidence += rate * tally.mean(axis=0)
 
     def _contexts(
         self, tokens: np.ndarray, offsets: np.ndarray, hashes: np.ndarray | None

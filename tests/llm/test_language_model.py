@@ -1,10 +1,15 @@
 import math
 import random
+import zlib
 from collections import Counter
+from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from adweave.llm import language_model
 from adweave.llm.language_model import ModelSettings, fit_language_model, score_documents
 from adweave.llm.maxent import ClassTree, MaxentModel
 from tests.llm.corpus import documents, odd_rows, prose, words_of
@@ -17,6 +22,11 @@ def tokens_of(text: str | None) -> list[str | None]:
     return [*words_of(text, lower=True), None]
 
 
+def learn(model: MaxentModel, tokens: np.ndarray, offsets: np.ndarray) -> None:
+    model.count(tally := model.empty_tally(), tokens, offsets)
+    model.step(tally, np.zeros_like(model.weights), 0.5)
+
+
 def patterned(seed: int, count: int) -> list[tuple]:
     """Texts in which a word mostly follows from the word before last."""
     rng, found = random.Random(seed), []
@@ -39,7 +49,7 @@ def test_the_model_starts_as_the_unigram_model_and_stays_a_distribution(size):
         return 10 ** model.log10_probabilities(tokens, np.arange(size + 1) * 3)[2::3]
 
     assert next_token_chances() == pytest.approx(masses / masses.sum(), rel=1e-4)
-    model.learn(rng.integers(size, size=9_000), np.array([0, 9_000]), np.zeros(3 << 8), 0.5)
+    learn(model, rng.integers(size, size=9_000), np.array([0, 9_000]))
     assert next_token_chances().sum() == pytest.approx(1, rel=1e-4)
 
 
@@ -88,10 +98,61 @@ def test_a_tail_starts_from_its_masses_and_stays_a_distribution(size):
     model, alone = MaxentModel(tree, [(1,)], hash_bits=8), np.arange(size + 21)
     chances = 10 ** model.log10_probabilities(alone[:-1], alone)
     assert chances == pytest.approx(masses / masses.sum(), rel=1e-4)
-    model.learn(rng.integers(size + 20, size=9_000), np.arange(9_001), np.zeros(1 << 8), 0.5)
+    learn(model, rng.integers(size + 20, size=9_000), np.arange(9_001))
     assert (10 ** model.log10_probabilities(alone[:-1], alone)).sum() == pytest.approx(1, rel=1e-4)
 
 
+def plain_scores(texts: list[str], model, settings: ModelSettings) -> list[float]:
+    """Train and score one token at a time, taking only classes and hashes from the model."""
+    tree, weights = model.maxent.tree, np.zeros(model.maxent.weights.shape)
+    counts = Counter(token for text in texts for token in tokens_of(text))
+    classes = len(model.place_masses) - tree.tokens + 1
+
+    def score(text: str, observed: np.ndarray, expected: np.ndarray) -> float:
+        tokens, offsets = language_model._tokens(pa.array([text]))
+        numbers = language_model._numbered(tokens, model.vocabulary)
+        hashes, total = language_model._hashes(tokens), 0.0
+        places = language_model._places(numbers, hashes, tree, classes)
+        contexts = model.maxent._contexts(places, offsets, hashes)
+        features = model.maxent._predict(places, contexts)[1].T
+        for own, _, group, branch in zip(features, *tree.choices(places)):
+            odds = np.exp(tree.log_shares[group] + weights[own].sum(axis=0))
+            observed[own, branch] += 1
+            expected[own] += odds / odds.sum()
+            total += math.log10(odds[branch] / odds.sum())
+        masses = np.array([counts[token] + 0.5 for token in tokens_of(text)])
+        return total + np.log10(masses / model.place_masses[places]).sum()
+
+    evidence, bounds = np.full(weights.shape, 8.0), 1.3 ** np.arange(settings.slices + 1) - 1
+    for low, high in pairwise(bounds / bounds[-1] * 2**32):
+        observed, expected = np.zeros((2, *weights.shape))
+        for text in texts:
+            if low <= zlib.crc32(text.encode()) < high:
+                score(text, observed, expected)
+        weights += settings.learning_rate * np.log((evidence + observed) / (evidence + expected))
+        evidence += settings.learning_rate * (observed + expected) / 2
+    return [score(text, observed, expected) for text in texts]
+
+
+@pytest.mark.parametrize("partitions", [1, 16])
+def test_scores_match_plain_training_under_any_partitioning(spark, partitions):
+    rng = random.Random(1)
+    given = patterned(2, 40) + [(n, prose(rng, 150)) for n in range(40, 80)]
+    model = fit_language_model(documents(spark, given, partitions), SMALL)
+    found = rows(score_documents(documents(spark, given), model), "doc_id", "score")
+    expected = plain_scores([text for _, text in given], model, SMALL)
+    assert [score for _, score in found] == pytest.approx(expected, rel=1e-3)
+
+
+def test_a_frequent_long_word_travels_with_the_tasks(spark):
+    # The address is made up for the test.
+    address = "https://example.org/" + "path/" * 40
+    docs = documents(spark, [(n, f"{address} {address}{n}") for n in range(400)])
+    model = fit_language_model(docs, replace(SMALL, slices=1))
+    assert len(model.vocabulary) == 2 and model.vocabulary.nbytes < 100
+    assert {*rows(score_documents(docs, model), "n_known")} == {(3,)}
+
+
 def test_empty_tables(spark):
     untaught = fit_language_model(documents(spark, []), SMALL)
     assert rows(score_documents(documents(spark, []), untaught)) == []
