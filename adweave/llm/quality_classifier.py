@@ -22,13 +22,11 @@ from adweave.llm.batches import (
     combine,
     list_array,
     list_values,
-    mix,
-    offsets_of,
     owners_of,
-    places_of,
     run_sums,
 )
 from adweave.llm.documents import fingerprint, whole_text
+from adweave.runtime import temporary_tables
 
 JUNK, ABSTAIN, GOOD = -1, 0, 1
 FEATURE_BITS = 18
@@ -207,68 +205,77 @@ def _vote_counts(texts: DataFrame, labellers: Sequence[Labeller]) -> tuple[np.nd
 
 
 def _examples(
-    sample: DataFrame, label_model: LabelModel, labellers: Sequence[Labeller], sample_words: int
+    sample: DataFrame, label_model: LabelModel, labellers: Sequence[Labeller]
 ) -> DataFrame:
-    """Per text: its soft ``label``, the ``features`` of some words, and the ``value`` of each."""
+    """Per whole text: its soft ``label``, its distinct ``features`` and their ``values``."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             profile = _Profile(batch["text"])
-            n_words, drawn = profile.n_words, np.minimum(profile.n_words, sample_words)
-            text, place = owners_of(offsets_of(drawn)), places_of(offsets_of(drawn))
-            scattered = (mix(place.view(np.uint64)) >> 1).view(np.int64) % n_words[text]
-            chosen = profile.offsets[text] + np.where(drawn[text] < n_words[text], scattered, place)
-            features = profile.features()[chosen]
+            cells = owners_of(profile.offsets)[:, None] << FEATURE_BITS | profile.features()
+            cells, counts = np.unique(cells, return_counts=True)
+            text, feature = np.divmod(cells, 1 << FEATURE_BITS)
+            values = counts / (profile.n_words[text] + NEUTRAL_WORDS)
+            offsets = text.searchsorted(np.arange(len(batch) + 1))
             yield pa.record_batch(
                 {
                     "fingerprint": batch["fingerprint"],
                     "label": label_model.posterior(profile.votes(labellers)),
-                    "features": list_array(features.ravel(), offsets_of(drawn * features.shape[1])),
-                    "value": n_words / np.maximum(drawn, 1) / (n_words + NEUTRAL_WORDS),
+                    "features": list_array(feature.astype(np.int32), offsets),
+                    "values": list_array(values.astype(np.float32), offsets),
                 }
-            ).filter(n_words > 0)
+            ).filter(profile.n_words > 0)
 
-    schema = "fingerprint bigint, label double, features array<int>, value double"
-    return sample.mapInArrow(describe, schema)
+    schema = "fingerprint bigint, label double, features array<int>, values array<float>"
+    return sample.mapInArrow(describe, schema).dropDuplicates(["fingerprint"])
+
+
+def _first_examples(examples: DataFrame, count: int, features: int) -> pa.Table:
+    """The stored examples of lowest hash, as many whole ones as stay within both bounds."""
+    sizes = examples.select("fingerprint", F.size("features")).orderBy("fingerprint").take(count)
+    fitting = np.cumsum([size for _, size in sizes]).searchsorted(features, "right")
+    is_taken = F.col("fingerprint") <= sizes[fitting - 1][0] if fitting else F.lit(False)
+    return examples.where(is_taken).toArrow().sort_by("fingerprint")
 
 
 def _fit_weights(examples: pa.Table, bias: float, steps: int = 150) -> np.ndarray:
     """Logistic regression on soft labels, by gradient descent with momentum."""
     features, offsets = list_values(examples["features"].combine_chunks())
-    cells, counts = np.unique(owners_of(offsets) << FEATURE_BITS | features, return_counts=True)
-    row, feature = np.divmod(cells, 1 << FEATURE_BITS)
-    used, column = np.unique(feature, return_inverse=True)
-    labels, values = examples["label"].to_numpy(), counts * examples["value"].to_numpy()[row]
-    found, velocity = np.zeros((2, len(used)))
+    values, _ = list_values(examples["values"].combine_chunks())
+    features, labels, sizes = features.astype(int), examples["label"].to_numpy(), np.diff(offsets)
+    weights, velocity = np.zeros((2, 1 << FEATURE_BITS))
     for _ in range(steps if len(labels) else 0):
-        errors = _sigmoid(bias + np.bincount(row, found[column] * values)) - labels
-        velocity = 0.95 * velocity - 4 * np.bincount(column, errors[row] * values) / len(labels)
-        found += velocity
-    return np.bincount(used, found, 1 << FEATURE_BITS).astype(float)
+        errors = _sigmoid(bias + run_sums(weights.take(features) * values, offsets)) - labels
+        gradient = np.bincount(features, errors.repeat(sizes) * values, len(weights))
+        velocity = 0.95 * velocity - 4 * gradient / len(labels)
+        weights += velocity
+    return weights
 
 
 def fit_quality_classifier(
     docs: DataFrame,
     labellers: Sequence[Labeller] = LABELLERS,
     sample_size: int = 4096,
-    sample_words: int = 128,
+    sample_features: int = 1 << 21,
 ) -> QualityClassifier:
     """Learn the labellers' accuracies from all documents, and the scorer from a bounded sample.
 
-    The sample has at most ``sample_size`` documents and ``sample_words`` words drawn from all over
-    each. Both are chosen by hash, so the model is the same under any partitioning. An empty table
-    gives a model that accepts every text with a word.
+    The sample is of whole documents: at most ``sample_size``, and no more than have
+    ``sample_features`` distinct features between them. They are chosen by hash, so the model is the
+    same under any partitioning, and a repeated row is one example. An empty table gives a model
+    that accepts every text with a word.
     """
     texts = docs.select(fingerprint(), whole_text())
     votes, counts = _vote_counts(texts, labellers)
     label_model = fit_label_model(votes, counts)
     one_in = max(1, math.ceil(counts.sum() / sample_size))
     sample = texts.where(F.pmod("fingerprint", F.lit(one_in)) == 0)
-    examples = _examples(sample, label_model, labellers, sample_words)
+    with temporary_tables(docs.sparkSession) as store:
+        examples = store(_examples(sample, label_model, labellers))
+        examples = _first_examples(examples, sample_size, sample_features)
     # The bias is not learned, so that a text which shows nothing either way is kept in any corpus.
     bias = math.log(4)
-    weights = _fit_weights(examples.orderBy("fingerprint").limit(sample_size).toArrow(), bias)
-    return QualityClassifier(label_model, weights, bias)
+    return QualityClassifier(label_model, _fit_weights(examples, bias), bias)
 
 
 def classify_quality(
@@ -277,7 +284,7 @@ def classify_quality(
     """Per row of ``docs``: ``doc_id``, its ``score``, and whether it is ``kept``.
 
     A score of exactly ``min_score`` is kept; a null or empty text never is. Null and repeated ids
-    pass through, and an empty table gives no rows.
+    pass through, and an empty table gives no rows. One task holds a text whole, however long.
     """
     scored = docs.select("doc_id", classifier.score(whole_text()).alias("score"))
     return scored.withColumn("kept", F.col("score") >= min_score)

@@ -1,10 +1,18 @@
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from adweave.llm.quality_classifier import classify_quality, fit_label_model, fit_quality_classifier
-from tests.llm.corpus import SYLLABLES, documents, junk, odd_rows, prose
+from adweave.llm.quality_classifier import (
+    LABELLERS,
+    _Profile,
+    classify_quality,
+    fit_label_model,
+    fit_quality_classifier,
+)
+from tests.llm.corpus import SYLLABLES, documents, junk, odd_rows, prose, words_of
 from tests.support import rows
 
 
@@ -35,6 +43,52 @@ def test_accuracies_are_recovered_from_agreement_alone():
     assert ((model.posterior(votes) > 0.5) == is_good).mean() > majority + 0.02
 
 
+def plain_shares(text: str) -> dict[str, float]:
+    words = [word.encode() for word in words_of(text)]
+    phrases = [tuple(words[max(n - 2, 0) : n + 1]) for n in range(len(words))]
+
+    def traits(n: int, word: bytes) -> dict[str, bool]:
+        lower, upper, wide = (re.search(own, word) for own in (b"[a-z]", b"[A-Z]", b"[\x80-\xff]"))
+        symbol = re.search(rb"""[^a-zA-Z0-9.,;:?'"()\x80-\xff-]""", word)
+        plain = (lower or wide) and not (upper or symbol or re.search(rb"\d", word))
+        return {
+            "has_symbol": symbol,
+            "has_no_letter": not (lower or upper or wide),
+            "is_shouted": upper and not lower and len(word) > 2,
+            "is_plain": plain,
+            "is_short_and_plain": plain and len(word) <= 4,
+            "echoes": word in phrases[n][:-1],
+            "repeats_phrase": phrases[n] in phrases[:n],
+            "is_new": word not in words[:n],
+        }
+
+    found = [traits(*word) for word in enumerate(words)]
+    return {name: sum(bool(own[name]) for own in found) / len(found) for name in found[0]}
+
+
+def test_the_classifier_matches_a_plain_one_trained_on_whole_texts(spark):
+    given, votes = mixed(5, 60), []
+    for _, text in given:
+        shares, count = plain_shares(text), len(words_of(text))
+        inside = [[a <= shares[e.trait] <= b for a, b in (e.good, e.junk)] for e in LABELLERS]
+        votes.append([(g - j) * (count >= e.min_words) for (g, j), e in zip(inside, LABELLERS)])
+    labels = fit_label_model(np.array(votes), np.ones(60)).posterior(np.array(votes))
+
+    features = [_Profile(pa.array([text])).features() for _, text in given]
+    used = np.unique(np.concatenate(features))
+    counts = [np.bincount(used.searchsorted(own.ravel()), minlength=len(used)) for own in features]
+    matrix = np.array(counts) / [[len(own) + 4] for own in features]
+    weights = velocity = np.zeros(len(used))
+    for _ in range(151):
+        scores = 1 / (1 + np.exp(-matrix @ weights) / 4)
+        velocity = 0.95 * velocity - 4 * (scores - labels) @ matrix / 60
+        weights = weights + velocity
+
+    docs = documents(spark, given)
+    found = rows(classify_quality(docs, fit_quality_classifier(docs)))
+    assert [score for _, score, _ in found] == pytest.approx(scores, abs=1e-4)
+
+
 def test_held_out_junk_goes_and_prose_stays(spark, classifier):
     found = classify_quality(documents(spark, mixed(1, 300)), classifier)
     assert rows(found, "doc_id", "kept") == [(n, n % 5 > 0) for n in range(300)]
