@@ -1,31 +1,41 @@
 """Language identification by compression.
 
 A sample of each language serves as a raw-content dictionary for zstandard. A text is smallest when
-compressed with the dictionary of its own language.
+compressed with the dictionary of its own language. Labels whose dictionaries cannot be told apart,
+such as a language and its regional variant, form a *family* and do not count as rivals.
+
+The dictionaries are a table. Tasks receive them a bounded number at a time, in as many passes as
+that takes, so there may be any number of languages.
 """
 
+import math
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 import regex
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from adweave.llm.documents import whole_text
+from adweave.operators.components import connected_components
+from adweave.operators.joins import broadcast_if_small
 from adweave.operators.ranking import top_per_group
-from adweave.runtime import small_frame
+from adweave.runtime import scratch_table
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
+DICTIONARIES_PER_PASS = 128
 # A long text would mostly be compressed against itself, so it is compressed in short stretches.
 STRETCH_BYTES = 1024
 
-_PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "accepted": pa.bool_()})
+# A text's best dictionary so far, followed by the best one of any other family.
+_STANDING = pa.list_(pa.struct({"size": pa.int64(), "lang": pa.string(), "family": pa.string()}))
+_PASSAGE_CHARS = 384
+# One in so many sampled texts is set aside to find out which labels can be told apart.
+_PROBE_EVERY = 8
 # What hardly shrinks is stored as it is. With this filler, a few words also show their savings.
 _FILLER = bytes(32)
 _LETTER = regex.compile(r"\p{L}")
@@ -52,84 +62,157 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
+def _compressed_sizes(text: str, compressors: Sequence[zstandard.ZstdCompressor]) -> list[int]:
+    data = _wording(text)
+    starts = range(0, len(data), STRETCH_BYTES)
+    stretches = [data[start : start + STRETCH_BYTES] + _FILLER for start in starts]
+    return [sum(map(len, map(each.compress, stretches))) for each in compressors]
+
+
+def _contest(dictionaries: Sequence[Row], against_none: bool) -> Column:
+    """The ``standing`` of a ``text`` once these dictionaries have had their turn too."""
+
+    def contest(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        contents = [_wording(each.content) for each in dictionaries] + [b""] * against_none
+        compressors = [*map(_compressor, contents)]
+
+        def updated(text: str, before: list[dict] | None) -> list[tuple] | None:
+            if not _LETTER.search(text):
+                return None
+            sizes = _compressed_sizes(text, compressors)
+            entries = [(size, each.lang, each.family) for size, each in zip(sizes, dictionaries)]
+            entries += (tuple(old.values()) for old in before or [] if old["lang"] is not None)
+            best, *others = sorted(entries)
+            rivals = [entry for entry in others if entry[2] != best[2]]
+            return [best, (sizes[-1], None, None)] if against_none else [best, *rivals[:1]]
+
+        for texts, standings in batches:
+            pairs = zip((text.as_py() for text in texts), standings.to_pylist())
+            yield pa.array([updated(*pair) for pair in pairs], _STANDING)
+
+    return F.arrow_udf(contest, from_arrow_type(_STANDING))("text", "standing")
+
+
+def _standings(texts: DataFrame, dictionaries: DataFrame) -> DataFrame:
+    """Add to each ``text`` the ``best`` stored dictionary, its ``rival`` and ``margin``."""
+    count, families = dictionaries.agg(F.count("*"), F.count_distinct("family")).first()
+    passes = math.ceil(count / DICTIONARIES_PER_PASS)
+    texts = texts.withColumn("standing", F.lit(None).cast(from_arrow_type(_STANDING)))
+    for number in range(passes):
+        if own := dictionaries.where(F.pmod(F.xxhash64("lang"), passes) == number).collect():
+            texts = scratch_table(texts) if number else texts
+            texts = texts.withColumn("standing", _contest(own, against_none=families == 1))
+    best, rival = (F.get("standing", place) for place in (0, 1))
+    margin = F.greatest(1 - best["size"] / rival["size"], F.lit(0.0))
+    return texts.withColumns({"best": best["lang"], "rival": rival["lang"], "margin": margin})
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """Dictionaries by language, and the least relative saving over the runner-up that counts."""
+    """The ``content`` and ``family`` of each ``lang``, and the least margin that counts."""
 
-    dictionaries: dict[str, bytes]
+    dictionaries: DataFrame
     min_margin: float = 0.02
 
-    def predict(self, text: Column) -> Column:
-        """A struct of ``lang_pred``, its ``score`` and whether it is ``accepted``.
+    def predict(self, docs: DataFrame, carried: Column) -> DataFrame:
+        """Per row: what is ``carried``, ``lang_pred``, its ``score`` and if it is ``accepted``.
 
         The score, from 0 to 1, is the share of bytes that the best dictionary saves against the
-        second best, over the whole text. Below ``min_margin`` the guess is still given, but not
-        accepted. A tie goes to the first language by name. If only one language is known, it is
-        compared with having no dictionary.
+        best of another family, over the whole ``text``. Below ``min_margin`` the guess is still
+        given, but not accepted. A tie goes to the first language by name. If only one family is
+        known, it is compared with having no dictionary.
 
         A text that is null or has no letter is ``und`` with score 0 and not accepted, as is every
-        text if no language is known.
+        text if no language is known. One task holds a text whole, however long.
         """
+        texts = docs.select(carried.alias("carried"), whole_text())
+        lang, margin = F.col("best"), F.col("margin")
+        return _standings(texts, self.dictionaries).select(
+            "carried",
+            F.coalesce(lang, F.lit(UNDETERMINED)).alias("lang_pred"),
+            margin.alias("score"),
+            (lang.isNotNull() & (margin >= self.min_margin)).alias("accepted"),
+        )
+
+
+def _sample(labelled: DataFrame, sample_rows: int) -> DataFrame:
+    """Per ``lang``: the distinct whole texts of lowest hash, with their ``rank``."""
+    lot = F.xxhash64("text")
+    usable = labelled.select(labelled["lang"].cast("string"), whole_text()).where(
+        F.col("lang").isNotNull() & F.col("text").rlike(_LETTER.pattern)
+    )
+    # Each language is thinned to a few times its sample before anything is shuffled.
+    one_in = (1 + F.floor(F.approx_count_distinct(lot) / (4 * sample_rows))).alias("one_in")
+    odds = broadcast_if_small(scratch_table(usable.groupBy("lang").agg(one_in)))
+    thinned = usable.join(odds, "lang").where(F.pmod(lot, "one_in") == 0)
+    distinct = thinned.select(F.make_valid_utf8("lang").alias("lang"), "text").distinct()
+    return top_per_group(distinct, ["lang"], [lot, "text"], sample_rows)
+
 
-        def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            languages = sorted(self.dictionaries)
-            contents = [self.dictionaries[language] for language in languages]
-            compressors = [*map(_compressor, contents + [b""] * (len(contents) == 1))]
-            for texts in batches:
-                verdicts = (self._verdict(text.as_py(), languages, compressors) for text in texts)
-                yield pa.array(verdicts, _PREDICTION)
-
-        return F.arrow_udf(predict, from_arrow_type(_PREDICTION))(text)
-
-    def _verdict(
-        self, text: str | None, languages: list[str], compressors: list[zstandard.ZstdCompressor]
-    ) -> tuple[str, float, bool]:
-        if not (languages and text and _LETTER.search(text)):
-            return UNDETERMINED, 0.0, False
-        data = _wording(text)
-        starts = range(0, len(data), STRETCH_BYTES)
-        stretches = [data[start : start + STRETCH_BYTES] + _FILLER for start in starts]
-        sizes = [sum(map(len, map(each.compress, stretches))) for each in compressors]
-        best = int(np.argmin(sizes[: len(languages)]))
-        margin = max(0.0, 1 - sizes.pop(best) / min(sizes))
-        return languages[best], margin, margin >= self.min_margin
+def _contents(sample: DataFrame, dictionary_chars: int) -> DataFrame:
+    """Per ``lang``: the passages of its dictionary, as those of its ``probe`` and the ``rest``.
+
+    The texts are cut into passages from end to end. A passage is worth the more, the more texts of
+    the language have its words. The texts take turns to give their best, while there is room.
+    """
+    cut = F.array_distinct(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARS}}}"), 0))
+    passages = sample.select("lang", "rank", F.posexplode(cut))
+    passages = scratch_table(passages.toDF("lang", "text_no", "place", "passage"))
+    named = passages.columns[:3]
+    distinct_words = F.array_distinct(F.regexp_extract_all(F.lower("passage"), F.lit(r"\p{L}+"), 0))
+    words = passages.select(*named, F.explode(distinct_words).alias("word"))
+    usage = words.groupBy("lang", "word").agg(F.size(F.collect_set("text_no")).alias("texts"))
+    worth = F.sum(F.length("word") * F.floor(F.log2("texts"))).alias("worth")
+    turn = F.row_number().over(Window.partitionBy(named[:2]).orderBy(F.desc("worth"), "place"))
+    offered = passages.join(
+        words.join(usage, ["lang", "word"]).groupBy(named).agg(worth), named, "left"
+    ).withColumn("turn", turn)
+
+    def joined(wanted: Column) -> Column:
+        return F.array_join(F.sort_array(F.collect_set(F.when(wanted, F.col("passage")))), " ")
+
+    room, is_probe = dictionary_chars // _PASSAGE_CHARS or 1, F.col("text_no") % _PROBE_EVERY == 0
+    by_language = top_per_group(offered, ["lang"], ["turn", "text_no"], room).groupBy("lang")
+    return by_language.agg(joined(is_probe).alias("probe"), joined(~is_probe).alias("rest"))
+
+
+def _families(contents: DataFrame, min_margin: float) -> DataFrame:
+    """Put a ``lang`` in one ``family`` with another that suits its probe almost as well."""
+    lang, apart = F.col("lang"), contents.select("lang", "lang", "rest")
+    probes = contents.select("lang", F.col("probe").alias("text"))
+    found = _standings(probes, apart.toDF("lang", "family", "content"))
+    close = F.when(F.col("margin") < 2 * min_margin, F.col("rival"))
+    links = found.select(lang, F.when(F.col("best") != lang, F.col("best")).otherwise(close))
+    links = scratch_table(links.toDF("lang", "family")).dropna()
+    if links.isEmpty():
+        return links
+    return connected_components(links).drop("size").toDF("lang", "family")
 
 
 def fit_language_identifier(
-    labelled: DataFrame, excerpts: int = 256, excerpt_chars: int = 384, min_margin: float = 0.02
+    labelled: DataFrame,
+    sample_rows: int = 256,
+    dictionary_chars: int = 96 * 1024,
+    min_margin: float = 0.02,
 ) -> LanguageIdentifier:
-    """Build a dictionary for each ``lang`` from a bounded sample of the rows' ``text``.
+    """Build a dictionary for each ``lang`` from ``sample_rows`` of its rows' whole ``text``.
 
-    The sample is ``excerpts`` passages of ``excerpt_chars`` characters per language, chosen by
-    hash, so it is the same under any partitioning. Rows with a null ``lang`` or without a letter
-    teach nothing, and a repeated passage counts once. More than ``MAX_LANGUAGES`` are refused,
-    since every task gets all dictionaries.
+    The rows are chosen by hash, so the result is the same under any partitioning. Where their texts
+    exceed ``dictionary_chars``, the most typical passages from all over them are taken. Rows with a
+    null ``lang`` or without a letter teach nothing, and a repeated text counts once.
     """
-    text, lot = F.col("text"), F.xxhash64("text")
-    usable = labelled.select(labelled["lang"].cast("string"), whole_text()).where(
-        F.col("lang").isNotNull() & text.rlike(_LETTER.pattern)
+    contents = scratch_table(_contents(_sample(labelled, sample_rows), dictionary_chars))
+    dictionaries = contents.join(_families(contents, min_margin), "lang", "left").select(
+        "lang",
+        F.coalesce("family", "lang").alias("family"),
+        F.concat_ws(" ", "probe", "rest").alias("content"),
     )
-    sizes = usable.groupBy("lang").agg(F.approx_count_distinct(lot)).take(MAX_LANGUAGES + 1)
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values.")
-
-    # Each language is thinned to a few times its sample before anything is shuffled.
-    odds = [(lang, 1 + size // (4 * excerpts)) for lang, size in sizes]
-    odds = F.broadcast(small_frame(labelled.sparkSession, odds, "lang string, one_in bigint"))
-    start = F.pmod(F.hash(lot), F.greatest(F.length(text) - excerpt_chars + 1, F.lit(1))) + 1
-    passages = (
-        usable.join(odds, "lang")
-        .where(F.pmod(lot, "one_in") == 0)
-        .select("lang", F.substring(text, start, excerpt_chars).alias("passage"))
-        .distinct()
-    )
-    sample = top_per_group(passages, ["lang"], [F.xxhash64("passage"), "passage"], excerpts)
-    joined = F.array_join(F.array_sort(F.collect_list("passage")), " ")
-    found = sample.groupBy("lang").agg(joined).collect()
-    return LanguageIdentifier({lang: _wording(content) for lang, content in found}, min_margin)
+    return LanguageIdentifier(scratch_table(dictionaries), min_margin)
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
-    """Per row of ``docs``, also with a null or repeated id: ``doc_id`` and the prediction."""
-    prediction = identifier.predict(whole_text()).alias("prediction")
-    return docs.select("doc_id", prediction).select("doc_id", "prediction.*")
+    """Per row of ``docs``: ``doc_id`` and the prediction.
+
+    Every row gets one, also with a null or repeated id, and an empty table gives no rows.
+    """
+    return identifier.predict(docs, docs["doc_id"]).withColumnRenamed("carried", "doc_id")

@@ -7,6 +7,7 @@ columns, and an empty table passes through all of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adweave.llm.bpe import load_codec
 from adweave.llm.documents import kept_documents, whole_text
@@ -24,20 +25,24 @@ END_ID = 0
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier learned from weak labels rejects, and texts that are null or blank."""
+    """Drop what a classifier learned from weak labels rejects, and texts that are null or blank.
+
+    A score of exactly ``MIN_QUALITY`` stays, and repeated rows all stay or all go.
+    """
     return docs.where(fit_quality_classifier(docs).score(whole_text()) >= MIN_QUALITY)
 
 
 def drop_unclear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that have no letter, or that no language's dictionary compresses clearly best.
 
-    A row with a null ``lang`` is judged like any other. If no row has one, there is nothing to
-    judge by, and all stay.
+    Labels that cannot be told apart count as one language; a tie between others is dropped. A row
+    with a null ``lang`` is judged like any other, and repeated rows all stay or all go. If no row
+    has a ``lang``, there is nothing to judge by, and all stay.
     """
     identifier = fit_language_identifier(docs)
-    if not identifier.dictionaries:
+    if identifier.dictionaries.isEmpty():
         return docs
-    return docs.where(identifier.predict(whole_text())["accepted"])
+    return identifier.predict(docs, F.struct("*")).where("accepted").select("carried.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +59,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, and return its pieces with their ids and their places in sequences."""
+    """Tokenize every row, and return its pieces with their ids and their places in sequences.
+
+    A null or empty text is just the end id, and repeated rows are each packed.
+    """
     return pack_documents(docs, load_codec(), WINDOW, END_ID)
 
 

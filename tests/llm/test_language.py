@@ -1,4 +1,6 @@
 import random
+from collections import Counter
+from itertools import batched
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +8,7 @@ from pyspark.sql import functions as F
 from adweave.llm import language
 from adweave.llm.language import fit_language_identifier, identify_languages
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose
-from tests.support import rows
+from tests.support import assert_rows, rows
 
 
 def labelled(seed: int, count: int) -> list[tuple]:
@@ -57,11 +59,45 @@ def test_bytes_that_are_no_utf8_do_no_harm(spark, identifier):
 
 
 def test_the_dictionaries_are_bounded_and_ignore_partitioning(spark):
-    one, other = (
-        fit_language_identifier(documents(spark, labelled(0, 150), partitions), 5, 50)
-        for partitions in (1, 6)
-    )
-    assert one == other and all(len(text.decode()) < 260 for text in one.dictionaries.values())
+    tables = (documents(spark, labelled(0, 150), partitions) for partitions in (1, 6))
+    one, other = (rows(fit_language_identifier(docs, 5, 800).dictionaries) for docs in tables)
+    assert one == other and all(len(content) <= 800 for *_, content in one)
+
+
+def test_a_sampled_text_is_learned_whole_while_there_is_room(spark):
+    text = prose(random.Random(6), 5_000)
+    ((*_, content),) = rows(fit_language_identifier(documents(spark, [(1, text)])).dictionaries)
+    assert Counter(content.replace(" ", "")) == Counter(text.replace(" ", ""))
+
+
+def plain_verdict(text: str, dictionaries: list[tuple]) -> tuple:
+    data = language._wording(text)
+    stretches = [bytes(part) + bytes(32) for part in batched(data, language.STRETCH_BYTES)]
+    sizes = [
+        (sum(len(compressor.compress(stretch)) for stretch in stretches), lang, family)
+        for lang, family, compressor in dictionaries
+    ]
+    best, lang, family = min(sizes)
+    score = 1 - best / min(size for size, _, other in sizes if other != family)
+    return lang, score, score >= 0.02
+
+
+def test_hundreds_of_languages_match_plain_compression(spark):
+    def text(lang: int, seed: int) -> str:
+        # Each made-up language has thirty words of its own.
+        words = ["".join(random.Random(30 * lang + n).choices("abcdefgh", k=6)) for n in range(30)]
+        return " ".join(random.Random(seed).choices(words, k=200))
+
+    taught = [(n, text(n, 0), f"l{n:03d}") for n in range(300)]
+    identifier = fit_language_identifier(documents(spark, taught))
+    compressors = [
+        (*names, language._compressor(language._wording(content)))
+        for *names, content in rows(identifier.dictionaries)
+    ]
+    expected = [(n, *plain_verdict(text(n, 1), compressors)) for n in range(0, 300, 7)]
+    assert all(row[1] == f"l{row[0]:03d}" for row in expected)
+    held_out = documents(spark, [(n, text(n, 1)) for n, *_ in expected])
+    assert_rows(identify_languages(held_out, identifier), expected)
 
 
 def test_one_language_or_none(spark):
@@ -70,9 +106,3 @@ def test_one_language_or_none(spark):
     untaught = fit_language_identifier(documents(spark, []))
     assert rows(identify_languages(docs, untaught)) == [(1, "und", 0.0, False)]
     assert rows(identify_languages(documents(spark, []), untaught)) == []
-
-
-def test_too_many_languages_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(language, "MAX_LANGUAGES", 2)
-    with pytest.raises(ValueError, match="more than 2"):
-        fit_language_identifier(documents(spark, labelled(0, 30)))

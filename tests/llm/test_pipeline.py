@@ -2,8 +2,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from adweave.llm.queries import read_documents
 from tests.llm.corpus import SYLLABLES, documents, junk, odd_rows, prose
 from tests.support import rows
 
@@ -49,6 +51,24 @@ def test_a_filter_returns_odd_rows_unchanged(spark, name, staying):
     assert {doc_id: sum(row[0] == doc_id for row in found) for doc_id in staying} == staying
 
 
+def test_every_odd_row_is_packed_whole(spark, tokenizer):
+    pieces = corpus_pipeline.pack(spark, documents(spark, odd_rows()), "unused")
+    found = Counter((n, token) for n, ids in rows(pieces, "doc_id", "ids") for token in ids)
+    encoded = ((n, [*tokenizer.encode(text or "").ids, 0]) for n, text, *_ in odd_rows())
+    assert found == Counter((n, token) for n, ids in encoded for token in ids)
+
+
+def test_a_regional_label_does_not_cost_a_language_its_documents(spark, samples):
+    docs = read_documents(spark, str(samples / "sf0.1")).select("doc_id", "text", "lang")
+    regional = F.expr("if(lang = 'en' AND doc_id % 10 = 0, 'en-GB', lang)")
+    foreign = " ".join("".join(random.Random(n).choices("αβγδεζηθικ", k=4)) for n in range(200))
+    unknown = documents(spark, [(-1, foreign, None)]).select(docs.columns)
+    given = docs.withColumn("lang", regional).union(unknown)
+    kept = corpus_pipeline.drop_unclear_language(spark, given, "unused")
+    before, after = (Counter(rows(df.select(F.left("lang", F.lit(2))))) for df in (given, kept))
+    assert after["en",] >= 0.99 * before["en",] and after[None,] == before[None,] - 1
+
+
 def test_a_corpus_without_any_language_label_is_not_thrown_away(spark):
     docs = documents(spark, [(1, "some words", None), (2, None, None)])
     assert rows(corpus_pipeline.drop_unclear_language(spark, docs, "unused")) == rows(docs)
