@@ -9,10 +9,11 @@
    count their collisions with the list, by probing signatures and not the long lists. A node that
    reaches the match threshold with one of another home *visits* that one's cell.
 5. Each cell compares its residents and visitors on their full sets, and reports only enough links
-   to connect them. Residents that are not linked to their home this way visit its other cells.
+   to connect them. A resident that is not linked to its home this way is a *stray*. It visits those
+   other cells of its home that hold one of its rarest shingles, since no other can hold a match.
 
 So no pair above the threshold is dropped, and yet a group of close copies costs linear work,
-however large it is. Only nodes that are linked to none of their cell are compared with the rest.
+however large it is, and so do pages that merely share a template.
 """
 
 from collections.abc import Iterator
@@ -274,6 +275,48 @@ def _confirmed_links(meetings: DataFrame, texts: DataFrame, similarity: Similari
     )
 
 
+def _shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rows with their ``shingles`` in place of their ``text``."""
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches):
+            hashes, offsets = similarity.shingle_sets(batch["text"])
+            shingles = list_array(hashes.view(np.int64), offsets)
+            yield batch.drop_columns("text").append_column("shingles", shingles)
+
+    return texts.mapInArrow(shingle, f"{texts.drop('text').schema.toDDL()}, shingles array<bigint>")
+
+
+def _tours(strays: DataFrame, residents: DataFrame, similarity: Similarity) -> DataFrame:
+    """The other cells of its home in which a stray may have a match, given all ``shingles`` there.
+
+    A match must hold so many of the stray's shingles that it can lack only a few. Of one more than
+    that, here the rarest in the home, it holds at least one.
+    """
+    postings = residents.select("node", "home", "cell", F.explode("shingles").alias("shingle"))
+    shared = (
+        postings.groupBy("home", "shingle")
+        .agg(F.count("*").alias("holders"), F.collect_set("cell").alias("found_in"))
+        .where(F.col("holders") > 1)
+    )
+    smallest = residents.groupBy("home").agg(F.min("n_shingles").alias("smallest"))
+    size, percent = F.col("n_shingles"), similarity.percent
+    both = size + F.col("smallest")
+    needed = F.greatest(size * percent / 100, both * percent / (100 + percent))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
+    return (
+        strays.join(smallest, "home")
+        .join(postings.select("node", "shingle"), "node")
+        .join(shared.drop("found_in"), ["home", "shingle"])
+        .withColumn("place", F.row_number().over(commonest_first))
+        .where(F.col("place") >= needed)
+        .join(shared.drop("holders"), ["home", "shingle"])
+        .withColumn("cell", F.explode(F.array_remove("found_in", F.col("cell"))))
+        .select(_VISIT)
+        .distinct()
+    )
+
+
 def _links(
     docs: DataFrame, nodes: DataFrame, similarity: Similarity, block_nodes: int, store: Store
 ) -> DataFrame:
@@ -295,9 +338,12 @@ def _links(
     links = store(_confirmed_links(meetings, texts, similarity))
 
     in_large_home, at_home = F.col("cells") > 1, links.toDF("node", "home")
-    strays = followers.where(in_large_home).join(at_home, at_home.columns, "anti")
-    other_cells = F.explode(F.array_remove(_all_blocks("cells"), F.col("cell")))
-    tours = store(strays.withColumn("cell", other_cells).select(_VISIT))
+    strays = store(followers.where(in_large_home).join(at_home, at_home.columns, "anti"))
+    if strays.isEmpty():
+        return links
+    residents = housed.join(strays.select("home").distinct(), "home", "semi").select(_VISIT)
+    their_texts = texts.where(in_large_home).dropDuplicates(["node"]).join(residents, "node")
+    tours = store(_tours(strays, store(_shingles(their_texts, similarity)), similarity))
     if tours.isEmpty():
         return links
     meetings = _meetings(tours, housed, block_nodes, store)
@@ -316,7 +362,7 @@ def near_duplicates(
 
     A text with fewer words than a shingle is one shingle. One that is null or has no word is
     linked with nothing. Repeated rows each get a result, but only one row of a group is ever kept,
-    and a null id comes last. An empty table gives no rows.
+    and a null id comes last. An empty table gives no rows. One task holds a text whole.
     """
     with temporary_tables(docs.sparkSession) as store:
         rows = _with_nodes(store(_signatures(docs, similarity)), store)

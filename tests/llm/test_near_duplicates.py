@@ -90,3 +90,22 @@ def test_matching_coordinates_follow_the_binomial_law():
 def test_too_few_coordinates_are_refused():
     with pytest.raises(ValueError, match="miss_rate"):
         Similarity(coordinates=4)
+
+
+def test_pages_that_only_share_a_template_cost_linear_work_and_hide_no_copy(spark, monkeypatch):
+    confirm, copies = module._confirmed_links, []
+    monkeypatch.setattr(
+        module, "_confirmed_links", lambda *args: copies.append(args[0].count()) or confirm(*args)
+    )
+    template = " ".join(f"shared{n}" for n in range(160))
+
+    def texts_sent(pages: int) -> int:
+        texts = [" ".join([template, *(f"own{p}-{n}" for n in range(40))]) for p in range(pages)]
+        texts += [f"{text} again" for text in texts[:30]]
+        copies.clear()
+        found = near_duplicates(documents(spark, enumerate(texts)), Similarity(2))
+        dropped = rows(found.where("NOT kept"), "component_id", "doc_id")
+        assert dropped == [(page, pages + page) for page in range(30)]
+        return sum(copies)
+
+    assert texts_sent(6_000) < 4 * texts_sent(2_000)
