@@ -106,6 +106,8 @@ You should have received a copy of the GNU {kind} Public License along with this
 {source}.
 """
 _GNU_KINDS = {"AGPL": "Affero General", "GPL": "General", "LGPL": "Lesser General"}
+# The endings by which identifiers say whether later versions may be used.
+_GNU_SUFFIXES = ("-only", "-or-later")
 _FSF = "write to the Free Software Foundation, Inc."
 _GNU_SOURCES = (
     "see <https://www.gnu.org/licenses/>",
@@ -174,6 +176,12 @@ _VERSIONED_FORMS = (
 )
 
 
+def words_before_versions() -> set[str]:
+    """The lower-case words that a licence's version may follow in a notice."""
+    names = (n for stem, _, versions, others in _FAMILIES if versions for n in (stem, *others))
+    return {"licence", "license", "v", "version", *(re.split("[ -]", n)[-1].lower() for n in names)}
+
+
 def _long_texts(licence: str) -> list[str]:
     """A licence's text from ``licence_texts``, if any, with and without its advice on use."""
     file = files(__package__) / "licence_texts" / f"{licence}.txt"
@@ -198,6 +206,8 @@ def known_texts() -> Iterator[tuple[str, str, str]]:
             if licence in FULL_TEXTS:
                 yield licence, terms, FULL_TEXTS[licence]
             if stem in _GNU_KINDS:
+                for suffix in _GNU_SUFFIXES:
+                    yield licence, terms, f"SPDX-License-Identifier: {licence}{suffix}"
                 for work, source in product(("program", "library"), _GNU_SOURCES):
                     yield licence, terms, _gnu_header(licence, work, source)
             for text in _long_texts(licence):

@@ -3,7 +3,8 @@
 A text is reduced to a canonical form in which all that leaves a licence's meaning alone is gone,
 much as the SPDX matching guidelines have it. Its digest is then joined to those of known licences.
 Only entire texts match: a whole document, or a run of its lines, such as the header of a source
-file. So a sentence that merely mentions a licence, or denies it, is no match.
+file. A run may begin after a copyright notice on the same line. So a sentence that merely mentions
+a licence, or denies it, is no match.
 """
 
 import hashlib
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from adweave.llm.documents import fingerprint, whole_text
-from adweave.llm.licence_catalogue import TERMS, known_texts
+from adweave.llm.licence_catalogue import TERMS, known_texts, words_before_versions
 from adweave.operators.joins import broadcast_if_small, join_null_safe
 from adweave.runtime import scratch_table, small_frame
 
@@ -50,11 +51,20 @@ EQUIVALENT_SPELLINGS = {
 
 _RESERVATION = b"allrightsreserved"
 # A wrapped line of a licence may begin with "copyright" too, but goes on with no sign or year.
-_COPYRIGHT_LINE = re.compile(
-    r"\n[^\w\n]*(?:copyright[ \t:]*(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)[ \t]*\d{4})"
-    r".*?(?=all rights reserved|\n|\Z)"
-)
-_LIST_NUMBER = re.compile(r"\n[^\w\n]*(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=[ \t])")
+_NOTICE = re.compile(r"copyright[ \t:]*(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)[ \t]*\d{4}")
+_COPYRIGHT_LINE = re.compile(rf"\n[^\w\n]*(?:{_NOTICE.pattern}).*?(?=all rights reserved|\n|\Z)")
+_LIST_NUMBER = re.compile(r"(?<![\w.'’(-])\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?!\S)")
+_LAST_WORD = re.compile(r"(?:(v)\.|(\w+))[^\w.,:;]*\Z")
+_BEFORE_VERSIONS = words_before_versions()
+# Where licences name whoever grants them: the words before the name and the words after it.
+_NAME_SLOTS = [
+    re.compile(rb"(%b\s)(.{1,120}?)(?=\s%b\s)" % ends, re.DOTALL)
+    for ends in [
+        (rb"neither\s+the\s+names?\s+of", rb"nor"),
+        (rb"software\s+is\s+provided\s+by", rb"as\s+is"),
+        (rb"no\s+event\s+shall", rb"be\s+liable"),
+    ]
+]
 _WIDE_PUNCTUATION = re.compile(r"[^\x00-\x7f\w]")
 _PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _UNITS = pa.list_(
@@ -65,21 +75,42 @@ _KNOWN = pa.struct({"digest": pa.binary(), "opening": pa.int32(), "size": pa.int
 # An opening is a hash of a text's first bytes. So few can occur that every task can be sent them.
 _OPENING_BYTES = 16
 _OPENINGS = 1 << 16
+_LONG_TEXT_BYTES = 128
 # For each opening, the least and the greatest size of the known texts that have it.
 Sizes = dict[int, tuple[int, int]]
 
 
+def _folded(text: str) -> str:
+    return unicodedata.normalize("NFKC", text).lower().replace("&", " and ")
+
+
+def _without_list_numbers(text: str) -> str:
+    """Drop what looks like a list number anywhere in a line, unless it is a licence's version."""
+
+    def kept(number: re.Match) -> str:
+        before = _LAST_WORD.search(text[max(number.start() - 32, 0) : number.start()])
+        is_version = before and before[before.lastindex] in _BEFORE_VERSIONS
+        return number[0] if is_version and number[0][0].isdigit() else ""
+
+    return _LIST_NUMBER.sub(kept, text)
+
+
+def _bare_lines(text: str) -> list[bytes]:
+    data = (text if text.isascii() else _WIDE_PUNCTUATION.sub(" ", text)).encode()
+    data = data.translate(_PUNCTUATION)
+    for slot in _NAME_SLOTS:
+        data = slot.sub(lambda found: found[1] + b"\n" * found[2].count(b"\n"), data)
+    lines = map(bytes.split, data.split(b"\n"))
+    return [b"".join(map(EQUIVALENT_SPELLINGS.get, words, words)) for words in lines]
+
+
 def canonical_lines(text: str) -> list[bytes]:
     """The lines of a text as bare letters and digits in one case and spelling.
 
-    List numbers are gone, and so is a copyright line, but for any "all rights reserved".
+    List numbers and the names of those who grant a licence are gone, however the lines are wrapped.
+    So is a copyright line, but for any "all rights reserved".
     """
-    text = "\n" + unicodedata.normalize("NFKC", text).lower().replace("&", " and ")
-    text = _LIST_NUMBER.sub("\n", _COPYRIGHT_LINE.sub("\n", text))
-    if not text.isascii():
-        text = _WIDE_PUNCTUATION.sub(" ", text)
-    lines = map(bytes.split, text.encode().translate(_PUNCTUATION).split(b"\n")[1:])
-    return [b"".join(map(EQUIVALENT_SPELLINGS.get, words, words)) for words in lines]
+    return _bare_lines(_without_list_numbers(_COPYRIGHT_LINE.sub("\n", "\n" + _folded(text))))[1:]
 
 
 def _without_reservations(lines: list[bytes]) -> list[bytes]:
@@ -102,14 +133,20 @@ def _known(text: str) -> tuple[bytes | None, int, int]:
     return _digest(wording) if any(lines) else None, _opening(wording), len(wording)
 
 
-def _likely_runs(lines: list[bytes], sizes: Sizes) -> Iterator[tuple[int, int]]:
-    """First and last line of the runs that open like a known text and are about as long."""
-    wording, starts = b"".join(lines), [0, *accumulate(map(len, lines))]
-    for first, (line, start) in enumerate(zip(lines, starts), 1):
-        if line and (known := sizes.get(_opening(wording, start))):
-            earliest = bisect_left(starts, start + known[0], first)
-            lasts = range(earliest, bisect_right(starts, start + known[1]))
-            yield from ((first, last) for last in lasts if lines[last - 1])
+def _after_notice(line: str, following: bytes, sizes: Sizes) -> Iterator[tuple[bytes, int]]:
+    """The ends of a line, after a copyright notice, that open like a known text.
+
+    Each comes with the least size of a match. A short text must begin a clause, since any word
+    before it might deny it.
+    """
+    words = _without_list_numbers(line).split()
+    bare = _bare_lines("\n".join(words))
+    wording = b"".join(bare)
+    continued = wording + following
+    for before, start in zip(words, accumulate(map(len, bare))):
+        most = sizes.get(_opening(continued, start), (0, 0))[1]
+        if 0 < len(wording) - start <= most:
+            yield wording[start:], _LONG_TEXT_BYTES * before[-1].isalnum()
 
 
 def _units(text: str, sizes: Sizes) -> list[tuple[int, int, bytes]]:
@@ -119,11 +156,31 @@ def _units(text: str, sizes: Sizes) -> list[tuple[int, int, bytes]]:
     paragraphs = (list(run) for _, run in groupby(enumerate(worded), lambda at: at[1] - at[0]))
     spans = [(worded[0], worded[-1])] if worded else []
     spans += [(run[0][1], run[-1][1]) for run in paragraphs] + [*zip(worded, worded)]
-    inner = _without_reservations(lines)
-    return [
-        (first, last, _digest(b"".join(inner[first - 1 : last])))
-        for first, last in dict.fromkeys([*spans, *_likely_runs(inner, sizes)])
-    ]
+    lines = _without_reservations(lines)
+    wording, ends = b"".join(lines), [0, *accumulate(map(len, lines))]
+    units = [(a, b, _digest(wording[ends[a - 1] : ends[b]])) for a, b in dict.fromkeys(spans)]
+
+    def add_runs(first: int, head: bytes, shortest: int = 0) -> None:
+        """Add the runs from the ``head`` of a line that open like a known text and are as long."""
+        start = ends[first]
+        if known := sizes.get(_opening(head[:_OPENING_BYTES] + following(first))):
+            least, most = (start + size - len(head) for size in (max(known[0], shortest), known[1]))
+            for last in range(bisect_left(ends, least, first), bisect_right(ends, most)):
+                if last == first or lines[last - 1]:
+                    units.append((first, last, _digest(head + wording[start : ends[last]])))
+
+    def following(line: int) -> bytes:
+        return wording[ends[line] : ends[line] + _OPENING_BYTES]
+
+    for number, line in enumerate(lines, 1):
+        if line:
+            add_runs(number, line)
+    folded = _folded(text)
+    for number, line in enumerate(folded.split("\n") if _NOTICE.search(folded) else (), 1):
+        if notice := _NOTICE.search(line):
+            for head, shortest in _after_notice(line[notice.start() :], following(number), sizes):
+                add_runs(number, head, shortest)
+    return units
 
 
 def _of_each_text(describe: Callable[[str], object], result: pa.DataType) -> Column:
@@ -146,7 +203,8 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     licence is granted. A wording that is listed under several licences matches them all.
 
     Without a match, as for a null or empty text, the lists are empty and ``terms`` is null. Every
-    row gets a result, also with a null or repeated id, and an empty table gives none.
+    row gets a result, also with a null or repeated id, and an empty table gives none. One task
+    holds a text whole, so its memory grows with the longest.
     """
     known = catalogue.select("licence", "terms", _of_each_text(_known, _KNOWN).alias("known"))
     known = scratch_table(known.select("licence", "terms", "known.*").distinct())

@@ -128,3 +128,36 @@ def test_odd_rows_with_an_odd_catalogue(spark):
     assert len(found) == len(odd_rows())
     assert [row for row in found if row[1:] != ([], None)] == [(2**63 - 1, ["A", "B"], "copyleft")]
     assert rows(scan_licences(documents(spark, []), catalogue)) == []
+
+
+def test_notices_names_and_wrapping_hide_no_licence_and_make_none(spark):
+    def flat(text: str) -> str:
+        return " ".join(text.split())
+
+    mit, bsd = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-3-Clause"]
+    named = bsd.replace("the copyright holder", "Acme\nInc.")
+    gpl = (files("adweave.llm") / "licence_texts" / "GPL-3.0.txt").read_text(encoding="utf-8")
+    title, terms = gpl.partition("END OF TERMS AND CONDITIONS")[0].split("Everyone is", 1)
+    cases = {
+        "Copyright 2020 Acme. Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+        "© Acme, released under the\nGNU GPL 2.\nmake all": ["GPL-2.0"],
+        "Licensed under the GPL 3.": ["GPL-3.0"],
+        f"{COPYRIGHT} {flat(mit)}": ["MIT"],
+        f"MIT License {COPYRIGHT} {mit.strip()}": ["MIT"],
+        f"{COPYRIGHT}. All rights reserved. {flat(bsd)}": ["BSD-3-Clause"],
+        flat(bsd): ["BSD-3-Clause"],
+        named: ["BSD-3-Clause"],
+        named.replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "ACME"): ["BSD-3-Clause"],
+        f"{title}Everyone is {flat(terms)} END OF TERMS AND CONDITIONS": ["GPL-3.0"],
+        "// SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0"],
+        "SPDX-License-Identifier: AGPL-3.0-or-later": ["AGPL-3.0"],
+        "SPDX-License-Identifier: LGPL-2.1+": ["LGPL-2.1"],
+        # These denials and changes of wording are made up for the test.
+        "Copyright 2020 Acme. This is not licensed under CC BY-NC 4.0.": [],
+        "Copyright 2020 Acme. Licensed under MIT for members only.": [],
+        f"{COPYRIGHT} {flat(mit).replace('free of charge', 'for a fee')}": [],
+        flat(named).replace("without specific", "with specific"): [],
+    }
+    cases |= {textwrap.fill(flat(bsd), width): ["BSD-3-Clause"] for width in range(20, 90, 3)}
+    found = scan_licences(documents(spark, enumerate(cases)), builtin_catalogue(spark))
+    assert [licences for _, licences in rows(found, "doc_id", "licences")] == [*cases.values()]
