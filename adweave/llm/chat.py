@@ -172,6 +172,7 @@ def format_conversations(
 
     A null role or text is empty, and null ids form one conversation. Rows are ordered by turn, null
     last, then by role and text. A repeated row is a further turn, and an empty table gives no rows.
+    Bytes that are no UTF-8 become U+FFFD. One task holds a segment whole, however long its texts.
     """
 
     def render(rows: Iterable[dict]) -> Iterator[dict]:
@@ -183,7 +184,7 @@ def format_conversations(
             is_last = total in (None, first + len(said))
             yield dict(zip(_SEGMENT.names, (conv_id, segment, text, spans, is_last)))
 
-    role = F.coalesce(turns["role"].cast("string"), F.lit("")).alias("role")
+    role = whole_text("role").alias("role")
     plain = turns.select(turns["conv_id"].cast("bigint"), "turn", role, whole_text())
     grouped = _in_segments(plain, segment_turns).repartition("conv_id", "segment")
     ordered = grouped.sortWithinPartitions("conv_id", "segment", *_turn_order())

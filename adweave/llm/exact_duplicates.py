@@ -268,7 +268,8 @@ def exact_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataF
 
     A null text equals the empty one. Repeated rows each count and get a result, but only one row
     of a group is ever kept. An empty table gives no rows. Copies are combined before the shuffle,
-    so a text that fills much of the table reaches its owner once per batch of input.
+    so a text that fills much of the table reaches its owner once per batch of input. One task
+    holds a text whole, so its memory grows with the longest.
     """
     with temporary_folder(docs.sparkSession) as folder:
         return ExtendibleIndex(docs.sparkSession, folder, bucket_bytes).insert(docs)

@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from adweave.llm import chat
 from adweave.llm.template_compiler import Page, fold, renderer
@@ -145,6 +146,15 @@ def test_odd_conversations_read_back_exactly(spark, tiny_batches):
     assert_rows(found.drop("formatted_chars"), expected)
 
 
+def test_bytes_that_are_no_utf8_are_replaced_in_roles_too(spark):
+    # The damage is made up for the test.
+    damaged = F.lit(b"us\xffer").cast("string")
+    turn = spark.range(1).select("id", "id", damaged, damaged)
+    turn = turn.toDF("conv_id", "turn", "role", "text")
+    ((text,),) = rows(chat.format_conversations(turn, chat.tagged_template()), "text")
+    assert text.count("us\ufffder") == 2
+
+
 def test_an_empty_table(spark):
     segments = chat.format_conversations(conversations(spark, []), NUMBERED)
     assert rows(segments) == rows(chat.read_back(segments)) == []

@@ -1,3 +1,4 @@
+import math
 import random
 import re
 from collections import Counter
@@ -73,6 +74,37 @@ def test_fences_follow_the_group_where_its_quartiles_coincide(spark):
     assert rows(found.where("NOT kept"), "doc_id", "failed_rules") == [(900, ["symbols"])]
 
 
+def test_verdicts_match_plain_quartiles_of_rounded_values(spark):
+    rng = random.Random(2)
+    sources = [("en", "a")] * 70 + [("en", "b")] * 20 + [("de", "a")] * 60 + [("fi", None)] * 10
+    given = []
+    for number, (lang, source) in enumerate(sources):
+        lines = prose(rng, rng.randrange(30, 400), lang).split("\n")
+        flaws = [[], [], [], lines[:1] * rng.randrange(5), ["# " * rng.randrange(9)], ["x" * 400]]
+        given.append((number, "\n".join(lines + rng.choice(flaws)), lang, source))
+    names = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
+    counts = [dict(zip(names, counted(text))) for _, text, *_ in given]
+    passed = [n for n, c in enumerate(counts) if max(50, 2 * c["n_repeat_words"]) <= c["n_words"]]
+
+    def quartile(values: list[float], share: float) -> float:
+        exact, ratio = np.quantile(values, share, method="inverted_cdf"), quality_rules.BIN_RATIO
+        return ratio ** math.ceil(math.log(max(exact, 1e-4), ratio)) * 2 / (ratio + 1)
+
+    def is_within(own: int, rule: Rule) -> bool:
+        groups = ([n for n in passed if sources[n][:k] == sources[own][:k]] for k in (2, 1, 0))
+        peers = [counts[n] for n in next(group for group in groups if len(group) >= 50)]
+        values = [c[rule.count] / c[rule.per] for c in peers]
+        low, high = quartile(values, 0.25), quartile(values, 0.75)
+        margin = 3 * max(high - low, rule.step / quartile([c[rule.per] for c in peers], 0.5))
+        value = counts[own][rule.count] / counts[own][rule.per]
+        return value <= high + margin and (value >= low - margin or not rule.two_sided)
+
+    kept = [n for n in passed if all(is_within(n, rule) for rule in quality_rules.RULES)]
+    assert 50 < len(kept) < len(passed) - 10
+    found = apply_quality_rules(documents(spark, given))
+    assert rows(found.where("kept"), "doc_id") == [*zip(kept)]
+
+
 def test_the_base_rules_at_their_limits(spark):
     def text(repeated: int, single: int) -> str:
         return " ".join(["again"] * repeated + [f"w{n:04d}" for n in range(single)])
