@@ -4,11 +4,12 @@ A vector is compared with the vectors that list it, and with all that its neighb
 list, provided that one of the two steps is new. That goes on until no list changes. So the work for
 a vector depends on the length of the lists and not on the number of vectors.
 
-A vector's ``number`` tells its home tile and its slot there. A candidate is sent to a tile once,
-with a bit for each member that asked for it. A tile with many candidates, such as a hub's, receives
-them in parts.
+A vector's ``number`` tells its home tile and its slot there. A tile asks for a candidate with a bit
+for each member that wants it. Adjacent tiles form a *block*, to which a candidate's vector is sent
+once. A block with many candidates, such as a hub's, receives them in parts.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -22,11 +23,12 @@ from pyspark.sql import functions as F
 from adweave.functions.arrays import indices
 from adweave.operators.matrices import from_matrix, to_matrix
 from adweave.operators.ranking import top_per_group
-from adweave.runtime import apply_by_key, checkpoint, scratch_table
+from adweave.runtime import apply_by_key, checkpoint, scratch_table, task_count
 
 SLOT_BITS = 10
 TILE_VECTORS = 1 << SLOT_BITS
-PART_CANDIDATES = 2_048
+# A task holds at most a block of this many vectors, and about as many visitors.
+BLOCK_VECTORS = 16 * TILE_VECTORS
 
 # Vectors travel at single precision, so similarities are rounded to this many decimals.
 DECIMALS = 6
@@ -45,6 +47,10 @@ def home_tile(number: str) -> Column:
     return F.shiftright(number, SLOT_BITS).alias("tile")
 
 
+def _block(tile: Column, tiles_per_block: int) -> Column:
+    return F.floor(tile / tiles_per_block).alias("block")
+
+
 def _best_lists(pairs: DataFrame, count: int) -> DataFrame:
     """Per ``number``: its best pairs as ``entries``, which sort best first and are all fresh."""
     entry = F.struct((-F.col("similarity")).alias("negated"), "other", F.lit(True).alias("fresh"))
@@ -102,48 +108,61 @@ def _candidates(lists: DataFrame) -> DataFrame:
     )
 
 
-def _pairs(*columns: np.ndarray) -> pa.Table:
-    return pa.table(list(columns), ["number", "other", "similarity"])
+def _better_pairs(
+    members: pa.Table, asks: pa.Table, visitors: np.ndarray, theirs: np.ndarray, count: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Compare each member of a tile with just the visitors that it asked for."""
+    numbers, bits = _merged_bits(asks["number"].to_numpy(), to_matrix(asks["bits"]))
+    asked, rows = np.unpackbits(bits.view(np.uint8).T, axis=0), visitors.searchsorted(numbers)
 
-
-def _score(part: pa.Table, count: int) -> pa.Table:
-    """Compare each member with just the visitors that it asked for, and keep the improvements."""
-    members, visitors = (part.filter(part[name].is_null()) for name in ("bits", "entries"))
-    if not len(visitors):
-        return _pairs(*np.zeros((2, 0), int), np.zeros(0))
-    numbers, bits = _merged_bits(visitors["number"].to_numpy(), to_matrix(visitors["bits"]))
-    theirs = to_matrix(visitors["vector"].take(pc.index_in(numbers, visitors["number"])))
-    theirs, asked = theirs.astype(float), np.unpackbits(bits.view(np.uint8), axis=1).T.copy()
-
-    slots = members["number"].to_numpy() % TILE_VECTORS
+    own = members["number"].to_numpy()
     negated, listed, _ = pc.list_flatten(members["entries"]).flatten()
     lengths = pc.list_value_length(members["entries"]).to_numpy()
     known = pc.index_in(listed, pa.array(numbers)).fill_null(-1).to_numpy()
-    asked[slots.repeat(lengths)[known >= 0], known[known >= 0]] = 0
+    asked[own.repeat(lengths)[known >= 0] % TILE_VECTORS, known[known >= 0]] = 0
     floors = np.zeros(len(members))
     floors[lengths == count] = -negated.to_numpy()[np.cumsum(lengths)[lengths == count] - 1]
 
-    found = []
-    for slot, vector, floor in zip(slots, to_matrix(members["vector"]), floors):
-        wanted = np.flatnonzero(asked[slot])
-        similarities = (theirs[wanted] @ vector).round(DECIMALS)
+    for number, vector, floor in zip(own, to_matrix(members["vector"]).astype(float), floors):
+        wanted = np.flatnonzero(asked[number % TILE_VECTORS])
+        similarities = (theirs[rows[wanted]] @ vector).round(DECIMALS)
         better = np.flatnonzero(similarities > floor)
         better = better[np.argsort(-similarities[better], kind="stable")[:count]]
-        found.append((numbers[wanted[better]], similarities[better]))
-    owners = members["number"].to_numpy().repeat([len(others) for others, _ in found])
-    return _pairs(owners, *map(np.concatenate, zip(*found)))
+        yield np.full(len(better), number), numbers[wanted[better]], similarities[better]
+
+
+def _score(part: pa.Table, count: int) -> pa.Table:
+    """The pairs that improve a block's lists, from its members, its asks and their visitors."""
+    members, asks = (part.filter(part[name].is_valid()) for name in ("entries", "bits"))
+    found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+    if len(asks):
+        visitors = part.filter(part["tile"].is_null()).sort_by("number")
+        arrived = visitors["number"].to_numpy(), to_matrix(visitors["vector"])
+        for tile in asks["tile"].unique():
+            own = (side.filter(pc.equal(side["tile"], tile)) for side in (members, asks))
+            found += _better_pairs(*own, *arrived, count)
+    return pa.table([*map(np.concatenate, zip(*found))], ["number", "other", "similarity"])
 
 
 def _improvements(
-    vectors: DataFrame, lists: DataFrame, candidates: DataFrame, count: int
+    vectors: DataFrame, lists: DataFrame, asks: DataFrame, tiles_per_block: int, count: int
 ) -> DataFrame:
-    parts = candidates.groupBy("tile").agg(F.ceil(F.count("*") / PART_CANDIDATES).alias("parts"))
-    part = F.pmod(F.xxhash64("number"), F.col("parts")).alias("part")
-    visitors = candidates.join(parts, "tile").select("tile", part, "number", "bits")
-    members = lists.withColumn("tile", home_tile("number")).join(parts, "tile")
-    members = members.withColumn("part", F.explode(indices(F.col("parts")))).drop("parts")
-    both = members.unionByName(visitors, allowMissingColumns=True).join(vectors, "number")
-    return apply_by_key(both, ["tile", "part"], _score, PAIRS_SCHEMA, count)
+    """Bring the stored asks of each ``block`` together with the vectors of both sides."""
+    visitors = asks.select("block", "number").distinct()
+    size = tiles_per_block * TILE_VECTORS
+    parts = visitors.groupBy("block").agg(F.ceil(F.count("*") / size).alias("parts"))
+    members = lists.select("*", home_tile("number"), _block(home_tile("number"), tiles_per_block))
+    own_part = F.array(F.pmod(F.xxhash64("number"), F.col("parts")))
+    attended = F.when(F.isnull("entries"), own_part).otherwise(indices(F.col("parts")))
+    rows = (
+        members.unionByName(visitors, allowMissingColumns=True)
+        .join(vectors, "number")
+        .unionByName(asks.drop("pairs"), allowMissingColumns=True)
+        # One row for every BLOCK_VECTORS vectors, or fewer than there are tasks.
+        .join(F.broadcast(parts), "block")
+        .withColumn("part", F.explode(attended))
+    )
+    return apply_by_key(rows, ["block", "part"], _score, PAIRS_SCHEMA, count)
 
 
 def _updated(lists: DataFrame, found: DataFrame, count: int) -> DataFrame:
@@ -163,12 +182,15 @@ def descend(vectors: DataFrame, pairs: DataFrame, count: int) -> tuple[DataFrame
     vectors = scratch_table(vectors)
     nothing = F.array().cast("array<struct<negated: double, other: bigint, fresh: boolean>>")
     lists, steps = _updated(vectors.select("number", nothing.alias("entries")), pairs, count), []
+    # Blocks are as large as they can be while blocks times parts still make work for all tasks.
+    across = math.ceil(math.sqrt(task_count(vectors.sparkSession)))
+    tiles_per_block = math.ceil(min(vectors.count() / across, BLOCK_VECTORS) / TILE_VECTORS) or 1
     while True:
-        candidates = checkpoint(_candidates(lists))
-        work = Work(*candidates.agg(F.count("*"), F.sum("pairs")).first())
+        asks = checkpoint(_candidates(lists).select("*", _block(F.col("tile"), tiles_per_block)))
+        work = Work(*asks.agg(F.count_distinct("block", "number"), F.sum("pairs")).first())
         if not work.vectors_sent:
             break
-        lists = _updated(lists, _improvements(vectors, lists, candidates, count), count)
+        lists = _updated(lists, _improvements(vectors, lists, asks, tiles_per_block, count), count)
         steps.append(work)
     entries = lists.select("number", F.posexplode("entries").alias("place", "entry"))
     links = entries.select("number", "entry.other", -F.col("entry.negated"), F.col("place") + 1)

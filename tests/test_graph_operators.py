@@ -300,11 +300,12 @@ def test_groups_smaller_than_a_list_cost_linear_work_with_settling(spark):
     small, large = (neighbour_graph(as_vectors(spark, grouped(n, 20)), 39) for n in (3_000, 9_000))
     assert comparisons(large).sum() < 4 * comparisons(small).sum()
     assert comparisons(large)[1] < 9_000 * 39**2
+    assert max(step.vectors_sent for step in large.settling) <= 3 * 9_000
     assert recall(large, grouped(9_000, 20), 39) >= 0.9
 
 
 def test_a_crowd_of_equal_vectors_is_not_compared_in_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(descent, "PART_CANDIDATES", 300)
+    monkeypatch.setattr(descent, "BLOCK_VECTORS", descent.TILE_VECTORS)
     points = grouped(9_000, 30)
     points[:3_000] = points[0]
     graph = neighbour_graph(as_vectors(spark, points), 15)
