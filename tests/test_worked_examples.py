@@ -1,14 +1,21 @@
 """Small cases whose answers were worked out by hand, independently of any SQL."""
 
-from datetime import date
+from datetime import date, timedelta
 from statistics import NormalDist
 
 from adweave.plans.apps.screening import underperforming_apps
 from adweave.plans.bidding.drift import bid_feature_drift
-from adweave.plans.bidding.evaluation import published_model_calibration
+from adweave.plans.bidding.evaluation import published_model_backtest, published_model_calibration
+from adweave.plans.bidding.importance import feature_rate_encoding
+from adweave.plans.bidding.priors import prior_overlay_upsert
+from adweave.plans.bidding.training import score_linear_fit
 from adweave.plans.reporting import response
 from adweave.plans.reporting.attribution import install_attribution
-from tests.support import assert_rows, at, event, session
+from adweave.plans.reporting.delivery import delivery_cost_revenue
+from adweave.plans.reporting.engagement import event_segmentation
+from adweave.plans.reporting.step_flow import play_step_flow
+from adweave.plans.users.exposure import user_retention
+from tests.support import assert_rows, at, event, history, session
 
 INSTALL = event("app_install")
 
@@ -125,3 +132,135 @@ def test_published_model_calibration(spark, tables):
         published_model_calibration(spark, tables.dir),
         [("c1", 1, 0.05, 4, 1, 0.25), ("c1", 3, 0.3, 2, 1, 0.5)],
     )
+
+
+def test_delivery_cost_revenue(spark, tables):
+    def bucket(utc: str, kind: int, events, revenue=None, cost=None, app="a") -> tuple:
+        return at(f"2024-03-{utc}"), "T1", "1", app, kind, events, revenue, cost
+
+    # The latest row is at 10:00 in New York, whose clocks jumped early on the 10th.
+    cut_off = [bucket("11 14:00", 1, 9), bucket("10 14:00", 2, 9), bucket("10 04:00", 2, 9)]
+    yesterday = [bucket("10 05:00", 2, 10, cost=1_500_000), bucket("10 13:00", 2, 5)]
+    installs = [bucket("10 13:00", 3, 1, revenue=2_000_000)] * 2
+    without_app = [bucket("11 13:00", kind, 4, 7, 250_000, app=None) for kind in (2, 3)]
+    without_cost = [bucket("11 13:00", 3, 1, 7, app="b")]
+    tables.add("delivery_buckets", cut_off + yesterday + installs + without_app + without_cost)
+    assert_rows(
+        delivery_cost_revenue(spark, tables.dir),
+        [
+            (date(2024, 3, 10), "T1", "1", "a", 15, 1.5, 2, 4.0, 2.5),
+            (date(2024, 3, 11), "T1", "1", None, 4, 0.25, 0, 0.0, -0.25),
+        ],
+    )
+
+
+def in_ad(number: int, name, seconds: float = 0, play="p", **properties) -> tuple:
+    time = at("2024-03-10 23:59:00") + timedelta(seconds=seconds)
+    return number, "T1", play, time, time, name, list(({"line_item_id": "1"} | properties).items())
+
+
+def test_event_segmentation(spark, tables):
+    counted = [in_ad(1, "choice", value="A")] * 2 + [in_ad(2, "choice", value="a ")]
+    counted += [in_ad(3, "screen", value="A"), in_ad(4, "screen", 60, reason="")]
+    counted += [in_ad(5, "Choice", value="A"), in_ad(6, "clickthru", source="end")]
+    tables.add("product_events", [*counted, in_ad(7, None), in_ad(8, "video", line_item_id=None)])
+    first, second = ((date(2024, 3, day), "T1", "1") for day in (10, 11))
+    assert_rows(
+        event_segmentation(spark, tables.dir),
+        [
+            (*first, "choice", "A", 2),
+            (*first, "choice", "a ", 1),
+            (*first, "screen", None, 1),
+            (*second, "screen", "", 1),
+            (*first, "Choice", None, 1),
+            (*first, "clickthru", "end", 1),
+        ],
+    )
+
+
+def test_play_step_flow(spark, tables, many_partitions):
+    long = [in_ad(1, "go"), in_ad(2, "heartbeat", 1), in_ad(3, "go", 1.5), in_ad(4, "go", 5.5)]
+    tied = [in_ad(6, "choice", play="q", value=""), in_ad(5, "go", play="q")]
+    tables.add("product_events", [*long, *tied, *tied, in_ad(7, "go", play=None)])
+    assert_rows(
+        play_step_flow(spark, tables.dir).drop("dst", "line_item_id"),
+        [
+            (None, "go", 2, 2, 1.0, None),
+            ("go", "go", 2, 1, 0.5, 1.5),
+            ("go", "choice:", 1, 1, 0.25, 0.0),
+            ("go", None, 1, 1, 0.25, None),
+            ("choice:", None, 1, 1, 1.0, None),
+        ],
+    )
+
+
+def test_feature_rate_encoding(spark, tables):
+    installing = session(1, INSTALL, city="07.0", device="x", segment_ids=["a", "b"])
+    others = [session(2, city="7", segment_ids=["b", "a"]), session(3, device="0")]
+    tables.add("won_sessions", [installing, installing, *others, session(4, impression_time=None)])
+    encoded = feature_rate_encoding(spark, tables.dir, min_support=1)
+    # App, line item, weekday and hour are the same for all four served rows.
+    assert_rows(
+        encoded,
+        [
+            *[("1", 1, 0.5, 1.0, 2 / 3, 0.5, 0.5, 1.0, 0.5, 0.5)] * 2,
+            ("2", 0, 0.5, 0.001, 2 / 3, 0.5, 0.5, None, 0.5, 0.5),
+            ("3", 0, 0.5, 0.001, None, 0.5, 0.5, None, 0.5, 0.5),
+        ],
+    )
+
+
+def test_prior_overlay_upsert(spark, tables):
+    stored = [("device", "", 0.1, 0.2), ("device", "x", 0.3, 0.4), ("hour", "5", 0.5, None)]
+    recent = [("device", "x", 0.6, None), ("dayOfWeek", "0", 0.7, 0.8)]
+    sets = {"history": stored, "recent": recent, "Recent": [("device", "", 0.9, 0.9)]}
+    tables.add("model_priors", [("c1", name, *row) for name, own in sets.items() for row in own])
+    assert_rows(
+        prior_overlay_upsert(spark, tables.dir).drop("campaign_id"),
+        [
+            ("device", "", 0.1, 0.2, "kept"),
+            ("device", "x", 0.6, None, "replaced"),
+            ("hour", "5", 0.5, 1e-6, "kept"),
+            ("dayOfWeek", "0", 0.7, 1e-6, "inserted"),
+        ],
+    )
+
+
+def test_score_linear_fit(spark, tables):
+    def seen(campaign: str, device: str, *installs: int) -> list[dict]:
+        columns = {"d": 20240305, "campaign_id": campaign, "device": device}
+        return [session(device + str(n), *[INSTALL] * i, **columns) for n, i in enumerate(installs)]
+
+    known = seen("c1", "sure", 1, 1, 0, 1) + seen("c1", "undefined", 1)
+    tables.add("won_sessions", known + seen("c1", "new", 0, 1, 0, 0) + seen("c2", "any", 1, 0))
+    priors = [("c1", "sure", 1.0, 1e-9), ("c1", "undefined", 0.5, 0.0), ("c2", "sure", 1.0, 1.0)]
+    tables.add("model_priors", [(c, "history", "device", *rest) for c, *rest in priors])
+    tables.add("model_store", [("87", date(2024, 1, 1), "scalingFactors", "device", "", 0.5)])
+    # A sure device scores 0.5 and installs 3 times in 4; a new one scores 0.25 and installs once.
+    expected = [("c1", 8, 0.5, 2.0, -0.25), ("c2", 2, 0.5, None, None)]
+    assert_rows(score_linear_fit(spark, tables.dir), expected)
+
+
+def test_published_model_backtest(spark, tables):
+    model = [("installRate", "", "", 0.1), ("scalingFactors", "device", "", 1.0)]
+    model += [("meanAndVariance", "device", "good", 0.3, 0.01)]
+    tables.add("model_store", [("87", date(2024, 1, 1), *row) for row in model])
+    sunday = [session(1, INSTALL, device="good"), session(2, INSTALL), session(3), session(4)]
+    sunday += [session(5, device="good"), session(6, campaign_id=None), sunday[0]]
+    tables.add("won_sessions", [*sunday, session(7, bid_request_time=at("2024-03-11 00:00"))])
+    # Of six pairs, session 1 wins two and ties one, and session 2 ties two.
+    assert_rows(
+        published_model_backtest(spark, tables.dir),
+        [("c1", date(2024, 3, 4), 5, 2, 3.5 / 6), ("c1", date(2024, 3, 11), 1, 0, None)],
+    )
+
+
+def test_user_retention(spark, tables):
+    visits = ["[20240318, 20240310, 20240304, 20240324]", "[20240230, 20240310, 20240311]"]
+    visits += ["[20240311]", "[20240304", '["20240304"]', "[]", None]
+    tables.add("user_histories", [history(n, dates=dates) for n, dates in enumerate(visits)])
+    first, second = date(2024, 3, 4), date(2024, 3, 11)
+    assert_rows(
+        user_retention(spark, tables.dir),
+        [(first, 0, 2, 2, 1.0), *((first, n, 1, 2, 0.5) for n in (1, 2)), (second, 0, 1, 1, 1.0)],
+    )
