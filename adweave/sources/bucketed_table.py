@@ -16,7 +16,8 @@ BUCKET_BYTES = 128 * 1024 * 1024
 # A key on more rows than this is joined where those rows lie, and not at its bucket.
 HOT_KEY_ROWS = 1_000_000
 
-_LAYOUT = "buckets="
+# Each attempt to write has a new subfolder, whose name begins with its number of buckets and this.
+_BUCKETS = "-buckets-"
 
 
 @contextmanager
@@ -28,10 +29,10 @@ def bucketed(rows: DataFrame, key: str, folder: str, size: int) -> Iterator[Data
     """
     spark, name = rows.sparkSession, f"adweave_{uuid.uuid4().hex}"
     begun = files.list_names(spark, folder)
-    completed = [layout for layout in begun if files.is_done(spark, f"{folder}/{layout}")]
+    completed = [attempt for attempt in begun if files.is_done(spark, f"{folder}/{attempt}")]
     fitting = max(math.ceil(size / BUCKET_BYTES), task_count(spark))
-    buckets = int(completed[0].removeprefix(_LAYOUT)) if completed else fitting
-    path = files.qualified(spark, f"{folder}/{_LAYOUT}{buckets}")
+    attempt = completed[0] if completed else f"{fitting}{_BUCKETS}{uuid.uuid4().hex}"
+    buckets, path = int(attempt.split(_BUCKETS)[0]), files.qualified(spark, f"{folder}/{attempt}")
     try:
         if completed:
             layout = f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS"
@@ -39,7 +40,7 @@ def bucketed(rows: DataFrame, key: str, folder: str, size: int) -> Iterator[Data
             spark.sql(f"{table} {layout} LOCATION :path", {"path": path})
         else:
             writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
-            writer.saveAsTable(name, format="parquet", mode="overwrite", path=path)
+            writer.saveAsTable(name, format="parquet", path=path)
             files.mark_done(spark, path)
         yield spark.table(name)
     finally:
