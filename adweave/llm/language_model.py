@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ from adweave.llm.batches import (
 )
 from adweave.llm.counts import most_frequent
 from adweave.llm.documents import whole_text
-from adweave.llm.maxent import BRANCHES, ClassTree, MaxentModel
+from adweave.llm.maxent import BRANCHES, ClassTree, MaxentModel, packed, unpacked
 from adweave.runtime import scratch_table, temporary_folder, temporary_tables
 
 SMOOTHING = 0.5
@@ -40,11 +41,14 @@ SMOOTHING = 0.5
 SPELT_WORD_BYTES = 64
 
 _BATCH_BYTES = 2 << 20
-_UPDATE_SHARDS = 64
+_UPDATE_SHARDS = 16
+_GRADIENT_UNIT = 1 / 128
+_TOKENS_PER_TASK = 1 << 20
 # Each slice is this much larger than the one before, as early steps need little to go by.
 _SLICE_GROWTH = 1.3
 _TASKS_PER_MERGE = 256
-_UPDATES = "shard int, task bigint, rows binary, visits binary, shares binary"
+_UPDATES = "shard int, task bigint, observed binary, gradient binary"
+_SUMS = ("observed", "gradient")
 
 
 @dataclass(frozen=True)
@@ -136,81 +140,71 @@ def _class_masses(counts: DataFrame, direct: pa.Array, classes: int) -> np.ndarr
     return masses
 
 
-def _update(shard: int, task: int, tally: np.ndarray) -> pa.RecordBatch:
-    """The visited rows of one shard of a tally, as shares of their visits at half precision."""
-    rows = np.flatnonzero(visits := tally[0].sum(axis=1))
-    return pa.record_batch(
-        {
-            "shard": pa.array([shard], pa.int32()),
-            "task": [task],
-            "rows": [rows.astype(np.int32).tobytes()],
-            "visits": [visits[rows].astype(np.float32).tobytes()],
-            "shares": [(tally[:, rows] / visits[rows, None]).astype(np.float16).tobytes()],
-        }
-    )
-
-
-def _add_updates(tally: np.ndarray, updates: Iterable[dict]) -> np.ndarray:
-    for update in updates:
-        rows = np.frombuffer(update["rows"], np.int32)
-        shares = np.frombuffer(update["shares"], np.float16).reshape(2, len(rows), BRANCHES)
-        tally[:, rows] += shares * np.frombuffer(update["visits"], np.float32)[:, None]
-    return tally
+def _update(shard: int, task: int, sums: Iterable[np.ndarray]) -> pa.RecordBatch:
+    columns = {name: [packed(own)] for name, own in zip(_SUMS, sums)}
+    return pa.record_batch({"shard": pa.array([shard], pa.int32()), "task": [task], **columns})
 
 
-def _summed_tally(texts: DataFrame, direct: pa.Array, classes: int, model: MaxentModel):
+def _summed_tally(
+    texts: DataFrame, direct: pa.Array, classes: int, model: MaxentModel
+) -> np.ndarray:
     """The tally of all texts under the model as it is.
 
-    Tallies are added shard by shard in two steps, so one comes back, however many tasks there are.
+    Tasks send their observed counts and their gradients as whole numbers. Those are added shard by
+    shard in two steps, so one model's worth comes back, however many tasks there are.
     """
-    shard_shape = 2, -(-len(model.weights) // _UPDATE_SHARDS), BRANCHES
+    shape = (model.weights.size // _UPDATE_SHARDS,)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally, task = model.empty_tally(), None
+        tally, task = model.empty_tally(), TaskContext.get().partitionId()
         for batch in bounded(batches, budget=_BATCH_BYTES):
-            (tokens, offsets), task = _tokens(batch["text"]), batch["task"][0].as_py()
+            tokens, offsets = _tokens(batch["text"])
             hashes = _hashes(tokens)
             places = _places(_numbered(tokens, direct), hashes, model.tree, classes)
             model.count(tally, places, offsets, hashes)
-        for shard in range(0 if task is None else _UPDATE_SHARDS):
-            yield _update(shard, task, tally[:, shard::_UPDATE_SHARDS])
+        # Rounding at random keeps many small expectations from adding up to nothing.
+        lots = np.random.default_rng(task)
+        for shard, (observed, expected) in enumerate(zip(*tally.reshape(2, _UPDATE_SHARDS, -1))):
+            gradient = np.floor((observed - expected) / _GRADIENT_UNIT + lots.random(shape))
+            yield _update(shard, task // _TASKS_PER_MERGE, [observed, gradient])
+
+    def sums_of(update: dict) -> np.ndarray:
+        return np.array([unpacked(update[name], shape) for name in _SUMS])
 
     def merge(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        yield _update(key[0].as_py(), 0, _add_updates(np.zeros(shard_shape), rows_of(batches)))
+        yield _update(key[0].as_py(), 0, sum(map(sums_of, rows_of(batches))))
 
     merged = (
-        texts.withColumn("task", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
-        .mapInArrow(count, _UPDATES)
+        texts.mapInArrow(count, _UPDATES)
         .groupBy("shard", "task")
         .applyInArrow(merge, _UPDATES)
         .groupBy("shard")
         .applyInArrow(merge, _UPDATES)
     )
-    total = model.empty_tally()
+    tally = model.empty_tally()
     for update in merged.toArrow().to_pylist():
-        _add_updates(total[:, update["shard"] :: _UPDATE_SHARDS], [update])
-    return total
+        observed, gradient = sums_of(update)
+        expected = np.maximum(observed - gradient * _GRADIENT_UNIT, 0)
+        tally.reshape(2, _UPDATE_SHARDS, -1)[:, update["shard"]] = observed, expected
+    return tally
 
 
-def training_slice(slices: int) -> Column:
+def _slice_of_text(slices: int) -> Column:
     """The slice, from 0, that a ``text`` is learned in."""
     lot = F.crc32(F.col("text").cast("binary")) / 2.0**32
     return F.floor(F.log(_SLICE_GROWTH, 1 + lot * (_SLICE_GROWTH**slices - 1))).alias("slice")
 
 
-def _train(
-    texts: DataFrame, direct: pa.Array, classes: int, model: MaxentModel, settings: ModelSettings
-) -> None:
-    evidence = np.zeros_like(model.weights)
-    with temporary_folder(texts.sparkSession) as folder:
-        sliced, path = texts.select("text", training_slice(settings.slices)), f"{folder}/slices"
-        sliced.write.parquet(path, partitionBy="slice")
-        sliced = texts.sparkSession.read.schema(sliced.schema).parquet(path)
-        for number in [*range(settings.slices)] * settings.epochs:
-            own = sliced.where(F.col("slice") == number).select("text")
-            model.step(_summed_tally(own, direct, classes, model), evidence, settings.learning_rate)
+def _slices(texts: DataFrame, tokens: int, slices: int, path: str) -> list[DataFrame]:
+    """Store the texts by slice, and give each in no more tasks than its ``tokens`` are worth."""
+    sliced = texts.select("text", _slice_of_text(slices))
+    sliced.write.parquet(path, partitionBy="slice")
+    sliced = texts.sparkSession.read.schema(sliced.schema).parquet(path)
+    shares = _SLICE_GROWTH ** np.arange(slices)
+    tasks = (int(tokens * share / shares.sum() / _TOKENS_PER_TASK) + 1 for share in shares)
+    return [sliced.where(F.col("slice") == n).coalesce(count) for n, count in enumerate(tasks)]
 
 
 def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
@@ -231,7 +225,11 @@ def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings(
     head, tail = masses[: len(direct)], _class_masses(counts, direct, classes)
     tree = ClassTree(np.append(head, tail.sum()), tail)
     maxent = MaxentModel(tree, settings.features, settings.hash_bits)
-    _train(texts, direct, classes, maxent, settings)
+    evidence = np.zeros_like(maxent.weights)
+    with temporary_folder(docs.sparkSession) as folder:
+        for own in _slices(texts, total, settings.slices, f"{folder}/slices") * settings.epochs:
+            tally = _summed_tally(own, direct, classes, maxent)
+            maxent.step(tally, evidence, settings.learning_rate)
     return LanguageModel(counts, total, vocabulary, masses, np.append(head, tail), maxent)
 
 

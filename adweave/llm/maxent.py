@@ -10,9 +10,11 @@ Both are sums over tokens, so any number of tasks can add to them and the step s
 """
 
 import heapq
+import math
 from collections.abc import Sequence
 
 import numpy as np
+import zstandard
 
 from adweave.llm.batches import combine, mix, offsets_of, owners_of, places_of
 
@@ -23,6 +25,22 @@ _ONES = np.ones(BRANCHES, np.float32)
 _IMPOSSIBLE = -60.0
 # A weight starts out as certain as if this many counts had borne it out.
 _PRIOR_EVIDENCE = 8.0
+# Weights are sent to tasks in whole units of this size.
+_WEIGHT_UNIT = np.float32(2**-8)
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers, of which most are small, in few bytes. Signs become the lowest bit."""
+    numbers = numbers.astype(np.int64).ravel()
+    codes = numbers << 1 ^ numbers >> 63
+    codes = codes.astype(np.min_scalar_type(codes.max(initial=0)))
+    return zstandard.compress(codes.view(np.uint8).reshape(-1, codes.itemsize).T.tobytes(), 1)
+
+
+def unpacked(data: bytes, shape: tuple[int, ...]) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(-1, math.prod(shape))
+    codes = planes.T.copy().view(f"<u{len(planes)}").astype(np.int64).reshape(shape)
+    return codes >> 1 ^ -(codes & 1)
 
 
 class ClassTree:
@@ -88,6 +106,14 @@ class MaxentModel:
         self.weights = np.zeros((len(features) << hash_bits, BRANCHES), np.float32)
         self._class_factors = mix(np.arange(1, len(tree.log_shares) + 1, dtype=np.uint64)) | 1
 
+    def __getstate__(self) -> dict:
+        return vars(self) | {"weights": packed(np.rint(self.weights / _WEIGHT_UNIT))}
+
+    def __setstate__(self, state: dict) -> None:
+        vars(self).update(state)
+        units = unpacked(self.weights, (len(self.features) << self.hash_bits, BRANCHES))
+        self.weights = units.astype(np.float32) * _WEIGHT_UNIT
+
     def log10_probabilities(
         self, tokens: np.ndarray, offsets: np.ndarray, hashes: np.ndarray | None = None
     ) -> np.ndarray:

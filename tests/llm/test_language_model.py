@@ -135,7 +135,8 @@ def plain_scores(texts: list[str], model, settings: ModelSettings) -> list[float
 
 
 @pytest.mark.parametrize("partitions", [1, 16])
-def test_scores_match_plain_training_under_any_partitioning(spark, partitions):
+def test_scores_match_plain_training_under_any_partitioning(spark, partitions, monkeypatch):
+    monkeypatch.setattr(language_model, "_TOKENS_PER_TASK", 1)
     rng = random.Random(1)
     given = patterned(2, 40) + [(n, prose(rng, 150)) for n in range(40, 80)]
     model = fit_language_model(documents(spark, given, partitions), SMALL)
