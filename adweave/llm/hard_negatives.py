@@ -27,6 +27,9 @@ from adweave.runtime import apply_by_key, scratch_table, task_count, temporary_t
 # A block of rows or of anchors holds about this many components at most.
 BLOCK_COMPONENTS = 1 << 20
 
+# Rows are not spread thinner than this for idle tasks, since every block returns its own best.
+_WORTHWHILE_ROWS = 4_096
+
 
 @dataclass(frozen=True)
 class MiningSettings:
@@ -118,17 +121,17 @@ def _best_in_bands(
     Both frames are stored, and the anchors have the ``floors`` and ``ceilings`` of their bands.
     """
 
-    def blocks(side: DataFrame) -> int:
+    def blocks(side: DataFrame, wanted: int) -> int:
         size, width = side.agg(F.count("*"), F.max(F.size("vector"))).first()
-        return min(math.ceil(size * max(width or 0, *lengths) / BLOCK_COMPONENTS), size) or 1
+        needed = min(math.ceil(size * max(width or 0, *lengths) / BLOCK_COMPONENTS), size)
+        return max(needed, min(wanted, size // _WORTHWHILE_ROWS), 1)
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
         side = side.withColumn(own, F.pmod(F.hash("id", F.lit(own)), grid[own]))
         return side.withColumn(other, F.explode(indices(F.lit(grid[other]))))
 
-    tasks = task_count(index.sparkSession)
-    grid = {"anchor_block": blocks(anchors), "row_block": blocks(index)}
-    grid["row_block"] = max(grid["row_block"], tasks // grid["anchor_block"])
+    grid = {"anchor_block": blocks(anchors, 1)}
+    grid["row_block"] = blocks(index, task_count(index.sparkSession) // grid["anchor_block"])
     tiles = dealt(anchors, "anchor_block", "row_block").unionByName(
         dealt(index, "row_block", "anchor_block"), allowMissingColumns=True
     )
