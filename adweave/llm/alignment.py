@@ -9,7 +9,6 @@ which is cheaper than storing their tokens in between.
 """
 
 from collections.abc import Callable, Iterator
-from functools import cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -40,6 +39,8 @@ from adweave.runtime import scratch_table, temporary_tables
 CARRIED_PAIRS = 1 << 20
 
 _TOKENS_AT_ONCE = 1 << 17
+# A function under ``functools.cache`` could not be sent to executors that lack this package.
+_NUMERALS: dict[int, pa.Array] = {}
 
 
 class GroupFormat(NamedTuple):
@@ -60,9 +61,11 @@ def _as_structs(found: Alignment) -> pa.Array:
     return list_array(pa.StructArray.from_arrays(fields.values(), list(fields)), found.offsets)
 
 
-@cache
 def _numerals(count: int) -> pa.Array:
-    return pa.array([f"{n}{mark}" for n in range(count) for mark in (",", "|", ";", "")])
+    """Each id below ``count`` with each mark that may follow it, built once in a task."""
+    if count not in _NUMERALS:
+        _NUMERALS[count] = pa.array([f"{n}{mark}" for n in range(count) for mark in (*",|;", "")])
+    return _NUMERALS[count]
 
 
 def _as_text(found: Alignment) -> pa.Array:

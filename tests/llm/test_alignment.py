@@ -95,7 +95,9 @@ def test_a_group_of_billions_of_links_is_counted_without_listing_them():
 
 
 @pytest.mark.parametrize("carried_pairs", [0, 300, alignment.CARRIED_PAIRS])
-def test_scores_match_plain_python(spark, aligner, plain_groups, tiny_batches, carried_pairs):
+def test_scores_match_plain_python(spark, aligner, plain_groups, monkeypatch, carried_pairs):
+    # The longest of the odd texts then fill many batches each.
+    monkeypatch.setattr(alignment, "ENCODE_BYTES", 2_000)
     rng = random.Random(0)
     texts = [prose(rng, 60, lang) for lang in ("en", "de", "fi") * 8]
     texts += ["a <|endoftext|> <s> b", "lost ▁ mark", "  two  blanks ", "=" * 3_001, "ab" * 900]

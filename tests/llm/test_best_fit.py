@@ -98,7 +98,9 @@ def test_cutting_into_cells_costs_next_to_nothing(spark, many_partitions):
     assert sequences_used(packed, 32) <= math.ceil(sum(lengths) / 32) + 3
 
 
-def test_odd_rows_are_cut_and_packed_whole(spark, word_encoder, word_tokenizer, tiny_batches):
+def test_odd_rows_are_cut_and_packed_whole(spark, word_encoder, word_tokenizer, monkeypatch):
+    # The longest of the odd texts then fill many batches each.
+    monkeypatch.setattr(best_fit, "ENCODE_BYTES", 2_000)
     rng = random.Random(0)
     docs = [(n, prose(rng, rng.randrange(150), "de")) for n in range(80)] + odd_rows()
     docs += [(90, "a " * 255), (91, "a " * 256)]
