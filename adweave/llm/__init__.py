@@ -1,4 +1,4 @@
-"""Operators that turn raw documents and conversations into language-model training data.
+"""Operators that turn documents, conversations and embeddings into data for training models.
 
 Each operator takes DataFrames and has a module of its own; ``queries`` applies them to stored
 tables. Nothing else in the library depends on this package.

@@ -57,6 +57,11 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.format_conversations(read_conversations(spark, data_dir), chat.tagged_template())
 
 
+def formatting_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest what reads back from each formatted conversation, to show that nothing was lost."""
+    return audit_formatting(read_conversations(spark, data_dir))
+
+
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the known licence texts and notices in each document."""
     return licences.scan_licences(_on_all_cores(spark, data_dir), licences.builtin_catalogue(spark))
@@ -182,6 +187,7 @@ def best_fit_plan(
 
 JOBS = (
     formatted_conversations,
+    formatting_audit,
     licence_scan,
     quality_scores,
     language_predictions,

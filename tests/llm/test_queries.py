@@ -10,6 +10,8 @@ from adweave import cli
 from adweave.llm import expected_sql, queries
 from tests.support import assert_matches_sql, assert_rows, rows, run_sql
 
+RESTATED = [job for job in queries.JOBS if hasattr(expected_sql, job.__name__.upper())]
+
 
 @pytest.fixture(scope="module")
 def data_dir(samples) -> str:
@@ -20,8 +22,8 @@ def column_of(data_dir: str, table: str, column: str) -> dict:
     return dict(run_sql(data_dir, f"SELECT doc_id, {column} FROM {table}")[1])
 
 
-@pytest.mark.parametrize("job", [queries.exact_duplicate_groups, queries.near_duplicate_groups])
-def test_duplicates_match_sql(spark, data_dir, job):
+@pytest.mark.parametrize("job", RESTATED)
+def test_jobs_match_their_sql(spark, data_dir, job):
     assert_matches_sql(job(spark, data_dir), data_dir, getattr(expected_sql, job.__name__.upper()))
 
 
