@@ -11,18 +11,19 @@ Both are sums over tokens, so any number of tasks can add to them and the step s
 
 import heapq
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import zstandard
 
-from adweave.llm.batches import combine, mix, offsets_of, owners_of, places_of
+from adweave.llm.batches import combine, mix, offsets_of, places_of
+from adweave.operators.matrices import expand_ranges
 
 BRANCHES = 16
-TOKENS_PER_STEP = 2048
+TOKENS_AT_ONCE = 2048
 
 _ONES = np.ones(BRANCHES, np.float32)
-_IMPOSSIBLE = -60.0
 # A weight starts out as certain as if this many counts had borne it out.
 _PRIOR_EVIDENCE = 8.0
 # Weights are sent to tasks in whole units of this size.
@@ -47,7 +48,7 @@ class ClassTree:
     """Nested classes over tokens numbered from 0, in which frequent tokens need few choices.
 
     The masses of a ``tail`` divide the last token into that many, numbered on from it. They lie at
-    one depth, so their paths are the digits of their numbers and need not be stored.
+    one depth, so their paths are the digits of their numbers.
     """
 
     def __init__(self, masses: np.ndarray, tail: Sequence[float] = ()):
@@ -62,36 +63,32 @@ class ClassTree:
             heapq.heappush(heap, (sum(mass for mass, _ in classes[-1]), leaves + len(classes) - 1))
 
         layers = [np.array([[mass for mass, _ in members] for members in classes])]
-        while len(tail) > 1:
-            layers.append(np.pad(tail, (0, -len(tail) % BRANCHES)).reshape(-1, BRANCHES))
-            tail = layers[-1].sum(axis=1)
-        self._tail_starts = np.cumsum([*map(len, layers)])[:-1]
+        level = tail
+        while len(level) > 1:
+            layers.append(np.pad(level, (0, -len(level) % BRANCHES)).reshape(-1, BRANCHES))
+            level = layers[-1].sum(axis=1)
+        tail_starts = np.cumsum([*map(len, layers)])[:-1]
         member_masses = np.concatenate(layers)
         shares = member_masses / member_masses.sum(axis=1, keepdims=True)
-        self.log_shares = np.log(np.maximum(shares, np.exp(_IMPOSSIBLE))).astype(np.float32)
+        self.shares = shares.astype(np.float32)
         paths = {leaves + len(classes) - 1: []}
         for number in reversed(range(len(classes))):
             for branch, (_, item) in enumerate(classes[number]):
                 paths[item] = [*paths[leaves + number], number * BRANCHES + branch]
-        paths[self.tokens - 1] += [0] * len(self._tail_starts)
-        self._depths = np.array([len(paths[token]) for token in range(self.tokens)])
-        self._starts = offsets_of(self._depths)
-        steps = np.array([step for token in range(self.tokens) for step in paths[token]])
-        self._classes, self._branches = np.divmod(steps, BRANCHES)
+        ends = np.arange(max(len(tail), 1))
+        columns = [np.full(len(ends), step) for step in paths[self.tokens - 1]]
+        for height, start in reversed(list(enumerate(tail_starts))):
+            columns.append(start * BRANCHES + ends // BRANCHES**height)
+        direct = [paths[token] for token in range(self.tokens - 1)]
+        self._steps = np.append([*chain(*direct)], np.column_stack(columns)).astype(np.int32)
+        depths = [*map(len, direct), *[len(columns)] * len(ends)]
+        self._starts, self.depth = offsets_of(np.array(depths)), max(depths)
 
     def choices(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each choice on the way to the tokens: whose it is, in which class, and its branch."""
-        last = self.tokens - 1
-        heads = np.minimum(tokens, last)
-        offsets = offsets_of(self._depths[heads])
-        owner = owners_of(offsets)
-        steps = (self._starts[heads] - offsets[:-1])[owner] + np.arange(len(owner))
-        classes, branches = self._classes[steps], self._branches[steps]
-        numbers, ends = tokens[heads == last] - last, offsets[1:][heads == last]
-        for height, start in enumerate(self._tail_starts, 1):
-            numbers, branches[ends - height] = np.divmod(numbers, BRANCHES)
-            classes[ends - height] = start + numbers
-        return owner, classes, branches
+        owner, places = expand_ranges(self._starts[tokens], self._starts[tokens + 1])
+        classes = (steps := self._steps[places].astype(int)) // BRANCHES
+        return owner, classes, steps - classes * BRANCHES
 
 
 class MaxentModel:
@@ -104,7 +101,7 @@ class MaxentModel:
     def __init__(self, tree: ClassTree, features: Sequence[Sequence[int]], hash_bits: int):
         self.tree, self.features, self.hash_bits = tree, features, hash_bits
         self.weights = np.zeros((len(features) << hash_bits, BRANCHES), np.float32)
-        self._class_factors = mix(np.arange(1, len(tree.log_shares) + 1, dtype=np.uint64)) | 1
+        self._class_factors = mix(np.arange(1, len(tree.shares) + 1, dtype=np.uint64)) | 1
 
     def __getstate__(self) -> dict:
         return vars(self) | {"weights": packed(np.rint(self.weights / _WEIGHT_UNIT))}
@@ -118,13 +115,11 @@ class MaxentModel:
         self, tokens: np.ndarray, offsets: np.ndarray, hashes: np.ndarray | None = None
     ) -> np.ndarray:
         """For the tokens of texts laid end to end, the probability of each in its context."""
-        contexts, found = self._contexts(tokens, offsets, hashes), np.empty(len(tokens))
-        for start in range(0, len(tokens), TOKENS_PER_STEP):
-            part = slice(start, start + TOKENS_PER_STEP)
-            token, _, probabilities, taken = self._predict(tokens[part], contexts[:, part])
-            chances = np.maximum(probabilities.ravel()[taken], np.finfo(np.float32).tiny)
-            found[part] = np.bincount(token, np.log10(chances))
-        return found
+        found = [np.zeros(0)]
+        for token, _, odds, branches in self._choices(tokens, offsets, hashes):
+            chances = odds.take(np.arange(0, odds.size, BRANCHES) + branches) / (odds @ _ONES)
+            found.append(np.bincount(token, np.log10(chances.clip(np.finfo(np.float32).tiny))))
+        return np.concatenate(found)
 
     def empty_tally(self) -> np.ndarray:
         """For every weight, a count of what was observed and one of what was expected."""
@@ -138,15 +133,13 @@ class MaxentModel:
         hashes: np.ndarray | None = None,
     ) -> None:
         """Add texts, laid end to end, to a tally."""
-        contexts, observed = self._contexts(tokens, offsets, hashes), tally[0].ravel()
         # Two counts travel as one complex number, which halves the cost of scattering them.
-        expected = tally[1].view(np.complex64).T
-        for start in range(0, len(tokens), TOKENS_PER_STEP):
-            part = slice(start, start + TOKENS_PER_STEP)
-            _, rows, probabilities, taken = self._predict(tokens[part], contexts[:, part])
-            chances = probabilities.view(np.complex64).T.copy()
+        observed, expected = tally[0].ravel(), tally[1].view(np.complex64).T
+        for _, rows, odds, branches in self._choices(tokens, offsets, hashes):
+            odds *= (1 / (odds @ _ONES))[:, None]
+            chances = odds.view(np.complex64).T.copy()
             for own in rows:
-                np.add.at(observed, own * BRANCHES + taken % BRANCHES, _ONES[0])
+                np.add.at(observed, own * BRANCHES + branches, _ONES[0])
                 for column, chance in zip(expected, chances):
                     np.add.at(column, own, chance)
 
@@ -172,17 +165,22 @@ class MaxentModel:
                 context[:] = combine(context, np.roll(hashes, distance) * (places >= distance))
         return contexts
 
-    def _predict(
-        self, tokens: np.ndarray, contexts: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Per choice: its token, its rows of weights, its softmax, and the flat place taken."""
-        token, classes, branches = self.tree.choices(tokens)
-        hashes = contexts.take(token, axis=1) * self._class_factors[classes]
-        rows = (hashes >> (64 - self.hash_bits)).view(np.int64)
-        rows += (np.arange(len(self.features)) << self.hash_bits)[:, None]
-        logits = self.tree.log_shares.take(classes, axis=0)
-        for own in rows:
-            logits += self.weights.take(own, axis=0)
-        probabilities = np.exp(logits, out=logits)
-        probabilities *= (1 / (probabilities @ _ONES))[:, None]
-        return token, rows, probabilities, np.arange(len(classes)) * BRANCHES + branches
+    def _choices(
+        self, tokens: np.ndarray, offsets: np.ndarray, hashes: np.ndarray | None
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Some choices at a time: whose each is, its rows of weights, its odds and its branch.
+
+        The odds are the softmax before it is normalised. They last only until the next are given.
+        """
+        contexts, factors = self._contexts(tokens, offsets, hashes), np.exp(self.weights)
+        first_rows = (np.arange(len(self.features)) << self.hash_bits)[:, None]
+        room = np.empty((2, TOKENS_AT_ONCE * self.tree.depth, BRANCHES), np.float32)
+        for start in range(0, len(tokens), TOKENS_AT_ONCE):
+            token, classes, branches = self.tree.choices(tokens[start : start + TOKENS_AT_ONCE])
+            hashed = contexts.take(start + token, axis=1) * self._class_factors[classes]
+            rows = (hashed >> (64 - self.hash_bits)).view(np.int64) + first_rows
+            odds, factor = room[:, : len(token)]
+            self.tree.shares.take(classes, axis=0, out=odds, mode="clip")
+            for own in rows:
+                odds *= factors.take(own, axis=0, out=factor, mode="clip")
+            yield token, rows, odds, branches

@@ -113,10 +113,9 @@ def plain_scores(texts: list[str], model, settings: ModelSettings) -> list[float
         numbers = language_model._numbered(tokens, model.vocabulary)
         hashes, total = language_model._hashes(tokens), 0.0
         places = language_model._places(numbers, hashes, tree, classes)
-        contexts = model.maxent._contexts(places, offsets, hashes)
-        features = model.maxent._predict(places, contexts)[1].T
+        features = next(model.maxent._choices(places, offsets, hashes))[1].T
         for own, _, group, branch in zip(features, *tree.choices(places)):
-            odds = np.exp(tree.log_shares[group] + weights[own].sum(axis=0))
+            odds = tree.shares[group] * np.exp(weights[own].sum(axis=0))
             observed[own, branch] += 1
             expected[own] += odds / odds.sum()
             total += math.log10(odds[branch] / odds.sum())
