@@ -1,8 +1,9 @@
 """Neighbour descent (Dong, Charikar and Li, 2011), which scores only the pairs that it proposes.
 
-A vector is compared with the vectors that list it, and with all that its neighbours of either kind
-list, provided that one of the two steps is new. That goes on until no list changes. So the work for
-a vector depends on the length of the lists and not on the number of vectors.
+A vector is compared with all that lie two steps away, provided that one of the steps is new. The
+first step leads to any vector that it lists or that lists it. The second leads on to that one's
+list, and to the closest of those that list it in turn. That goes on until no list changes. So the
+work for a vector depends on the length of the lists and not on the number of vectors.
 
 A vector's ``number`` tells its home tile and its slot there. A tile asks for a candidate with a bit
 for each member that wants it. Adjacent tiles form a *block*, to which a candidate's vector is sent
@@ -29,6 +30,7 @@ SLOT_BITS = 10
 TILE_VECTORS = 1 << SLOT_BITS
 # A task holds at most a block of this many vectors, and about as many visitors.
 BLOCK_VECTORS = 16 * TILE_VECTORS
+ADMIRERS = 4
 
 # Vectors travel at single precision, so similarities are rounded to this many decimals.
 DECIMALS = 6
@@ -81,11 +83,29 @@ def _propose(steps: pa.RecordBatch) -> pa.RecordBatch:
     return proposed.filter((pairs > 0) & (candidates >> SLOT_BITS != tile))
 
 
+def _second_steps(lists: DataFrame) -> DataFrame:
+    """Per ``via``: its list and its closest admirers as ``other``, and which are ``fresh``.
+
+    An admirer lists a vector without being listed by it. Through these steps a vector that has yet
+    to meet its own group finds it. Were all admirers taken, those of a hub would meet in all pairs.
+    """
+    own = lists.select(F.col("number").alias("via"), "entries.other", "entries.fresh")
+    floors = lists.select("number", F.array_max("entries.negated")).toDF("via", "last")
+    listing = lists.select("number", F.inline("entries")).withColumnRenamed("other", "via")
+    admirers = listing.join(floors, "via").where(F.col("negated") > F.col("last"))
+    closest = (
+        top_per_group(admirers, ["via"], ["negated", "number"], ADMIRERS)
+        .groupBy("via")
+        .agg(F.collect_list(F.struct(F.col("number").alias("other"), "fresh")).alias("more"))
+    )
+    both = (F.concat(n, F.coalesce(F.col("more")[n], F.array())).alias(n) for n in own.columns[1:])
+    return own.join(closest, "via", "left").select("via", *both)
+
+
 def _candidates(lists: DataFrame) -> DataFrame:
     """Which ``number`` must visit which ``tile``, with the ``bits`` of the members who ask for it.
 
-    The first step goes either way. The second only goes forward, so that the many vectors which
-    list one hub do not all meet. The members of a tile have been compared already.
+    The members of a tile have been compared with one another already.
     """
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,12 +115,11 @@ def _candidates(lists: DataFrame) -> DataFrame:
 
     links = lists.select("number", F.inline("entries")).select("number", "other", "fresh")
     slot = (F.col("number") % TILE_VECTORS * 2 + F.col("fresh").cast("int")).cast("smallint")
-    onward = lists.select(F.col("number").alias("via"), "entries.other", "entries.fresh")
     return (
         links.union(links.select("other", "number", "fresh"))
         .groupBy(home_tile("number"), F.col("other").alias("via"))
         .agg(F.collect_list(slot).alias("slots"), F.bool_or("fresh").alias("any_fresh"))
-        .join(onward, "via")
+        .join(_second_steps(lists), "via")
         .where(F.col("any_fresh") | F.array_contains("fresh", True))
         .hint("rebalance", "tile")
         .sortWithinPartitions("tile")
@@ -113,18 +132,19 @@ def _better_pairs(
 ) -> Iterator[tuple[np.ndarray, ...]]:
     """Compare each member of a tile with just the visitors that it asked for."""
     numbers, bits = _merged_bits(asks["number"].to_numpy(), to_matrix(asks["bits"]))
-    asked, rows = np.unpackbits(bits.view(np.uint8).T, axis=0), visitors.searchsorted(numbers)
+    octets, own = bits.view(np.uint8).T.copy(), members["number"].to_numpy()
+    slots, rows = own % TILE_VECTORS, visitors.searchsorted(numbers)
+    asked = octets[slots // 8] & (128 >> slots % 8).astype(np.uint8)[:, None] > 0
 
-    own = members["number"].to_numpy()
     negated, listed, _ = pc.list_flatten(members["entries"]).flatten()
     lengths = pc.list_value_length(members["entries"]).to_numpy()
     known = pc.index_in(listed, pa.array(numbers)).fill_null(-1).to_numpy()
-    asked[own.repeat(lengths)[known >= 0] % TILE_VECTORS, known[known >= 0]] = 0
+    asked[np.arange(len(own)).repeat(lengths)[known >= 0], known[known >= 0]] = False
     floors = np.zeros(len(members))
     floors[lengths == count] = -negated.to_numpy()[np.cumsum(lengths)[lengths == count] - 1]
 
-    for number, vector, floor in zip(own, to_matrix(members["vector"]).astype(float), floors):
-        wanted = np.flatnonzero(asked[number % TILE_VECTORS])
+    ours = to_matrix(members["vector"]).astype(float)
+    for number, vector, floor, wanted in zip(own, ours, floors, map(np.flatnonzero, asked)):
         similarities = (theirs[rows[wanted]] @ vector).round(DECIMALS)
         better = np.flatnonzero(similarities > floor)
         better = better[np.argsort(-similarities[better], kind="stable")[:count]]

@@ -22,7 +22,7 @@ from adweave.operators.descent import DECIMALS, TILE_VECTORS, Work, descend
 from adweave.operators.matrices import to_matrix
 from adweave.operators.neighbours import NEIGHBOURS_SCHEMA, best_in_tile, best_overall
 from adweave.operators.ranking import even_tiles
-from adweave.runtime import apply_by_key, checkpoint
+from adweave.runtime import apply_by_key, checkpoint, scratch_table
 
 HASH_ROUNDS = 4
 DESCENT_ROUNDS = 2
@@ -108,8 +108,9 @@ def _numbers(tiles: DataFrame) -> DataFrame:
 
 
 def neighbour_graph(vectors: DataFrame, count: int, seed: int = 1) -> NeighbourGraph:
-    """Find up to ``count`` neighbours for each of the stored ``(id, vector)`` rows."""
+    """Find up to ``count`` neighbours for each of the ``(id, vector)`` rows."""
     vectors = vectors.toDF("id", "vector").select("id", F.col("vector").cast("array<float>"))
+    vectors = scratch_table(vectors)
     best = partial(best_in_tile, count=count, above=0.0)
 
     def search(keys: DataFrame) -> tuple[DataFrame, DataFrame]:
