@@ -136,9 +136,10 @@ class TokenAutomaton:
     def has_arc(self, previous: np.ndarray, token: np.ndarray) -> np.ndarray:
         """Whether ``token`` leaves the state that ``previous`` leads to."""
         # Words share most of their steps, so each distinct one is looked up once.
-        cells = pa.array(self._target[previous] + self._number[token]).dictionary_encode()
-        found = self._gaps.searchsorted(cells.dictionary.to_numpy(), "right") % 2 == 0
-        return found[cells.indices.to_numpy()]
+        cells = self._target[previous] + self._number[token]
+        distinct = pa.array(cells.ravel()).dictionary_encode()
+        found = self._gaps.searchsorted(distinct.dictionary.to_numpy(), "right") % 2 == 0
+        return found[distinct.indices.to_numpy()].reshape(cells.shape)
 
     def paths(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For the bytes of non-empty words: the token that ends at each, or ``NO_TOKEN``.
