@@ -78,3 +78,11 @@ def many_partitions(spark):
     yield
     for key in settings:
         spark.conf.unset(key)
+
+
+@pytest.fixture
+def fixed_plans(spark, many_partitions):
+    """Plan once. Adaptive plans take more or fewer jobs by which stage happens to end first."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.enabled")

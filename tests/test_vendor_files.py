@@ -96,7 +96,7 @@ def test_a_split_file_loses_its_header_but_no_line_like_it(spark, landing, out,
     assert rows(report, "column_names", "records") == [([""], 1), (["n", "m"], 120)]
 
 
-@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.usefixtures("fixed_plans")
 def test_a_thousand_files_are_planned_as_ten(spark, landing, written_plans, jvm_calls, configured):
     # Otherwise Spark adds a job of its own to list more than 32 folders.
     configured("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
