@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from adweave.functions.arrays import indices
 from adweave.operators.matrices import from_matrix, to_matrix
 from adweave.operators.ranking import top_per_group
-from adweave.runtime import apply_by_key, checkpoint, scratch_table, task_count
+from adweave.runtime import apply_by_key, checkpoint, scratch_table, small_frame, task_count
 
 SLOT_BITS = 10
 TILE_VECTORS = 1 << SLOT_BITS
@@ -49,10 +49,6 @@ def home_tile(number: str) -> Column:
     return F.shiftright(number, SLOT_BITS).alias("tile")
 
 
-def _block(tile: Column, tiles_per_block: int) -> Column:
-    return F.floor(tile / tiles_per_block).alias("block")
-
-
 def _best_lists(pairs: DataFrame, count: int) -> DataFrame:
     """Per ``number``: its best pairs as ``entries``, which sort best first and are all fresh."""
     entry = F.struct((-F.col("similarity")).alias("negated"), "other", F.lit(True).alias("fresh"))
@@ -165,21 +161,17 @@ def _score(part: pa.Table, count: int) -> pa.Table:
 
 
 def _improvements(
-    vectors: DataFrame, lists: DataFrame, asks: DataFrame, tiles_per_block: int, count: int
+    vectors: DataFrame, members: DataFrame, asks: DataFrame, parts: DataFrame, count: int
 ) -> DataFrame:
-    """Bring the stored asks of each ``block`` together with the vectors of both sides."""
+    """Bring the asks of each ``block`` together with the vectors of both sides, in ``parts``."""
     visitors = asks.select("block", "number").distinct()
-    size = tiles_per_block * TILE_VECTORS
-    parts = visitors.groupBy("block").agg(F.ceil(F.count("*") / size).alias("parts"))
-    members = lists.select("*", home_tile("number"), _block(home_tile("number"), tiles_per_block))
     own_part = F.array(F.pmod(F.xxhash64("number"), F.col("parts")))
     attended = F.when(F.isnull("entries"), own_part).otherwise(indices(F.col("parts")))
     rows = (
         members.unionByName(visitors, allowMissingColumns=True)
         .join(vectors, "number")
         .unionByName(asks.drop("pairs"), allowMissingColumns=True)
-        # One row for every BLOCK_VECTORS vectors, or fewer than there are tasks.
-        .join(F.broadcast(parts), "block")
+        .join(parts, "block")
         .withColumn("part", F.explode(attended))
     )
     return apply_by_key(rows, ["block", "part"], _score, PAIRS_SCHEMA, count)
@@ -205,13 +197,18 @@ def descend(vectors: DataFrame, pairs: DataFrame, count: int) -> tuple[DataFrame
     # Blocks are as large as they can be while blocks times parts still make work for all tasks.
     across = math.ceil(math.sqrt(task_count(vectors.sparkSession)))
     tiles_per_block = math.ceil(min(vectors.count() / across, BLOCK_VECTORS) / TILE_VECTORS) or 1
+    block = F.floor(F.col("tile") / tiles_per_block).alias("block")
     while True:
-        asks = checkpoint(_candidates(lists).select("*", _block(F.col("tile"), tiles_per_block)))
-        work = Work(*asks.agg(F.count_distinct("block", "number"), F.sum("pairs")).first())
-        if not work.vectors_sent:
+        asks = checkpoint(_candidates(lists).select("*", block))
+        # One row for every BLOCK_VECTORS vectors, or fewer than there are tasks.
+        loads = asks.groupBy("block").agg(F.count_distinct("number"), F.sum("pairs")).collect()
+        if not loads:
             break
-        lists = _updated(lists, _improvements(vectors, lists, asks, tiles_per_block, count), count)
-        steps.append(work)
+        steps.append(Work(*(sum(load[figure] for load in loads) for figure in (1, 2))))
+        cut = ((own, math.ceil(sent / tiles_per_block / TILE_VECTORS)) for own, sent, _ in loads)
+        parts = F.broadcast(small_frame(asks.sparkSession, cut, "block bigint, parts bigint"))
+        members = lists.select("*", home_tile("number")).select("*", block)
+        lists = _updated(lists, _improvements(vectors, members, asks, parts, count), count)
     entries = lists.select("number", F.posexplode("entries").alias("place", "entry"))
     links = entries.select("number", "entry.other", -F.col("entry.negated"), F.col("place") + 1)
     return links.toDF("number", "other", "similarity", "rank"), steps
