@@ -9,6 +9,7 @@ item found in every basket is still added up by many tasks.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ RANGE_BITS = 10
 # Items are numbered in this many independent series, which keeps their ids within 32 bits.
 _ID_SERIES = 1_024
 _ID_BITS = 32
+_COUNTS_AT_ONCE = 1 << 17
 
 
 def basket_entries(df: DataFrame, basket: str, items: str, count_repeats: bool = True) -> DataFrame:
@@ -96,13 +98,17 @@ def _count_in_tiles(tiles: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return _summed(((ids.astype(np.int64) << _ID_BITS)[a] | ids[b])[kept], counts[kept])
 
 
+def _slices(batch: pa.RecordBatch, pairs: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch, whose rows stand for these numbers of ``pairs``, into about ``limit`` each."""
+    _, cuts, lengths = np.unique(np.cumsum(pairs) // limit, return_index=True, return_counts=True)
+    return map(batch.slice, cuts, lengths)
+
+
 def _partial_counts(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """Count about ``limit`` pairs at a time, into one row per ``range`` of pairs."""
     for batch in batches:
-        work = np.cumsum(batch["members"].value_lengths().to_numpy() ** 2 // 2)
-        _, cuts, lengths = np.unique(work // limit, return_index=True, return_counts=True)
-        for cut, length in zip(cuts, lengths):
-            pairs, counts = _count_in_tiles(batch.slice(cut, length))
+        for tiles in _slices(batch, batch["members"].value_lengths().to_numpy() ** 2 // 2, limit):
+            pairs, counts = _count_in_tiles(tiles)
             ranges = pairs >> RANGE_BITS << RANGE_BITS
             starts = np.flatnonzero(np.diff(ranges, prepend=-1))
             offsets = np.append(starts, len(pairs)).astype(np.int32)
@@ -123,8 +129,12 @@ def _total_counts(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator
         first, second = (pairs >> _ID_BITS).astype(np.int32), pairs.astype(np.int32)
         return pa.record_batch({"id_a": first, "id_b": second, "count": counts})
 
+    # A hub's rows are long and arrive together, so a batch of them holds millions of counts.
+    def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        return _slices(batch, batch["partners"].value_lengths().to_numpy(), _COUNTS_AT_ONCE)
+
     pairs = counts = np.empty(0, np.int64)
-    for batch in batches:
+    for batch in chain.from_iterable(map(cut, batches)):
         ranges = batch["range"].to_numpy()
         partners, added = (batch[name].flatten().to_numpy() for name in ("partners", "counts"))
         arrived = np.repeat(ranges, batch["partners"].value_lengths()) | partners

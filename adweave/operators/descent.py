@@ -56,23 +56,34 @@ def _best_lists(pairs: DataFrame, count: int) -> DataFrame:
     return best.groupBy("number").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
 
 
-def _merged_bits(candidates: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _merged_bits(
+    candidates: np.ndarray, bits: np.ndarray, rows: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct candidates, each with the union of its ``bits``, which lie in these ``rows``.
+
+    Many candidates share a row, so the bits are laid out for them only one word at a time.
+    """
     order = np.argsort(candidates)
-    distinct, starts = np.unique(candidates[order], return_index=True)
-    return distinct, np.bitwise_or.reduceat(bits[order], starts)
+    ordered, rows = candidates[order], order if rows is None else rows[order]
+    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    words = [np.bitwise_or.reduceat(word.take(rows), starts) for word in bits.T]
+    return ordered[starts], np.column_stack(words)
 
 
 def _propose(steps: pa.RecordBatch) -> pa.RecordBatch:
     """One tile's candidates, from its members' first steps and the lists that those lead to."""
     slots, step = steps["slots"].flatten().to_numpy(), pc.list_parent_indices(steps["slots"])
     # A slot is given doubled, plus 1 if the step is fresh. Row 0 takes those, and row 1 takes all.
-    asking = np.zeros((2, len(steps), TILE_VECTORS), bool)
-    asking[1, step, slots >> 1] = asking[1 - (slots & 1), step, slots >> 1] = True
-    asking = np.packbits(asking, axis=2).view(np.int64)
+    asking = np.zeros((2, len(steps), TILE_VECTORS // 8), np.uint8)
+    octet, bit = np.divmod(slots >> 1, 8)
+    for row in (1, 1 - (slots & 1)):
+        np.bitwise_or.at(asking, (row, step, octet), (128 >> bit).astype(np.uint8))
+    asking = asking.view(np.int64).reshape(2 * len(steps), -1)
 
     listed, is_fresh = (np.asarray(steps[name].flatten()) for name in ("other", "fresh"))
-    onward = asking[is_fresh.astype(int), pc.list_parent_indices(steps["other"])]
-    candidates, bits = _merged_bits(np.r_[steps["via"], listed], np.vstack([asking[0], onward]))
+    onward = is_fresh * len(steps) + pc.list_parent_indices(steps["other"]).to_numpy()
+    rows = np.r_[np.arange(len(steps)), onward]
+    candidates, bits = _merged_bits(np.r_[steps["via"], listed], asking, rows)
     tile, pairs = steps["tile"][0].as_py(), np.bitwise_count(bits.view(np.uint64)).sum(1, np.int64)
     columns = [np.full(len(bits), tile), candidates, from_matrix(bits), pairs]
     proposed = pa.record_batch(columns, ["tile", "number", "bits", "pairs"])

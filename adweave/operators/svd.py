@@ -50,23 +50,23 @@ def _tile(grid: int) -> Column:
 
 def _tile_product(entries: pa.Table, vectors: pa.Table, transform: np.ndarray) -> pa.Table:
     """For each target of one tile, the weighted sum of its sources' transformed vectors."""
-    entries, vectors = entries.sort_by("target"), vectors.sort_by("id")
-    dense = to_matrix(vectors["vector"]) @ transform
+    entries, order = entries.sort_by("target"), pc.sort_indices(vectors["id"]).to_numpy()
+    dense = to_matrix(vectors["vector"])[order] @ transform
     targets = entries["target"].combine_chunks().dictionary_encode()
     rows, values = targets.indices.to_numpy(), entries["value"].to_numpy()
-    columns = pc.index_in(entries["source"], vectors["id"]).to_numpy()
+    columns = pc.index_in(entries["source"], vectors["id"].take(order)).to_numpy()
     cuts = np.searchsorted(rows, np.arange(0, rows[-1] + 1 + _ROWS_PER_PRODUCT, _ROWS_PER_PRODUCT))
-    products = []
+    products = np.empty((len(targets.dictionary), dense.shape[1]))
     for start, end in zip(cuts, cuts[1:]):
         used, packed = np.unique(columns[start:end], return_inverse=True)
         band = np.zeros((rows[end - 1] - rows[start] + 1, len(used)))
         band[rows[start:end] - rows[start], packed] = values[start:end]
-        products.append(band @ dense[used])
+        products[rows[start] : rows[end - 1] + 1] = band @ dense[used]
     return pa.table(
         {
             "id": targets.dictionary,
             "task": pa.repeat(entries["task"][0], len(targets.dictionary)),
-            "vector": from_matrix(np.vstack(products)),
+            "vector": from_matrix(products),
         }
     )
 

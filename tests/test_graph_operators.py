@@ -1,10 +1,12 @@
 """The tiled and iterative operators against brute force, with tiles made tiny."""
 
 import random
+import tracemalloc
 from collections import Counter
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from adweave.operators.components import connected_components
 from adweave.operators.cooccurrence import basket_entries, pair_counts
 from adweave.operators.density import NOISE, flat_clusters, hierarchical_clusters
 from adweave.operators.layout import map_layout, repulsion
+from adweave.operators.matrices import from_matrix, to_matrix
 from adweave.operators.neighbour_graph import neighbour_graph
 from adweave.operators.neighbours import SparseIndex, nearest_neighbours
 from adweave.plans.graph.communities import BROAD, find_communities
@@ -352,3 +355,39 @@ def test_a_tile_is_repelled_once_by_every_point_outside_it(spark):
     assert centres @ masses == pytest.approx(others.sum(), abs=1)
     (summarised, _), (exact, _) = repulsion(own, centres, masses), repulsion(own, others, 1)
     assert np.linalg.norm(summarised - exact) < 0.25 * np.linalg.norm(exact)
+
+
+def with_peak_bytes(work) -> tuple:
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_the_counts_of_a_hub_are_added_up_in_less_memory_than_they_arrive_in():
+    partners = np.tile(np.arange(1_000, dtype=np.int16), (3_000, 1))
+    lists = from_matrix(partners), from_matrix(np.ones(partners.shape, int))
+    ranges = np.arange(3).repeat(1_000) << 32
+    batch = pa.record_batch([ranges, *lists], ["range", "partners", "counts"])
+    found, peak = with_peak_bytes(lambda: list(cooccurrence._total_counts(iter([batch]), 1)))
+    totals = [tuple(row.values()) for row in pa.Table.from_batches(found).to_pylist()]
+    assert totals == [(a, b, 1_000) for a in range(3) for b in range(1_000)]
+    assert peak < batch.nbytes
+
+
+def test_a_tile_proposes_without_a_copy_of_its_bits_for_every_second_step():
+    rng, count, listed = np.random.default_rng(0), 4_000, 40
+    via, slots = np.arange(count) + descent.TILE_VECTORS, rng.integers(2_048, size=(count, 1))
+    others, fresh = rng.choice(via, (count, listed)), rng.random((count, listed)) < 0.5
+    columns = [np.zeros(count, int), via, *map(from_matrix, (np.int16(slots), others, fresh))]
+    steps = pa.record_batch(columns, ["tile", "via", "slots", "other", "fresh"])
+    proposed, peak = with_peak_bytes(lambda: descent._propose(steps))
+
+    expected = set()
+    for first, (slot,), seconds, are_fresh in zip(via, slots, others, fresh):
+        reached = [first, *seconds] if slot % 2 else seconds[are_fresh]
+        expected |= {(number, slot // 2) for number in reached}
+    places, members = np.unpackbits(to_matrix(proposed["bits"]).view(np.uint8), axis=1).nonzero()
+    assert set(zip(proposed["number"].to_numpy()[places], members)) == expected
+    assert peak < count * listed * descent.TILE_VECTORS / 8
