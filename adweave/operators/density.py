@@ -99,8 +99,8 @@ def _best_exits(ours: pa.RecordBatch, theirs: pa.RecordBatch, similarities: np.n
 
 
 def _search_exits(index: SparseIndex, points: DataFrame, floors: DataFrame) -> DataFrame:
-    """Links that include, for each ``piece`` with a ``floor``, its strongest exit above that."""
-    seeking = points.join(floors, "piece").where(F.col("core") > F.col("floor"))
+    """A link per point: its strongest exit, wherever that is above the ``floor`` of its piece."""
+    seeking = points.join(floors, "piece").where(F.col("bound") > F.col("floor"))
     sole_piece = F.when(F.min("piece") == F.max("piece"), F.min("piece")).alias("piece")
     filled_by_one = index.vectors.join(points, "id").groupBy("cell").agg(sole_piece)
     routes = (
@@ -108,7 +108,9 @@ def _search_exits(index: SparseIndex, points: DataFrame, floors: DataFrame) -> D
         .join(points, "id")
         .join(filled_by_one, ["cell", "piece"], "left_anti")
     )
-    return compare(checkpoint(routes), index.pieces.join(points, "id"), _best_exits, _LINKS)
+    found = compare(checkpoint(routes), index.pieces.join(points, "id"), _best_exits, _LINKS)
+    best = found.groupBy("number").agg(F.max(F.struct("reach", "other")).alias("link"))
+    return scratch_table(best.select("number", "link.other", "link.reach"))
 
 
 def _exact_spanning_links(index: SparseIndex, dense: DataFrame, known: DataFrame) -> DataFrame:
@@ -116,8 +118,10 @@ def _exact_spanning_links(index: SparseIndex, dense: DataFrame, known: DataFrame
 
     In each round every piece but the largest takes its strongest link to another. The best link
     already ``known`` is the floor of that search, which spares most vectors and most cells.
+    Pieces only grow, so what a vector has found is a ``bound`` on all its later exits. It searches
+    again only when the floor falls below that.
     """
-    points, taken = dense.withColumn("piece", F.col("number")), []
+    points, taken = dense.withColumns({"piece": F.col("number"), "bound": F.col("core")}), []
 
     def leaving(links: DataFrame) -> DataFrame:
         pieces = points.select("number", "piece")
@@ -133,9 +137,10 @@ def _exact_spanning_links(index: SparseIndex, dense: DataFrame, known: DataFrame
         floors = known.groupBy("piece").agg(F.max("reach").alias("floor"))
         floors = sizes.where(F.col("piece") != largest).join(floors, "piece", "left").fillna(0.0)
         strongest = F.max(F.struct("reach", "number", "other", "other_piece")).alias("link")
+        found = _search_exits(index, points, floors)
+        known = known.unionByName(leaving(found))
         exits = scratch_table(
-            known.unionByName(leaving(_search_exits(index, points, floors)))
-            .where(F.col("piece") != largest)
+            known.where(F.col("piece") != largest)
             .groupBy("piece")
             .agg(strongest)
             .select("piece", "link.*")
@@ -145,7 +150,10 @@ def _exact_spanning_links(index: SparseIndex, dense: DataFrame, known: DataFrame
         taken.append(exits)
         merged = connected_components(exits.select("piece", "other_piece"))
         points = scratch_table(
-            points.join(merged, F.col("piece") == F.col("node"), "left")
+            points.join(floors, "piece", "left")
+            .join(found, "number", "left")
+            .withColumn("bound", F.least("bound", F.greatest("floor", "reach")))
+            .join(merged, F.col("piece") == F.col("node"), "left")
             .withColumn("piece", F.coalesce("component", "piece"))
             .select(points.columns)
         )

@@ -3,17 +3,17 @@
 An index puts similar vectors in the same cell, and can prove for a vector and a similarity floor
 which cells hold no match. Vectors visit only the other cells. There they are compared by matrix
 products in tiles of bounded size, so a crowded cell is split over many tasks, and each tile is
-reduced to what the caller needs before anything leaves its task.
+reduced to what the caller needs before anything leaves its task. Small cells are stored together
+in a *block*, to which a vector is sent once, however many of those cells it visits.
 """
 
 import math
 from collections.abc import Callable
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -40,6 +40,8 @@ PIECE_NUMBERS = 16_384
 
 _VISITORS_PER_PRODUCT = 512
 _BOUND_SLACK = 1e-6
+# A cell that fills more than this share of a tile is a block on its own.
+_CROWDED = 0.5
 
 # Turns a tile (its visitors, its residents in order of id, their similarities) into rows.
 TileReducer = Callable[[pa.RecordBatch, pa.RecordBatch, np.ndarray], pa.Table]
@@ -127,28 +129,59 @@ def _whole_vectors(pieces: pa.Table) -> pa.Table:
     return pa.table(dict(zip(firsts.column_names, firsts.columns)) | lists)
 
 
+def _blocks(pieces: DataFrame) -> DataFrame:
+    """Each ``cell`` with its ``block``, and the ``resident_parts`` into which that is cut."""
+    cells = pieces.groupBy("cell").agg(F.sum("load").alias("load"))
+    is_crowded = F.col("load") > _CROWDED
+    so_far = F.sum("load").over(Window.partitionBy(is_crowded).orderBy("cell"))
+    block = F.when(is_crowded, -1 - F.col("cell")).otherwise(F.floor(so_far)).alias("block")
+    return cells.select("cell", block, F.ceil("load").cast("int").alias("resident_parts"))
+
+
+def _routed_products(
+    visitors: pa.RecordBatch, residents: pa.RecordBatch
+) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The residents that any visitor is routed to, and their similarities; -inf off its routes."""
+    visited = visitors["cells"].flatten().dictionary_encode()
+    residents = residents.filter(pc.is_in(residents["cell"], visited.dictionary))
+    is_off = np.ones((len(visitors), len(visited.dictionary)), bool)
+    owners = np.repeat(np.arange(len(visitors)), visitors["cells"].value_lengths())
+    is_off[owners, visited.indices] = False
+    homes = pc.index_in(residents["cell"], visited.dictionary).to_numpy()
+    products = sparse_products(visitors, residents)
+    np.putmask(products, is_off.take(homes, axis=1), -np.inf)
+    return residents, products.round(DECIMALS, out=products)
+
+
 def compare(routes: DataFrame, pieces: DataFrame, reduce: TileReducer, schema: str) -> DataFrame:
     """Compare each vector with those of the cells it is routed to, and reduce every tile.
 
-    Columns that the caller has added to the ``pieces`` reach ``reduce`` too.
+    A tile's other pairs have a similarity of minus infinity. Columns that the caller has added to
+    the ``pieces`` reach ``reduce`` too.
     """
-
-    def parts(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.sum("load")).cast("int").alias(name))
-
-    # One row per cell, so at most MAX_CELLS. It is fixed first, since both sides must agree on it.
-    grid = parts(routes, "visitor_parts").join(parts(pieces, "resident_parts"), "cell")
-    grid = F.broadcast(checkpoint(grid))
-    tile = ["cell", "visitor_part", "resident_part"]
     payload, tasks = pieces.drop("cell", "load").columns, task_count(pieces.sparkSession)
+    # Blocks and grid have at most MAX_CELLS rows. They are fixed, since both sides must agree.
+    blocks = F.broadcast(checkpoint(_blocks(pieces)))
+    # Visits are narrow, but each becomes a whole vector, so they are dealt out over all tasks.
+    visits = (
+        routes.select("id", "cell", "load")
+        .join(blocks, "cell")
+        .repartition(tasks, "id")
+        .groupBy("id", "block", "resident_parts")
+        .agg(F.sort_array(F.collect_list("cell")).alias("cells"), F.max("load").alias("load"))
+    )
+    visitor_parts = F.ceil(F.sum("load")).cast("int").alias("visitor_parts")
+    grid = F.broadcast(checkpoint(visits.groupBy("block", "resident_parts").agg(visitor_parts)))
+    tile = ["block", "visitor_part", "resident_part"]
 
-    def tiled(side: DataFrame, own: str, other: str):
+    def tiled(side: DataFrame, place: str, own: str, other: str):
         return (
-            side.join(grid, "cell")
+            side.drop("resident_parts")
+            .join(grid, "block")
             .withColumn(f"{own}_part", F.pmod(F.hash("id"), F.col(f"{own}_parts")))
             .withColumn(f"{other}_part", F.explode(indices(F.col(f"{other}_parts"))))
             # Both sides stem from one frame; fresh aliases let Spark tell their columns apart.
-            .select(*(F.col(name).alias(name) for name in tile + payload))
+            .select(*(F.col(name).alias(name) for name in [*tile, place, *payload]))
             .repartition(tasks, *tile)
             .groupBy(*tile)
         )
@@ -158,18 +191,14 @@ def compare(routes: DataFrame, pieces: DataFrame, reduce: TileReducer, schema: s
     def compare_tile(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         if not len(visitors) or not len(residents):
             return nothing
-        (others,) = _whole_vectors(residents).to_batches()
-        found = []
-        for band in _whole_vectors(visitors).to_batches(_VISITORS_PER_PRODUCT):
-            products = sparse_products(band, others)
-            found.append(reduce(band, others, products.round(DECIMALS, out=products)))
-        return pa.concat_tables(found)
-
-    # Routes are narrow, but each becomes a whole vector, so they are dealt out over all tasks.
-    visitors = routes.select("id", "cell").repartition(tasks, "id").join(pieces.drop("cell"), "id")
+        (others,), visitors = _whole_vectors(residents).to_batches(), _whole_vectors(visitors)
+        by_cell = visitors.take(pc.sort_indices(pc.list_element(visitors["cells"], 0)))
+        bands = by_cell.to_batches(_VISITORS_PER_PRODUCT)
+        return pa.concat_tables(reduce(band, *_routed_products(band, others)) for band in bands)
+
     return (
-        tiled(visitors, "visitor", "resident")
-        .cogroup(tiled(pieces, "resident", "visitor"))
+        tiled(visits.drop("load").join(pieces, "id"), "cells", "visitor", "resident")
+        .cogroup(tiled(pieces.join(blocks, "cell"), "cell", "resident", "visitor"))
         .applyInArrow(compare_tile, schema)
     )
 
@@ -204,14 +233,15 @@ def nearest_neighbours(index: SparseIndex, count: int, above: float = 0.0) -> Da
     own cell is searched first; its last neighbour there is the floor for all other cells.
     """
 
-    def search(routes: DataFrame) -> DataFrame:
-        best = partial(best_in_tile, count=count, above=above)
-        return compare(routes, index.pieces, best, NEIGHBOURS_SCHEMA)
+    def best(ours: pa.RecordBatch, theirs: pa.RecordBatch, similarities: np.ndarray) -> pa.Table:
+        np.putmask(similarities, similarities < np.c_[ours["floor"]], -np.inf)
+        return best_in_tile(ours, theirs, similarities, count, above)
 
-    homes = index.vectors
-    nearby = checkpoint(best_overall(search(homes), count))
+    homes, unbounded = index.vectors, index.pieces.withColumn("floor", F.lit(above))
+    nearby = checkpoint(best_overall(compare(homes, unbounded, best, NEIGHBOURS_SCHEMA), count))
     floors = homes.join(nearby.where(F.col("rank") == count), "id", "left").select(
         "id", F.coalesce("similarity", F.lit(above)).alias("floor")
     )
     away = checkpoint(index.routes(floors).join(homes, ["id", "cell"], "left_anti"))
-    return best_overall(nearby.drop("rank").union(search(away)), count)
+    further = compare(away, index.pieces.join(floors, "id"), best, NEIGHBOURS_SCHEMA)
+    return best_overall(nearby.drop("rank").union(further), count)

@@ -193,6 +193,20 @@ def test_nearest_neighbours_are_exact(spark, tiny_tiles):
     assert routes.count() < len(matrix) * index.vectors.select("cell").distinct().count() * 0.6
 
 
+def test_a_vector_visits_many_small_cells_with_one_copy_and_no_others(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_VECTORS", 10)
+    index = SparseIndex(as_entries(spark, sparse_topics()))
+    sizes = index.vectors.groupBy("cell").count()
+    routes = index.vectors.drop("cell").crossJoin(sizes).where(F.hash("id", "cell") % 4 != 0)
+
+    def met(ours, _, similarities) -> pa.Table:
+        return pa.table({"id": ours["id"], "met": np.isfinite(similarities).sum(axis=1)})
+
+    copies = rows(neighbours.compare(routes, index.pieces, met, "id string, met bigint"))
+    assert len(copies) == 160 < routes.count() / 5
+    assert copies == rows(routes.groupBy("id").agg(F.sum("count")))
+
+
 def test_a_hub_is_indexed_in_pieces(spark, tiny_tiles):
     matrix = unit_rows(np.vstack([np.ones(100), np.eye(100)]))
     index = SparseIndex(as_entries(spark, matrix))
